@@ -1,0 +1,19 @@
+"""The difference between two states of a keyed table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's new values, with its ``change``: 'inserted', 'deleted', 'updated' or 'kept'."""
+    values = F.struct(*[name for name in new.columns if name not in key])
+    change = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "deleted")
+        .when(F.col("old") == F.col("new"), "kept")
+        .otherwise("updated")
+    )
+    paired = old.select(*key, values.alias("old")).join(new.select(*key, values.alias("new")), list(key), "full")
+    return paired.select(*key, "new.*", change.alias("change"))

@@ -1,0 +1,62 @@
+"""The first copy of each message in a live feed.
+
+``dropDuplicates`` would keep an arbitrary copy of those in one batch, and a state row per message
+for ever, since no watermark may drop a late one. The state here is one bit per message, in blocks
+of consecutive numbers, which also spread a busy target over many tasks.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from probelake.functions.clock import exact_seconds
+from probelake.operators.feed import message_time, stamp_messages
+
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BLOCK_BITS = 12
+_BLOCK_SIZE = 1 << _BLOCK_BITS
+
+
+def stamped_first_copies(feed: DataFrame) -> DataFrame:
+    """Each message once, with its ``time`` and either its ``line`` or a ``reason`` to reject it.
+
+    Batches must come in the order of ``received_at``; within one, rows may come in any order.
+    """
+    deliveries = feed.select(
+        "target",
+        F.shiftright("seq", _BLOCK_BITS).alias("block"),
+        "seq",
+        (exact_seconds(F.col("received_at")) * 1_000_000).cast("long").alias("received"),
+        message_time().alias("time"),
+        "message",
+    )
+    messages = deliveries.groupBy("target", "block").applyInPandasWithState(
+        _keep_unseen,
+        outputStructType="target string, seq bigint, time bigint, message string",
+        stateStructType="seen binary",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return stamp_messages(messages)
+
+
+def _keep_unseen(_block: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    packed = state.get[0] if state.exists else bytes(_BLOCK_SIZE // 8)
+    seen = np.unpackbits(np.frombuffer(packed, np.uint8))
+    fresh = None
+    for part in deliveries:
+        copies = part if fresh is None else pd.concat([fresh, part])
+        by_arrival = np.argsort(copies["received"].to_numpy())
+        slots, firsts = np.unique(copies["seq"].to_numpy()[by_arrival] % _BLOCK_SIZE, return_index=True)
+        fresh = copies.take(by_arrival[firsts[seen[slots] == 0]])
+    seen[fresh["seq"].to_numpy() % _BLOCK_SIZE] = 1
+    state.update((np.packbits(seen).tobytes(),))
+    yield fresh[["target", "seq", "time", "message"]]
