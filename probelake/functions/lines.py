@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A line's status. A probe is a line whose status is not OTHER.
+FAIL, OK, OTHER = "fail", "ok", "other"
+
 # The wordings in which ping reports a lost packet, by the reason that each stands for.
 LOSS_PHRASES = {
     "no_answer": "no answer yet",
@@ -11,16 +14,17 @@ LOSS_PHRASES = {
     "no_route": "No route to host",
 }
 
-STAMP_LENGTH = len("YYYY-MM-DD HH:MM:SS")
-
 # A decimal digit of any script. Kawi, Tangsa and Nag Mundari are newer than Java 17's tables.
 _DIGIT = r"[\p{Nd}\x{11F50}-\x{11F59}\x{16AC0}-\x{16AC9}\x{1E4F0}-\x{1E4F9}]"
 _STAMP_SHAPE = "DDDD-DD-DD DD:DD:DD"
-# The ASCII form comes first only because it is quicker to match.
+# The ASCII form of the stamp and the look-ahead for a phrase's first letter are there for speed.
 _STAMP = r"\[(?:{}|{})\]".format(_STAMP_SHAPE.replace("D", r"\d"), _STAMP_SHAPE.replace("D", _DIGIT))
-_LOSS = "(?iu)" + "|".join(LOSS_PHRASES.values())
+_LOSS = "(?=[DNdn])(?iu:{})".format("|".join(LOSS_PHRASES.values()))
 _NUMBER = r"\d{1,9}(?!\d)"
 
+_MINUTE_BYTES = len("[YYYY-MM-DD HH:MM:")
+_STAMP_ENDINGS = [f"{second:02d}]" for second in range(60)]
+
 
 def is_failure(line: Column) -> Column:
     """Whether the line holds a loss phrase, in any letter case."""
@@ -30,18 +34,18 @@ def is_failure(line: Column) -> Column:
 
 def is_success(line: Column) -> Column:
     """Whether the line reports a reply. A line can be both a reply and a loss."""
-    # Replies of the default packet size skip the regex.
-    return line.contains("64 bytes from") | line.rlike(f"{_DIGIT} bytes from")
+    # Only replies of an unusual packet size need the regex.
+    return line.contains("64 bytes from") | (line.contains(" bytes from") & line.rlike(f"{_DIGIT} bytes from"))
 
 
-def failed(line: Column) -> Column:
-    """The probe's outcome: true for a loss, false for any other reply, null for no probe."""
-    return F.when(is_failure(line), True).when(is_success(line), False)
+def status_from(failure: Column, success: Column) -> Column:
+    """The status that follows from `is_failure` and `is_success`. A line that is both fails."""
+    return F.when(failure, FAIL).when(success, OK).otherwise(OTHER)
 
 
-def status(outcome: Column) -> Column:
-    """The name of an outcome from `failed`: 'fail', 'ok' or 'other'."""
-    return F.when(outcome, "fail").when(~outcome, "ok").otherwise("other")
+def status(line: Column) -> Column:
+    """'fail' for a loss line, else 'ok' for a reply line, else 'other'."""
+    return status_from(is_failure(line), is_success(line))
 
 
 def has_stamp(line: Column) -> Column:
@@ -51,7 +55,18 @@ def has_stamp(line: Column) -> Column:
 
 def stamp(line: Column) -> Column:
     """The line's own stamp without its brackets, or null."""
-    return F.when(has_stamp(line), F.substring(line, 2, STAMP_LENGTH))
+    return F.when(has_stamp(line), F.substring(line, 2, len(_STAMP_SHAPE)))
+
+
+def unchecked_minute(line: Column) -> Column:
+    """Whatever stands where a stamped line has '[YYYY-MM-DD HH:MM:'."""
+    return F.substring(line.cast("binary"), 1, _MINUTE_BYTES).cast("string")
+
+
+def unchecked_second(line: Column) -> Column:
+    """The number from 0 to 59 that follows `unchecked_minute` and closes a bracket, or null."""
+    ending = F.substring(line.cast("binary"), _MINUTE_BYTES + 1, 3).cast("string")
+    return F.when(ending.isin(_STAMP_ENDINGS), F.substring(ending, 1, 2).cast("int"))
 
 
 def loss_reason(line: Column) -> Column:

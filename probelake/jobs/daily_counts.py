@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions import lines as parse
+from probelake.functions.aggregates import packet_counts
 from probelake.functions.clock import to_date
 from probelake.operators.feed import first_copies, stamp_messages
-from probelake.operators.logs import packet_counts
+from probelake.operators.logs import with_flags
 from probelake.sources.scratch import materialize, scratch_folder, scratch_scope
 from probelake.sources.store import KeyedTable, Table
 
@@ -44,20 +44,20 @@ class DailyCounts:
         with scratch_scope():
             fresh = materialize(self._unseen(deliveries, label))
             self._seen.append(fresh.groupBy("target", "word").agg(F.bit_or("bit").alias("bits")), label)
-            added = fresh.dropna(subset="failed").groupBy("target", "day").agg(*packet_counts())
+            added = fresh.where("is_failure OR is_success").groupBy("target", "day").agg(*packet_counts())
             this_load = added.withColumns({"loads": F.lit(1), "last_load": F.lit(day)})
             self.counts.accumulate(this_load, label, ok=F.sum, lost=F.sum, loads=F.sum, last_load=F.max)
 
     def _unseen(self, deliveries: DataFrame, label: str) -> DataFrame:
         """The messages that no earlier load brought. A rejected one is neither loss nor reply."""
-        line = F.col("line")
-        messages = stamp_messages(first_copies(deliveries)).select(
+        messages = with_flags(stamp_messages(first_copies(deliveries))).select(
             "target",
             F.shiftright("seq", 6).alias("word"),
             F.expr("shiftleft(1L, int(seq & 63))").alias("bit"),
             to_date(F.col("time")).alias("day"),
-            parse.failed(line).alias("failed"),
-            parse.is_success(line).alias("replied"),
+            "is_failure",
+            "is_success",
         )
         seen = self._seen.read(before=label).toDF("seen_target", "seen_word", "bits")
-        return messages.join(seen, F.expr("target = seen_target AND word = seen_word AND (bit & bits) != 0"), "left_anti")
+        was_seen = F.expr("target = seen_target AND word = seen_word AND (bit & bits) != 0")
+        return messages.join(seen, was_seen, "left_anti")

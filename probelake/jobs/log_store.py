@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions import lines as parse
+from probelake.functions.aggregates import packet_counts
 from probelake.functions.clock import DAY, stamp_seconds
 from probelake.operators import feed as feeds
-from probelake.operators.logs import packet_counts, parsed_lines
-from probelake.sources.scratch import materialize
+from probelake.operators.logs import with_flags
+from probelake.operators.streaks import compact, is_reply, lines_before
+from probelake.sources.scratch import materialize, materialize_measuring
 from probelake.sources.store import Table
 
 # feed_seq is the number of the message that a line came from, null for a loaded line. seq is null
@@ -59,7 +60,7 @@ class LogStore:
         numbered = self.read_numbered().drop("is_new")
         log_ends = numbered.groupBy("target").agg(F.max("seq").alias("last_seq"))
         live = self.read_live().withColumnRenamed("seq", "feed_seq")
-        return numbered.unionByName(feeds.continue_numbering(live, log_ends))
+        return numbered.unionByName(feeds.continue_numbering(live, log_ends).drop("feed_seq"))
 
     def archive_old_lines(self, keep_days: int = 14) -> DataFrame:
         """Move what lies before each target's cut line to the archive, and account for all lines.
@@ -81,7 +82,7 @@ class LogStore:
     def _account(self, cuts: DataFrame) -> DataFrame:
         kept = self.lines.read().groupBy("target").agg(F.count("*").alias("kept_lines"))
         counts = ["archived_lines", "archived_ok", "archived_lost"]
-        archived = parsed_lines(self.archive.read(), "failed", "replied").groupBy("target")
+        archived = with_flags(self.archive.read()).groupBy("target")
         return (
             kept.join(cuts, "target", "left")
             .join(archived.agg(F.count("*"), *packet_counts()).toDF("target", *counts), "target", "left")
@@ -91,7 +92,9 @@ class LogStore:
 
 
 def _cut_lines(log: DataFrame, keep_days: int) -> DataFrame:
-    line = F.col("line")
-    time = stamp_seconds(parse.stamp(line))
-    cutoff = log.select(F.max(time) - keep_days * DAY).scalar()
-    return log.where(~parse.failed(line) & (time < cutoff)).groupBy("target").agg(F.max("seq").alias("cut_seq"))
+    time = stamp_seconds(F.col("stamp")).alias("time")
+    timed = compact(log).select("target", "seq", "lines", "status", "step", time)
+    streaks, newest = materialize_measuring(timed, F.max("time"))
+    old_lines = lines_before(F.lit(newest).cast("long") - keep_days * DAY)
+    last_old_line = F.max(F.col("seq") + (old_lines - 1))
+    return streaks.where(is_reply() & (old_lines > 0)).groupBy("target").agg(last_old_line.alias("cut_seq"))

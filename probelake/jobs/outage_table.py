@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.operators.logs import parsed_lines
 from probelake.operators.outages import MIN_FAILS, OUTAGE_SCHEMA, check_min_fails
-from probelake.operators.progress import CURSOR_SCHEMA, closed_outages, follow, next_cursors
-from probelake.sources.scratch import materialize, scratch_scope
+from probelake.operators.progress import CURSOR_SCHEMA, follow
+from probelake.operators.streaks import compact, cut_after
+from probelake.sources.scratch import scratch_scope
 from probelake.sources.store import KeyedTable
 
 
@@ -24,12 +24,9 @@ class OutageTable:
         The cursors move last, so an update that stops half way is simply done again.
         """
         cursors = self.cursors.read()
-        lines = parsed_lines(appended, "stamp", "failed").join(cursors.select("target", "last_seq"), "target", "left")
-        unread = lines.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+        streaks = compact(appended).join(cursors.selectExpr("target", "last_seq AS read_seq"), "target", "left")
+        unread = cut_after(streaks, F.col("read_seq")).drop("read_seq")
         with scratch_scope():
-            progress = materialize(follow(unread, cursors))
-            moved = next_cursors(progress)
-            ongoing = moved.where(F.col("fails") >= self.min_fails).select("target", "start_seq", "start_ts", "fails")
-            changed = closed_outages(progress, self.min_fails).unionByName(ongoing, allowMissingColumns=True)
-            self.outages.merge(changed.withColumn("is_open", F.col("end_seq").isNull()))
-            self.cursors.merge(moved)
+            progress = follow(unread, cursors, self.min_fails)
+            self.outages.merge(progress.outages)
+            self.cursors.merge(progress.cursors)

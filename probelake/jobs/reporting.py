@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from probelake.functions.files import log_name
 from probelake.functions.wording import PERIOD_LENGTHS
 from probelake.operators.bodies import body_lines, with_reason
-from probelake.operators.logs import BY_FILE
 from probelake.operators.outages import MIN_FAILS, check_granularity, check_min_fails, probe_stretches
 from probelake.operators.reports import detail_entries, join_entries, report_lines, summary_entries
+from probelake.operators.streaks import BY_FILE, find_streaks
 from probelake.sources.folders import TextFolder, publish_texts
 from probelake.sources.scratch import materialize
 
@@ -85,7 +85,8 @@ def run_requests(requests: DataFrame, log_files: DataFrame) -> DataFrame:
     calls = _resolve(requests)
     variants = calls.where("is_valid").select(*variant).distinct()
     wanted = log_files.join(variants, "file_path", "left_semi")
-    stretches = materialize(probe_stretches(body_lines(wanted), BY_FILE)).join(variants, "file_path")
+    per_file = materialize(probe_stretches(find_streaks(body_lines(wanted), BY_FILE), BY_FILE))
+    stretches = per_file.join(variants, "file_path")
     is_detail, min_fails = F.col("mode") == "detail", F.col("min_fails")
     entries = detail_entries(stretches.where(is_detail), variant, min_fails).unionByName(
         summary_entries(stretches.where(~is_detail), variant, min_fails, F.col("mode"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.files import log_name, target_of
-from probelake.operators.logs import BY_TARGET
+from probelake.operators.streaks import BY_TARGET
 from probelake.sources.folders import TextFolder, publish_texts
 
 _IMPORT_SCHEMA = "file_path string, target string, seq bigint, line string, bucket int"

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probelake.functions.clock import floor_to, whole_seconds
-from probelake.functions.lines import LOSS_PHRASES
+from probelake.functions import lines as parse
+from probelake.functions.clock import floor_to, stamp_seconds, whole_seconds
 from probelake.models.training import feature_array, in_last_week, with_chances
-from probelake.operators.logs import parsed_lines, real_time
 from probelake.sources.scratch import materialize_measuring
 
 _SLOT_SECONDS = 10
@@ -39,16 +38,23 @@ def suggest_causes(tickets: DataFrame, log: DataFrame) -> DataFrame:
 
 def _slot_summaries(log: DataFrame) -> DataFrame:
     """Lines with a stamp of their own, summed up per slot so that a ticket meets a fixed number of rows."""
-    rtt = F.col("sample_ms")
+    line = F.col("line")
+    fields = {
+        "slot": floor_to(stamp_seconds(parse.stamp(line)), _SLOT_SECONDS),
+        "status": parse.status(line),
+        "reason": parse.loss_reason(line),
+        "rtt_ms": parse.sample_ms(line),
+        "ttl": parse.ttl(line),
+    }
     return (
-        parsed_lines(log, "time", "failed", "reason", "sample_ms", "ttl")
-        .groupBy("target", floor_to(real_time("time"), _SLOT_SECONDS).alias("slot"))
+        log.withColumns(fields)
+        .groupBy("target", "slot")
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(F.col("failed").isNull()).alias("unrecognized"),
-            *[F.count_if(F.col("reason") == reason).alias(reason) for reason in LOSS_PHRASES],
-            F.min(rtt).alias("floor_ms"),
-            F.avg(rtt).alias("mean_ms"),
+            F.count_if(F.col("status") == parse.OTHER).alias("unrecognized"),
+            *[F.count_if(F.col("reason") == reason).alias(reason) for reason in parse.LOSS_PHRASES],
+            F.min("rtt_ms").alias("floor_ms"),
+            F.avg("rtt_ms").alias("mean_ms"),
             F.min("ttl").alias("min_ttl"),
             F.max("ttl").alias("max_ttl"),
         )
@@ -60,7 +66,7 @@ def _features() -> dict[str, Column]:
     features = {}
     for view, (first, last) in _VIEWS.items():
         in_view = F.when(F.col("distance").between(first, last), 1)
-        for kind in (*LOSS_PHRASES, "unrecognized"):
+        for kind in (*parse.LOSS_PHRASES, "unrecognized"):
             features[f"{view}_{kind}"] = F.try_divide(F.sum(in_view * F.col(kind)), F.sum(in_view * F.col("lines")))
         features[f"{view}_rise"] = F.max(in_view * F.col("floor_ms")) - F.min("floor_ms")
         features[f"{view}_scatter"] = F.avg(in_view * (F.col("mean_ms") - F.col("floor_ms")))

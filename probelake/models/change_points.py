@@ -21,7 +21,7 @@ def latency_change_points(
     levels = (
         timed_samples(log)
         .groupBy("target", floor_to(F.col("time"), MINUTE).alias("minute"))
-        .agg(F.percentile_approx("sample_ms", 0.25, 100).alias("level"))
+        .agg(F.percentile_approx("rtt_ms", 0.25, 100).alias("level"))
     )
     in_time = Window.partitionBy("target").orderBy("minute")
     sides = levels.withColumns(

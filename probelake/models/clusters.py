@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from probelake.functions.clock import HOUR
 from probelake.functions.wording import percent
-from probelake.operators.logs import ordered_lines
-from probelake.operators.ordering import shared
-from probelake.operators.outages import is_outage, stretches_of_lines
+from probelake.operators.latency import total_ms
+from probelake.operators.outages import is_outage, probe_stretches
+from probelake.operators.streaks import find_streaks
+from probelake.operators.stretches import Measure
 from probelake.sources.scratch import materialize_measuring
 
 _TRAITS = ("loss_pct", "outage_rate", "mean_ms")
@@ -17,17 +18,18 @@ _TRAITS = ("loss_pct", "outage_rate", "mean_ms")
 
 def target_traits(log: DataFrame) -> DataFrame:
     """For each target with a sample: its loss share, outages per hour of probes and mean latency."""
-    lines = shared(ordered_lines(log, "failed", "sample_ms"))
+    streaks = find_streaks(log, samples=True)
     probes = F.sum("probes")
-    rates = (
-        stretches_of_lines(lines.withColumn("stamp", F.lit(None).cast("long")))
+    return (
+        probe_stretches(streaks, samples=Measure(F.sum, F.size("samples")), total_ms=Measure(F.sum, total_ms()))
         .groupBy("target")
         .agg(
-            percent(F.sum(F.col("failed").cast("int") * F.col("probes")), probes).alias("loss_pct"),
+            percent(F.sum("lost"), probes).alias("loss_pct"),
             (F.count_if(is_outage()) / probes * HOUR).alias("outage_rate"),
+            F.try_divide(F.sum("total_ms"), F.sum("samples")).alias("mean_ms"),
         )
+        .dropna(subset="mean_ms")
     )
-    return rates.join(lines.groupBy("target").agg(F.avg("sample_ms").alias("mean_ms")).dropna(), "target")
 
 
 def cluster_targets(traits: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from probelake.functions.clock import MINUTE, floor_to, to_timestamp
 from probelake.models.training import feature_array, in_last_week, with_chances
-from probelake.operators.incidents import probe_events
+from probelake.operators.incidents import outage_starts
 from probelake.operators.ordering import up_to
+from probelake.operators.streaks import each_line, find_streaks, is_loss, timed_probes
 from probelake.sources.scratch import materialize_measuring
 
 
 def outage_risks(log: DataFrame) -> DataFrame:
     """A ``risk`` for each target and minute with a sample, learned from all but the last week."""
     described = _minutes(log).withColumn("features", feature_array(_features())).where(F.col("samples") > 0)
-    rows, latest = materialize_measuring(described.select("target", "minute", "outage_next", "features"), F.max("minute"))
+    kept = described.select("target", "minute", "outage_next", "features")
+    rows, latest = materialize_measuring(kept, F.max("minute"))
     labelled = rows.withColumn("split", F.when(in_last_week(F.col("minute"), latest), "test").otherwise("train"))
     return with_chances(labelled, ["target", "minute"], "outage_next", trees=24, depth=7, min_leaf=10).select(
         "target",
@@ -25,26 +27,28 @@ def outage_risks(log: DataFrame) -> DataFrame:
 
 
 def _minutes(log: DataFrame) -> DataFrame:
-    """Each target's probes summed up per minute. An outage start labels the minute before its own."""
-    time, rtt, is_probe = F.col("time"), F.col("sample_ms"), F.col("failed").isNotNull()
-    second = F.pmod(time, F.lit(MINUTE))
+    """Each target's probes summed up per minute, and whether an outage starts in the next."""
+    streaks = find_streaks(log, samples=True)
+    rtt, minute, second = F.col("rtt_ms"), floor_to(F.col("time"), MINUTE), F.pmod("time", F.lit(MINUTE))
     closing_rtt = F.when(second >= 45, rtt)
+    eves = outage_starts(streaks).select("target", (minute - MINUTE).alias("minute"), F.lit(True).alias("outage_next"))
     return (
-        probe_events(log, "sample_ms")
-        .groupBy("target", floor_to(F.when(is_probe, time).otherwise(time - MINUTE), MINUTE).alias("minute"))
+        each_line(timed_probes(streaks))
+        .groupBy("target", minute.alias("minute"))
         .agg(
-            F.max(~is_probe).alias("outage_next"),
-            F.count("failed").alias("probes"),
-            F.count_if("failed").alias("lost"),
+            F.count("*").alias("probes"),
+            F.count_if(is_loss()).alias("lost"),
             F.count(rtt).alias("samples"),
-            F.max(F.when(is_probe, second)).alias("last_second"),
-            F.max(F.when(F.col("failed"), second)).alias("last_loss_second"),
+            F.max(second).alias("last_second"),
+            F.max(F.when(is_loss(), second)).alias("last_loss_second"),
             F.min(rtt).alias("floor_ms"),
             F.avg(F.when(second.between(30, 44), rtt)).alias("middle_ms"),
             F.avg(closing_rtt).alias("closing_ms"),
             F.min(closing_rtt).alias("closing_floor_ms"),
             F.min(F.when(second >= 56, rtt)).alias("final_ms"),
         )
+        .join(eves.distinct(), ["target", "minute"], "left")
+        .fillna(False, ["outage_next"])
     )
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probelake.models.training import in_last_week
-from probelake.operators.incidents import count_events, probe_events
+from probelake.functions.aggregates import sums
+from probelake.functions.clock import WEEK
+from probelake.operators.incidents import outage_starts
+from probelake.operators.streaks import find_streaks, last_time, lines_before, timed_probes
 from probelake.sources.scratch import materialize, materialize_measuring
 
 
@@ -15,19 +17,31 @@ def forecast_outages(log: DataFrame, targets: DataFrame, prior_outages: float =
     starts from the fleet's. The starting rate weighs as much as ``prior_outages`` observed ones,
     so a long history speaks for itself and a new target inherits from its neighbours.
     """
-    events, latest = materialize_measuring(probe_events(log), F.max("time"))
-    counts = count_events(events, in_last_week(F.col("time"), latest).alias("is_test"))
-    weeks = materialize(counts.join(targets.select("target", "site"), "target", "left"))
-    history = weeks.where(~F.col("is_test"))
-    fleet_rate = history.select(F.try_divide(F.sum("outages"), F.sum("probes"))).first()[0] or 0.0
-    forecast = weeks.where("is_test").withColumn("rate", F.lit(fleet_rate))
+    counts = materialize(_split_at_last_week(log).join(targets.select("target", "site"), "target", "left"))
+    fleet_rate = counts.select(F.try_divide(F.sum("past_outages"), F.sum("past_probes"))).first()[0] or 0.0
+    past = ["past_outages", "past_probes"]
+    forecast = counts.where(F.col("probes") > 0).withColumn("rate", F.lit(fleet_rate))
     for level in ("site", "target"):
-        seen = history.groupBy(level).agg(F.sum("outages").alias("past_outages"), F.sum("probes").alias("past_probes"))
-        updated = forecast.join(seen, level, "left").withColumn("rate", _updated_rate(prior_outages))
-        forecast = updated.drop("past_outages", "past_probes")
+        history = counts.groupBy(level).agg(*sums(*past))
+        forecast = forecast.drop(*past).join(history, level, "left").withColumn("rate", _updated_rate(prior_outages))
     return forecast.select("target", "probes", "outages", (F.col("rate") * F.col("probes")).alias("predicted_outages"))
 
 
+def _split_at_last_week(log: DataFrame) -> DataFrame:
+    """Per target: the timed ``probes`` and ``outages`` begun in the last week, and those of its past."""
+    streaks = find_streaks(log)
+    probes = timed_probes(streaks).selectExpr("target", "'probes' AS kind", "time", "lines", "step")
+    starts = outage_starts(streaks).selectExpr("target", "'outages' AS kind", "time", "1 AS lines", "0 AS step")
+    events, latest = materialize_measuring(probes.unionByName(starts), F.max(last_time()))
+    earlier = lines_before(F.lit(latest).cast("long") - WEEK + 1)
+    counts = [
+        F.sum(F.when(F.col("kind") == kind, lines).otherwise(0)).alias(prefix + kind)
+        for kind in ("probes", "outages")
+        for prefix, lines in (("past_", earlier), ("", F.col("lines") - earlier))
+    ]
+    return events.groupBy("target").agg(*counts)
+
+
 def _updated_rate(prior_outages: float) -> Column:
     rate = F.col("rate")
     surprise = (F.col("past_outages") + prior_outages) / (rate * F.col("past_probes") + prior_outages)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from probelake.operators.ordering import CHUNK, Order
 from probelake.operators.outages import probe_stretches
+from probelake.operators.streaks import find_streaks, is_loss
 from probelake.sources.scratch import materialize, scratch_scope
 
 # Executors then need no copy of this package.
@@ -55,13 +56,13 @@ def _packed_runs(log: DataFrame) -> DataFrame:
     """Each chunk's run lengths in order, negative for losses. A log's first probe is kept apart."""
     is_first = F.col("previous_value").isNull()
     steps = F.col("probes") - is_first.cast("int")
-    run = F.struct("first_seq", F.when(F.col("failed"), -steps).otherwise(steps).alias("steps"))
+    run = F.struct("first_seq", F.when(is_loss(), -steps).otherwise(steps).alias("steps"))
     return (
         Order(("target",), "first_seq")
-        .with_chunk(probe_stretches(log))
+        .with_chunk(probe_stretches(find_streaks(log)))
         .groupBy("target", CHUNK)
         .agg(
-            F.max(is_first & F.col("failed")).alias("begins_lost"),
+            F.max(is_first & is_loss()).alias("begins_lost"),
             F.sort_array(F.collect_list(run))["steps"].alias("runs"),
         )
     )

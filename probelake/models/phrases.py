@@ -8,46 +8,60 @@ from pyspark.sql import functions as F
 
 from probelake.functions import lines as parse
 from probelake.functions.clock import stamp_seconds
-from probelake.operators.logs import BY_TARGET
 from probelake.operators.ordering import previous
+from probelake.operators.streaks import BY_TARGET, compact, is_loss, last_time
 
 _MEASUREMENT = r"(?i)[=<] ?#(?:[.,]#)? ?ms\b"
 
 
-def discover_phrases(log: DataFrame, min_lines: int = 5) -> DataFrame:
+def discover_phrases(log: DataFrame, min_share: float = 0.5, deviations: float = 3.0) -> DataFrame:
     """Each unrecognized shape that ``acts_as`` a 'loss' or 'reply', with a ``pattern`` and the evidence.
 
-    - ``cadence_share``: how many of its lines come one second after the line before, in the place
-      of a probe. Banners, summaries and remarks do not take a second of their own.
-    - ``after_loss_share``: how many follow a recognized loss, of those that follow any recognized
-      probe. Losses come in bursts, so they keep each other's company.
+    - ``cadence_share``: how many of its lines come one second after the stamped line before, in the
+      place of a probe. Banners, summaries and remarks do not take a second of their own.
+    - ``after_loss_share``: how many directly follow a recognized loss, as a router's complaint
+      about the lost packet does.
 
-    A shape in the place of a probe is a reply if it reports a time in milliseconds. Without one it
-    is a loss, unless recognized replies are all the company it keeps.
+    A share counts if it exceeds ``min_share`` by ``deviations`` standard errors, so a handful of
+    lines proves nothing. A shape in the place of a probe is a reply if it reports a time in
+    milliseconds. Without one it is a loss, as is a shape that follows losses.
     """
-    line, failed = F.col("line"), F.col("failed")
-    lines = log.withColumn("failed", parse.failed(line)).select(
-        "target",
-        "seq",
-        failed,
-        stamp_seconds(parse.stamp(line)).alias("time"),
-        F.when(failed.isNull(), parse.shape(line, F.col("target"))).alias("shape"),
+    lines = F.col("lines")
+
+    def is_proven(share: str) -> Column:
+        return F.col(share) > min_share + deviations * F.sqrt(min_share * (1 - min_share) / lines)
+
+    measures, keeps_cadence = F.col("shape").rlike(_MEASUREMENT), is_proven("cadence_share")
+    acts_as = F.when(measures & keeps_cadence, "reply").when(
+        ~measures & (keeps_cadence | is_proven("after_loss_share")), "loss"
+    )
+    evidence = _evidence(log)
+    return evidence.select(
+        "shape", acts_as.alias("acts_as"), _pattern(F.col("shape")).alias("pattern"), *evidence.columns[1:]
+    ).dropna(subset="acts_as")
+
+
+def _evidence(log: DataFrame) -> DataFrame:
+    line = F.col("line")
+    shape = F.when(parse.status(line) == parse.OTHER, parse.shape(line, F.col("target")))
+    streaks = compact(log, shape=shape).withColumn("time", stamp_seconds(F.col("stamp")))
+    in_context = BY_TARGET.running(
+        streaks.withColumns({"last_time": last_time(), "is_loss": is_loss()}),
+        time_before=previous("last_time"),
+        after_loss=previous("is_loss"),
     )
-    in_context = BY_TARGET.running(lines, last_time=previous("time"), after_loss=previous("failed"))
-    evidence = (
+    first_in_cadence = (F.col("time") - F.col("time_before")).eqNullSafe(1).cast("int")
+    in_cadence = first_in_cadence + F.col("step") * (F.col("lines") - 1)
+    return (
         in_context.where(F.col("shape").rlike(r"\p{L}"))
         .groupBy("shape")
         .agg(
-            F.count("*").alias("lines"),
+            F.sum("lines").alias("lines"),
             F.count_distinct("target").alias("targets"),
-            F.avg((F.col("time") - F.col("last_time") == 1).cast("int")).alias("cadence_share"),
-            F.avg(F.col("after_loss").cast("int")).alias("after_loss_share"),
+            (F.sum(in_cadence) / F.sum("lines")).alias("cadence_share"),
+            (F.count_if("after_loss") / F.sum("lines")).alias("after_loss_share"),
         )
     )
-    acts_as = F.when(F.col("shape").rlike(_MEASUREMENT), "reply").otherwise("loss")
-    return evidence.where(F.col("lines") >= min_lines).select(
-        "shape", acts_as.alias("acts_as"), _pattern(F.col("shape")).alias("pattern"), *evidence.columns[1:]
-    )
 
 
 def _pattern(shape: Column) -> Column:

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions import clock
+from probelake.functions.aggregates import packet_counts, sums
 from probelake.functions.wording import availability, percent
 from probelake.operators.inventory import with_listing
-from probelake.operators.logs import BY_TARGET, carry_time, ordered_lines, packet_counts, parsed_lines, timed_lines
-from probelake.operators.ordering import shared, up_to
+from probelake.operators.logs import with_flags
+from probelake.operators.ordering import CHUNK, shared, up_to
 from probelake.operators.outages import is_outage, probe_stretches
 from probelake.operators.spans import explode_steps, merge_spans
+from probelake.operators.streaks import BY_TARGET, find_streaks, is_probe, lines_before, timed_probes
 
 # The customary uptime promises, in percent.
 TIERS = (Decimal("99"), Decimal("99.9"), Decimal("99.95"), Decimal("99.99"), Decimal("99.999"))
@@ -24,7 +26,7 @@ TIERS = (Decimal("99"), Decimal("99.9"), Decimal("99.95"), Decimal("99.99"), Dec
 
 def packet_totals(log: DataFrame) -> DataFrame:
     """Each target's reply lines and loss lines. Works on a stream too."""
-    return parsed_lines(log, "failed", "replied").groupBy("target").agg(*packet_counts())
+    return with_flags(log).groupBy("target").agg(*packet_counts())
 
 
 def with_availability(totals: DataFrame) -> DataFrame:
@@ -58,30 +60,30 @@ def uptime_tiers(log: DataFrame, tiers: Sequence[Decimal] = TIERS) -> DataFrame:
 def fleet_availability(log: DataFrame, targets: DataFrame) -> DataFrame:
     """Packets, outages and targets still down, per site, per provider and for the whole fleet."""
     per_target = (
-        probe_stretches(log)
+        probe_stretches(find_streaks(log))
         .groupBy("target")
         .agg(
-            F.sum("ok").alias("ok"),
-            F.sum("lost").alias("lost"),
+            *sums("ok", "lost"),
             F.count_if(is_outage()).alias("outages"),
             F.count_if(is_outage() & F.col("next_seq").isNull()).alias("targets_down"),
         )
     )
-    sums = ["ok", "lost", "outages", "targets_down"]
+    counts = ["ok", "lost", "outages", "targets_down"]
     level = F.when(F.grouping("provider") == 1, "fleet").when(F.grouping("site") == 1, "provider").otherwise("site")
     groups = (
         with_listing(per_target, targets, "provider", "site")
         .rollup("provider", "site")
-        .agg(level.alias("level"), F.count("*").alias("targets"), *[F.sum(name).alias(name) for name in sums])
+        .agg(level.alias("level"), F.count("*").alias("targets"), *sums(*counts))
         .fillna("all", ["provider", "site"])
     )
-    return with_availability(groups.select("level", "provider", "site", "targets", *sums))
+    return with_availability(groups.select("level", "provider", "site", "targets", *counts))
 
 
 def hourly_coverage(log: DataFrame) -> DataFrame:
     """Every clock hour from a target's first timed probe to its last, also those without any."""
     hour = clock.floor_to(F.col("time"), clock.HOUR).alias("hour")
-    measured = shared(_timed_probes(log).groupBy("target", hour).agg(F.count("*").alias("probes"), *packet_counts()))
+    by_hour = timed_probes(find_streaks(log)).groupBy("target", hour)
+    measured = shared(by_hour.agg(F.sum("lines").alias("probes"), *sums("ok", "lost")))
     extents = measured.groupBy("target").agg(F.min("hour").alias("start"), (F.max("hour") + 1).alias("end"))
     return (
         explode_steps(extents, ["target"], clock.HOUR, "hour")
@@ -101,7 +103,8 @@ def hourly_coverage(log: DataFrame) -> DataFrame:
 
 def daily_packets(log: DataFrame) -> DataFrame:
     """``ok`` and ``lost`` per target and ``day`` with a timed probe."""
-    return _timed_probes(log).groupBy("target", clock.to_date(F.col("time")).alias("day")).agg(*packet_counts())
+    day = clock.to_date(F.col("time")).alias("day")
+    return timed_probes(find_streaks(log)).groupBy("target", day).agg(*sums("ok", "lost"))
 
 
 def rolling_availability(daily: DataFrame) -> DataFrame:
@@ -149,32 +152,32 @@ def error_budget_burn(daily: DataFrame, targets: DataFrame) -> DataFrame:
 
 def availability_outside_maintenance(log: DataFrame, targets: DataFrame, windows: DataFrame) -> DataFrame:
     """Judge each target by its tier, excusing the lines timed in maintenance at its site."""
-    lines = BY_TARGET.attach(ordered_lines(log, "time", "failed", "replied"), targets.select("target", "site"))
-    probes = carry_time(lines).where(F.col("failed").isNotNull()).alias("probe")
-    time = F.col("time")
-    in_window = [
-        F.col("probe.site") == F.col("work.site"),
-        clock.floor_to(time, clock.HOUR) == F.col("hour"),
-        time >= F.col("start"),
-        time < F.col("end"),
-    ]
-    excused = F.col("hour").isNotNull()
+    probes = find_streaks(log).where(is_probe()).select("target", CHUNK, "lines", "ok", "lost", "time", "step")
+    excused = _excused_packets(BY_TARGET.attach(probes, targets.select("target", "site")), windows)
     share = availability(F.col("ok"), F.col("lost"))
     return (
-        probes.join(_maintenance_hours(windows).alias("work"), in_window, "left")
-        .groupBy("target")
-        .agg(
-            F.count_if(F.col("replied") & ~excused).alias("ok"),
-            F.count_if(F.col("failed") & ~excused).alias("lost"),
-            F.count_if(F.col("replied") & excused).alias("excused_ok"),
-            F.count_if(F.col("failed") & excused).alias("excused_lost"),
-        )
+        probes.groupBy("target")
+        .agg(*sums("ok", "lost"))
+        .join(excused, "target", "left")
+        .fillna(0, ["excused_ok", "excused_lost"])
+        .withColumns({name: F.col(name) - F.col(f"excused_{name}") for name in ("ok", "lost")})
         .join(targets.select("target", "tier"), "target", "left")
         .withColumns({"availability_pct": share, "is_met": F.when(share.isNotNull(), _meets_tier())})
         .drop("tier")
     )
 
 
+def _excused_packets(streaks: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per target, the reply and loss lines that fall in maintenance at their streak's ``site``."""
+    inside = lines_before(F.col("end")) - lines_before(F.col("start"))
+    return (
+        streaks.withColumn("hour", clock.floor_to(F.col("time"), clock.HOUR))
+        .join(_maintenance_hours(windows), ["site", "hour"])
+        .groupBy("target")
+        .agg(*[F.sum(F.least(name, inside)).alias(f"excused_{name}") for name in ("ok", "lost")])
+    )
+
+
 def _maintenance_hours(windows: DataFrame) -> DataFrame:
     """Each site's maintenance as spans that never overlap, once per clock hour that they touch."""
     # Lines fall on whole seconds, so moving both ends up to one changes no comparison.
@@ -184,10 +187,6 @@ def _maintenance_hours(windows: DataFrame) -> DataFrame:
     return explode_steps(merge_spans(valid, ["site"]), ["site"], clock.HOUR, "hour")
 
 
-def _timed_probes(log: DataFrame) -> DataFrame:
-    return timed_lines(log, "failed", "replied").where(F.col("failed").isNotNull())
-
-
 def _yearly_budget() -> Column:
     return ((100 - F.col("tier")) * (clock.YEAR // 100)).cast("decimal(12,3)")
 

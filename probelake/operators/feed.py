@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions import clock
-from probelake.operators.ordering import CHUNK, Order, running_sum
+from probelake.operators.ordering import Order
 
 REJECTED_SCHEMA = "target string, seq bigint, message string, reason string"
 
-_FEED_ORDER = Order(("target",), "feed_seq")
-
 
 def message_time() -> Column:
     """A delivery's time in whole seconds: the collector's clock, or else when it was received."""
@@ -46,7 +44,5 @@ def rejected(messages: DataFrame) -> DataFrame:
 
 
 def continue_numbering(lines: DataFrame, log_ends: DataFrame) -> DataFrame:
-    """Number lines in ``feed_seq`` order, right after their target's ``last_seq`` or else from 1."""
-    placed = _FEED_ORDER.attach(_FEED_ORDER.split(lines), log_ends.select("target", "last_seq"))
-    numbered = _FEED_ORDER.carry(placed.withColumn("seq", F.lit(1)), seq=running_sum("seq"))
-    return numbered.withColumn("seq", F.col("seq") + F.coalesce("last_seq", F.lit(0))).drop("last_seq", CHUNK)
+    """Give lines a ``seq`` in ``feed_seq`` order, right after their target's ``last_seq`` or else from 1."""
+    return Order(("target",), "feed_seq").numbered(lines, "seq", after=log_ends.selectExpr("target", "last_seq AS seq"))

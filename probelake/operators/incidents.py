@@ -1,36 +1,26 @@
 """Outages seen together: across a site, a provider, or several logs of one target."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions import clock
+from probelake.functions.aggregates import sums
 from probelake.functions.files import target_of
 from probelake.functions.wording import percent
 from probelake.operators.bodies import body_lines
 from probelake.operators.durations import outage_spans, with_times
 from probelake.operators.inventory import with_listing
-from probelake.operators.logs import BY_FILE, carry_time, ordered_lines
-from probelake.operators.ordering import shared
-from probelake.operators.outages import outage_starts
+from probelake.operators.ordering import Order
+from probelake.operators.outages import outages_among
 from probelake.operators.spans import depth_timeline, label_overlaps, span_edges
+from probelake.operators.streaks import BY_FILE, BY_TARGET, find_streaks, is_loss, timed_probes
 from probelake.sources.scratch import materialize
 
 
-def probe_events(log: DataFrame, *fields: str) -> DataFrame:
-    """A row per timed probe, with ``failed`` and the named fields, and one per timed outage start.
-
-    All have ``target`` and ``time``; only the starts have a ``start_seq``.
-    """
-    lines = shared(ordered_lines(log, "time", "failed", *fields))
-    probes = carry_time(lines).dropna(subset=["time", "failed"]).select("target", "time", "failed", *fields)
-    return probes.unionByName(outage_starts(lines), allowMissingColumns=True)
-
-
-def count_events(events: DataFrame, period: Column) -> DataFrame:
-    """From `probe_events`: ``probes``, ``lost`` probes and ``outages`` begun, per target and period."""
-    return events.groupBy("target", period).agg(
-        F.count("failed").alias("probes"), F.count_if("failed").alias("lost"), F.count("start_seq").alias("outages")
-    )
+def outage_starts(streaks: DataFrame, order: Order = BY_TARGET) -> DataFrame:
+    """``start_seq`` and ``time`` of each outage whose first loss is timed."""
+    time = clock.stamp_seconds(F.col("start_ts")).alias("time")
+    return outages_among(streaks, order=order).select(*order.keys, "start_seq", time).dropna(subset="time")
 
 
 def loss_heatmap(log: DataFrame, targets: DataFrame) -> DataFrame:
@@ -40,8 +30,7 @@ def loss_heatmap(log: DataFrame, targets: DataFrame) -> DataFrame:
         with_listing(_activity(log, clock.HOUR), targets, "provider")
         .groupBy("provider", (F.weekday(hour) + 1).alias("weekday"), F.hour(hour).alias("hour_of_day"))
         .agg(
-            F.sum("probes").alias("probes"),
-            F.sum("lost").alias("lost"),
+            *sums("probes", "lost"),
             percent(F.sum("lost"), F.sum("probes")).alias("loss_pct"),
             F.sum("outages").alias("outage_starts"),
         )
@@ -130,12 +119,11 @@ def outage_witnesses(log_files: DataFrame) -> DataFrame:
     """Blame each outage on the 'target' or the 'local' line, by what other logs saw that minute."""
     target = target_of(F.col("file_path"))
     minute = clock.floor_to(F.col("time"), clock.MINUTE).alias("minute")
-    lines = shared(ordered_lines(body_lines(log_files.where(target.isNotNull())), "time", "failed", order=BY_FILE))
+    streaks = find_streaks(body_lines(log_files.where(target.isNotNull())), BY_FILE)
     observers = (
-        carry_time(lines, BY_FILE)
-        .dropna(subset=["time", "failed"])
+        timed_probes(streaks)
         .groupBy("file_path", minute)
-        .agg(F.max("failed").alias("is_down"))
+        .agg(F.max(is_loss()).alias("is_down"))
         .groupBy(target.alias("target"), "minute")
         # The outage's own file is always among them and down, so no file is paired with another.
         .agg((F.count("*") - 1).alias("witnesses"), (F.count_if("is_down") - 1).alias("witnesses_down"))
@@ -144,7 +132,7 @@ def outage_witnesses(log_files: DataFrame) -> DataFrame:
     verdict = F.when(witnesses == 0, "unwitnessed").when(down * 2 > witnesses, "target").otherwise("local")
     started_at = clock.to_timestamp(F.col("time")).alias("started_at")
     return (
-        outage_starts(lines, BY_FILE)
+        outage_starts(streaks, BY_FILE)
         .select("file_path", "start_seq", target.alias("target"), minute, started_at)
         .join(observers, ["target", "minute"])
         .select("file_path", "start_seq", "target", "started_at", witnesses, down, verdict.alias("verdict"))
@@ -152,4 +140,9 @@ def outage_witnesses(log_files: DataFrame) -> DataFrame:
 
 
 def _activity(log: DataFrame, step: int) -> DataFrame:
-    return count_events(probe_events(log), clock.floor_to(F.col("time"), step).alias("time"))
+    """Per target and minute or hour, which begins at ``time``: ``probes``, ``lost`` and ``outages`` begun."""
+    streaks = find_streaks(log)
+    probes = timed_probes(streaks).selectExpr("target", "time", "lines AS probes", "lost", "0 AS outages")
+    starts = outage_starts(streaks).selectExpr("target", "time", "0 AS probes", "0 AS lost", "1 AS outages")
+    period = clock.floor_to(F.col("time"), step).alias("time")
+    return probes.unionByName(starts).groupBy("target", period).agg(*sums("probes", "lost", "outages"))

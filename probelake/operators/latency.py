@@ -1,71 +1,74 @@
 """Round-trip times. A sample is a reply with a time that is neither a loss nor a duplicate.
 
-Exact percentiles are read from a histogram of distinct times. ping prints about three
-significant digits, so a histogram has some thousands of rows however many samples it counts.
+Exact percentiles are merged from counts of distinct times. ping prints about three significant
+digits, so those counts have some thousands of entries however many samples there are.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions import clock
-from probelake.operators.logs import BY_TARGET, ordered_lines, timed_lines
-from probelake.operators.ordering import CHUNK, running_sum, shared, up_to
-from probelake.operators.outages import as_outages, stretches_of_lines
-from probelake.operators.stretches import Measure, find_stretches
+from probelake.functions import lines as parse
+from probelake.functions.aggregates import nearest_rank
+from probelake.operators.ordering import Order, previous, running_sum
+from probelake.operators.outages import as_outages, probe_stretches
+from probelake.operators.streaks import BY_TARGET, LONGEST_STREAK, each_line, find_streaks
+from probelake.operators.stretches import Measure, find_stretches, total
+
+
+def sample_streaks(log: DataFrame, **traits: Column) -> DataFrame:
+    """The streaks whose lines are samples."""
+    return find_streaks(log, samples=True, **traits).where(F.size("samples") > 0)
+
+
+def total_ms(samples: str = "samples") -> Column:
+    """The sum of an array of round-trip times."""
+    return F.aggregate(samples, F.lit(0.0), lambda so_far, rtt: so_far + rtt)
 
 
 def timed_samples(log: DataFrame) -> DataFrame:
-    """The samples whose current stamp is a real time: ``target``, ``seq``, ``time``, ``sample_ms``."""
-    return timed_lines(log, "sample_ms").where(F.col("sample_ms").isNotNull())
+    """The samples whose current stamp is a real time: ``target``, ``seq``, ``time`` and ``rtt_ms``."""
+    return each_line(sample_streaks(log).dropna(subset="time")).select("target", "seq", "time", "rtt_ms")
 
 
 def latency_hourly(log: DataFrame) -> DataFrame:
     """Exact percentiles and jitter, the mean step between neighbouring samples, per target and hour."""
-    rtt, keys = F.col("sample_ms"), ["target", "hour"]
-    in_chunk = Window.partitionBy("target", CHUNK, "hour").orderBy("seq")
-    is_edge = F.lag(rtt).over(in_chunk).isNull() | F.lead(rtt).over(in_chunk).isNull()
-    # A chunk's first and last sample of the hour keep rows of their own, for the steps between chunks.
-    histogram = (
-        timed_samples(log)
-        .withColumn("hour", clock.floor_to(F.col("time"), clock.HOUR))
-        .withColumns({"step": F.abs(rtt - F.lag(rtt).over(in_chunk)), "edge_seq": F.when(is_edge, F.col("seq"))})
-        .groupBy(*keys, rtt, "edge_seq")
-        .agg(F.count("*").alias("count"), F.sum("step").alias("steps"))
+    hour = clock.to_timestamp(clock.floor_to(F.col("time"), clock.HOUR))
+    timed = sample_streaks(log).dropna(subset="time")
+    streaks = Order(("target", "hour_start"), "seq").carry(
+        timed.withColumns({"hour_start": hour, "last_ms": F.element_at("samples", -1)}), before_ms=previous("last_ms")
     )
-    edges = Window.partitionBy(*keys).orderBy("edge_seq")
-    step_between_chunks = F.when(F.lag("edge_seq").over(edges).isNotNull(), F.abs(rtt - F.lag(rtt).over(edges)))
-    samples = F.sum("count")
+    neighbour = F.coalesce(F.get("samples", F.col("offset") - 1), "before_ms")
     return (
-        _with_ranks(histogram.withColumn("steps", F.coalesce("steps", step_between_chunks)), keys)
-        .groupBy(*keys)
+        each_line(streaks)
+        .withColumn("step_ms", F.abs(F.col("rtt_ms") - neighbour))
+        .groupBy("target", "hour_start")
         .agg(
-            samples.alias("samples"),
-            F.min(rtt).alias("min_ms"),
-            (F.sum(rtt * F.col("count")) / samples).alias("mean_ms"),
-            _percentile(50).alias("p50_ms"),
-            _percentile(95).alias("p95_ms"),
-            F.max(rtt).alias("max_ms"),
-            F.try_divide(F.sum("steps"), samples - 1).alias("jitter_ms"),
+            F.count("*").alias("samples"),
+            F.min("rtt_ms").alias("min_ms"),
+            F.avg("rtt_ms").alias("mean_ms"),
+            nearest_rank("rtt_ms", 0.5).alias("p50_ms"),
+            nearest_rank("rtt_ms", 0.95).alias("p95_ms"),
+            F.max("rtt_ms").alias("max_ms"),
+            F.avg("step_ms").alias("jitter_ms"),
         )
-        .withColumn("hour", clock.to_timestamp(F.col("hour")))
-        .withColumnRenamed("hour", "hour_start")
     )
 
 
 def slow_periods(log: DataFrame, factor: float = 2.0, min_samples: int = 3) -> DataFrame:
     """Stretches of samples that all took more than ``factor`` times their target's median."""
-    rtt = F.col("sample_ms")
-    lines = shared(ordered_lines(log, "stamp", "sample_ms"))
-    histogram = lines.where(rtt.isNotNull()).groupBy("target", rtt).count()
-    medians = _with_ranks(histogram, ["target"]).groupBy("target").agg(_percentile(50).alias("median_ms"))
+    streaks = sample_streaks(log)
+    medians = each_line(streaks).groupBy("target").agg(nearest_rank("rtt_ms", 0.5).alias("median_ms"))
+    limit = factor * F.col("median_ms")
+    # Of a streak without a slow sample, one sample is enough to end a stretch.
+    needed = F.when(F.array_max("samples") > limit, F.col("lines")).otherwise(1)
+    samples = each_line(BY_TARGET.attach(streaks, medians).withColumn("lines", needed))
     stretches = find_stretches(
-        BY_TARGET.attach(lines, medians),
+        samples.withColumn("last_seq", F.col("seq")),
         BY_TARGET,
-        rtt > factor * F.col("median_ms"),
+        F.col("rtt_ms") > limit,
         samples=Measure(F.sum, F.lit(1)),
-        peak_ms=Measure(F.max, rtt),
+        peak_ms=Measure(F.max, F.col("rtt_ms")),
         median_ms=Measure(F.max, F.col("median_ms")),
     )
     slow = stretches.where(F.col("value") & (F.col("samples") >= min_samples))
@@ -74,15 +77,9 @@ def slow_periods(log: DataFrame, factor: float = 2.0, min_samples: int = 3) -> D
 
 def route_history(log: DataFrame) -> DataFrame:
     """Stretches of samples with one time to live, which changes when the path does."""
-    rtt = F.col("sample_ms")
-    stretches = find_stretches(
-        ordered_lines(log, "stamp", "sample_ms", "ttl"),
-        BY_TARGET,
-        F.when(rtt.isNotNull(), F.col("ttl")),
-        samples=Measure(F.sum, F.lit(1)),
-        total_ms=Measure(F.sum, rtt),
-    )
-    return stretches.selectExpr(
+    streaks = sample_streaks(log, ttl=parse.ttl(F.col("line"))).dropna(subset="ttl")
+    measures = {"samples": total("lines"), "total_ms": Measure(F.sum, total_ms())}
+    return find_stretches(streaks, BY_TARGET, F.col("ttl"), **measures).selectExpr(
         "target",
         "first_seq",
         "value AS ttl",
@@ -98,35 +95,33 @@ def route_history(log: DataFrame) -> DataFrame:
 def latency_around_outages(log: DataFrame, reach: int = 30) -> DataFrame:
     """The mean of the ``reach`` samples before each outage, and of those from its recovery on.
 
-    Samples are numbered per target, which makes both sets ranges of numbers, and fetched by
-    joining on blocks of ``reach`` numbers.
+    A target's samples are numbered. None lies inside an outage, so both sets are ranges next to
+    one number, and an outage finds the streaks that hold them by a join on blocks of numbers.
     """
-    rtt, index = F.col("sample_ms"), F.col("index")
-    lines = ordered_lines(log, "failed", "sample_ms").withColumn("index", rtt.isNotNull().cast("int"))
-    numbered = shared(BY_TARGET.carry(lines, index=running_sum("index").before_row()))
-    samples = numbered.where(rtt.isNotNull()).select("target", clock.floor_to(index, reach).alias("block"), index, rtt)
-    # With the number in the place of the stamp, each outage comes with that of both its ends.
-    outages = as_outages(stretches_of_lines(numbered.withColumnRenamed("index", "stamp")), ["target"])
-    at_start, at_end = F.col("start_ts"), F.col("end_ts")
-    blocks = F.sequence(clock.floor_to(at_start - reach, reach), at_start + reach - 1, F.lit(reach))
-    earlier = F.when(index.between(at_start - reach, at_start - 1), rtt)
-    later = F.when(index.between(at_end, at_end + reach - 1), rtt)
+    number, middle = F.col("number"), F.col("middle")
+    sized = find_streaks(log, samples=True).withColumn("size", F.size("samples"))
+    streaks = BY_TARGET.carry(sized, number=running_sum("size").before_row())
+    outages = as_outages(probe_stretches(streaks, middle=Measure(F.min, number)), ["target", "middle"])
+    block = clock.floor_to(number, LONGEST_STREAK).alias("block")
+    first_block = clock.floor_to(middle - reach - LONGEST_STREAK + 1, LONGEST_STREAK)
+    sides = {"before": _samples_numbered(middle - reach, middle), "after": _samples_numbered(middle, middle + reach)}
+    figures = []
+    for side in sides:
+        size = F.coalesce(F.sum(F.array_size(side)), F.lit(0))
+        mean = F.try_divide(F.sum(total_ms(side)), size)
+        figures += [size.alias(f"samples_{side}"), mean.alias(f"mean_{side}_ms")]
     return (
-        outages.withColumn("block", F.explode(blocks))
-        .join(samples, ["target", "block"], "left")
+        outages.withColumn("block", F.explode(F.sequence(first_block, middle + reach - 1, F.lit(LONGEST_STREAK))))
+        .join(streaks.where(F.col("size") > 0).select("target", block, number, "samples"), ["target", "block"], "left")
+        .withColumns(sides)
         .groupBy("target", "start_seq", "end_seq", "fails")
-        .agg(
-            F.count(earlier).alias("samples_before"),
-            F.avg(earlier).alias("mean_before_ms"),
-            F.count(later).alias("samples_after"),
-            F.avg(later).alias("mean_after_ms"),
-        )
+        .agg(*figures)
     )
 
 
 def latency_trend(log: DataFrame) -> DataFrame:
     """The least-squares slope of each target's round-trip times, in milliseconds per day."""
-    rtt, time = F.col("sample_ms"), F.col("time")
+    rtt, time = F.col("rtt_ms"), F.col("time")
     return (
         timed_samples(log)
         .groupBy("target")
@@ -140,12 +135,7 @@ def latency_trend(log: DataFrame) -> DataFrame:
     )
 
 
-def _with_ranks(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy("sample_ms")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns({"rank": F.sum("count").over(up_to(group)), "total": F.sum("count").over(whole)})
-
-
-def _percentile(percent: int) -> Column:
-    """An aggregate over `_with_ranks`: the nearest-rank percentile, never interpolated."""
-    return F.min(F.when(F.col("rank") * 100 >= F.col("total") * percent, F.col("sample_ms")))
+def _samples_numbered(start: Column, end: Column) -> Column:
+    """A streak's samples from number ``start`` to just before ``end``, its first being ``number``."""
+    skipped, until = (F.greatest(bound - F.col("number"), F.lit(0)) for bound in (start, end))
+    return F.slice("samples", skipped + 1, until - skipped)

@@ -1,80 +1,23 @@
-"""From log text to narrow, typed lines.
+"""A log line by line: what each line is, when it was written and what it measured."""
 
-A log is a DataFrame of ``(target, seq, line)``. Jobs that need line order start with
-`ordered_lines`, which parses the text during the scan and shuffles only the fields they ask for.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions import clock
 from probelake.functions import lines as parse
-from probelake.operators.ordering import Order, last_seen
-
-BY_TARGET = Order(("target",), "seq")
-BY_FILE = Order(("file_path",), "seq")
-
-# Stands for an impossible stamp while times are carried forward, because it ends the reach of
-# the time before it, which null would not.
-_UNTIMED = -(2**62)
-
-
-def _own_time(line: Column) -> Column:
-    seconds = clock.stamp_seconds(F.substring(line, 2, parse.STAMP_LENGTH))
-    return F.when(parse.has_stamp(line), F.coalesce(seconds, F.lit(_UNTIMED)))
-
-
-_FIELDS = {
-    "stamp": parse.stamp,
-    "time": _own_time,
-    "failed": parse.failed,
-    "replied": parse.is_success,
-    "reason": parse.loss_reason,
-    "icmp_seq": parse.icmp_seq,
-    "ttl": parse.ttl,
-    "sample_ms": parse.sample_ms,
-    "is_banner": parse.is_banner,
-}
-
-
-def parsed_lines(log: DataFrame, *fields: str, order: Order = BY_TARGET) -> DataFrame:
-    """Replace each line's text by the named fields."""
-    return log.select(*order.keys, "seq", *[_FIELDS[name](F.col("line")).alias(name) for name in fields])
-
-
-def ordered_lines(log: DataFrame, *fields: str, order: Order = BY_TARGET) -> DataFrame:
-    """The named fields of each line, arranged in chunks of consecutive lines."""
-    return order.split(parsed_lines(log, *fields, order=order))
+from probelake.operators.streaks import each_line, find_streaks
 
 
-def real_time(time: str) -> Column:
-    """The seconds in a column that stems from the ``time`` field, null for an impossible stamp."""
-    return F.nullif(time, F.lit(_UNTIMED))
-
-
-def carry_time(lines: DataFrame, order: Order = BY_TARGET) -> DataFrame:
-    """Turn the ``time`` field into the seconds of each line's current stamp, null if untimed."""
-    return order.carry(lines, time=last_seen("time")).withColumn("time", real_time("time"))
-
-
-def timed_lines(log: DataFrame, *fields: str) -> DataFrame:
-    """The lines whose current stamp is a real time, with that ``time`` and the named fields."""
-    return carry_time(ordered_lines(log, "time", *fields)).where(F.col("time").isNotNull())
-
-
-def packet_counts() -> list[Column]:
-    """The aggregates ``ok`` and ``lost``. A line that is both a reply and a loss adds to both."""
-    return [F.count_if("replied").alias("ok"), F.count_if("failed").alias("lost")]
+def with_flags(lines: DataFrame) -> DataFrame:
+    """Add ``is_failure``, ``is_success`` and ``status`` to any rows with a ``line``."""
+    line = F.col("line")
+    flagged = lines.withColumns({"is_failure": parse.is_failure(line), "is_success": parse.is_success(line)})
+    return flagged.withColumn("status", parse.status_from(F.col("is_failure"), F.col("is_success")))
 
 
 def classify_lines(log: DataFrame) -> DataFrame:
     """Label every line 'fail', 'ok' or 'other'. A line that is both a loss and a reply fails."""
-    line = F.col("line")
-    flags = log.select(
-        "target", "seq", parse.is_failure(line).alias("is_failure"), parse.is_success(line).alias("is_success")
-    )
-    outcome = F.when(F.col("is_failure") | F.col("is_success"), F.col("is_failure"))
-    return flags.withColumn("status", parse.status(outcome))
+    return with_flags(log).select("target", "seq", "is_failure", "is_success", "status")
 
 
 def extract_timestamps(log: DataFrame) -> DataFrame:
@@ -85,9 +28,13 @@ def extract_timestamps(log: DataFrame) -> DataFrame:
 
 def fill_timestamps(log: DataFrame) -> DataFrame:
     """Give every line its current stamp: its own, or else the last one seen before it."""
-    filled = BY_TARGET.carry(ordered_lines(log, "stamp"), effective_ts=last_seen("stamp"))
-    line_time = clock.to_timestamp(clock.stamp_seconds(F.col("effective_ts")))
-    return filled.select("target", "seq", F.col("stamp").alias("ts_text"), "effective_ts", line_time.alias("line_time"))
+    return each_line(find_streaks(log)).select(
+        "target",
+        "seq",
+        F.when(F.col("is_stamped"), F.col("stamp")).alias("ts_text"),
+        F.col("stamp").alias("effective_ts"),
+        clock.to_timestamp(F.col("time")).alias("line_time"),
+    )
 
 
 def failure_lines(log: DataFrame) -> DataFrame:

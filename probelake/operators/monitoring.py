@@ -1,49 +1,46 @@
 """What the logs say about the monitors themselves: restarts, silences and miscounted packets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probelake.functions import lines as parse
 from probelake.functions.clock import to_timestamp
-from probelake.operators.logs import BY_TARGET, ordered_lines, real_time
 from probelake.operators.ordering import Order, last_seen, previous
-from probelake.operators.stretches import Measure, find_stretches
+from probelake.operators.streaks import BY_TARGET, compact, find_streaks, is_loss, is_probe, is_reply, last_time
+from probelake.operators.stretches import find_stretches, total
 
 # icmp_seq has 16 bits, so a fall by more than half its range is a wrap and not a late reply.
 _WRAP_FALL = 32768
+_PACKET_BLOCK_BITS = 12
 
 
 def monitor_sessions(log: DataFrame) -> DataFrame:
     """Split each log where ping printed its start-up banner, and sum up every session."""
-    sessions = find_stretches(
-        ordered_lines(log, "stamp", "failed", "replied", "is_banner"),
-        BY_TARGET,
-        value=F.lit(True),
-        restart=F.col("is_banner"),
-        lines=Measure(F.sum, F.lit(1)),
-        ok=Measure(F.sum, F.col("replied").cast("int")),
-        lost=Measure(F.sum, F.col("failed").eqNullSafe(True).cast("int")),
-    ).withColumnRenamed("final_ts", "last_ts")
-    columns = ["first_seq", "last_seq", "first_ts", "last_ts", "lines", "ok", "lost"]
+    counts = {name: total(name) for name in ("lines", "ok", "lost")}
+    streaks = find_streaks(log, banner_seq=_banner_seq())
+    sessions = find_stretches(streaks, BY_TARGET, F.lit(True), restart=F.col("banner_seq").isNotNull(), **counts)
+    columns = ["first_seq", "last_seq", "first_ts", "last_ts", *counts]
     numbered = Order(("target",), "first_seq").numbered(sessions.select("target", *columns), "session_no")
     return numbered.select("target", "session_no", *columns)
 
 
 def monitoring_gaps(log: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """The lines stamped long after the stamped line before them, or earlier than it."""
-    time = F.col("time")
-    stamped = ordered_lines(log, "time").withColumn("time", real_time("time"))
+    if max_gap_seconds < 1:
+        raise ValueError(f"max_gap_seconds must be at least 1, not {max_gap_seconds}")
+    stamped = find_streaks(log).where(F.col("is_stamped") & F.col("time").isNotNull())
     paired = BY_TARGET.carry(
-        stamped.withColumn("timed_seq", F.when(time.isNotNull(), F.col("seq"))),
-        previous_seq=previous("timed_seq"),
-        previous_time=previous("time"),
+        stamped.withColumn("last_time", last_time()),
+        previous_seq=previous("last_seq"),
+        previous_time=previous("last_time"),
     )
-    jump = time - F.col("previous_time")
+    jump = F.col("time") - F.col("previous_time")
     return paired.where(~jump.between(0, max_gap_seconds)).select(
         "target",
         "seq",
         "previous_seq",
         to_timestamp(F.col("previous_time")).alias("from_time"),
-        to_timestamp(time).alias("to_time"),
+        to_timestamp(F.col("time")).alias("to_time"),
         jump.alias("jump_seconds"),
         F.when(jump < 0, "backwards").otherwise("gap").alias("kind"),
     )
@@ -53,20 +50,19 @@ def packet_reconciliation(log: DataFrame) -> DataFrame:
     """Match loss and reply lines by packet, to tell real losses from late and repeated reports.
 
     A packet number means one packet only within a lap, which ends when the monitor restarts or
-    the number wraps.
+    the number wraps. Packets cross the shuffles as ranges of numbers, and are unfolded last.
     """
-    failed, number = F.col("failed"), F.col("icmp_seq")
-    lines = ordered_lines(log, "failed", "icmp_seq", "is_banner")
-    paired = BY_TARGET.carry(
-        lines.withColumn("icmp_seq", F.when(failed.isNotNull(), number)), last_number=previous("icmp_seq")
+    number, block = F.col("number"), ["target", "lap", "block"]
+    ranges = (
+        _with_laps(log)
+        .groupBy(*block, number, "lines")
+        .agg(F.count_if(is_loss()).alias("losses"), F.count_if(is_reply()).alias("replies"))
     )
-    new_lap = F.col("is_banner") | (number < F.col("last_number") - _WRAP_FALL)
-    marked = paired.withColumn("lap", F.when(new_lap, F.col("seq"))).drop("is_banner", "last_number")
     packets = (
-        BY_TARGET.carry(marked, lap=last_seen("lap"))
-        .where(failed.isNotNull())
-        .groupBy("target", "lap", number)
-        .agg(F.count_if(failed).alias("losses"), F.count_if(~failed).alias("replies"))
+        ranges.repartition(*block)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("lines") - 1)))
+        .groupBy(*block, (number + F.col("offset")).alias("number"))
+        .agg(F.sum("losses").alias("losses"), F.sum("replies").alias("replies"))
     )
     losses, replies = (F.when(number.isNotNull(), F.col(name)).otherwise(0) for name in ("losses", "replies"))
     return packets.groupBy("target").agg(
@@ -77,3 +73,24 @@ def packet_reconciliation(log: DataFrame) -> DataFrame:
         F.sum(F.greatest(replies - 1, F.lit(0))).alias("extra_reply_lines"),
         F.sum(F.col("losses") - losses).alias("unnumbered_losses"),
     )
+
+
+def _with_laps(log: DataFrame) -> DataFrame:
+    """Streaks of probes whose packets count up from ``number`` inside one ``block``, with their ``lap``."""
+    packet, number = parse.icmp_seq(F.col("line")), F.col("number")
+    streaks = compact(
+        log, banner_seq=_banner_seq(), lead=F.col("seq") - packet, block=F.shiftright(packet, _PACKET_BLOCK_BITS)
+    )
+    first, last = (F.when(is_probe(), F.col(name) - F.col("lead")) for name in ("seq", "last_seq"))
+    numbered = streaks.select(
+        "target", "seq", "lines", "status", "banner_seq", "block", first.alias("number"), last.alias("last_number")
+    )
+    paired = BY_TARGET.carry(BY_TARGET.split(numbered), last_number=previous("last_number"))
+    new_lap = F.col("banner_seq").isNotNull() | (number < F.col("last_number") - _WRAP_FALL)
+    marked = paired.withColumn("lap", F.when(new_lap, F.col("seq")))
+    return BY_TARGET.carry(marked, lap=last_seen("lap")).where(is_probe())
+
+
+def _banner_seq() -> Column:
+    """A trait that makes every banner a streak of its own."""
+    return F.when(parse.is_banner(F.col("line")), F.col("seq"))

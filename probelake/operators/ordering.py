@@ -120,7 +120,7 @@ class Order:
     @property
     def across_chunks(self) -> WindowSpec:
         """A window over a sequence that has been reduced to one row per chunk."""
-        return Window.partitionBy(*self.keys).orderBy(CHUNK)
+        return Window.partitionBy(*self.keys).orderBy(F.asc_nulls_first(CHUNK))
 
     def with_chunk(self, rows: DataFrame) -> DataFrame:
         """Add the `CHUNK` column."""
@@ -131,12 +131,17 @@ class Order:
         """Bring each chunk's rows together."""
         return self.with_chunk(rows).repartition(*self.keys, CHUNK)
 
-    def carry(self, chunks: DataFrame, **values: Running) -> DataFrame:
-        """Add running values to rows that `split` has arranged, without moving them again."""
+    def carry(self, chunks: DataFrame, initial: DataFrame | None = None, **values: Running) -> DataFrame:
+        """Add running values to rows that `split` has arranged, without moving them again.
+
+        ``initial`` holds, per key, the values from which a sequence starts.
+        """
         chunks, chunk_key = shared(chunks), [*self.keys, CHUNK]
         summaries = chunks.groupBy(*chunk_key).agg(
             *[value.summarize(value.column, self.position).alias(name) for name, value in values.items()]
         )
+        if initial is not None:
+            summaries = summaries.unionByName(initial, allowMissingColumns=True)
         earlier_chunks = before(self.across_chunks)
         inherited = summaries.select(
             *chunk_key,
@@ -165,9 +170,10 @@ class Order:
         """Add running values to rows in any arrangement."""
         return self.carry(self.split(rows), **values).drop(CHUNK)
 
-    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number each sequence's rows from 1."""
-        return self.carry(self.split(rows).withColumn(name, F.lit(1)), **{name: running_sum(name)}).drop(CHUNK)
+    def numbered(self, rows: DataFrame, name: str, after: DataFrame | None = None) -> DataFrame:
+        """Number each sequence's rows from 1, or on from its ``name`` in ``after``."""
+        ones = self.split(rows).withColumn(name, F.lit(1))
+        return self.carry(ones, after, **{name: running_sum(name)}).drop(CHUNK)
 
 
 def _or_zero(value: Column) -> Column:

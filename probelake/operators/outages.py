@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from probelake.functions import lines as parse
 from probelake.functions import wording
-from probelake.operators.logs import BY_TARGET, ordered_lines, real_time
-from probelake.operators.ordering import Order, latest, previous, running_sum, up_to
-from probelake.operators.stretches import Measure, find_stretches
+from probelake.operators.ordering import Order, previous, running_sum
+from probelake.operators.streaks import BY_TARGET, compact, each_line, find_streaks, is_loss, is_probe, is_reply
+from probelake.operators.stretches import Measure, find_stretches, total
 
 MIN_FAILS = 3
 THRESHOLDS = (1, 2, 3, 5, 10, 30, 60)
@@ -37,108 +37,86 @@ def check_granularity(granularity: str) -> str:
     return granularity
 
 
-def skip_steady_replies(lines: DataFrame, order: Order = BY_TARGET) -> DataFrame:
-    """Drop each reply that lies between two others, which is most of a log.
-
-    Nothing is lost: a remaining line's ``probes`` counts it and those dropped just before it,
-    and its ``stamp`` becomes the last one seen in its chunk.
-    """
-    window = order.within_chunk
-    nearby_loss = F.lag("failed").over(window) | F.col("failed") | F.lead("failed").over(window)
-    marked = lines.withColumns(
-        {
-            "stamp": latest("stamp").over(up_to(window)),
-            "probes": F.count("failed").over(up_to(window)),
-            "is_steady": nearby_loss.eqNullSafe(False),
-        }
-    )
-    kept = marked.where(~F.col("is_steady")).drop("is_steady")
-    return kept.withColumn("probes", F.col("probes") - F.lag("probes", default=0).over(window))
-
-
-def stretches_of_lines(lines: DataFrame, order: Order = BY_TARGET, **measures: Measure) -> DataFrame:
-    """Alternating stretches of losses and replies, with ``failed`` and their number of ``probes``.
-
-    Takes ordered lines with ``stamp`` and ``failed``. Further measures see every loss, but only
-    the replies that `skip_steady_replies` keeps.
-    """
-    kept = skip_steady_replies(lines, order)
-    stretches = find_stretches(kept, order, F.col("failed"), probes=Measure(F.sum, F.col("probes")), **measures)
-    return stretches.withColumnRenamed("value", "failed")
-
-
-def probe_stretches(log: DataFrame, order: Order = BY_TARGET) -> DataFrame:
-    """A log's stretches of losses and replies, with their ``ok`` and ``lost`` lines counted."""
-    lines = ordered_lines(log, "stamp", "failed", "replied", order=order)
-    replies = Measure(F.sum, F.when(F.col("replied"), F.col("probes")).otherwise(0))
-    lost = F.when(F.col("failed"), F.col("probes")).otherwise(0)
-    return stretches_of_lines(lines, order, ok=replies).withColumn("lost", lost)
+def probe_stretches(streaks: DataFrame, order: Order = BY_TARGET, **measures: Measure) -> DataFrame:
+    """Alternating stretches of losses and replies, with ``status``, ``probes``, ``ok`` and ``lost``."""
+    counts = {"probes": total("lines"), "ok": total("ok"), "lost": total("lost")}
+    stretches = find_stretches(streaks.where(is_probe()), order, F.col("status"), **counts, **measures)
+    return stretches.withColumnRenamed("value", "status")
 
 
 def is_outage(min_fails: int | Column = MIN_FAILS) -> Column:
-    """Whether a stretch is an outage."""
-    threshold = min_fails if isinstance(min_fails, Column) else check_min_fails(min_fails)
-    return F.col("failed") & (F.col("probes") >= threshold)
-
-
-def as_outages(stretches: DataFrame, keys: Sequence[str], min_fails: int | Column = MIN_FAILS) -> DataFrame:
-    """Keep the stretches that are outages. Each ends at the reply that begins the next stretch."""
-    return stretches.where(is_outage(min_fails)).select(
-        *keys,
-        F.col("first_seq").alias("start_seq"),
-        F.col("first_ts").alias("start_ts"),
-        F.col("next_seq").alias("end_seq"),
-        F.col("next_ts").alias("end_ts"),
-        F.col("probes").alias("fails"),
-        F.col("next_seq").isNull().alias("is_open"),
+    """Whether one of `probe_stretches` is an outage."""
+    return F.col("lost") >= (min_fails if isinstance(min_fails, Column) else check_min_fails(min_fails))
+
+
+def as_outages(stretches: DataFrame, keep: Sequence[str], min_fails: int | Column = MIN_FAILS) -> DataFrame:
+    """The stretches that are outages, with the ``keep`` columns. Each ends where the next begins."""
+    return stretches.where(is_outage(min_fails)).selectExpr(
+        *keep,
+        "first_seq AS start_seq",
+        "first_ts AS start_ts",
+        "next_seq AS end_seq",
+        "next_ts AS end_ts",
+        "lost AS fails",
+        "next_seq IS NULL AS is_open",
     )
 
 
+def outages_among(streaks: DataFrame, min_fails: int = MIN_FAILS, order: Order = BY_TARGET) -> DataFrame:
+    """`find_outages` for a job that has the log's streaks at hand."""
+    return as_outages(probe_stretches(streaks, order), order.keys, min_fails)
+
+
 def find_outages(log: DataFrame, min_fails: int = MIN_FAILS, order: Order = BY_TARGET) -> DataFrame:
     """One row per run of at least ``min_fails`` losses, with its first loss and its recovery."""
-    return as_outages(probe_stretches(log, order), order.keys, min_fails)
+    return outages_among(find_streaks(log, order), min_fails, order)
 
 
-def outage_starts(lines: DataFrame, order: Order = BY_TARGET) -> DataFrame:
-    """``start_seq`` and ``time`` of each timed outage, from ordered ``time`` and ``failed`` fields."""
-    outages = as_outages(stretches_of_lines(lines.withColumnRenamed("time", "stamp"), order), order.keys)
-    return outages.select(*order.keys, "start_seq", real_time("start_ts").alias("time")).dropna(subset="time")
+def loss_runs(log: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
+    """Every run of losses, however short, with ``is_outage`` for those that reach ``min_fails``."""
+    return find_outages(log, min_fails=1).withColumn("is_outage", F.col("fails") >= check_min_fails(min_fails))
 
 
 def open_outages(log: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
     """The outages still going on at the end of their log, with the log's last stamp."""
-    ongoing = probe_stretches(log).where(is_outage(min_fails) & F.col("next_seq").isNull())
-    return ongoing.selectExpr(
-        "target", "first_seq AS start_seq", "first_ts AS start_ts", "final_ts AS last_ts", "probes AS fails"
-    )
+    streaks = find_streaks(log)
+    log_ends = streaks.groupBy("target").agg(F.max_by("last_stamp", "seq").alias("last_ts"))
+    ongoing = outages_among(streaks, min_fails).where("is_open")
+    return ongoing.join(log_ends, "target").select("target", "start_seq", "start_ts", "last_ts", "fails")
 
 
 def status_segments(log: DataFrame) -> DataFrame:
     """The log as an up and down timeline, from which outages follow at any threshold."""
-    return probe_stretches(log).select(
+    return probe_stretches(find_streaks(log)).selectExpr(
         "target",
         "first_seq",
         "last_seq",
-        parse.status(F.col("failed")).alias("status"),
+        "status",
         "probes",
-        F.col("first_ts").alias("from_ts"),
-        F.col("next_ts").alias("to_ts"),
-        F.col("next_seq").isNull().alias("is_current"),
+        "first_ts AS from_ts",
+        "next_ts AS to_ts",
+        "next_seq IS NULL AS is_current",
     )
 
 
 def failure_runs(log: DataFrame) -> DataFrame:
     """Tag every line with its run, numbered by the replies before it, and the run's losses so far."""
-    failed = F.col("failed")
-    lines = ordered_lines(log, "failed").withColumns({"reply": (~failed).cast("int"), "loss": failed.cast("int")})
-    counted = BY_TARGET.carry(lines, run_id=running_sum("reply").before_row(), losses=running_sum("loss"))
-    at_replies = counted.drop("reply", "loss").withColumn("settled", F.when(~failed, F.col("losses")))
-    return BY_TARGET.carry(at_replies, settled=previous("settled")).select(
+    replies = F.when(is_reply(), F.col("lines")).alias("replies")
+    counted = BY_TARGET.carry(
+        BY_TARGET.split(compact(log).select("target", "seq", "lines", "status", "lost", replies)),
+        replies_before=running_sum("replies").before_row(),
+        lost_before=running_sum("lost").before_row(),
+    )
+    at_replies = counted.withColumn("settled", F.when(is_reply(), F.col("lost_before")))
+    offset = F.col("offset")
+    pending = F.col("lost_before") - F.coalesce("settled", F.lit(0))
+    fails_so_far = F.when(is_loss(), pending + offset + 1).when(is_reply() & (offset > 0), 0).otherwise(pending)
+    return each_line(BY_TARGET.carry(at_replies, settled=previous("settled"))).select(
         "target",
         "seq",
-        parse.status(failed).alias("status"),
-        "run_id",
-        (F.col("losses") - F.coalesce("settled", F.lit(0))).alias("fails_so_far"),
+        "status",
+        (F.col("replies_before") + F.when(is_reply(), offset).otherwise(0)).alias("run_id"),
+        fails_so_far.alias("fails_so_far"),
     )
 
 
@@ -164,10 +142,10 @@ def hourly_rollup(outages: DataFrame) -> DataFrame:
 
 def threshold_sweep(log: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """For every target and threshold, its outages and the share of its losses that they explain."""
-    run_sizes = probe_stretches(log).where("failed").groupBy("target", "probes").agg(F.count("*").alias("runs"))
-    every_target = log.select("target").distinct().withColumns({"probes": F.lit(0), "runs": F.lit(0)})
-    outages = F.when(F.col("probes") >= F.col("min_fails"), F.col("runs")).otherwise(0)
-    total_fails = F.sum(outages * F.col("probes"))
+    run_sizes = find_outages(log, min_fails=1).groupBy("target", "fails").agg(F.count("*").alias("runs"))
+    every_target = log.select("target").distinct().withColumns({"fails": F.lit(0), "runs": F.lit(0)})
+    outages = F.when(F.col("fails") >= F.col("min_fails"), F.col("runs")).otherwise(0)
+    total_fails = F.sum(outages * F.col("fails"))
     return (
         run_sizes.unionByName(every_target)
         .withColumn("min_fails", F.explode(F.lit([check_min_fails(threshold) for threshold in thresholds])))
@@ -175,7 +153,7 @@ def threshold_sweep(log: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> D
         .agg(
             F.sum(outages).alias("outages"),
             total_fails.alias("total_fails"),
-            wording.percent(total_fails, F.sum(F.col("runs") * F.col("probes"))).alias("covered_pct"),
+            wording.percent(total_fails, F.sum(F.col("runs") * F.col("fails"))).alias("covered_pct"),
         )
     )
 
@@ -184,16 +162,12 @@ def outage_reasons(log: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
     """Each outage's losses by reason. The main reason is the commonest, then the first to appear."""
     measures, candidates = {}, []
     for reason in parse.LOSS_PHRASES:
-        matches = F.col("reason").eqNullSafe(reason)
-        measures[reason] = Measure(F.sum, matches.cast("int"))
+        matches = F.col("reason") == reason
+        measures[reason] = Measure(F.sum, F.when(matches, F.col("lines")).otherwise(0))
         measures[f"first_{reason}"] = Measure(F.min, F.when(matches, F.col("seq")))
         rank = [(-F.col(reason)).alias("rarity"), F.col(f"first_{reason}").alias("first")]
         candidates.append(F.struct(*rank, F.lit(reason).alias("reason")))
-    stretches = stretches_of_lines(ordered_lines(log, "stamp", "failed", "reason"), **measures)
-    return stretches.where(is_outage(min_fails)).select(
-        "target",
-        F.col("first_seq").alias("start_seq"),
-        F.col("probes").alias("fails"),
-        *parse.LOSS_PHRASES,
-        F.least(*candidates)["reason"].alias("main_reason"),
+    stretches = probe_stretches(find_streaks(log, reason=parse.loss_reason(F.col("line"))), **measures)
+    return as_outages(stretches, ["target", *measures], min_fails).select(
+        "target", "start_seq", "fails", *parse.LOSS_PHRASES, F.least(*candidates)["reason"].alias("main_reason")
     )

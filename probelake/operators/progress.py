@@ -1,84 +1,95 @@
 """Following growing logs from where the last look ended, without reading their past again.
 
 All that the past contributes is a cursor per target: its last line and stamp, and the run of
-losses in progress. A cursor is put in front of the new lines as one or two stand-in lines, and
-the chunked operators do the rest, so a busy target's new lines are never gathered in one task.
+losses in progress. The cursor is put in front of the new streaks as a stand-in streak, and the
+batch operators do the rest, so a busy target's new lines are never gathered in one task.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelake.operators.logs import BY_TARGET
-from probelake.operators.ordering import CHUNK, last_seen, previous, running_sum, shared
-from probelake.operators.outages import check_min_fails, skip_steady_replies
+from probelake.functions.lines import FAIL, OTHER
+from probelake.operators.ordering import shared
+from probelake.operators.outages import as_outages, probe_stretches
+from probelake.operators.streaks import BY_TARGET, carry_stamps, is_loss, stamp_at
+from probelake.operators.stretches import Measure
+from probelake.sources.scratch import materialize
 
 CURSOR_SCHEMA = "target string, last_seq bigint, last_ts string, fails bigint, start_seq bigint, start_ts string"
 
 
-def follow(lines: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Work out the run of losses at each new line that can change anything.
+class Progress(NamedTuple):
+    """For the targets with new lines: the outages that those touch, open or closed, and the new cursors."""
+
+    outages: DataFrame
+    cursors: DataFrame
+
 
-    Takes parsed lines with ``stamp`` and ``failed``. Gives ``seq``, the current ``stamp``,
-    ``failed``, ``is_new`` and the run's ``fails``, ``start_seq`` and ``start_ts``; on a reply, those
-    of the run that it closes. The query fails on a line that does not come after its cursor.
+def follow(new: DataFrame, cursors: DataFrame, min_fails: int, **measures: Measure) -> Progress:
+    """Continue each log from its cursor with the streaks that `compact` made of its new lines.
+
+    The query fails on a line that does not come after its cursor.
     """
-    failed = F.col("failed")
-    kept = skip_steady_replies(BY_TARGET.split(lines))
-    new = shared(kept.select("target", "seq", "stamp", failed).repartition("target", "seq"))
-    weighed = new.withColumns({"losses": failed.cast("long"), "is_new": F.lit(True)})
-    counted = BY_TARGET.carry(
-        BY_TARGET.split(weighed.unionByName(_stand_ins(new, cursors))),
-        stamp=last_seen("stamp"),
-        lost=running_sum("losses"),
-        after_loss=previous("failed"),
-    )
-    begins = failed & ~F.col("after_loss").eqNullSafe(True)
-    at_start = {"start_seq": F.col("seq"), "start_ts": F.col("stamp"), "lost_before": F.col("lost") - F.col("losses")}
-    marked = counted.withColumns({name: F.when(begins, value) for name, value in at_start.items()})
-    fails = F.when(failed | F.col("after_loss"), F.col("lost") - F.col("lost_before")).otherwise(0)
-    runs = BY_TARGET.carry(marked, **{name: last_seen(name) for name in at_start})
-    return runs.withColumn("fails", fails).drop(CHUNK, "losses", "lost", "lost_before", "after_loss")
-
-
-def next_cursors(progress: DataFrame) -> DataFrame:
-    """From `follow`: the cursor of each target that had new lines."""
-    last = progress.groupBy("target").agg(F.max_by(F.struct(*progress.columns), "seq").alias("last")).select("last.*")
-    is_running = (F.col("fails") > 0) & ~F.col("failed").eqNullSafe(False)
-    return last.select(
-        "target",
-        F.col("seq").alias("last_seq"),
-        F.col("stamp").alias("last_ts"),
-        *[F.when(is_running, F.col(name)).alias(name) for name in ("fails", "start_seq", "start_ts")],
+    new = shared(new)
+    streaks = carry_stamps(BY_TARGET.split(new.unionByName(_stand_ins(new, cursors))))
+    runs = as_outages(probe_stretches(streaks, **measures), ["target", *measures], min_fails=1)
+    is_outage = F.col("fails") >= min_fails
+    log_ends = streaks.groupBy("target").agg(
+        F.max("last_seq").alias("last_seq"), F.max_by("last_stamp", "seq").alias("last_ts")
     )
+    # Written together, runs and ends come from one pass over the new lines.
+    found = materialize(runs.where(is_outage | F.col("is_open")).unionByName(log_ends, allowMissingColumns=True))
+    ongoing = found.where("is_open").select("target", "fails", "start_seq", "start_ts")
+    moved = found.select(*log_ends.columns).dropna(subset="last_seq").join(ongoing, "target", "left")
+    return Progress(found.where(is_outage).select(*runs.columns), moved)
 
 
-def closed_outages(progress: DataFrame, min_fails: int) -> DataFrame:
-    """From `follow`: the outages whose recovery is among the new lines."""
-    recoveries = progress.where(~F.col("failed") & (F.col("fails") >= check_min_fails(min_fails)))
-    return recoveries.selectExpr("target", "start_seq", "start_ts", "seq AS end_seq", "stamp AS end_ts", "fails")
+def first_losses(count: int) -> Measure:
+    """``seq`` and ``stamp`` of the first ``count`` losses of a run, as an array."""
+    offsets = F.sequence(F.lit(0), F.least("lines", F.lit(count)) - 1)
+    losses = F.transform(offsets, lambda at: F.struct((F.col("seq") + at).alias("seq"), stamp_at(at).alias("stamp")))
+    return Measure(
+        lambda lists: F.slice(F.sort_array(F.flatten(F.collect_list(lists))), 1, count), F.when(is_loss(), losses)
+    )
 
 
-def alerts(progress: DataFrame, min_fails: int) -> DataFrame:
-    """From `follow`: 'down' at the loss that makes a run an outage, and 'up' at its recovery."""
-    failed, fails = F.col("failed"), F.col("fails")
-    raises = F.when(failed, fails == check_min_fails(min_fails)).otherwise(fails >= min_fails)
-    kind = F.when(failed, "down").otherwise("up")
-    return progress.where(F.col("is_new") & raises).select(
-        "target", "seq", kind.alias("kind"), F.col("stamp").alias("alert_ts"), "start_seq", "fails"
+def alerts(outages: DataFrame, cursors: DataFrame, min_fails: int) -> DataFrame:
+    """'down' at the loss that makes a run an outage, and 'up' at its recovery, after ``cursors``.
+
+    Takes the outages that `follow` gives with the measure ``first_losses=first_losses(min_fails)``.
+    """
+    loss = F.element_at("first_losses", min_fails)
+    down = [loss["seq"], F.lit("down"), loss["stamp"], F.lit(min_fails).cast("long")]
+    up = ["end_seq", F.lit("up"), "end_ts", "fails"]
+    raised = cursors.where(F.col("fails") >= min_fails).select("target", "start_seq", F.lit("down").alias("kind"))
+    return (
+        outages.select("target", "start_seq", F.stack(F.lit(2), *down, *up).alias("seq", "kind", "alert_ts", "fails"))
+        .dropna(subset="seq")
+        .join(raised, raised.columns, "left_anti")
     )
 
 
 def _stand_ins(new: DataFrame, cursors: DataFrame) -> DataFrame:
-    """For each target with new lines: its run in progress as one heavy loss, and its last line."""
+    """For each target with new lines, one streak with its losses in progress and its last stamp."""
     firsts = new.groupBy("target").agg(F.min("seq").alias("first_seq"))
     complaint = F.format_string("line %d of %s arrived after line %d", "first_seq", "target", "last_seq")
     in_order = F.when(F.col("first_seq") > F.col("last_seq"), True).otherwise(F.raise_error(complaint))
-    run = ["start_seq", "start_ts", F.lit(True), "fails"]
-    last_line = [F.nullif("last_seq", "start_seq"), "last_ts", F.lit(None), F.lit(None)]
+    fails = F.coalesce("fails", F.lit(0))
     return (
         cursors.join(firsts, "target")
         .where(in_order)
-        .select("target", F.stack(F.lit(2), *run, *last_line).alias("seq", "stamp", "failed", "losses"))
-        .dropna(subset="seq")
-        .withColumn("is_new", F.lit(False))
+        .select(
+            "target",
+            F.coalesce("start_seq", "last_seq").alias("seq"),
+            "last_seq",
+            fails.alias("lines"),
+            F.when(fails > 0, FAIL).otherwise(OTHER).alias("status"),
+            F.lit(0).alias("ok"),
+            fails.alias("lost"),
+            F.col("start_ts").alias("stamp"),
+            F.col("last_ts").alias("last_stamp"),
+            F.lit(0).alias("step"),
+        )
     )

@@ -7,8 +7,9 @@ from probelake.functions import clock, files
 from probelake.functions import lines as parse
 from probelake.operators.bodies import body_lines, with_reason
 from probelake.operators.feed import first_copies, stamp_messages
-from probelake.operators.logs import BY_TARGET
+from probelake.operators.logs import with_flags
 from probelake.operators.ordering import CHUNK, Order, running_min
+from probelake.operators.streaks import BY_TARGET, is_probe
 
 
 def log_quality(log: DataFrame) -> DataFrame:
@@ -19,14 +20,15 @@ def log_quality(log: DataFrame) -> DataFrame:
         "bad_stamps": F.col("stamp").isNotNull() & clock.stamp_seconds(F.col("stamp")).isNull(),
         "blank": line.rlike(r"^[ \t]*\z"),
         "repeated": F.col("is_repeat"),
-        "ambiguous": F.col("failed") & parse.is_success(line),
-        "unrecognized": F.col("failed").isNull(),
+        "ambiguous": F.col("is_failure") & F.col("is_success"),
+        "unrecognized": ~is_probe(),
         "with_nul": line.contains("\0"),
     }
     chunks = (
         BY_TARGET.split(log)
         .withColumn("is_repeat", line == F.lag(line).over(BY_TARGET.within_chunk))
-        .withColumns({"stamp": parse.stamp(line), "failed": parse.failed(line)})
+        .withColumn("stamp", parse.stamp(line))
+        .transform(with_flags)
         .groupBy("target", CHUNK)
         .agg(
             F.count("*").alias("lines"),
@@ -48,7 +50,7 @@ def unknown_messages(log: DataFrame) -> DataFrame:
     """The lines that are neither loss nor reply, counted by shape."""
     line = F.col("line")
     return (
-        log.where(parse.failed(line).isNull())
+        log.where(parse.status(line) == parse.OTHER)
         .groupBy(parse.shape(line, F.col("target")).alias("shape"))
         .agg(F.count("*").alias("lines"), F.count_distinct("target").alias("targets"))
     )
@@ -63,7 +65,7 @@ def audit_files(log_files: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.count_if(parse.has_stamp(line)).alias("stamped_lines"),
-            F.count(parse.failed(line)).alias("probes"),
+            F.count_if(parse.status(line) != parse.OTHER).alias("probes"),
         )
     )
     facts = with_reason(log_files).select(

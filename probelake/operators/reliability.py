@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from probelake.operators.inventory import with_listing
 from probelake.operators.ordering import up_to
 from probelake.operators.outages import is_outage, probe_stretches
+from probelake.operators.streaks import find_streaks, is_loss, is_reply
 
 
 def reliability_summary(log: DataFrame) -> DataFrame:
@@ -13,30 +14,29 @@ def reliability_summary(log: DataFrame) -> DataFrame:
     probes = F.col("probes")
     outages = F.count_if(is_outage())
     return (
-        probe_stretches(log)
+        probe_stretches(find_streaks(log))
         .groupBy("target")
         .agg(
             outages.alias("outages"),
             F.avg(F.when(is_outage() & F.col("next_seq").isNotNull(), probes)).alias("mttr_seconds"),
             F.try_divide(F.sum(_if(~is_outage(), probes)), outages).alias("mtbf_seconds"),
             F.max(_if(is_outage(), probes)).alias("longest_outage"),
-            F.max(_if(~F.col("failed"), probes)).alias("longest_clean"),
+            F.max(_if(is_reply(), probes)).alias("longest_clean"),
         )
     )
 
 
 def loss_burstiness(log: DataFrame) -> DataFrame:
     """Per target: how each probe is followed, and the chances of dropping out and of recovering."""
-    failed = F.col("failed")
     stays, changes = F.col("probes") - 1, F.col("next_seq").isNotNull()
     return (
-        probe_stretches(log)
+        probe_stretches(find_streaks(log))
         .groupBy("target")
         .agg(
-            F.sum(_if(~failed, stays)).alias("ok_ok"),
-            F.count_if(~failed & changes).alias("ok_fail"),
-            F.count_if(failed & changes).alias("fail_ok"),
-            F.sum(_if(failed, stays)).alias("fail_fail"),
+            F.sum(_if(is_reply(), stays)).alias("ok_ok"),
+            F.count_if(is_reply() & changes).alias("ok_fail"),
+            F.count_if(is_loss() & changes).alias("fail_ok"),
+            F.sum(_if(is_loss(), stays)).alias("fail_fail"),
         )
         .withColumns(
             {

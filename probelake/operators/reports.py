@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions import wording
-from probelake.operators.logs import BY_TARGET
+from probelake.functions.aggregates import sums
 from probelake.operators.ordering import CHUNK, Order
 from probelake.operators.outages import MIN_FAILS, as_outages, check_granularity, is_outage, probe_stretches
+from probelake.operators.streaks import BY_TARGET, find_streaks
 
 _LAST_POSITION = 2**63 - 1
 
@@ -21,7 +22,7 @@ def report_lines(
     Without ``coarse`` there is one line per outage. With 'hour' or 'day' there is one per period
     with outages, and then the totals. Lines follow the order of the log, not of its stamps.
     """
-    stretches = probe_stretches(log, order)
+    stretches = probe_stretches(find_streaks(log, order), order)
     if coarse is None:
         entries = detail_entries(stretches, order.keys, min_fails)
     else:
@@ -55,8 +56,7 @@ def summary_entries(
             (F.grouping("period") == 1).alias("is_totals"),
             F.min("first_seq").alias("first_seq"),
             F.count("*").alias("outages"),
-            F.sum("ok").alias("ok"),
-            F.sum("lost").alias("lost"),
+            *sums("ok", "lost"),
         )
         .where(is_totals | period.isNotNull())
         .select(

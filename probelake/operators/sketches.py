@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from probelake.functions import lines as parse
 from probelake.functions.clock import to_date
 from probelake.functions.wording import UNKNOWN
-from probelake.operators.logs import BY_TARGET, carry_time, ordered_lines, timed_lines
+from probelake.operators.latency import sample_streaks
+from probelake.operators.streaks import BY_TARGET, each_line, find_streaks, is_loss, timed_probes
 
 # 2 ** 15 registers: a standard error of 0.6%, in at most 32 KB a day.
 _HLL_BITS = 15
@@ -14,13 +15,11 @@ _HLL_BITS = 15
 
 def latency_quantiles(log: DataFrame, targets: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Round-trip time percentiles per provider and day, off by at most 1/``accuracy`` in rank."""
-    lines = BY_TARGET.attach(ordered_lines(log, "time", "sample_ms"), targets.select("target", "provider"))
+    streaks = BY_TARGET.attach(sample_streaks(log).dropna(subset="time"), targets.select("target", "provider"))
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    quantiles = F.percentile_approx("sample_ms", list(shares.values()), accuracy)
+    quantiles = F.percentile_approx("rtt_ms", list(shares.values()), accuracy)
     return (
-        carry_time(lines)
-        .dropna(subset=["time", "sample_ms"])
-        .fillna(UNKNOWN, ["provider"])
+        each_line(streaks.fillna(UNKNOWN, ["provider"]))
         .groupBy("provider", to_date(F.col("time")).alias("day"))
         .agg(F.count("*").alias("samples"), *[quantiles[index].alias(name) for index, name in enumerate(shares)])
     )
@@ -30,8 +29,8 @@ def daily_loss_summaries(log: DataFrame) -> DataFrame:
     """Per ``day``: the ``lost`` packets and a HyperLogLog ``sketch`` of the targets that lost them."""
     # Names are hashed first because the sketch ignores an empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("target"), _HLL_BITS)
-    per_target = timed_lines(log, "failed").where("failed").groupBy(to_date(F.col("time")).alias("day"), "target")
-    return per_target.count().groupBy("day").agg(F.sum("count").alias("lost"), sketch.alias("sketch"))
+    losses = timed_probes(find_streaks(log)).where(is_loss())
+    return losses.groupBy(to_date(F.col("time")).alias("day")).agg(F.sum("lost").alias("lost"), sketch.alias("sketch"))
 
 
 def affected_targets(summaries: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def frequent_messages(log: DataFrame, share: float = 0.01) -> DataFrame:
     its error far below the quarter of ``share`` that lies on either side of the cut.
     """
     line, kept = F.col("line"), int(2 / share)
-    shapes = log.where(~parse.failed(line).eqNullSafe(False)).select(parse.shape(line, F.col("target")).alias("shape"))
+    shapes = log.where(parse.status(line) != parse.OK).select(parse.shape(line, F.col("target")).alias("shape"))
     top = F.call_function("approx_top_k", F.col("shape"), F.lit(kept), F.lit(25 * kept))
     return (
         shapes.agg(top.alias("top"), F.count("*").alias("total_lines"))

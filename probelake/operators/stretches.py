@@ -1,117 +1,83 @@
-"""Maximal stretches of consecutive lines that share a value.
+"""Maximal stretches of consecutive streaks that share a value.
 
-Outages, slow periods, routes and monitor sessions are all such stretches. Each chunk is first
-reduced to its own pieces. Only a chunk's first and last piece can continue elsewhere, so only
-these edge pieces meet those of the log's other chunks; the rest never gather by log. The plan
-has no join and reads its input once.
+Outages, slow periods, routes and monitor sessions are all such stretches. Neighbours are merged
+twice: first inside each chunk, and then across chunks. Only a chunk's first and last piece can
+continue elsewhere, so only those meet the pieces of the log's other chunks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probelake.operators.ordering import CHUNK, Order, before, latest, up_to
+from probelake.operators.ordering import CHUNK, Order, up_to
 
 
 class Measure(NamedTuple):
-    """A figure per stretch. ``aggregate`` is applied to its own results too: sum, min or max."""
+    """A figure per stretch. ``aggregate`` is applied to its own results too, as a sum can be."""
 
     aggregate: Callable[[Column], Column]
     value: Column
 
 
+def total(column: str) -> Measure:
+    """The sum of a column."""
+    return Measure(F.sum, F.col(column))
+
+
 def find_stretches(
-    lines: DataFrame, /, order: Order, value: Column, restart: Column | None = None, **measures: Measure
+    streaks: DataFrame, order: Order, value: Column, restart: Column | None = None, **measures: Measure
 ) -> DataFrame:
-    """One row per stretch of equal ``value`` in lines that ``order.split`` has arranged.
+    """One row per stretch of equal, non-null ``value`` among streaks in the chunks of ``order``.
 
-    Lines with a null value belong to no stretch and split none, but their ``stamp`` still
-    counts. A line where ``restart`` holds begins a stretch whatever came before it.
+    A streak where ``restart`` holds begins a stretch whatever came before it. Besides the keys,
+    ``value`` and the measures, a row has:
 
-    Besides the keys, ``value`` and the measures, a row has:
-
-    - ``first_seq``, ``first_ts``, ``last_seq``: its first line, that line's current stamp, and
-      its last line;
+    - ``first_seq``, ``first_ts``, ``last_seq``, ``last_ts``: its first and last line, with their
+      current stamps;
     - ``next_seq``, ``next_ts``: where the next stretch begins, null for the log's last one;
-    - ``final_ts``: the current stamp just before the next stretch, or at the end of the log;
-    - ``previous_value``: the value of the stretch before it.
+    - ``previous_value``: the value of the stretch before it, null for the log's first one.
     """
-    marked = lines.withColumns({"value": value, "restart": F.lit(False) if restart is None else restart})
-    pieces = _cut_into_pieces(marked, order, measures)
-    return _fill_inner_stamps(_join_edge_pieces(pieces, order.keys, measures), order.keys)
-
-
-def _cut_into_pieces(lines: DataFrame, order: Order, measures: dict[str, Measure]) -> DataFrame:
-    """Reduce each chunk to its stretches. Lines ahead of the first form a piece without value."""
-    window = order.within_chunk
-    seq, value, stamp = F.col(order.position), F.col("value"), F.col("stamp")
-    is_member = value.isNotNull()
-    begins = is_member & (F.col("restart") | ~value.eqNullSafe(latest(value).over(before(window))))
-    pieces = (
-        lines.withColumns({"stamp": latest(stamp).over(up_to(window)), "begins": begins})
-        .withColumn("piece", F.count_if("begins").over(up_to(window)))
-        .groupBy(*order.keys, CHUNK, "piece")
-        .agg(
-            F.max(value).alias("value"),
-            F.max(is_member & F.col("restart")).alias("restart"),
-            F.min(seq).alias("first_seq"),
-            F.max(F.when(is_member, seq)).alias("last_seq"),
-            F.min_by(stamp, seq).alias("first_ts"),
-            F.max_by(stamp, seq).alias("final_ts"),
-            *[measure.aggregate(F.when(is_member, measure.value)).alias(name) for name, measure in measures.items()],
-        )
-    )
-    neighbours = Window.partitionBy(*order.keys, CHUNK).orderBy("piece")
-    return pieces.withColumns(
-        {
-            "previous_value": F.lag("value").over(neighbours),
-            "next_seq": F.lead("first_seq").over(neighbours),
-            "next_ts": F.lead("first_ts").over(neighbours),
-        }
+    singles = streaks.select(
+        *order.keys,
+        CHUNK,
+        value.alias("value"),
+        (F.lit(False) if restart is None else restart).alias("restart"),
+        F.col("seq").alias("first_seq"),
+        F.col("stamp").alias("first_ts"),
+        "last_seq",
+        F.col("last_stamp").alias("last_ts"),
+        *[F.lit(None).alias(name) for name in ("previous_value", "next_seq", "next_ts")],
+        *[measure.value.alias(name) for name, measure in measures.items()],
     )
+    pieces = _merge_neighbours(singles, [*order.keys, CHUNK], measures)
+    is_complete = F.col("previous_value").isNotNull() & F.col("next_seq").isNotNull()
+    edges_together = pieces.withColumn(CHUNK, F.when(is_complete, F.col(CHUNK)))
+    return _merge_neighbours(edges_together, [*order.keys, CHUNK], measures).drop(CHUNK, "restart")
 
 
-def _join_edge_pieces(pieces: DataFrame, keys: tuple[str, ...], measures: dict[str, Measure]) -> DataFrame:
-    """Merge pieces across chunk borders. Inner pieces pass through in their chunk's own lane."""
-    is_inner = F.col("previous_value").isNotNull() & F.col("next_seq").isNotNull()
-    lane = Window.partitionBy(*keys, "lane").orderBy("first_seq")
-    stamped = _fill_stamps(
-        pieces.withColumn("lane", F.when(is_inner, F.col(CHUNK))), latest("final_ts").over(before(lane))
-    )
-    linked = stamped.where(F.col("value").isNotNull()).withColumns(
+def _merge_neighbours(pieces: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """Within each group, tell the pieces of the neighbours they did not know, and merge equal ones."""
+    in_order = Window.partitionBy(*group).orderBy("first_seq")
+    knows_next = F.col("next_seq").isNotNull()
+    linked = pieces.withColumns(
         {
-            "previous_value": F.coalesce("previous_value", F.lag("value").over(lane)),
-            "next_ts": F.when(F.col("next_seq").isNull(), F.lead("first_ts").over(lane)).otherwise(F.col("next_ts")),
-            "next_seq": F.coalesce("next_seq", F.lead("first_seq").over(lane)),
+            "previous_value": F.coalesce("previous_value", F.lag("value").over(in_order)),
+            "next_seq": F.coalesce("next_seq", F.lead("first_seq").over(in_order)),
+            "next_ts": F.when(knows_next, F.col("next_ts")).otherwise(F.lead("first_ts").over(in_order)),
         }
     )
     begins = F.col("restart") | ~F.col("value").eqNullSafe(F.col("previous_value"))
-    from_first = ["value", "previous_value", "first_seq", "first_ts"]
-    from_last = [CHUNK, "last_seq", "final_ts", "next_seq", "next_ts"]
+    from_first = ["value", "restart", "previous_value", "first_seq", "first_ts"]
+    from_last = ["last_seq", "last_ts", "next_seq", "next_ts"]
     return (
-        linked.withColumn("stretch", F.count_if(begins).over(up_to(lane)))
-        .groupBy(*keys, "lane", "stretch")
+        linked.withColumn("stretch", F.count_if(begins).over(up_to(in_order)))
+        .groupBy(*group, "stretch")
         .agg(
             *[F.min_by(name, "first_seq").alias(name) for name in from_first],
             *[F.max_by(name, "first_seq").alias(name) for name in from_last],
             *[measure.aggregate(F.col(name)).alias(name) for name, measure in measures.items()],
         )
-        .drop("lane", "stretch")
+        .drop("stretch")
     )
-
-
-def _fill_inner_stamps(stretches: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hand the stamp that a chunk inherits from its first stretch on to its inner ones."""
-    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy("first_seq")
-    return _fill_stamps(stretches, latest("final_ts").over(before(in_chunk))).drop(CHUNK)
-
-
-def _fill_stamps(pieces: DataFrame, inherited: Column) -> DataFrame:
-    filled = {
-        "first_ts": F.coalesce("first_ts", "inherited"),
-        "final_ts": F.coalesce("final_ts", "inherited"),
-        "next_ts": F.when(F.col("next_seq").isNotNull(), F.coalesce("next_ts", "inherited")),
-    }
-    return pieces.withColumn("inherited", inherited).withColumns(filled).drop("inherited")

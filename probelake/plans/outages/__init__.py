@@ -1,7 +1,6 @@
 """When each target was down, for how long and why."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from probelake.operators import durations, reliability, tickets
 from probelake.operators import outages as detection
@@ -16,8 +15,7 @@ def outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outage_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of losses, marked by whether it counts as an outage, to show what the reports leave out."""
-    runs = detection.find_outages(read_table(spark, data_dir, "probe_log"), min_fails=1)
-    return runs.withColumn("is_outage", F.col("fails") >= detection.MIN_FAILS)
+    return detection.loss_runs(read_table(spark, data_dir, "probe_log"))
 
 
 def open_outages(spark: SparkSession, data_dir: str) -> DataFrame:

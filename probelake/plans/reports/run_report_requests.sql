@@ -10,7 +10,7 @@ WITH calls AS (
 )
 SELECT request_id, file_path,
        CASE WHEN min_fails < 1 OR coarse NOT IN ('hour', 'day') THEN 'bad_argument'
-            WHEN file_path NOT IN (SELECT file_path FROM log_files) THEN 'missing'
+            WHEN file_texts.file_path IS NULL THEN 'missing'
             WHEN text IS NULL THEN 'unreadable' ELSE 'done' END AS status,
        if(status = 'done', coalesce(whole_text, ''), NULL) AS report
 FROM calls LEFT JOIN file_texts USING (file_path) LEFT JOIN texts USING (file_path, min_fails, mode)

@@ -14,9 +14,11 @@ from probelake.functions import lines as parse
 from probelake.functions.wording import percent
 from probelake.operators.feed import REJECTED_SCHEMA, accepted, rejected
 from probelake.operators.inventory import with_listing
-from probelake.operators.logs import BY_TARGET
-from probelake.operators.outages import MIN_FAILS, OUTAGE_SCHEMA, as_outages, check_min_fails, stretches_of_lines
+from probelake.operators.logs import with_flags
+from probelake.operators.ordering import shared
+from probelake.operators.outages import MIN_FAILS, OUTAGE_SCHEMA, check_min_fails, outages_among
 from probelake.operators.spans import merge_spans
+from probelake.operators.streaks import BY_TARGET, COMPACT_SCHEMA, compact, is_loss, is_probe, is_reply
 from probelake.sources.scratch import materialize, materialize_measuring
 from probelake.sources.store import KeyedTable, Table
 from probelake.streaming.intake import stamped_first_copies
@@ -34,8 +36,11 @@ class FeedJob(StreamingJob):
         return stamped_first_copies(stream)
 
     def apply(self, batch: Batch) -> None:
-        self.rejected.append(rejected(batch.rows), batch.label)
-        self.update(batch._replace(rows=accepted(batch.rows)))
+        # Written once, the batch can be read many times without running the stateful step again,
+        # and in the job's own session, where adaptive execution is at work.
+        messages = materialize(batch.rows, self.spark)
+        self.rejected.append(rejected(messages), batch.label)
+        self.update(batch._replace(rows=accepted(messages)))
 
     @abstractmethod
     def update(self, batch: Batch) -> None:
@@ -54,29 +59,23 @@ class FeedOutages(FeedJob):
         super().__init__(spark, folder)
         self.min_fails = check_min_fails(min_fails)
         self.outages = KeyedTable(spark, f"{folder}/outages", OUTAGE_SCHEMA, ["target", "start_seq"])
-        self._probes = Table(
-            spark, f"{folder}/probes", "arrival bigint, target string, seq bigint, time bigint, failed boolean"
-        )
+        self._streaks = Table(spark, f"{folder}/streaks", f"arrival bigint, {COMPACT_SCHEMA}")
         self._extents = Table(
             spark, f"{folder}/extents", "arrival bigint, target string, last_seq bigint, last_reply bigint"
         )
 
     def update(self, batch: Batch) -> None:
-        new = _probes(batch.rows).withColumn("arrival", F.lit(batch.number))
-        last_reply = F.max(F.when(~F.col("failed"), F.col("seq")))
-        self._probes.append(new, batch.label)
-        self._extents.append(
-            new.groupBy("arrival", "target").agg(F.max("seq").alias("last_seq"), last_reply.alias("last_reply")),
-            batch.label,
-        )
+        new = materialize(compact(batch.rows).where(is_probe()).withColumn("arrival", F.lit(batch.number)))
+        last_reply = F.max(F.when(is_reply(), F.col("last_seq"))).alias("last_reply")
+        extents = new.groupBy("arrival", "target").agg(F.max("last_seq").alias("last_seq"), last_reply)
+        self._streaks.append(new, batch.label)
+        self._extents.append(extents, batch.label)
         anchors, first_arrival = materialize_measuring(self._anchors(new), F.min("arrival"))
         anchors = anchors.drop("arrival")
-        recent = self._probes.read().where(F.col("arrival") >= first_arrival)
-        lines = recent.join(anchors, "target").where(_after_anchor("seq")).withColumnRenamed("time", "stamp")
-        found = as_outages(stretches_of_lines(BY_TARGET.split(lines)), ["target"], self.min_fails)
-        stamped = found.withColumns({name: clock.to_stamp(F.col(name)) for name in ("start_ts", "end_ts")})
+        recent = self._streaks.read().where(F.col("arrival") >= first_arrival).join(anchors, "target")
+        found = outages_among(BY_TARGET.split(recent.where(_after_anchor("seq"))), self.min_fails)
         stored = self.outages.lookup(anchors.select("target")).join(anchors, "target").where(_after_anchor("start_seq"))
-        self.outages.revise(stored, stamped, batch.label)
+        self.outages.revise(stored, found, batch.label)
 
     def result(self) -> DataFrame:
         return self.outages.read()
@@ -94,7 +93,8 @@ class FeedOutages(FeedJob):
 class StatusBoard(FeedJob):
     """Whether each target is 'up', 'wavering' or 'down', by the losses since its newest reply.
 
-    A late reply can land among those losses, so their numbers are kept until one overtakes them.
+    A late reply can land among those losses, so ``recent`` keeps a target's streaks from its
+    newest reply on, until another reply overtakes them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_fails: int = MIN_FAILS):
@@ -102,51 +102,36 @@ class StatusBoard(FeedJob):
         self.min_fails = check_min_fails(min_fails)
         schema = (
             "target string, state string, fails bigint, last_seq bigint, last_probe_at timestamp_ntz,"
-            " last_ok_at timestamp_ntz, last_ok_seq bigint"
+            " last_ok_at timestamp_ntz"
         )
         self.board = KeyedTable(spark, f"{folder}/board", schema, ["target"])
-        self._pending = KeyedTable(spark, f"{folder}/pending", "target string, seq bigint", ["target", "seq"])
+        self._recent = KeyedTable(spark, f"{folder}/recent", COMPACT_SCHEMA, ["target", "seq"])
 
     def update(self, batch: Batch) -> None:
-        probes = _probes(batch.rows)
-        newest = materialize(self._newest(probes))
-        old_losses = self._pending.lookup(newest.select("target"), before=batch.label)
-        losses = (
-            old_losses.withColumn("is_new", F.lit(False))
-            .unionByName(probes.where("failed").select("target", "seq", F.lit(True).alias("is_new")))
-            .join(newest, "target")
-            .withColumn(KeyedTable.DELETED, (F.col("seq") < F.col("last_ok_seq")).eqNullSafe(True))
+        new = shared(compact(batch.rows).where(is_probe()))
+        old = self._recent.lookup(new.select("target").distinct(), before=batch.label)
+        streaks = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+        replies = streaks.where(is_reply()).groupBy("target").agg(F.max("seq").alias("newest_reply"))
+        is_new, overtaken = F.col("is_new"), F.col(KeyedTable.DELETED)
+        marked = materialize(
+            streaks.join(replies, "target", "left")
+            .withColumn(KeyedTable.DELETED, (F.col("seq") < F.col("newest_reply")).eqNullSafe(True))
+            .where(~(is_new & overtaken))
         )
-        overtaken, fails = F.col(KeyedTable.DELETED), F.col("fails")
-        self._pending.merge(losses.where(F.col("is_new") != overtaken), batch.label)
-        counts = losses.where(~overtaken).groupBy("target").agg(F.count("*").alias("fails"))
-        state = F.when(fails == 0, "up").when(fails < self.min_fails, "wavering").otherwise("down")
-        rows = newest.join(counts, "target", "left").fillna(0, ["fails"]).withColumn("state", state)
-        self.board.merge(rows, batch.label)
+        self._recent.merge(marked.where(is_new | overtaken), batch.label)
+        self.board.merge(self._states(marked.where(~overtaken)), batch.label)
 
     def result(self) -> DataFrame:
-        return self.board.read().drop("last_ok_seq")
-
-    def _newest(self, probes: DataFrame) -> DataFrame:
-        """The probe and the reply with the greatest ``seq`` so far, for each target among ``probes``."""
-        at = clock.to_timestamp(F.col("time"))
-        arrived = probes.select(
-            "target",
-            F.col("seq").alias("last_seq"),
-            at.alias("last_probe_at"),
-            F.when(~F.col("failed"), F.col("seq")).alias("last_ok_seq"),
-            at.alias("last_ok_at"),
-        )
-        known = self.board.lookup(probes.select("target").distinct()).select(*arrived.columns)
-        return (
-            arrived.unionByName(known)
-            .groupBy("target")
-            .agg(
-                F.max("last_seq").alias("last_seq"),
-                F.max_by("last_probe_at", "last_seq").alias("last_probe_at"),
-                F.max("last_ok_seq").alias("last_ok_seq"),
-                F.max_by("last_ok_at", "last_ok_seq").alias("last_ok_at"),
-            )
+        return self.board.read()
+
+    def _states(self, recent: DataFrame) -> DataFrame:
+        fails, at = F.sum("lost"), clock.to_timestamp(clock.stamp_seconds(F.col("last_stamp")))
+        return recent.groupBy("target").agg(
+            F.when(fails == 0, "up").when(fails < self.min_fails, "wavering").otherwise("down").alias("state"),
+            fails.alias("fails"),
+            F.max("last_seq").alias("last_seq"),
+            F.max_by(at, "seq").alias("last_probe_at"),
+            F.max(F.when(is_reply(), at)).alias("last_ok_at"),
         )
 
 
@@ -162,8 +147,8 @@ class LossWindows(FeedJob):
 
     def update(self, batch: Batch) -> None:
         minute = clock.floor_to(F.col("time"), clock.MINUTE).alias("minute")
-        counts = [F.count("*").alias("probes"), F.count_if("failed").alias("lost")]
-        per_target = _probes(batch.rows).groupBy("target", minute).agg(*counts)
+        counts = [F.count("*").alias("probes"), F.count_if(is_loss()).alias("lost")]
+        per_target = with_flags(batch.rows).where(is_probe()).groupBy("target", minute).agg(*counts)
         start = clock.to_timestamp(F.col("minute") - F.col("age") * clock.MINUTE)
         added = (
             with_listing(per_target, self.targets, "provider")
@@ -224,7 +209,7 @@ class LateReplies(FeedJob):
 
     def update(self, batch: Batch) -> None:
         line = F.col("line")
-        is_waiting = F.when(~parse.failed(line), False).when(parse.loss_reason(line) == "no_answer", True)
+        is_waiting = F.when(parse.status(line) == parse.OK, False).when(parse.loss_reason(line) == "no_answer", True)
         parsed = batch.rows.withColumns({"icmp_seq": parse.icmp_seq(line), "is_waiting": is_waiting}).drop("line")
         new = materialize(parsed).dropna()
         first, last = new.select(F.min("time") - self.max_delay, F.max("time") + self.max_delay).first()
@@ -251,9 +236,5 @@ class LateReplies(FeedJob):
         )
 
 
-def _probes(messages: DataFrame) -> DataFrame:
-    return messages.select("target", "seq", "time", parse.failed(F.col("line")).alias("failed")).dropna(subset="failed")
-
-
 def _after_anchor(seq: str) -> Column:
     return F.col("anchor").isNull() | (F.col(seq) > F.col("anchor"))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from probelake.sources.scratch import materialize, scratch_scope
+from probelake.sources.scratch import scratch_scope
 
 
 class Batch(NamedTuple):
@@ -50,7 +50,5 @@ class StreamingJob(ABC):
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Written once, the batch can be read many times without running stateful operators again,
-        # and in the job's own session, where adaptive execution is at work.
         with scratch_scope():
-            self.apply(Batch(materialize(rows, self.spark), number, f"{query_id}-{number}"))
+            self.apply(Batch(rows, number, f"{query_id}-{number}"))

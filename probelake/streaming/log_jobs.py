@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from probelake.functions.wording import PERIOD_LENGTHS, period_of
 from probelake.operators.availability import packet_totals, with_availability
-from probelake.operators.logs import parsed_lines
 from probelake.operators.outages import MIN_FAILS, check_min_fails
-from probelake.operators.progress import CURSOR_SCHEMA, alerts, closed_outages, follow, next_cursors
+from probelake.operators.progress import CURSOR_SCHEMA, alerts, first_losses, follow
 from probelake.operators.reports import with_totals_text
-from probelake.sources.scratch import materialize
+from probelake.operators.streaks import compact
+from probelake.operators.stretches import Measure
 from probelake.sources.store import KeyedTable, Table
 from probelake.streaming.job import Batch, StreamingJob
 
@@ -44,17 +44,19 @@ class LogFollower(StreamingJob):
         self.min_fails = check_min_fails(min_fails)
         self.cursors = KeyedTable(spark, f"{folder}/cursors", CURSOR_SCHEMA, ["target"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parsed_lines(stream, "stamp", "failed")
-
     def apply(self, batch: Batch) -> None:
-        progress = materialize(follow(batch.rows, self.cursors.read(before=batch.label)))
-        self.emit(progress, batch.label)
-        self.cursors.merge(next_cursors(progress), batch.label)
+        cursors = self.cursors.read(before=batch.label)
+        progress = follow(compact(batch.rows), cursors, self.min_fails, **self.measures())
+        self.emit(progress.outages, batch.label)
+        self.cursors.merge(progress.cursors, batch.label)
+
+    def measures(self) -> dict[str, Measure]:
+        """Further columns that `emit` needs for each outage."""
+        return {}
 
     @abstractmethod
-    def emit(self, progress: DataFrame, label: str) -> None:
-        """Write what follows from one batch's runs of losses."""
+    def emit(self, outages: DataFrame, label: str) -> None:
+        """Write what follows from the outages that one batch began, extended or closed."""
 
 
 class ClosedOutages(LogFollower):
@@ -65,8 +67,8 @@ class ClosedOutages(LogFollower):
         schema = "target string, start_seq bigint, start_ts string, end_seq bigint, end_ts string, fails bigint"
         self.outages = Table(spark, f"{folder}/outages", schema)
 
-    def emit(self, progress: DataFrame, label: str) -> None:
-        self.outages.append(closed_outages(progress, self.min_fails), label)
+    def emit(self, outages: DataFrame, label: str) -> None:
+        self.outages.append(outages.where("NOT is_open"), label)
 
     def result(self) -> DataFrame:
         return self.outages.read()
@@ -80,8 +82,11 @@ class DownAlerts(LogFollower):
         schema = "target string, seq bigint, kind string, alert_ts string, start_seq bigint, fails bigint"
         self.alerts = Table(spark, f"{folder}/alerts", schema)
 
-    def emit(self, progress: DataFrame, label: str) -> None:
-        self.alerts.append(alerts(progress, self.min_fails), label)
+    def measures(self) -> dict[str, Measure]:
+        return {"first_losses": first_losses(self.min_fails)}
+
+    def emit(self, outages: DataFrame, label: str) -> None:
+        self.alerts.append(alerts(outages, self.cursors.read(before=label), self.min_fails), label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -92,12 +97,14 @@ class Rollups(LogFollower):
 
     def __init__(self, spark: SparkSession, folder: str, min_fails: int = MIN_FAILS):
         super().__init__(spark, folder, min_fails)
-        schema = "target string, granularity string, period string, first_seq bigint, outages bigint, total_fails bigint"
+        schema = (
+            "target string, granularity string, period string, first_seq bigint, outages bigint, total_fails bigint"
+        )
         self.periods = KeyedTable(spark, f"{folder}/periods", schema, ["target", "granularity", "period"])
 
-    def emit(self, progress: DataFrame, label: str) -> None:
+    def emit(self, outages: DataFrame, label: str) -> None:
         added = (
-            closed_outages(progress, self.min_fails)
+            outages.where("NOT is_open")
             .withColumn("granularity", F.explode(F.lit(list(PERIOD_LENGTHS))))
             .withColumn("period", period_of(F.col("start_ts"), F.col("granularity")))
             .selectExpr(*self.periods.key, "start_seq AS first_seq", "1L AS outages", "fails AS total_fails")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probelake.jobs.log_store import LogStore
 from probelake.operators.feed import accepted, rejected
+from probelake.sources.scratch import materialize
 from probelake.sources.store import Table
 from probelake.sources.tables import SCHEMAS
 from probelake.streaming.intake import stamped_first_copies
@@ -26,8 +27,9 @@ class Monitor(StreamingJob):
         return stamped_first_copies(stream)
 
     def apply(self, batch: Batch) -> None:
-        lines = accepted(batch.rows)
-        self.store.rejected.append(rejected(batch.rows), batch.label)
+        messages = materialize(batch.rows, self.spark)
+        lines = accepted(messages)
+        self.store.rejected.append(rejected(messages), batch.label)
         self.store.append_live(lines, batch.label)
         self.echo.append(lines, batch.label)
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.clock import whole_seconds
-from probelake.sources.filesystem import Folder
 from probelake.sources.scratch import scratch_folder, scratch_scope
 from probelake.sources.tables import SCHEMAS
 from probelake.streaming.job import StreamingJob
@@ -15,29 +14,25 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def replay(job: StreamingJob, rows: DataFrame, table: str, deliveries: int = 3) -> DataFrame:
-    """Run a new job over an input table's stored rows, and give its result.
+def replay(job: StreamingJob, rows: DataFrame, table: str, deliveries: int = 2) -> DataFrame:
+    """Run a new job over all stored rows of an input table, and give its result.
 
-    The rows land in a few deliveries of similar size, in the order in which they would have
+    The rows land unchanged in deliveries of similar size, in the order in which they would have
     arrived. The job stops after each and starts again from its checkpoint.
     """
-    spark, arrival = job.spark, _arrival_order(table)
+    arrival = _arrival_order(table)
     shares = [index / deliveries for index in range(1, deliveries + 1)]
     limits = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     delivery = sum(((arrival > limit).cast("int") for limit in limits[:-1]), F.lit(0))
     with scratch_scope():
-        folder = scratch_folder(spark, "replay")
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        Folder(spark, f"{folder}/landing").create()
+        landing = scratch_folder(job.spark, "landing")
         for index in range(deliveries):
-            waiting = Folder(spark, f"{folder}/waiting/delivery={index}")
-            if waiting.exists():
-                waiting.rename(Folder(spark, f"{folder}/landing/{index}"))
-            job.start(read_landing(spark, f"{folder}/landing", table)).awaitTermination()
+            rows.where(delivery == index).write.parquet(f"{landing}/{index}")
+            job.start(read_landing(job.spark, landing, table)).awaitTermination()
     return job.result()
 
 
 def _arrival_order(table: str) -> Column:
     """The log grows by ``seq`` and the feed by time; copies come in no particular order of time."""
-    orders = {"probe_log": F.col("seq"), "probe_feed": whole_seconds(F.col("received_at")), "log_copies": F.col("copy_id")}
-    return orders[table]
+    received = whole_seconds(F.col("received_at"))
+    return {"probe_log": F.col("seq"), "probe_feed": received, "log_copies": F.col("copy_id")}[table]
