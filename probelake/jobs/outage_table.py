@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.operators.outages import MIN_FAILS, OUTAGE_SCHEMA, check_min_fails
-from probelake.operators.progress import CURSOR_SCHEMA, follow
+from probelake.operators.progress import CURSOR_SCHEMA, advance, resume
 from probelake.operators.streaks import compact, cut_after
 from probelake.sources.scratch import scratch_scope
 from probelake.sources.store import KeyedTable
@@ -27,6 +27,6 @@ class OutageTable:
         streaks = compact(appended).join(cursors.selectExpr("target", "last_seq AS read_seq"), "target", "left")
         unread = cut_after(streaks, F.col("read_seq")).drop("read_seq")
         with scratch_scope():
-            progress = follow(unread, cursors, self.min_fails)
+            progress = advance(resume(unread, cursors), self.min_fails)
             self.outages.merge(progress.outages)
             self.cursors.merge(progress.cursors)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from probelake.functions.files import log_name
 from probelake.functions.wording import PERIOD_LENGTHS
 from probelake.operators.bodies import body_lines, with_reason
-from probelake.operators.outages import MIN_FAILS, check_granularity, check_min_fails, probe_stretches
-from probelake.operators.reports import detail_entries, join_entries, report_lines, summary_entries
+from probelake.operators.outages import MIN_FAILS, check_granularity, check_min_fails, outages_among
+from probelake.operators.reports import join_entries, outage_entries, period_entries, report_lines, totals_entries
 from probelake.operators.streaks import BY_FILE, find_streaks
 from probelake.sources.folders import TextFolder, publish_texts
 from probelake.sources.scratch import materialize
@@ -18,6 +18,9 @@ DEFAULT_TARGET = "8.8.8.8"
 
 _REPORT_SUFFIX = ".txt"
 
+# What decides a report. mode is 'detail', 'hour' or 'day'.
+_VARIANT = ["file_path", "min_fails", "mode"]
+
 
 def report(
     spark: SparkSession,
@@ -81,16 +84,9 @@ def run_requests(requests: DataFrame, log_files: DataFrame) -> DataFrame:
     Only files that a valid request names are parsed, each once, and equal requests share one
     report, however popular the file is.
     """
-    variant = ["file_path", "min_fails", "mode"]
     calls = _resolve(requests)
-    variants = calls.where("is_valid").select(*variant).distinct()
+    variants = calls.where("is_valid").select(*_VARIANT).distinct()
     wanted = log_files.join(variants, "file_path", "left_semi")
-    per_file = materialize(probe_stretches(find_streaks(body_lines(wanted), BY_FILE), BY_FILE))
-    stretches = per_file.join(variants, "file_path")
-    is_detail, min_fails = F.col("mode") == "detail", F.col("min_fails")
-    entries = detail_entries(stretches.where(is_detail), variant, min_fails).unionByName(
-        summary_entries(stretches.where(~is_detail), variant, min_fails, F.col("mode"))
-    )
     status = (
         F.when(~F.col("is_valid"), "bad_argument")
         .when(F.col("is_readable"), "done")
@@ -101,11 +97,24 @@ def run_requests(requests: DataFrame, log_files: DataFrame) -> DataFrame:
     found = with_reason(wanted).selectExpr("file_path", "reason IS NULL AS is_readable")
     return (
         calls.join(found, "file_path", "left")
-        .join(join_entries(entries, variant), variant, "left")
+        .join(_reports(variants, wanted), _VARIANT, "left")
         .select("request_id", "file_path", status.alias("status"), text.alias("report"))
     )
 
 
+def _reports(variants: DataFrame, log_files: DataFrame) -> DataFrame:
+    """The ``report`` of each variant that has any lines. A file's runs of losses serve every threshold."""
+    streaks = find_streaks(body_lines(log_files), BY_FILE)
+    outages = outages_among(streaks, 1, BY_FILE).join(variants, "file_path").where("fails >= min_fails")
+    is_detail = F.col("mode") == "detail"
+    entries = (
+        outage_entries(outages.where(is_detail), _VARIANT)
+        .unionByName(period_entries(outages.where(~is_detail), _VARIANT, F.col("mode")))
+        .unionByName(totals_entries(streaks, BY_FILE.keys).join(variants.where(~is_detail), "file_path"))
+    )
+    return join_entries(entries, _VARIANT)
+
+
 def _resolve(requests: DataFrame) -> DataFrame:
     """Fill in each request's defaults and check its arguments."""
     coarse, min_fails = F.col("coarse"), F.coalesce("min_fails", F.lit(MIN_FAILS))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from probelake.functions.clock import HOUR
 from probelake.functions.wording import percent
 from probelake.operators.latency import total_ms
-from probelake.operators.outages import is_outage, probe_stretches
-from probelake.operators.streaks import find_streaks
-from probelake.operators.stretches import Measure
+from probelake.operators.outages import outages_among
+from probelake.operators.streaks import find_streaks, is_probe
 from probelake.sources.scratch import materialize_measuring
 
 _TRAITS = ("loss_pct", "outage_rate", "mean_ms")
@@ -19,16 +18,20 @@ _TRAITS = ("loss_pct", "outage_rate", "mean_ms")
 def target_traits(log: DataFrame) -> DataFrame:
     """For each target with a sample: its loss share, outages per hour of probes and mean latency."""
     streaks = find_streaks(log, samples=True)
-    probes = F.sum("probes")
+    outages = outages_among(streaks).groupBy("target").agg(F.count("*").alias("outages"))
+    mean_ms = F.try_divide(F.sum(total_ms()), F.sum(F.size("samples")))
     return (
-        probe_stretches(streaks, samples=Measure(F.sum, F.size("samples")), total_ms=Measure(F.sum, total_ms()))
+        streaks.where(is_probe())
         .groupBy("target")
-        .agg(
-            percent(F.sum("lost"), probes).alias("loss_pct"),
-            (F.count_if(is_outage()) / probes * HOUR).alias("outage_rate"),
-            F.try_divide(F.sum("total_ms"), F.sum("samples")).alias("mean_ms"),
-        )
+        .agg(F.sum("lines").alias("probes"), F.sum("lost").alias("lost"), mean_ms.alias("mean_ms"))
         .dropna(subset="mean_ms")
+        .join(outages, "target", "left")
+        .select(
+            "target",
+            percent(F.col("lost"), F.col("probes")).alias("loss_pct"),
+            (F.coalesce("outages", F.lit(0)) / F.col("probes") * HOUR).alias("outage_rate"),
+            "mean_ms",
+        )
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from probelake.operators.ordering import CHUNK, Order
 from probelake.operators.outages import probe_stretches
-from probelake.operators.streaks import find_streaks, is_loss
+from probelake.operators.streaks import is_loss
 from probelake.sources.scratch import materialize, scratch_scope
 
 # Executors then need no copy of this package.
@@ -59,7 +59,7 @@ def _packed_runs(log: DataFrame) -> DataFrame:
     run = F.struct("first_seq", F.when(is_loss(), -steps).otherwise(steps).alias("steps"))
     return (
         Order(("target",), "first_seq")
-        .with_chunk(probe_stretches(find_streaks(log)))
+        .with_chunk(probe_stretches(log))
         .groupBy("target", CHUNK)
         .agg(
             F.max(is_first & is_loss()).alias("begins_lost"),

@@ -16,7 +16,7 @@ from probelake.functions.wording import availability, percent
 from probelake.operators.inventory import with_listing
 from probelake.operators.logs import with_flags
 from probelake.operators.ordering import CHUNK, shared, up_to
-from probelake.operators.outages import is_outage, probe_stretches
+from probelake.operators.outages import outages_among
 from probelake.operators.spans import explode_steps, merge_spans
 from probelake.operators.streaks import BY_TARGET, find_streaks, is_probe, lines_before, timed_probes
 
@@ -59,14 +59,14 @@ def uptime_tiers(log: DataFrame, tiers: Sequence[Decimal] = TIERS) -> DataFrame:
 
 def fleet_availability(log: DataFrame, targets: DataFrame) -> DataFrame:
     """Packets, outages and targets still down, per site, per provider and for the whole fleet."""
+    streaks = find_streaks(log)
+    outages = outages_among(streaks).groupBy("target").agg(F.count("*"), F.count_if("is_open"))
     per_target = (
-        probe_stretches(find_streaks(log))
+        streaks.where(is_probe())
         .groupBy("target")
-        .agg(
-            *sums("ok", "lost"),
-            F.count_if(is_outage()).alias("outages"),
-            F.count_if(is_outage() & F.col("next_seq").isNull()).alias("targets_down"),
-        )
+        .agg(*sums("ok", "lost"))
+        .join(outages.toDF("target", "outages", "targets_down"), "target", "left")
+        .fillna(0)
     )
     counts = ["ok", "lost", "outages", "targets_down"]
     level = F.when(F.grouping("provider") == 1, "fleet").when(F.grouping("site") == 1, "provider").otherwise("site")

@@ -11,7 +11,7 @@ from probelake.functions import clock
 from probelake.functions import lines as parse
 from probelake.functions.aggregates import nearest_rank
 from probelake.operators.ordering import Order, previous, running_sum
-from probelake.operators.outages import as_outages, probe_stretches
+from probelake.operators.outages import outages_among
 from probelake.operators.streaks import BY_TARGET, LONGEST_STREAK, each_line, find_streaks
 from probelake.operators.stretches import Measure, find_stretches, total
 
@@ -101,7 +101,7 @@ def latency_around_outages(log: DataFrame, reach: int = 30) -> DataFrame:
     number, middle = F.col("number"), F.col("middle")
     sized = find_streaks(log, samples=True).withColumn("size", F.size("samples"))
     streaks = BY_TARGET.carry(sized, number=running_sum("size").before_row())
-    outages = as_outages(probe_stretches(streaks, middle=Measure(F.min, number)), ["target", "middle"])
+    outages = outages_among(streaks, middle=F.min(number))
     block = clock.floor_to(number, LONGEST_STREAK).alias("block")
     first_block = clock.floor_to(middle - reach - LONGEST_STREAK + 1, LONGEST_STREAK)
     sides = {"before": _samples_numbered(middle - reach, middle), "after": _samples_numbered(middle, middle + reach)}

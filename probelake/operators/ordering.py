@@ -43,7 +43,7 @@ def shared(rows: DataFrame) -> DataFrame:
     per branch. The filter here passes every row, but it names every column and cannot be moved,
     so nothing is pushed below it. Select the columns you need first.
     """
-    return rows.where((F.spark_partition_id() >= 0) | (F.hash(*rows.columns) == 0))
+    return rows.where("spark_partition_id() >= 0 OR hash(*) = 0")
 
 
 def task_count(spark: SparkSession) -> int:
@@ -128,15 +128,15 @@ class Order:
         return rows.withColumn(CHUNK, F.shiftright(F.col(self.position).cast("long"), bits))
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Bring each chunk's rows together."""
-        return self.with_chunk(rows).repartition(*self.keys, CHUNK)
+        """Bring each chunk's rows together, in one shuffle that all later steps share."""
+        return shared(self.with_chunk(rows).repartition(*self.keys, CHUNK))
 
     def carry(self, chunks: DataFrame, initial: DataFrame | None = None, **values: Running) -> DataFrame:
         """Add running values to rows that `split` has arranged, without moving them again.
 
         ``initial`` holds, per key, the values from which a sequence starts.
         """
-        chunks, chunk_key = shared(chunks), [*self.keys, CHUNK]
+        chunk_key = [*self.keys, CHUNK]
         summaries = chunks.groupBy(*chunk_key).agg(
             *[value.summarize(value.column, self.position).alias(name) for name, value in values.items()]
         )
@@ -162,7 +162,7 @@ class Order:
         The facts are copied to each chunk, so a long sequence stays spread over many tasks
         whether or not they are small enough to broadcast.
         """
-        chunks, chunk_key = shared(chunks), [*self.keys, CHUNK]
+        chunk_key = [*self.keys, CHUNK]
         per_chunk = chunks.select(*chunk_key).distinct().join(facts, list(self.keys))
         return chunks.join(per_chunk, chunk_key, "left")
 

@@ -13,7 +13,7 @@ from probelake.functions import lines as parse
 from probelake.functions import wording
 from probelake.operators.ordering import Order, previous, running_sum
 from probelake.operators.streaks import BY_TARGET, compact, each_line, find_streaks, is_loss, is_probe, is_reply
-from probelake.operators.stretches import Measure, find_stretches, total
+from probelake.operators.stretches import find_stretches, total
 
 MIN_FAILS = 3
 THRESHOLDS = (1, 2, 3, 5, 10, 30, 60)
@@ -37,36 +37,31 @@ def check_granularity(granularity: str) -> str:
     return granularity
 
 
-def probe_stretches(streaks: DataFrame, order: Order = BY_TARGET, **measures: Measure) -> DataFrame:
-    """Alternating stretches of losses and replies, with ``status``, ``probes``, ``ok`` and ``lost``."""
-    counts = {"probes": total("lines"), "ok": total("ok"), "lost": total("lost")}
-    stretches = find_stretches(streaks.where(is_probe()), order, F.col("status"), **counts, **measures)
-    return stretches.withColumnRenamed("value", "status")
+def outages_among(
+    streaks: DataFrame, min_fails: int = MIN_FAILS, order: Order = BY_TARGET, **aggregates: Column
+) -> DataFrame:
+    """`find_outages` for a job that has the log's streaks at hand.
 
-
-def is_outage(min_fails: int | Column = MIN_FAILS) -> Column:
-    """Whether one of `probe_stretches` is an outage."""
-    return F.col("lost") >= (min_fails if isinstance(min_fails, Column) else check_min_fails(min_fails))
-
-
-def as_outages(stretches: DataFrame, keep: Sequence[str], min_fails: int | Column = MIN_FAILS) -> DataFrame:
-    """The stretches that are outages, with the ``keep`` columns. Each ends where the next begins."""
-    return stretches.where(is_outage(min_fails)).selectExpr(
-        *keep,
-        "first_seq AS start_seq",
-        "first_ts AS start_ts",
-        "next_seq AS end_seq",
-        "next_ts AS end_ts",
-        "lost AS fails",
-        "next_seq IS NULL AS is_open",
+    A run's losses and the reply that ends it all have the same reply before them, which groups
+    them. ``aggregates`` over those streaks become further columns.
+    """
+    return (
+        streaks.where(is_loss() | (is_reply() & (F.col("previous_status") == parse.FAIL)))
+        .groupBy(*order.keys, "previous_reply")
+        .agg(
+            F.min("seq").alias("start_seq"),
+            F.min_by("stamp", "seq").alias("start_ts"),
+            F.max(F.when(is_reply(), F.col("seq"))).alias("end_seq"),
+            F.max(F.when(is_reply(), F.col("stamp"))).alias("end_ts"),
+            F.sum("lost").alias("fails"),
+            F.bool_and(is_loss()).alias("is_open"),
+            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
+        )
+        .where(F.col("fails") >= check_min_fails(min_fails))
+        .drop("previous_reply")
     )
 
 
-def outages_among(streaks: DataFrame, min_fails: int = MIN_FAILS, order: Order = BY_TARGET) -> DataFrame:
-    """`find_outages` for a job that has the log's streaks at hand."""
-    return as_outages(probe_stretches(streaks, order), order.keys, min_fails)
-
-
 def find_outages(log: DataFrame, min_fails: int = MIN_FAILS, order: Order = BY_TARGET) -> DataFrame:
     """One row per run of at least ``min_fails`` losses, with its first loss and its recovery."""
     return outages_among(find_streaks(log, order), min_fails, order)
@@ -85,9 +80,15 @@ def open_outages(log: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
     return ongoing.join(log_ends, "target").select("target", "start_seq", "start_ts", "last_ts", "fails")
 
 
+def probe_stretches(log: DataFrame) -> DataFrame:
+    """A log's alternating stretches of losses and replies, with their ``status`` and ``probes``."""
+    probes = find_streaks(log).where(is_probe())
+    return find_stretches(probes, BY_TARGET, F.col("status"), probes=total("lines")).withColumnRenamed("value", "status")
+
+
 def status_segments(log: DataFrame) -> DataFrame:
     """The log as an up and down timeline, from which outages follow at any threshold."""
-    return probe_stretches(find_streaks(log)).selectExpr(
+    return probe_stretches(log).selectExpr(
         "target",
         "first_seq",
         "last_seq",
@@ -125,13 +126,16 @@ def with_period(outages: DataFrame, granularity: str, name: str = "period") -> D
     return outages.withColumn(name, wording.period_of(F.col("start_ts"), F.lit(check_granularity(granularity))))
 
 
+def summarize_periods(outages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count outages and their losses per key and ``period``. ``first_seq`` orders the periods."""
+    return outages.groupBy(*keys, "period").agg(
+        F.min("start_seq").alias("first_seq"), F.count("*").alias("outages"), F.sum("fails").alias("total_fails")
+    )
+
+
 def roll_up(outages: DataFrame, granularity: str) -> DataFrame:
     """Outages and their losses per target and starting hour or day. No outage is split."""
-    return (
-        with_period(outages, granularity)
-        .groupBy("target", "period")
-        .agg(F.min("start_seq").alias("first_seq"), F.count("*").alias("outages"), F.sum("fails").alias("total_fails"))
-    )
+    return summarize_periods(with_period(outages, granularity), ["target"])
 
 
 def hourly_rollup(outages: DataFrame) -> DataFrame:
@@ -160,14 +164,12 @@ def threshold_sweep(log: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> D
 
 def outage_reasons(log: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
     """Each outage's losses by reason. The main reason is the commonest, then the first to appear."""
-    measures, candidates = {}, []
+    aggregates, candidates = {}, []
     for reason in parse.LOSS_PHRASES:
         matches = F.col("reason") == reason
-        measures[reason] = Measure(F.sum, F.when(matches, F.col("lines")).otherwise(0))
-        measures[f"first_{reason}"] = Measure(F.min, F.when(matches, F.col("seq")))
-        rank = [(-F.col(reason)).alias("rarity"), F.col(f"first_{reason}").alias("first")]
+        aggregates[reason] = F.sum(F.when(matches, F.col("lines")).otherwise(0))
+        rank = [(-aggregates[reason]).alias("rarity"), F.min(F.when(matches, F.col("seq"))).alias("first")]
         candidates.append(F.struct(*rank, F.lit(reason).alias("reason")))
-    stretches = probe_stretches(find_streaks(log, reason=parse.loss_reason(F.col("line"))), **measures)
-    return as_outages(stretches, ["target", *measures], min_fails).select(
-        "target", "start_seq", "fails", *parse.LOSS_PHRASES, F.least(*candidates)["reason"].alias("main_reason")
-    )
+    streaks = find_streaks(log, reason=parse.loss_reason(F.col("line")))
+    outages = outages_among(streaks, min_fails, **aggregates, main_reason=F.least(*candidates)["reason"])
+    return outages.select("target", "start_seq", "fails", *aggregates, "main_reason")

@@ -7,18 +7,19 @@ batch operators do the rest, so a busy target's new lines are never gathered in
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.lines import FAIL, OTHER
-from probelake.operators.ordering import shared
-from probelake.operators.outages import as_outages, probe_stretches
-from probelake.operators.streaks import BY_TARGET, carry_stamps, is_loss, stamp_at
-from probelake.operators.stretches import Measure
+from probelake.operators.ordering import Order, running_sum, shared
+from probelake.operators.outages import outages_among
+from probelake.operators.streaks import arrange, is_loss, stamp_at
 from probelake.sources.scratch import materialize
 
 CURSOR_SCHEMA = "target string, last_seq bigint, last_ts string, fails bigint, start_seq bigint, start_ts string"
 
+_BEFORE_ANY_SEQ = -(2**63)
+
 
 class Progress(NamedTuple):
     """For the targets with new lines: the outages that those touch, open or closed, and the new cursors."""
@@ -27,14 +28,18 @@ class Progress(NamedTuple):
     cursors: DataFrame
 
 
-def follow(new: DataFrame, cursors: DataFrame, min_fails: int, **measures: Measure) -> Progress:
-    """Continue each log from its cursor with the streaks that `compact` made of its new lines.
+def resume(new: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Arrange the streaks that `compact` made of new lines behind their cursors. They have ``is_new``.
 
     The query fails on a line that does not come after its cursor.
     """
-    new = shared(new)
-    streaks = carry_stamps(BY_TARGET.split(new.unionByName(_stand_ins(new, cursors))))
-    runs = as_outages(probe_stretches(streaks, **measures), ["target", *measures], min_fails=1)
+    new = shared(new).withColumn("is_new", F.lit(True))
+    return arrange(new.unionByName(_stand_ins(new, cursors)))
+
+
+def advance(streaks: DataFrame, min_fails: int, **aggregates: Column) -> Progress:
+    """Find outages and cursors in what `resume` gave. ``aggregates`` are as in `outages_among`."""
+    runs = outages_among(streaks, min_fails=1, **aggregates)
     is_outage = F.col("fails") >= min_fails
     log_ends = streaks.groupBy("target").agg(
         F.max("last_seq").alias("last_seq"), F.max_by("last_stamp", "seq").alias("last_ts")
@@ -46,29 +51,24 @@ def follow(new: DataFrame, cursors: DataFrame, min_fails: int, **measures: Measu
     return Progress(found.where(is_outage).select(*runs.columns), moved)
 
 
-def first_losses(count: int) -> Measure:
-    """``seq`` and ``stamp`` of the first ``count`` losses of a run, as an array."""
-    offsets = F.sequence(F.lit(0), F.least("lines", F.lit(count)) - 1)
-    losses = F.transform(offsets, lambda at: F.struct((F.col("seq") + at).alias("seq"), stamp_at(at).alias("stamp")))
-    return Measure(
-        lambda lists: F.slice(F.sort_array(F.flatten(F.collect_list(lists))), 1, count), F.when(is_loss(), losses)
+def with_alarm(streaks: DataFrame, min_fails: int) -> DataFrame:
+    """Add ``alarm``: the ``seq`` and ``stamp`` of a new loss that turns its run into an outage."""
+    # Streaks without losses add nothing to a run, so they may all count as part of the first.
+    run = F.coalesce(F.when(is_loss(), F.col("previous_reply")), F.lit(_BEFORE_ANY_SEQ))
+    counted = Order(("target", "run"), "seq").carry(
+        streaks.withColumn("run", run), lost_before=running_sum("lost").before_row()
     )
+    offset = min_fails - 1 - F.col("lost_before")
+    loss = F.struct((F.col("seq") + offset).alias("seq"), stamp_at(offset).alias("stamp"))
+    return counted.withColumn("alarm", F.when(F.col("is_new") & offset.between(0, F.col("lost") - 1), loss))
 
 
-def alerts(outages: DataFrame, cursors: DataFrame, min_fails: int) -> DataFrame:
-    """'down' at the loss that makes a run an outage, and 'up' at its recovery, after ``cursors``.
-
-    Takes the outages that `follow` gives with the measure ``first_losses=first_losses(min_fails)``.
-    """
-    loss = F.element_at("first_losses", min_fails)
-    down = [loss["seq"], F.lit("down"), loss["stamp"], F.lit(min_fails).cast("long")]
+def alerts(outages: DataFrame, min_fails: int) -> DataFrame:
+    """A 'down' alert at each outage's ``alarm``, if it has one, and an 'up' alert at its recovery."""
+    down = ["alarm.seq", F.lit("down"), "alarm.stamp", F.lit(min_fails).cast("long")]
     up = ["end_seq", F.lit("up"), "end_ts", "fails"]
-    raised = cursors.where(F.col("fails") >= min_fails).select("target", "start_seq", F.lit("down").alias("kind"))
-    return (
-        outages.select("target", "start_seq", F.stack(F.lit(2), *down, *up).alias("seq", "kind", "alert_ts", "fails"))
-        .dropna(subset="seq")
-        .join(raised, raised.columns, "left_anti")
-    )
+    both = F.stack(F.lit(2), *down, *up).alias("seq", "kind", "alert_ts", "fails")
+    return outages.select("target", "start_seq", both).dropna(subset="seq")
 
 
 def _stand_ins(new: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -91,5 +91,6 @@ def _stand_ins(new: DataFrame, cursors: DataFrame) -> DataFrame:
             F.col("start_ts").alias("stamp"),
             F.col("last_ts").alias("last_stamp"),
             F.lit(0).alias("step"),
+            F.lit(False).alias("is_new"),
         )
     )

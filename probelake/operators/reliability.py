@@ -3,24 +3,26 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probelake.functions.lines import FAIL, OK
 from probelake.operators.inventory import with_listing
 from probelake.operators.ordering import up_to
-from probelake.operators.outages import is_outage, probe_stretches
-from probelake.operators.streaks import find_streaks, is_loss, is_reply
+from probelake.operators.outages import MIN_FAILS, check_min_fails, probe_stretches
+from probelake.operators.streaks import find_streaks, is_loss, is_probe, is_reply
 
 
-def reliability_summary(log: DataFrame) -> DataFrame:
+def reliability_summary(log: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
     """Per target: mean time to recover, mean time between outages and the longest stretches."""
     probes = F.col("probes")
-    outages = F.count_if(is_outage())
+    is_outage = is_loss() & (probes >= check_min_fails(min_fails))
+    outages = F.count_if(is_outage)
     return (
-        probe_stretches(find_streaks(log))
+        probe_stretches(log)
         .groupBy("target")
         .agg(
             outages.alias("outages"),
-            F.avg(F.when(is_outage() & F.col("next_seq").isNotNull(), probes)).alias("mttr_seconds"),
-            F.try_divide(F.sum(_if(~is_outage(), probes)), outages).alias("mtbf_seconds"),
-            F.max(_if(is_outage(), probes)).alias("longest_outage"),
+            F.avg(F.when(is_outage & F.col("next_seq").isNotNull(), probes)).alias("mttr_seconds"),
+            F.try_divide(F.sum(_if(~is_outage, probes)), outages).alias("mtbf_seconds"),
+            F.max(_if(is_outage, probes)).alias("longest_outage"),
             F.max(_if(is_reply(), probes)).alias("longest_clean"),
         )
     )
@@ -28,21 +30,21 @@ def reliability_summary(log: DataFrame) -> DataFrame:
 
 def loss_burstiness(log: DataFrame) -> DataFrame:
     """Per target: how each probe is followed, and the chances of dropping out and of recovering."""
-    stays, changes = F.col("probes") - 1, F.col("next_seq").isNotNull()
+
+    def pairs(first: str, second: str) -> Column:
+        into_streak = _if(F.col("previous_status") == first, F.lit(1))
+        inside_streak = F.col("lines") - 1 if first == second else 0
+        return F.sum(_if(F.col("status") == second, into_streak + inside_streak)).alias(f"{first}_{second}")
+
     return (
-        probe_stretches(find_streaks(log))
+        find_streaks(log)
+        .where(is_probe())
         .groupBy("target")
-        .agg(
-            F.sum(_if(is_reply(), stays)).alias("ok_ok"),
-            F.count_if(is_reply() & changes).alias("ok_fail"),
-            F.count_if(is_loss() & changes).alias("fail_ok"),
-            F.sum(_if(is_loss(), stays)).alias("fail_fail"),
-        )
-        .withColumns(
-            {
-                "drop_prob": F.try_divide("ok_fail", F.col("ok_ok") + F.col("ok_fail")),
-                "recover_prob": F.try_divide("fail_ok", F.col("fail_ok") + F.col("fail_fail")),
-            }
+        .agg(pairs(OK, OK), pairs(OK, FAIL), pairs(FAIL, OK), pairs(FAIL, FAIL))
+        .selectExpr(
+            "*",
+            "try_divide(ok_fail, ok_ok + ok_fail) AS drop_prob",
+            "try_divide(fail_ok, fail_ok + fail_fail) AS recover_prob",
         )
     )
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from probelake.functions import wording
 from probelake.functions.aggregates import sums
 from probelake.operators.ordering import CHUNK, Order
-from probelake.operators.outages import MIN_FAILS, as_outages, check_granularity, is_outage, probe_stretches
-from probelake.operators.streaks import BY_TARGET, find_streaks
+from probelake.operators.outages import MIN_FAILS, check_granularity, outages_among, summarize_periods
+from probelake.operators.streaks import BY_TARGET, find_streaks, is_probe
 
 _LAST_POSITION = 2**63 - 1
 
@@ -22,49 +22,31 @@ def report_lines(
     Without ``coarse`` there is one line per outage. With 'hour' or 'day' there is one per period
     with outages, and then the totals. Lines follow the order of the log, not of its stamps.
     """
-    stretches = probe_stretches(find_streaks(log, order), order)
+    streaks = find_streaks(log, order)
+    outages = outages_among(streaks, min_fails, order)
     if coarse is None:
-        entries = detail_entries(stretches, order.keys, min_fails)
-    else:
-        entries = summary_entries(stretches, order.keys, min_fails, F.lit(check_granularity(coarse)))
-    return number_entries(entries, order.keys)
+        return number_entries(outage_entries(outages, order.keys), order.keys)
+    periods = period_entries(outages, order.keys, F.lit(check_granularity(coarse)))
+    return number_entries(periods.unionByName(totals_entries(streaks, order.keys)), order.keys)
 
 
-def detail_entries(stretches: DataFrame, keys: Sequence[str], min_fails: int | Column) -> DataFrame:
+def outage_entries(outages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``position`` and ``text`` of each outage."""
     text = wording.outage_text(F.col("start_ts"), F.col("end_ts"), F.col("fails"))
-    outages = as_outages(stretches, keys, min_fails)
     return outages.select(*keys, F.col("start_seq").alias("position"), text.alias("text"))
 
 
-def period_entries(periods: DataFrame) -> DataFrame:
-    """The ``position`` and ``text`` of each period of a rollup."""
+def period_entries(outages: DataFrame, keys: Sequence[str], granularity: Column) -> DataFrame:
+    """The ``position`` and ``text`` of each hour or day in which outages began."""
+    periods = summarize_periods(outages.withColumn("period", wording.period_of(F.col("start_ts"), granularity)), keys)
     text = wording.period_text(F.col("period"), F.col("outages"), F.col("total_fails"))
-    return periods.select("target", F.col("first_seq").alias("position"), text.alias("text"))
+    return periods.select(*keys, F.col("first_seq").alias("position"), text.alias("text"))
 
 
-def summary_entries(
-    stretches: DataFrame, keys: Sequence[str], min_fails: int | Column, granularity: Column
-) -> DataFrame:
-    """The ``position`` and ``text`` of each period and of the totals, from one aggregation."""
-    period, is_totals = F.col("period"), F.col("is_totals")
-    period_text = wording.period_text(period, F.col("outages"), F.col("lost"))
-    return (
-        stretches.withColumn("period", F.when(is_outage(min_fails), wording.period_of(F.col("first_ts"), granularity)))
-        .groupingSets([[*keys, "period"], list(keys)], *keys, "period")
-        .agg(
-            (F.grouping("period") == 1).alias("is_totals"),
-            F.min("first_seq").alias("first_seq"),
-            F.count("*").alias("outages"),
-            *sums("ok", "lost"),
-        )
-        .where(is_totals | period.isNotNull())
-        .select(
-            *keys,
-            F.when(is_totals, _LAST_POSITION).otherwise(F.col("first_seq")).alias("position"),
-            F.when(is_totals, wording.totals_text(F.col("ok"), F.col("lost"))).otherwise(period_text).alias("text"),
-        )
-    )
+def totals_entries(streaks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``position`` and ``text`` of the totals of each log with a probe."""
+    totals = with_totals_text(streaks.where(is_probe()).groupBy(*keys).agg(*sums("ok", "lost")))
+    return totals.select(*keys, F.lit(_LAST_POSITION).alias("position"), "text")
 
 
 def with_totals_text(totals: DataFrame) -> DataFrame:

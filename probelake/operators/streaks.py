@@ -16,7 +16,9 @@ Besides its log's keys, a streak has:
 - ``stamp``, ``last_stamp``: the current stamps of its first and last line, null before any;
 - ``is_stamped``: whether those are the lines' own;
 - ``time``: ``stamp`` in seconds, null unless it is a real time;
-- ``step``: the seconds from one line's stamp to the next, 1 or 0.
+- ``step``: the seconds from one line's stamp to the next, 1 or 0;
+- ``previous_status``, ``previous_reply``: the status of the last probe before it and the ``seq``
+  of the last reply before it, null if there is none.
 """
 
 from collections.abc import Sequence
@@ -62,7 +64,7 @@ def find_streaks(log: DataFrame, order: Order = BY_TARGET, samples: bool = False
     columns. With ``samples``, a column of that name lists the round-trip times of a streak of
     latency samples, and is empty for any other streak.
     """
-    return carry_stamps(order.split(compact(log, order.keys, samples, **traits)), order)
+    return arrange(compact(log, order.keys, samples, **traits), order)
 
 
 def timed_probes(streaks: DataFrame) -> DataFrame:
@@ -71,42 +73,42 @@ def timed_probes(streaks: DataFrame) -> DataFrame:
 
 
 def compact(log: DataFrame, keys: Sequence[str] = BY_TARGET.keys, samples: bool = False, **traits: Column) -> DataFrame:
-    """Streaks with only their own stamps, in no arrangement. `carry_stamps` completes them."""
-    slots, slot, lines = F.col("slots"), F.col("slot"), F.col("lines")
+    """Streaks as they are by themselves, with only their own stamps. `arrange` completes them."""
     # A streak is a run of set bits. It begins where the bit below is clear.
-    from_slot = F.call_function("shiftright", slots, slot)
-    streaks = (
+    return (
         _group_lines(log, keys, samples, traits)
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_STREAK - 1))))
-        .where(F.bit_get(slots.bitwiseAND(F.bitwise_not(slots * 2)), slot) == 1)
-        .withColumn("lines", F.bit_count(from_slot.bitwiseXOR(from_slot + 1)).cast("long") - 1)
-    )
-    earlier_slots = F.bit_count(slots) - F.bit_count(from_slot)
-    return streaks.select(
-        *keys,
-        (F.col("base") + slot).alias("seq"),
-        (F.col("base") + (slot + lines - 1)).alias("last_seq"),
-        lines,
-        parse.status_from(F.col("is_failure"), F.col("is_success")).alias("status"),
-        (lines * F.col("is_success").cast("int")).alias("ok"),
-        (lines * F.col("is_failure").cast("int")).alias("lost"),
-        stamp_at(slot).alias("stamp"),
-        stamp_at(slot + lines - 1).alias("last_stamp"),
-        "step",
-        *traits,
-        *([F.slice("samples", earlier_slots + 1, lines).alias("samples")] if samples else []),
+        .selectExpr("*", f"explode(sequence(0, {LONGEST_STREAK - 1})) AS slot")
+        .where("bit_get(slots & ~(slots << 1), slot) = 1")
+        .selectExpr("*", "bit_count((slots >> slot) ^ ((slots >> slot) + 1)) - 1L AS lines")
+        .selectExpr(
+            *keys,
+            "base + slot AS seq",
+            "base + (slot + lines - 1) AS last_seq",
+            "lines",
+            "status",
+            "if(is_success, lines, 0) AS ok",
+            "if(is_failure, lines, 0) AS lost",
+            "if(step = 0, stamp, overlay(stamp, lpad(slot, 2, '0'), 18)) AS stamp",
+            "if(step = 0, stamp, overlay(stamp, lpad(slot + lines - 1, 2, '0'), 18)) AS last_stamp",
+            "step",
+            *traits,
+            *(["slice(samples, bit_count(slots) - bit_count(slots >> slot) + 1, lines) AS samples"] if samples else []),
+        )
     )
 
 
-def carry_stamps(streaks: DataFrame, order: Order = BY_TARGET) -> DataFrame:
-    """Give unstamped streaks, as ``order.split`` has arranged them, the last stamp before them."""
-    current = {name: F.coalesce(name, "inherited") for name in ("stamp", "last_stamp")}
-    return (
-        order.carry(streaks, inherited=previous("last_stamp"))
-        .withColumns({"is_stamped": F.col("stamp").isNotNull(), **current})
-        .withColumn("time", stamp_seconds(F.col("stamp")))
-        .drop("inherited")
+def arrange(streaks: DataFrame, order: Order = BY_TARGET) -> DataFrame:
+    """Put what `compact` made into chunks, and tell each streak what came before it."""
+    probes = {"probe": F.when(is_probe(), F.col("status")), "reply": F.when(is_reply(), F.col("last_seq"))}
+    told = order.carry(
+        order.split(streaks).withColumns(probes),
+        inherited=previous("last_stamp"),
+        previous_status=previous("probe"),
+        previous_reply=previous("reply"),
     )
+    current = {name: F.coalesce(name, "inherited") for name in ("stamp", "last_stamp")}
+    timing = {"is_stamped": F.col("stamp").isNotNull(), "time": stamp_seconds(current["stamp"])}
+    return told.withColumns({**current, **timing}).drop("inherited", *probes)
 
 
 def each_line(streaks: DataFrame) -> DataFrame:
@@ -133,9 +135,8 @@ def cut_after(streaks: DataFrame, seq: Column) -> DataFrame:
 
 def stamp_at(offset: Column) -> Column:
     """The stamp of the line that comes ``offset`` lines after a streak's first."""
-    stamp = F.col("stamp")
-    second = F.substring(stamp, -2, 2).cast("int") + offset
-    return F.when(F.col("step") == 0, stamp).otherwise(F.concat(F.substring(stamp, 1, 17), F.lpad(second, 2, "0")))
+    second = F.substring("stamp", 18, 2).cast("int") + offset
+    return F.when(F.col("step") == 0, F.col("stamp")).otherwise(F.overlay("stamp", F.lpad(second, 2, "0"), 18))
 
 
 def time_at(offset: Column) -> Column:
@@ -163,23 +164,24 @@ def _group_lines(log: DataFrame, keys: Sequence[str], samples: bool, traits: dic
     A line's slot is its second, so the lines of a group share ``base``, their ``seq`` less their
     slot, and the stamp of slot 0. That stamp is checked once per group instead of once per line.
     """
-    line, second = F.col("line"), F.col("second")
+    line, ticks, head = F.col("line"), F.col("ticks"), F.col("head")
     alike = {"is_failure": parse.is_failure(line), "is_success": parse.is_success(line), **traits}
-    parsed = log.withColumns({**alike, "second": parse.unchecked_second(line), "rtt_ms": parse.sample_ms(line)})
-    slotted = parsed.withColumns(
-        {
-            "slot": F.coalesce(second, F.pmod("seq", F.lit(LONGEST_STREAK)).cast("int")),
-            "ticks": second.isNotNull(),
-            "head": F.when(second.isNotNull(), parse.unchecked_minute(line)).otherwise(parse.stamp(line)),
-        }
+    lines = (
+        log.withColumns({**alike, "second": parse.unchecked_second(line)})
+        .selectExpr("*", "second IS NOT NULL AS ticks", f"coalesce(second, int(pmod(seq, {LONGEST_STREAK}))) AS slot")
+        .withColumn("head", F.when(ticks, parse.unchecked_minute(line)).otherwise(parse.stamp(line)))
     )
-    grouping = [*keys, (F.col("seq") - F.col("slot")).alias("base"), "ticks", "head", *alike]
-    aggregates = [F.bit_or(F.expr("shiftleft(1L, slot)")).alias("slots")]
+    grouping = [*keys, F.expr("seq - slot AS base"), ticks, head, *alike]
+    aggregates = [F.expr("bit_or(1L << slot) AS slots")]
     if samples:
+        lines = lines.withColumn("rtt_ms", parse.sample_ms(line))
         is_sample = F.col("rtt_ms").isNotNull()
         in_order = F.sort_array(F.collect_list(F.when(is_sample, F.struct("slot", "rtt_ms"))))
         grouping.append(is_sample)
         aggregates.append(in_order["rtt_ms"].alias("samples"))
-    stamp = F.when(F.col("ticks"), parse.stamp(F.concat("head", F.lit("00]")))).otherwise(F.col("head"))
-    groups = slotted.groupBy(*grouping).agg(*aggregates).withColumn("stamp", stamp)
-    return groups.withColumn("step", (F.col("ticks") & F.col("stamp").isNotNull()).cast("int"))
+    checked = {
+        "stamp": F.when(ticks, parse.stamp(F.concat(head, F.lit("00]")))).otherwise(head),
+        "status": parse.status_from(F.col("is_failure"), F.col("is_success")),
+    }
+    groups = lines.groupBy(*grouping).agg(*aggregates).withColumns(checked)
+    return groups.selectExpr("*", "int(ticks AND stamp IS NOT NULL) AS step")

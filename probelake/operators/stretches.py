@@ -1,8 +1,8 @@
 """Maximal stretches of consecutive streaks that share a value.
 
-Outages, slow periods, routes and monitor sessions are all such stretches. Neighbours are merged
-twice: first inside each chunk, and then across chunks. Only a chunk's first and last piece can
-continue elsewhere, so only those meet the pieces of the log's other chunks.
+Up and down times, slow periods, routes and monitor sessions are all such stretches. Neighbours are
+merged twice: first inside each chunk, and then across chunks. Only a chunk's first and last piece
+can continue elsewhere, so only those meet the pieces of the log's other chunks.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,11 +1,12 @@
 """Reports as text, from log files or from the stored log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probelake.jobs import reporting
 from probelake.operators import reports
 from probelake.operators.availability import overall_availability
-from probelake.operators.outages import find_outages, roll_up
+from probelake.operators.outages import find_outages
 from probelake.sources.folders import unpack_files
 from probelake.sources.scratch import scratch_folder
 from probelake.sources.tables import read_table, read_tables
@@ -39,8 +40,8 @@ def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored target's days with outages as text, in order of first appearance."""
-    days = roll_up(find_outages(read_table(spark, data_dir, "probe_log")), "day")
-    return reports.number_entries(reports.period_entries(days), ["target"])
+    outages = find_outages(read_table(spark, data_dir, "probe_log"))
+    return reports.number_entries(reports.period_entries(outages, ["target"], F.lit("day")), ["target"])
 
 
 def total_report(spark: SparkSession, data_dir: str) -> DataFrame:

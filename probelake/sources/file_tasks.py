@@ -26,8 +26,8 @@ FILE_SCHEMA = pa.schema({"location": pa.string(), "file_path": pa.string(), "vol
 _BATCH_BYTES = 8 << 20
 _LINE_ENDING = re.compile(rb"\r\n|\r|\n")
 
-# Marks in names on disk. None of their characters survives escaping, so they are unambiguous.
-_EMPTY, _CONTINUED, _VOLUME = "=", "+/+", "~"
+# Marks in names on disk. Each holds a character that never survives escaping, so they are unambiguous.
+_EMPTY, _NO_EXTENSION, _CONTINUED, _VOLUME = "=", ".@", "+/+", "~"
 _LONGEST_NAME = 200
 
 
@@ -39,20 +39,27 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
 def escape_path(path: str, nested: bool = True) -> str:
     """Spell any text as a relative path that is safe on every file system, even one blind to case.
 
-    With ``nested``, slashes make folders.
+    With ``nested``, slashes make folders. Only files have a dot, so none is named like a folder.
     """
 
-    def escape(name: str) -> str:
-        safe = re.sub(r"^\.|[^a-z0-9._-]", lambda found: "%" + found[0].encode().hex("%"), name) or _EMPTY
-        return _CONTINUED.join(safe[at : at + _LONGEST_NAME] for at in range(0, len(safe), _LONGEST_NAME))
+    def escape(name: str, unsafe: str) -> str:
+        return re.sub(unsafe, lambda found: "%" + found[0].encode().hex("%"), name) or _EMPTY
 
-    return "/".join(map(escape, path.split("/") if nested else [path]))
+    def shorten(name: str) -> str:
+        return _CONTINUED.join(name[at : at + _LONGEST_NAME] for at in range(0, len(name), _LONGEST_NAME))
+
+    *folders, name = path.split("/") if nested else [path]
+    name = escape(name, r"^\.|[^a-z0-9._-]")
+    names = [*(escape(folder, "[^a-z0-9_-]") for folder in folders), name if "." in name else name + _NO_EXTENSION]
+    return "/".join(map(shorten, names))
 
 
 def unescape_path(location: str) -> tuple[str, int]:
     """The path and volume number behind a name that `write_files` chose."""
     name, _, volume = location.partition(_VOLUME)
-    return unquote(name.replace(_CONTINUED, "").replace(_EMPTY, "")), int(volume or 0)
+    for mark in (_CONTINUED, _NO_EXTENSION, _EMPTY):
+        name = name.replace(mark, "")
+    return unquote(name), int(volume or 0)
 
 
 def plan_listing(uri: str, tasks: int) -> list[tuple[str, bool]]:

@@ -18,7 +18,7 @@ from probelake.operators.logs import with_flags
 from probelake.operators.ordering import shared
 from probelake.operators.outages import MIN_FAILS, OUTAGE_SCHEMA, check_min_fails, outages_among
 from probelake.operators.spans import merge_spans
-from probelake.operators.streaks import BY_TARGET, COMPACT_SCHEMA, compact, is_loss, is_probe, is_reply
+from probelake.operators.streaks import COMPACT_SCHEMA, arrange, compact, is_loss, is_probe, is_reply
 from probelake.sources.scratch import materialize, materialize_measuring
 from probelake.sources.store import KeyedTable, Table
 from probelake.streaming.intake import stamped_first_copies
@@ -73,7 +73,7 @@ class FeedOutages(FeedJob):
         anchors, first_arrival = materialize_measuring(self._anchors(new), F.min("arrival"))
         anchors = anchors.drop("arrival")
         recent = self._streaks.read().where(F.col("arrival") >= first_arrival).join(anchors, "target")
-        found = outages_among(BY_TARGET.split(recent.where(_after_anchor("seq"))), self.min_fails)
+        found = outages_among(arrange(recent.where(_after_anchor("seq"))), self.min_fails)
         stored = self.outages.lookup(anchors.select("target")).join(anchors, "target").where(_after_anchor("start_seq"))
         self.outages.revise(stored, found, batch.label)
 

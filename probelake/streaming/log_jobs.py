@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from probelake.functions.wording import PERIOD_LENGTHS, period_of
 from probelake.operators.availability import packet_totals, with_availability
 from probelake.operators.outages import MIN_FAILS, check_min_fails
-from probelake.operators.progress import CURSOR_SCHEMA, alerts, first_losses, follow
+from probelake.operators.progress import CURSOR_SCHEMA, Progress, advance, alerts, resume, with_alarm
 from probelake.operators.reports import with_totals_text
 from probelake.operators.streaks import compact
-from probelake.operators.stretches import Measure
 from probelake.sources.store import KeyedTable, Table
 from probelake.streaming.job import Batch, StreamingJob
 
@@ -45,14 +44,13 @@ class LogFollower(StreamingJob):
         self.cursors = KeyedTable(spark, f"{folder}/cursors", CURSOR_SCHEMA, ["target"])
 
     def apply(self, batch: Batch) -> None:
-        cursors = self.cursors.read(before=batch.label)
-        progress = follow(compact(batch.rows), cursors, self.min_fails, **self.measures())
+        progress = self.detect(resume(compact(batch.rows), self.cursors.read(before=batch.label)))
         self.emit(progress.outages, batch.label)
         self.cursors.merge(progress.cursors, batch.label)
 
-    def measures(self) -> dict[str, Measure]:
-        """Further columns that `emit` needs for each outage."""
-        return {}
+    def detect(self, streaks: DataFrame) -> Progress:
+        """Find the outages in one batch's streaks."""
+        return advance(streaks, self.min_fails)
 
     @abstractmethod
     def emit(self, outages: DataFrame, label: str) -> None:
@@ -82,11 +80,11 @@ class DownAlerts(LogFollower):
         schema = "target string, seq bigint, kind string, alert_ts string, start_seq bigint, fails bigint"
         self.alerts = Table(spark, f"{folder}/alerts", schema)
 
-    def measures(self) -> dict[str, Measure]:
-        return {"first_losses": first_losses(self.min_fails)}
+    def detect(self, streaks: DataFrame) -> Progress:
+        return advance(with_alarm(streaks, self.min_fails), self.min_fails, alarm=F.max("alarm"))
 
     def emit(self, outages: DataFrame, label: str) -> None:
-        self.alerts.append(alerts(outages, self.cursors.read(before=label), self.min_fails), label)
+        self.alerts.append(alerts(outages, self.min_fails), label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,16 +1,20 @@
-"""Comparing a query's result with that of its DuckDB statement."""
+"""Comparing results with expected rows and with DuckDB statements."""
 
 import math
-from collections.abc import Callable
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from probelake.plans.sql import sql_for
 from probelake.sources.tables import SCHEMAS
 
 
+def rows_of(frame: DataFrame, *columns: str) -> Counter:
+    """A result as a bag of tuples, to compare with ``Counter(expected)``."""
+    return Counter(tuple(row) for row in frame.select(*columns or "*").collect())
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -18,23 +22,23 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> None:
-    assert_same_rows(result.toArrow(), run_sql(sql_for(query), data_dir))
-
-
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
-    for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    if actual.columns == expected.columns:
+        return
+    for actual_row, expected_row in zip(actual.to_pylist(), expected.to_pylist()):
         assert all(map(_is_close, actual_row.values(), expected_row.values())), f"{actual_row} != {expected_row}"
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+
+
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
-    exact = [(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)]
-    return table.sort_by(exact).to_pylist()
+def _sorted(table: pa.Table) -> pa.Table:
+    return table.sort_by([(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)])
 
 
 def _is_close(actual: object, expected: object) -> bool:
