@@ -1,5 +1,6 @@
 """Outage and availability reports from network probe logs."""
 
+import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Print the report of one log file."""
-    lines = reporting.report(spark, options.target, options.min_fails, options.logfile, options.coarse)
+    lines = reporting.report(spark, options.target, options.min_fails, options.logfile, options.coarse, os.getcwd())
     for line in lines.toLocalIterator():
         print(line.text)
 

@@ -7,7 +7,7 @@ from probelake.functions.aggregates import packet_counts
 from probelake.functions.clock import DAY, stamp_seconds
 from probelake.operators import feed as feeds
 from probelake.operators.logs import with_flags
-from probelake.operators.streaks import compact, is_reply, lines_before
+from probelake.operators.streaks import compact, is_reply, last_time, lines_before
 from probelake.sources.scratch import materialize, materialize_measuring
 from probelake.sources.store import Table
 
@@ -94,7 +94,7 @@ class LogStore:
 def _cut_lines(log: DataFrame, keep_days: int) -> DataFrame:
     time = stamp_seconds(F.col("stamp")).alias("time")
     timed = compact(log).select("target", "seq", "lines", "status", "step", time)
-    streaks, newest = materialize_measuring(timed, F.max("time"))
+    streaks, newest = materialize_measuring(timed, F.max(last_time()))
     old_lines = lines_before(F.lit(newest).cast("long") - keep_days * DAY)
     last_old_line = F.max(F.col("seq") + (old_lines - 1))
     return streaks.where(is_reply() & (old_lines > 0)).groupBy("target").agg(last_old_line.alias("cut_seq"))

@@ -1,6 +1,7 @@
 """What the learned models share: holding out the last week, and a repeatable random forest."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
@@ -12,9 +13,9 @@ from probelake.functions.clock import WEEK
 from probelake.operators.ordering import spread
 
 
-def in_last_week(time: Column, latest: int | None) -> Column:
-    """Whether a time is less than seven days before the latest one."""
-    return time > F.lit(latest).cast("long") - WEEK
+def in_last_week(time: Column, latest: int | Decimal | None) -> Column:
+    """Whether a time in seconds is less than seven days before the latest one."""
+    return time > F.lit(latest) - WEEK
 
 
 def feature_array(features: Mapping[str, Column]) -> Column:
@@ -32,11 +33,12 @@ def with_chances(rows: DataFrame, key: list[str], label: str, trees: int, depth:
     there is nothing to train on. The same rows give the same forest, however they are arranged.
     """
     train = rows.where(F.col("split") == "train").select(*key, "features", F.col(label).cast("string").alias("label"))
-    # The spare class for unseen labels lets the forest train where there is only one real class.
+    # Keeping a spare class avoids the two-class training summary, which ships the session to every task.
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc", handleInvalid="keep")
     classes = indexer.fit(train)
-    if not classes.labels:
-        return rows.withColumn("chances", F.lit(None).cast("map<string,double>"))
+    if len(classes.labels) < 2:
+        certain = F.create_map(F.lit(classes.labels[0]), F.lit(1.0)) if classes.labels else F.lit(None)
+        return rows.withColumn("chances", certain.cast("map<string,double>"))
     vector = array_to_vector(F.col("features"))
     forest = RandomForestClassifier(
         featuresCol="vector", labelCol="class", numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf, seed=1

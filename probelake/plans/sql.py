@@ -6,15 +6,17 @@ from importlib.resources import files
 
 
 def sql_for(query: Callable) -> str | None:
-    """The query's ``.sql`` file behind the shared definitions, or None if it has none.
+    """The query's ``.sql`` file behind the shared definitions, or None if it has none."""
+    own_file = files(query.__module__) / f"{query.__name__}.sql"
+    return with_definitions(own_file.read_text(encoding="utf-8")) if own_file.is_file() else None
+
 
-    The definitions work on a relation ``log``. That is ``probe_log`` unless the file's first line
-    names another, as in ``-- log: file_log``.
+def with_definitions(statement: str) -> str:
+    """Put the relations of ``inputs.sql`` and ``log.sql`` at a statement's disposal.
+
+    They work on a relation ``log``. That is ``probe_log`` unless the statement's first line names
+    another, as in ``-- log: file_log``.
     """
-    own_file = files(query.__module__) / f"{query.__name__}.sql"
-    if not own_file.is_file():
-        return None
-    statement = own_file.read_text(encoding="utf-8")
-    chosen_log = re.match(r"-- log: (\w+)", statement)
+    chosen = re.match(r"-- log: (\w+)", statement)
     inputs, meanings = ((files(__package__) / name).read_text(encoding="utf-8") for name in ("inputs.sql", "log.sql"))
-    return f"WITH {inputs}, log AS (FROM {chosen_log[1] if chosen_log else 'probe_log'}),\n{meanings}FROM (\n{statement})"
+    return f"WITH {inputs}, log AS (FROM {chosen[1] if chosen else 'probe_log'}),\n{meanings}FROM (\n{statement})"

@@ -145,11 +145,13 @@ def _publish(pieces: DataFrame, destination: str, nested: bool) -> None:
         raise FileExistsError(destination)
     staging = TemporaryFolder(spark, posixpath.dirname(destination.rstrip("/")), "_staging")
     tree = Folder(spark, f"{staging.path}/tree")
-    tree.create()
     write = partial(file_tasks.write_files, uri=staging.uri, tree="tree", nested=nested)
-    pieces.select("file_path", "volume", F.col("body").cast("binary")).mapInArrow(write, "location string").count()
-    tree.rename(published)
-    staging.remove()
+    try:
+        tree.create()
+        pieces.select("file_path", "volume", F.col("body").cast("binary")).mapInArrow(write, "location string").count()
+        tree.rename(published)
+    finally:
+        staging.remove()
 
 
 def _with_bodies(blocks: DataFrame, uri: str, block_bytes: int) -> DataFrame:

@@ -4,8 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from probelake.sources.filesystem import TemporaryFolder
 
@@ -40,11 +41,11 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, metric: Column) -> tuple[DataFrame, int | None]:
-    """`materialize`, with one aggregate of the rows worked out in the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, metric.alias("metric")))
-    return written, observation.get["metric"]
+def materialize_measuring(rows: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, with the value of one aggregate over the written rows."""
+    # An Observation would save a small job, but in Spark 4.1 it leaves the session unable to run some MLlib models.
+    written = materialize(rows)
+    return written, written.select(metric).first()[0]
 
 
 def _shared_root(spark: SparkSession) -> str:
