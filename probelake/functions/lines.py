@@ -96,9 +96,9 @@ def is_duplicate(line: Column) -> Column:
     return line.contains("(DUP!)")
 
 
-def sample_ms(line: Column) -> Column:
+def sample_ms(line: Column, line_status: Column) -> Column:
     """The round-trip time of a latency sample, which is a clean first reply; otherwise null."""
-    return F.when(is_success(line) & ~is_failure(line) & ~is_duplicate(line), rtt_ms(line))
+    return F.when((line_status == OK) & ~is_duplicate(line), rtt_ms(line))
 
 
 def is_banner(line: Column) -> Column:

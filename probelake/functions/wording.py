@@ -26,8 +26,8 @@ def availability(ok: Column, lost: Column) -> Column:
 
 def period_of(stamp: Column, granularity: Column) -> Column:
     """The hour or day that a stamp names, real or not; 'unknown' without a stamp."""
-    periods = [F.when(granularity == name, F.substring(stamp, 1, size)) for name, size in PERIOD_LENGTHS.items()]
-    return F.coalesce(*periods, F.lit(UNKNOWN))
+    lengths = F.create_map(*[F.lit(part) for pair in PERIOD_LENGTHS.items() for part in pair])
+    return F.coalesce(F.left(stamp, lengths[granularity]), F.lit(UNKNOWN))
 
 
 def hour_availability(period: Column, lost: Column) -> Column:

@@ -50,7 +50,7 @@ class DailyCounts:
 
     def _unseen(self, deliveries: DataFrame, label: str) -> DataFrame:
         """The messages that no earlier load brought. A rejected one is neither loss nor reply."""
-        messages = with_flags(stamp_messages(first_copies(deliveries))).select(
+        messages = first_copies(with_flags(stamp_messages(deliveries))).select(
             "target",
             F.shiftright("seq", 6).alias("word"),
             F.expr("shiftleft(1L, int(seq & 63))").alias("bit"),

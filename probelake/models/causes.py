@@ -38,20 +38,20 @@ def suggest_causes(tickets: DataFrame, log: DataFrame) -> DataFrame:
 
 def _slot_summaries(log: DataFrame) -> DataFrame:
     """Lines with a stamp of their own, summed up per slot so that a ticket meets a fixed number of rows."""
-    line = F.col("line")
+    line, status = F.col("line"), F.col("status")
     fields = {
         "slot": floor_to(stamp_seconds(parse.stamp(line)), _SLOT_SECONDS),
-        "status": parse.status(line),
-        "reason": parse.loss_reason(line),
-        "rtt_ms": parse.sample_ms(line),
+        "reason": F.when(status == parse.FAIL, parse.loss_reason(line)),
+        "rtt_ms": parse.sample_ms(line, status),
         "ttl": parse.ttl(line),
     }
     return (
-        log.withColumns(fields)
+        log.withColumn("status", parse.status(line))
+        .withColumns(fields)
         .groupBy("target", "slot")
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(F.col("status") == parse.OTHER).alias("unrecognized"),
+            F.count_if(status == parse.OTHER).alias("unrecognized"),
             *[F.count_if(F.col("reason") == reason).alias(reason) for reason in parse.LOSS_PHRASES],
             F.min("rtt_ms").alias("floor_ms"),
             F.avg("rtt_ms").alias("mean_ms"),

@@ -18,19 +18,21 @@ def message_time() -> Column:
     return clock.whole_seconds(F.coalesce("observed_at", "received_at"))
 
 
-def first_copies(feed: DataFrame) -> DataFrame:
-    """Each message as first received, with its ``time`` and its number of ``deliveries``."""
-    first = F.min(F.struct("received_at", "observed_at", "message"))
-    messages = feed.groupBy("target", "seq").agg(first.alias("first"), F.count("*").alias("deliveries"))
-    return messages.select("target", "seq", "first.*", "deliveries").withColumn("time", message_time())
+def first_copies(deliveries: DataFrame) -> DataFrame:
+    """Each message with all its columns as first received, and its number of ``deliveries``."""
+    firsts = [F.min_by(name, "received_at").alias(name) for name in deliveries.drop("target", "seq").columns]
+    return deliveries.groupBy("target", "seq").agg(*firsts, F.count("*").alias("deliveries"))
 
 
-def stamp_messages(messages: DataFrame) -> DataFrame:
-    """Give each message either its log ``line`` or the ``reason`` why it cannot be one."""
-    text = F.rtrim(F.col("message"), F.lit("\r\n"))
+def stamp_messages(messages: DataFrame, time: Column | None = None) -> DataFrame:
+    """Give each message its ``time`` and either its log ``line`` or the ``reason`` why it cannot be one."""
+    message = F.col("message")
+    # Trimming walks the whole text, so it is kept for the few messages that need it.
+    text = F.when(message.endswith("\n") | message.endswith("\r"), F.rtrim(message, F.lit("\r\n"))).otherwise(message)
     reason = F.when(text.isNull(), "no_text").when(text.contains("\n") | text.contains("\r"), "line_break")
     line = F.concat(F.lit("["), clock.to_stamp(F.col("time")), F.lit("] "), text)
-    return messages.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNull(), line))
+    judged = messages.withColumns({"time": message_time() if time is None else time, "reason": reason})
+    return judged.withColumn("line", F.when(F.col("reason").isNull(), line))
 
 
 def accepted(messages: DataFrame) -> DataFrame:

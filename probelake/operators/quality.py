@@ -90,12 +90,13 @@ def audit_files(log_files: DataFrame) -> DataFrame:
 def audit_deliveries(feed: DataFrame) -> DataFrame:
     """Per target: repeated, missing, rejected, overtaken and delayed messages."""
     received = clock.exact_seconds(F.col("received_at"))
-    messages = stamp_messages(first_copies(feed)).select(
+    judged = stamp_messages(feed).withColumn("is_rejected", F.col("reason").isNotNull())
+    messages = first_copies(judged).select(
         "target",
         "seq",
         F.bitwise_not("seq").alias("countdown"),
         "deliveries",
-        "reason",
+        "is_rejected",
         received.alias("received"),
         (received - clock.exact_seconds(F.col("observed_at"))).cast("double").alias("delay"),
     )
@@ -105,7 +106,7 @@ def audit_deliveries(feed: DataFrame) -> DataFrame:
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("messages"),
         (numbers_spanned - F.count("*")).cast("long").alias("missing"),
-        F.count("reason").alias("rejected"),
+        F.count_if("is_rejected").alias("rejected"),
         F.count_if(F.col("delay").isNull()).alias("untimed"),
         F.count_if(F.col("successor_received") < F.col("received")).alias("out_of_order"),
         F.max("delay").alias("max_delay_seconds"),

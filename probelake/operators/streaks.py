@@ -166,6 +166,7 @@ def _group_lines(log: DataFrame, keys: Sequence[str], samples: bool, traits: dic
     """
     line, ticks, head = F.col("line"), F.col("ticks"), F.col("head")
     alike = {"is_failure": parse.is_failure(line), "is_success": parse.is_success(line), **traits}
+    status = parse.status_from(F.col("is_failure"), F.col("is_success"))
     lines = (
         log.withColumns({**alike, "second": parse.unchecked_second(line)})
         .selectExpr("*", "second IS NOT NULL AS ticks", f"coalesce(second, int(pmod(seq, {LONGEST_STREAK}))) AS slot")
@@ -174,14 +175,11 @@ def _group_lines(log: DataFrame, keys: Sequence[str], samples: bool, traits: dic
     grouping = [*keys, F.expr("seq - slot AS base"), ticks, head, *alike]
     aggregates = [F.expr("bit_or(1L << slot) AS slots")]
     if samples:
-        lines = lines.withColumn("rtt_ms", parse.sample_ms(line))
+        lines = lines.withColumn("rtt_ms", parse.sample_ms(line, status))
         is_sample = F.col("rtt_ms").isNotNull()
         in_order = F.sort_array(F.collect_list(F.when(is_sample, F.struct("slot", "rtt_ms"))))
         grouping.append(is_sample)
         aggregates.append(in_order["rtt_ms"].alias("samples"))
-    checked = {
-        "stamp": F.when(ticks, parse.stamp(F.concat(head, F.lit("00]")))).otherwise(head),
-        "status": parse.status_from(F.col("is_failure"), F.col("is_success")),
-    }
-    groups = lines.groupBy(*grouping).agg(*aggregates).withColumns(checked)
+    stamp = F.when(ticks, parse.stamp(F.concat(head, F.lit("00]")))).otherwise(head)
+    groups = lines.groupBy(*grouping).agg(*aggregates).withColumns({"stamp": stamp, "status": status})
     return groups.selectExpr("*", "int(ticks AND stamp IS NOT NULL) AS step")

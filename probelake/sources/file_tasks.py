@@ -2,7 +2,7 @@
 
 Spark's text source cannot serve here: it fails on names with a colon, as the logs of IPv6
 targets have, skips empty and dot-prefixed files, drops byte-order marks and cannot choose the
-names that it writes. These functions only move bytes; Spark does all the parsing.
+names that it writes. These functions only move lines in and out; Spark does all the parsing.
 """
 
 import posixpath
@@ -12,16 +12,24 @@ from collections.abc import Iterator
 from itertools import groupby
 from urllib.parse import unquote
 from uuid import uuid4
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
+from probelake.functions.files import BAD_ENCODING, NO_BODY
+
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FILE_SCHEMA = pa.schema({"location": pa.string(), "file_path": pa.string(), "volume": pa.int64(), "size": pa.int64()})
+_FILE = {"location": pa.string(), "file_path": pa.string(), "volume": pa.int64()}
+FILE_SCHEMA = pa.schema({**_FILE, "size": pa.int64()})
+BLOCK_SCHEMA = pa.schema(
+    {**_FILE, "start": pa.int64(), "end": pa.int64(), "lines": pa.int64(), "checksum": pa.int64(), "reason": pa.string()}
+)
+TEXT_SCHEMA = pa.schema({"file_path": pa.string(), "first_seq": pa.int64(), "lines": pa.list_(pa.string())})
 
 _BATCH_BYTES = 8 << 20
 _LINE_ENDING = re.compile(rb"\r\n|\r|\n")
@@ -87,26 +95,43 @@ def list_files(folders: Iterator[pa.RecordBatch], uri: str, escaped: bool) -> It
             yield pa.RecordBatch.from_pylist(files, FILE_SCHEMA)
 
 
-def read_blocks(blocks: Iterator[pa.RecordBatch], uri: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Add a ``body`` to rows of (location, size, offset): the lines that begin in that block.
+def inspect_blocks(blocks: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """Turn byte ranges of files into rows of `BLOCK_SCHEMA`, each with the lines that begin in its range.
 
-    The body is null if the file is gone or forbidden. Other errors fail the task, to be retried.
+    A file that is gone or forbidden counts as unreadable. Other errors fail the task, to be retried.
     """
     system, root = open_folder(uri)
     for batch in blocks:
-        first, bodies, held = 0, [], 0
-        for done, block in enumerate(batch.select(["location", "size", "offset"]).to_pylist(), 1):
+        inspected = batch.to_pylist()
+        for block in inspected:
             try:
                 with system.open_input_file(f"{root}/{block['location']}") as file:
-                    start = _next_line_start(file, block["offset"], block["size"])
-                    end = _next_line_start(file, block["offset"] + block_bytes, block["size"])
-                    bodies.append(file.read_at(end - start, start))
-                    held += end - start
+                    start, end = (_next_line_start(file, block[edge], block["size"]) for edge in ("start", "end"))
+                    body = file.read_at(end - start, start)
+                body.decode()
+                block.update(start=start, end=end, lines=len(body.splitlines()), checksum=crc32(body))
             except (FileNotFoundError, PermissionError):
-                bodies.append(None)
-            if held >= _BATCH_BYTES or done == len(batch):
-                yield batch.slice(first, len(bodies)).append_column("body", pa.array(bodies, pa.binary()))
-                first, bodies, held = done, [], 0
+                block["reason"] = NO_BODY
+            except UnicodeDecodeError:
+                block["reason"] = BAD_ENCODING
+        yield pa.RecordBatch.from_pylist(inspected, BLOCK_SCHEMA)
+
+
+def read_blocks(blocks: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """Turn inspected blocks into rows of `TEXT_SCHEMA`, a few megabytes at a time."""
+    system, root = open_folder(uri)
+    texts, held = [], 0
+    for block in (block for batch in blocks for block in batch.to_pylist()):
+        with system.open_input_file(f"{root}/{block['location']}") as file:
+            body = file.read_at(block["end"] - block["start"], block["start"])
+        if crc32(body) != block["checksum"]:
+            raise OSError(f"file changed while it was being read: {block['file_path']}")
+        texts.append({**block, "lines": body.splitlines()})
+        held += len(body)
+        if held >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(texts, TEXT_SCHEMA)
+            texts, held = [], 0
+    yield pa.RecordBatch.from_pylist(texts, TEXT_SCHEMA)
 
 
 def write_files(pieces: Iterator[pa.RecordBatch], uri: str, tree: str, nested: bool) -> Iterator[pa.RecordBatch]:

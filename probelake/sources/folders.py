@@ -1,6 +1,7 @@
 """Folder trees of text files, read and written in parallel whatever the size of one file."""
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,7 +30,6 @@ class TextFolder:
 
     uri: str
     blocks: DataFrame
-    block_bytes: int
 
     @classmethod
     def open(
@@ -66,23 +66,17 @@ class TextFolder:
 
     @classmethod
     def _inspect(cls, uri: str, listing: DataFrame, expected: DataFrame | None, block_bytes: int) -> "TextFolder":
-        offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(block_bytes))
-        body = F.col("body")
-        blocks = (
-            _with_bodies(listing.withColumn("offset", F.explode(offsets)), uri, block_bytes)
-            .withColumns({"reason": files.unreadable_reason(body), "checksum": F.crc32(body)})
-            .withColumn("lines", F.when(F.col("reason").isNull(), F.size(files.split_lines(body.cast("string")))))
-            .drop("body")
-        )
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(block_bytes))
+        ranges = listing.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + block_bytes)
+        blocks = _in_tasks(ranges, partial(file_tasks.inspect_blocks, uri=uri), file_tasks.BLOCK_SCHEMA)
         if expected is not None:
-            reason = F.when(F.col("location").isNull(), files.NO_BODY).otherwise(F.col("reason"))
-            blocks = blocks.join(expected.select("file_path"), "file_path", "full").withColumn("reason", reason)
+            blocks = blocks.unionByName(expected.select("file_path"), allowMissingColumns=True)
         whole_file = Window.partitionBy("file_path")
-        lines_before = F.sum("lines").over(before(whole_file.orderBy("volume", "offset")))
-        placed = blocks.withColumns(
-            {"first_seq": F.coalesce(lines_before, F.lit(0)) + 1, "reason": F.max("reason").over(whole_file)}
-        )
-        return cls(uri, materialize(placed), block_bytes)
+        lines_before = F.sum("lines").over(before(whole_file.orderBy("volume", "start")))
+        is_missing = F.count("location").over(whole_file) == 0
+        reason = F.when(is_missing, files.NO_BODY).otherwise(F.max("reason").over(whole_file))
+        placed = blocks.withColumns({"first_seq": F.coalesce(lines_before, F.lit(0)) + 1, "reason": reason})
+        return cls(uri, materialize(placed))
 
     def readable(self) -> DataFrame:
         """The ``file_path`` of each file that is valid UTF-8, empty ones included."""
@@ -97,14 +91,12 @@ class TextFolder:
 
         The query fails if a file was rewritten, and not just appended to, since the tree was opened.
         """
-        blocks = self.blocks.where(F.col("reason").isNull() & (F.col("lines") > 0)).withColumns(per_file)
-        changed = F.raise_error(F.concat(F.lit("file changed while it was being read: "), "file_path"))
-        text = F.when(F.crc32("body") == F.col("checksum"), F.col("body").cast("string")).otherwise(changed)
+        blocks = self.blocks.where(F.col("reason").isNull() & (F.col("lines") > 0))
         kept = ["file_path", *per_file]
         return (
-            _with_bodies(blocks, self.uri, self.block_bytes)
-            .select(*kept, "first_seq", text.alias("text"))
-            .select(*kept, "first_seq", F.posexplode(files.split_lines(F.col("text"))).alias("index", "line"))
+            _in_tasks(blocks, partial(file_tasks.read_blocks, uri=self.uri), file_tasks.TEXT_SCHEMA)
+            .withColumns(per_file)
+            .select(*kept, "first_seq", F.posexplode("lines").alias("index", "line"))
             .select(*kept, (F.col("first_seq") + F.col("index")).alias("seq"), "line")
         )
 
@@ -154,7 +146,5 @@ def _publish(pieces: DataFrame, destination: str, nested: bool) -> None:
         staging.remove()
 
 
-def _with_bodies(blocks: DataFrame, uri: str, block_bytes: int) -> DataFrame:
-    read = partial(file_tasks.read_blocks, uri=uri, block_bytes=block_bytes)
-    schema = blocks.withColumn("body", F.lit(None).cast("binary")).schema.toNullable()
-    return spread(blocks, "location", "offset").mapInArrow(read, schema)
+def _in_tasks(blocks: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
+    return spread(blocks, "location", "start").mapInArrow(work, from_arrow_schema(schema))

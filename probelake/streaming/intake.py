@@ -26,7 +26,7 @@ _BLOCK_SIZE = 1 << _BLOCK_BITS
 
 
 def stamped_first_copies(feed: DataFrame) -> DataFrame:
-    """Each message once, with its ``time`` and either its ``line`` or a ``reason`` to reject it.
+    """Each message once, with its ``time`` and either its ``line`` or the ``reason`` and ``message`` to set aside.
 
     Batches must come in the order of ``received_at``; within one, rows may come in any order.
     """
@@ -40,12 +40,13 @@ def stamped_first_copies(feed: DataFrame) -> DataFrame:
     )
     messages = deliveries.groupBy("target", "block").applyInPandasWithState(
         _keep_unseen,
-        outputStructType="target string, seq bigint, time bigint, message string",
+        outputStructType=deliveries.schema,
         stateStructType="seen binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return stamp_messages(messages)
+    stamped = stamp_messages(messages.drop("block", "received"), F.col("time"))
+    return stamped.withColumn("message", F.when(F.col("line").isNull(), F.col("message")))
 
 
 def _keep_unseen(_block: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -59,4 +60,4 @@ def _keep_unseen(_block: tuple, deliveries: Iterator[pd.DataFrame], state: Group
         fresh = copies.take(by_arrival[firsts[seen[slots] == 0]])
     seen[fresh["seq"].to_numpy() % _BLOCK_SIZE] = 1
     state.update((np.packbits(seen).tobytes(),))
-    yield fresh[["target", "seq", "time", "message"]]
+    yield fresh
