@@ -33,7 +33,7 @@ class LineTable:
         newer = materialize(newer_copies(checked, self._rows.read().where(F.col("seq") == _VERSION_SEQ)))
         lines = body_lines(copies.join(newer, "copy_id", "left_semi"))
         new_rows = lines.unionByName(newer.withColumn("seq", F.lit(_VERSION_SEQ)), allowMissingColumns=True)
-        self._rows.revise(self._rows.lookup(newer.select("file_path")), new_rows)
+        self._rows.revise(self._rows.read(keys=newer.select("file_path")), new_rows)
 
     def read(self) -> DataFrame:
         """``file_path``, ``seq`` and ``line`` as they are now. Later merges leave the result as it is."""

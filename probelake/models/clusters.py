@@ -35,15 +35,14 @@ def target_traits(log: DataFrame) -> DataFrame:
     )
 
 
-def cluster_targets(traits: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
-    """Add a ``cluster`` to `target_traits`, keeping the tightest of a few k-means attempts."""
+def cluster_targets(traits: DataFrame, clusters: int = 4) -> DataFrame:
+    """Add a ``cluster`` to `target_traits`."""
     rows, count = materialize_measuring(traits, F.count("*"))
     if not count:
         return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("features", _standardized_point(rows))
-    models = [KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(attempts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*rows.columns, F.col("prediction").alias("cluster"))
+    model = KMeans(k=clusters, seed=1, initSteps=clusters, maxIter=50, tol=0.01).fit(points)
+    return model.transform(points).select(*rows.columns, F.col("prediction").alias("cluster"))
 
 
 def _standardized_point(rows: DataFrame) -> Column:

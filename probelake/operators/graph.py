@@ -1,8 +1,8 @@
 """Graph walks by repeated joins.
 
-``links`` has one row ``(node, parent)`` per node that has a parent. Each pass doubles the
-distance covered and is written to scratch space, so a chain of length n takes about log n passes
-over n rows, and no node is ever paired with all of its ancestors.
+``links`` has one row ``(node, parent)`` per node that has a parent. Each pass joins the walks so
+far to themselves, which multiplies their length, and is written to scratch space. A chain of length
+n takes about log n passes over n rows, and no node is ever paired with all of its ancestors.
 """
 
 from pyspark.sql import DataFrame
@@ -11,43 +11,44 @@ from pyspark.sql import functions as F
 from probelake.operators.ordering import Order, previous
 from probelake.sources.scratch import materialize, materialize_measuring
 
+# How many walks a pass puts end to end.
+_LEGS = 4
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """The ``root`` that each linked node leads to and the ``hops`` to it; null if it meets a loop."""
-    ended = F.col("ended")
-    first_step = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("hops"))
-    walks, going = materialize_measuring(first_step.withColumn("ended", F.lit(False)), F.count_if(~ended))
+    still_going = F.count_if(~F.col("ended"))
+    first_steps = links.selectExpr("node", "parent AS root", "1L AS hops", "false AS ended")
+    walks, going = materialize_measuring(first_steps, still_going)
     going_before = None
     # A pass that ends no walk leaves only those that never end.
     while going and going != going_before:
-        ahead = walks.toDF("root", "further", "more_hops", "further_ended")
-        moved = (
-            walks.where(~ended)
-            .join(ahead, "root", "left")
-            .select(
+        moved, legs = walks.where("NOT ended"), walks.toDF("root", "leg_root", "leg_hops", "leg_ended")
+        for _ in range(_LEGS - 1):
+            moved = moved.join(legs, "root", "left").selectExpr(
                 "node",
-                F.coalesce("further", "root").alias("root"),
-                (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),
-                F.coalesce("further_ended", F.lit(True)).alias("ended"),
+                "coalesce(leg_root, root) AS root",
+                "hops + coalesce(leg_hops, 0) AS hops",
+                "coalesce(leg_ended, true) AS ended",
             )
-        )
         going_before = going
-        walks, going = materialize_measuring(moved.unionByName(walks.where(ended)), F.count_if(~ended))
-    return walks.select("node", *[F.when(ended, F.col(name)).alias(name) for name in ("root", "hops")])
+        walks, going = materialize_measuring(moved.unionByName(walks.where("ended")), still_going)
+    return walks.selectExpr("node", "if(ended, root, NULL) AS root", "if(ended, hops, NULL) AS hops")
 
 
 def find_loops(links: DataFrame) -> DataFrame:
     """Each ``node`` that lies on a loop, with the loop's least node as its ``leader``."""
-    jumps, count = materialize_measuring(links.select("node", "parent", F.col("node").alias("leader")), F.count("*"))
+    jumps, count = materialize_measuring(links.selectExpr("node", "parent", "node AS leader"), F.count("*"))
     count_before, distance = None, 1
     # Jumps past a root drop out. One longer than the number left lands on a loop and goes all the way along it.
     while count and (count != count_before or distance < count):
-        doubled = jumps.join(jumps.toDF("parent", "further", "further_leader"), "parent").select(
-            "node", F.col("further").alias("parent"), F.least("leader", "further_leader").alias("leader")
-        )
-        count_before, distance = count, distance * 2
-        jumps, count = materialize_measuring(doubled, F.count("*"))
-    return jumps.join(jumps.select(F.col("parent").alias("node")), "node", "left_semi").select("node", "leader")
+        legs = jumps.toDF("parent", "leg_parent", "leg_leader")
+        for _ in range(_LEGS - 1):
+            joined = jumps.join(legs, "parent")
+            jumps = joined.selectExpr("node", "leg_parent AS parent", "least(leader, leg_leader) AS leader")
+        count_before, distance = count, distance * _LEGS
+        jumps, count = materialize_measuring(jumps, F.count("*"))
+    return jumps.join(jumps.selectExpr("parent AS node"), "node", "left_semi").select("node", "leader")
 
 
 def tour_forest(links: DataFrame) -> DataFrame:

@@ -46,15 +46,15 @@ def outages_among(
     them. ``aggregates`` over those streaks become further columns.
     """
     return (
-        streaks.where(is_loss() | (is_reply() & (F.col("previous_status") == parse.FAIL)))
+        streaks.where("status = 'fail' OR (status = 'ok' AND previous_status = 'fail')")
         .groupBy(*order.keys, "previous_reply")
         .agg(
-            F.min("seq").alias("start_seq"),
-            F.min_by("stamp", "seq").alias("start_ts"),
-            F.max(F.when(is_reply(), F.col("seq"))).alias("end_seq"),
-            F.max(F.when(is_reply(), F.col("stamp"))).alias("end_ts"),
-            F.sum("lost").alias("fails"),
-            F.bool_and(is_loss()).alias("is_open"),
+            F.expr("min(seq) AS start_seq"),
+            F.expr("min_by(stamp, seq) AS start_ts"),
+            F.expr("max(seq) FILTER (WHERE status = 'ok') AS end_seq"),
+            F.expr("max(stamp) FILTER (WHERE status = 'ok') AS end_ts"),
+            F.expr("sum(lost) AS fails"),
+            F.expr("every(status = 'fail') AS is_open"),
             *[aggregate.alias(name) for name, aggregate in aggregates.items()],
         )
         .where(F.col("fails") >= check_min_fails(min_fails))

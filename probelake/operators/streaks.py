@@ -44,17 +44,17 @@ COMPACT_SCHEMA = (
 
 def is_loss() -> Column:
     """Whether a row's ``status`` is 'fail'."""
-    return F.col("status") == parse.FAIL
+    return F.expr("status = 'fail'")
 
 
 def is_reply() -> Column:
     """Whether a row's ``status`` is 'ok'."""
-    return F.col("status") == parse.OK
+    return F.expr("status = 'ok'")
 
 
 def is_probe() -> Column:
     """Whether a row's ``status`` is 'fail' or 'ok'."""
-    return F.col("status") != parse.OTHER
+    return F.expr("status != 'other'")
 
 
 def find_streaks(log: DataFrame, order: Order = BY_TARGET, samples: bool = False, **traits: Column) -> DataFrame:
@@ -99,16 +99,15 @@ def compact(log: DataFrame, keys: Sequence[str] = BY_TARGET.keys, samples: bool
 
 def arrange(streaks: DataFrame, order: Order = BY_TARGET) -> DataFrame:
     """Put what `compact` made into chunks, and tell each streak what came before it."""
-    probes = {"probe": F.when(is_probe(), F.col("status")), "reply": F.when(is_reply(), F.col("last_seq"))}
+    marked = order.split(streaks).selectExpr(
+        "*", "nullif(status, 'other') AS probe", "if(status = 'ok', last_seq, NULL) AS reply"
+    )
     told = order.carry(
-        order.split(streaks).withColumns(probes),
-        inherited=previous("last_stamp"),
-        previous_status=previous("probe"),
-        previous_reply=previous("reply"),
+        marked, inherited=previous("last_stamp"), previous_status=previous("probe"), previous_reply=previous("reply")
     )
     current = {name: F.coalesce(name, "inherited") for name in ("stamp", "last_stamp")}
-    timing = {"is_stamped": F.col("stamp").isNotNull(), "time": stamp_seconds(current["stamp"])}
-    return told.withColumns({**current, **timing}).drop("inherited", *probes)
+    timing = {"is_stamped": F.isnotnull("stamp"), "time": stamp_seconds(current["stamp"])}
+    return told.withColumns({**current, **timing}).drop("inherited", "probe", "reply")
 
 
 def each_line(streaks: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probelake.operators import incidents
+from probelake.operators import coincidence, incidents
 from probelake.operators.outages import find_outages
 from probelake.sources.tables import read_table, read_tables
 
@@ -34,7 +34,7 @@ def loss_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_outage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets at a site that repeatedly go down together, a sign of a shared dependency."""
     log, targets = read_tables(spark, data_dir, "probe_log", "probe_targets")
-    return incidents.co_outage_pairs(find_outages(log), targets)
+    return coincidence.co_outage_pairs(find_outages(log), targets)
 
 
 def outage_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:

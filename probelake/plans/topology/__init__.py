@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from probelake.operators import topology
-from probelake.operators.incidents import co_outage_pairs
+from probelake.operators.coincidence import co_outage_pairs
 from probelake.operators.outages import find_outages
 from probelake.sources.tables import read_table, read_tables
 

@@ -4,6 +4,9 @@ Every write goes to a new subfolder and counts once Spark has put ``_SUCCESS`` i
 that stops half way is never seen. A write may carry a label, such as a micro-batch's id, and is
 skipped if that label is already there, which makes replays harmless. Nothing is overwritten or
 deleted. A table has one writer at a time.
+
+Jobs reach their tables only through these two classes. Where Delta Lake or Iceberg is at hand,
+they are the place to use its appends and MERGE instead.
 """
 
 import re
@@ -20,7 +23,9 @@ from probelake.operators.changes import compare
 from probelake.operators.ordering import shared
 from probelake.sources.filesystem import Folder
 
-_BATCH = "batch"
+# The partition column that names a row's write. Later writes have greater names.
+WRITE = "write"
+
 _ADDS, _REPLACES = "add", "all"
 
 
@@ -32,11 +37,11 @@ class _Write(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"{_BATCH}={'_'.join(self)}"
+        return f"{WRITE}={'_'.join(self)}"
 
     @classmethod
     def parse(cls, folder: str) -> "_Write":
-        return cls(*folder.removeprefix(f"{_BATCH}=").split("_", 3))
+        return cls(*folder.removeprefix(f"{WRITE}=").split("_", 3))
 
 
 class Table:
@@ -45,13 +50,13 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
-        self._schema = schema
-        self._fields = StructType.fromDDL(schema).fields
+        self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        self._stored_schema = f"{schema}, {WRITE} string"
         self._format = file_format
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the write with that label."""
-        return self._scan(before).drop(_BATCH)
+        return self.scan(self.folders(before)).drop(WRITE)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, all or none."""
@@ -64,28 +69,32 @@ class Table:
     def create(self) -> None:
         """Write the table empty unless it exists."""
         if not self._writes():
-            self._write(self._scan(), _ADDS, "")
+            self.append(self.read())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has succeeded."""
         return any(write.label == label for write in self._writes())
 
+    def folders(self, before: str | None = None) -> list[str]:
+        """The folders that make up the table: those from its last replacement on."""
+        writes = list(takewhile(lambda write: write.label != before, self._writes()))
+        first = max((index for index, write in enumerate(writes) if write.kind == _REPLACES), default=0)
+        return [f"{self.path}/{write.folder}" for write in writes[first:]]
+
     def superseded(self) -> list[str]:
-        """The folders that no longer count. Their owner may delete them once no job is running."""
-        writes = self._writes()
-        return [f"{self.path}/{write.folder}" for write in writes[: len(writes) - len(_live(writes))]]
+        """The folders that no longer count. Their owner may delete them once every job has finished."""
+        return sorted({f"{self.path}/{write.folder}" for write in self._writes()} - set(self.folders()))
+
+    def scan(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders, each with its `WRITE`."""
+        if not folders:
+            nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self._types.items()]
+            return self.spark.range(1).selectExpr(*nulls, f"'' AS {WRITE}").limit(0)
+        return self.spark.read.load(folders, self._format, self._stored_schema, basePath=self.path)
 
     def _writes(self) -> list[_Write]:
         return [_Write.parse(name) for name in Folder(self.spark, self.path).children_holding("_SUCCESS")]
 
-    def _scan(self, before: str | None = None) -> DataFrame:
-        writes = _live(list(takewhile(lambda write: write.label != before, self._writes())))
-        if not writes:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-            return self.spark.range(1).select(*nulls, F.lit("").alias(_BATCH)).limit(0)
-        reader = self.spark.read.format(self._format).schema(f"{self._schema}, {_BATCH} string")
-        return reader.option("basePath", self.path).load([f"{self.path}/{write.folder}" for write in writes])
-
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
@@ -94,7 +103,7 @@ class Table:
             return
         version = int(writes[-1].version) + 1 if writes else 0
         write = _Write(f"{version:010d}", kind, uuid4().hex[:8], label)
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._fields])
+        typed = rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()])
         writer = typed.write.format(self._format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{write.folder}")
 
@@ -109,13 +118,17 @@ class KeyedTable:
         self._changes = Table(spark, path, f"{schema}, {self.DELETED} boolean")
         self._compact_after = compact_after
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before the write with that label."""
-        return self._newest(self._changes._scan(before)).drop(self.DELETED)
+    def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before the write with that label.
 
-    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows that match ``keys``, which holds some or all of the key columns."""
-        return self._newest(self._changes._scan(before).join(keys, keys.columns, "left_semi")).drop(self.DELETED)
+        ``keys``, which holds some or all of the key columns, picks the rows that match it.
+        """
+        folders = self._changes.folders(before)
+        changes = self._changes.scan(folders)
+        if keys is not None:
+            changes = changes.join(keys, keys.columns, "left_semi")
+        rows = self._newest(changes) if len(folders) > 1 else changes
+        return rows.where(f"NOT {self.DELETED}").drop(WRITE, self.DELETED)
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Insert or update one row per key, and delete those whose `DELETED` column is true.
@@ -124,12 +137,13 @@ class KeyedTable:
         """
         if self.DELETED not in changes.columns:
             changes = changes.withColumn(self.DELETED, F.lit(False))
-        if len(_live(self._changes._writes())) < self._compact_after:
+        folders = self._changes.folders()
+        if len(folders) < self._compact_after:
             self._changes.append(changes, label)
             return
-        stored = self._changes._scan()
-        newer = changes.withColumn(_BATCH, F.lit("newest")).select(*stored.columns)
-        self._changes.replace(self._newest(stored.unionByName(newer)), label)
+        stored = self._changes.scan(folders)
+        newer = changes.withColumn(WRITE, F.lit("newest")).select(*stored.columns)
+        self._changes.replace(self._newest(stored.unionByName(newer)).where(f"NOT {self.DELETED}"), label)
 
     def accumulate(self, rows: DataFrame, label: str, **aggregates: Callable[[str], Column]) -> None:
         """Fold rows into the stored row of their key, each column by its aggregate: sum, min or max."""
@@ -138,11 +152,11 @@ class KeyedTable:
             return parts.groupBy(*self.key).agg(*[combine(name).alias(name) for name, combine in aggregates.items()])
 
         added = shared(fold(rows))
-        self.merge(fold(added.unionByName(self.lookup(added.select(*self.key)))), label)
+        self.merge(fold(added.unionByName(self.read(keys=added.select(*self.key)))), label)
 
     def revise(self, old: DataFrame, new: DataFrame, label: str = "") -> None:
         """Turn ``old``, some of the table's rows, into ``new``, writing only what differs."""
-        changes = compare(old, new, self.key).where(F.col("change") != "kept")
+        changes = compare(old, new, self.key).where("change != 'kept'")
         self.merge(changes.withColumn(self.DELETED, F.col("change") == "deleted"), label)
 
     def has(self, label: str) -> bool:
@@ -150,15 +164,9 @@ class KeyedTable:
         return self._changes.has(label)
 
     def superseded(self) -> list[str]:
-        """The folders that no longer count. Their owner may delete them once no job is running."""
+        """The folders that no longer count. Their owner may delete them once every job has finished."""
         return self._changes.superseded()
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
-        return changes.withColumn(_BATCH, age).where((F.col(_BATCH) == 1) & ~F.col(self.DELETED)).drop(_BATCH)
-
-
-def _live(writes: list[_Write]) -> list[_Write]:
-    """The writes from the last replacement on."""
-    first = max((index for index, write in enumerate(writes) if write.kind == _REPLACES), default=0)
-    return writes[first:]
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(WRITE)))
+        return changes.withColumn(WRITE, age).where(f"{WRITE} = 1")

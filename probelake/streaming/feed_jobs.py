@@ -21,7 +21,7 @@ from probelake.operators.spans import merge_spans
 from probelake.operators.streaks import COMPACT_SCHEMA, arrange, compact, is_loss, is_probe, is_reply
 from probelake.sources.scratch import materialize, materialize_measuring
 from probelake.sources.store import KeyedTable, Table
-from probelake.streaming.intake import stamped_first_copies
+from probelake.streaming.intake import BLOCK_BITS, stamped_first_copies
 from probelake.streaming.job import Batch, StreamingJob
 
 
@@ -51,8 +51,8 @@ class FeedOutages(FeedJob):
     """An outage table that is revised as late messages create, extend, split or close outages.
 
     Nothing before a reply can be changed by messages after it. So a batch works out a target's
-    outages again only from a reply below its first new message, and reads only the batches that
-    reach beyond that reply. ``extents`` finds both, with one row per target and batch.
+    outages again only from an anchor, a reply below its first new message, and reads only the
+    batches that reach beyond the anchor. An index with one row per 4,096 messages finds both.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_fails: int = MIN_FAILS):
@@ -60,34 +60,35 @@ class FeedOutages(FeedJob):
         self.min_fails = check_min_fails(min_fails)
         self.outages = KeyedTable(spark, f"{folder}/outages", OUTAGE_SCHEMA, ["target", "start_seq"])
         self._streaks = Table(spark, f"{folder}/streaks", f"arrival bigint, {COMPACT_SCHEMA}")
-        self._extents = Table(
-            spark, f"{folder}/extents", "arrival bigint, target string, last_seq bigint, last_reply bigint"
-        )
+        schema = "target string, block bigint, arrival bigint, last_seq bigint, last_reply bigint"
+        self._index = KeyedTable(spark, f"{folder}/index", schema, ["target", "block"])
 
     def update(self, batch: Batch) -> None:
-        new = materialize(compact(batch.rows).where(is_probe()).withColumn("arrival", F.lit(batch.number)))
-        last_reply = F.max(F.when(is_reply(), F.col("last_seq"))).alias("last_reply")
-        extents = new.groupBy("arrival", "target").agg(F.max("last_seq").alias("last_seq"), last_reply)
-        self._streaks.append(new, batch.label)
-        self._extents.append(extents, batch.label)
-        anchors, first_arrival = materialize_measuring(self._anchors(new), F.min("arrival"))
+        arrival = F.col("arrival")
+        probes = compact(batch.rows).where(is_probe())
+        self._streaks.append(probes.withColumn("arrival", F.lit(batch.number)), batch.label)
+        new = self._streaks.read().where(arrival == batch.number)
+        anchors, first_arrival = materialize_measuring(self._anchors(new, batch.label), F.min(arrival))
         anchors = anchors.drop("arrival")
-        recent = self._streaks.read().where(F.col("arrival") >= first_arrival).join(anchors, "target")
+        recent = self._streaks.read().where(arrival >= first_arrival).join(anchors, "target")
         found = outages_among(arrange(recent.where(_after_anchor("seq"))), self.min_fails)
-        stored = self.outages.lookup(anchors.select("target")).join(anchors, "target").where(_after_anchor("start_seq"))
+        stored = self.outages.read(keys=anchors.select("target")).join(anchors, "target").where(_after_anchor("start_seq"))
         self.outages.revise(stored, found, batch.label)
+        entries = new.withColumns(
+            {"block": F.shiftright("seq", BLOCK_BITS), "last_reply": F.when(is_reply(), F.col("last_seq"))}
+        )
+        self._index.accumulate(entries, batch.label, arrival=F.min, last_seq=F.max, last_reply=F.max)
 
     def result(self) -> DataFrame:
         return self.outages.read()
 
-    def _anchors(self, new: DataFrame) -> DataFrame:
-        """Per target with new probes: a reply below them all, and the first batch that goes beyond it."""
-        firsts = new.groupBy("target").agg(F.min("seq").alias("first_new"))
-        extents = self._extents.read().join(firsts, "target")
-        anchor = F.max(F.when(F.col("last_reply") < F.col("first_new"), F.col("last_reply")))
-        anchored = extents.join(extents.groupBy("target").agg(anchor.alias("anchor")), "target")
-        reaching = anchored.where(_after_anchor("last_seq"))
-        return reaching.groupBy("target", "anchor").agg(F.min("arrival").alias("arrival"))
+    def _anchors(self, new: DataFrame, label: str) -> DataFrame:
+        """Per target with new probes: its ``anchor``, if any, and the first ``arrival`` that goes beyond it."""
+        firsts = new.groupBy("target", "arrival").agg(F.min("seq").alias("first_new"))
+        known = self._index.read(before=label).join(firsts.drop("arrival"), "target")
+        anchors = known.where("last_reply < first_new").groupBy("target").agg(F.max("last_reply").alias("anchor"))
+        reaches = known.select("target", "arrival", "last_seq").union(firsts).join(anchors, "target", "left")
+        return reaches.where(_after_anchor("last_seq")).groupBy("target", "anchor").agg(F.min("arrival").alias("arrival"))
 
 
 class StatusBoard(FeedJob):
@@ -109,7 +110,7 @@ class StatusBoard(FeedJob):
 
     def update(self, batch: Batch) -> None:
         new = shared(compact(batch.rows).where(is_probe()))
-        old = self._recent.lookup(new.select("target").distinct(), before=batch.label)
+        old = self._recent.read(before=batch.label, keys=new.select("target").distinct())
         streaks = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
         replies = streaks.where(is_reply()).groupBy("target").agg(F.max("seq").alias("newest_reply"))
         is_new, overtaken = F.col("is_new"), F.col(KeyedTable.DELETED)
@@ -177,7 +178,7 @@ class MonitorActivity(FeedJob):
         bursts = slots.agg(F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("messages"))
         bursts, earliest = materialize_measuring(bursts.drop("slot"), F.min("start"))
         in_reach = F.col("active_to") >= clock.to_timestamp(F.lit(earliest).cast("long") - self.max_gap)
-        stored = self.stretches.lookup(bursts.select("target")).where(in_reach)
+        stored = self.stretches.read(keys=bursts.select("target")).where(in_reach)
         start, end = (clock.whole_seconds(F.col(name)) for name in ("active_from", "active_to"))
         spans = bursts.unionByName(stored.select("target", start.alias("start"), end.alias("end"), "messages"))
         merged = merge_spans(materialize(spans), ["target"], self.max_gap, sums=["messages"]).select(

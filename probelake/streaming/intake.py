@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from probelake.operators.feed import message_time, stamp_messages
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK_BITS = 12
-_BLOCK_SIZE = 1 << _BLOCK_BITS
+BLOCK_BITS = 12
+_BLOCK_SIZE = 1 << BLOCK_BITS
 
 
 def stamped_first_copies(feed: DataFrame) -> DataFrame:
@@ -32,13 +33,14 @@ def stamped_first_copies(feed: DataFrame) -> DataFrame:
     """
     deliveries = feed.select(
         "target",
-        F.shiftright("seq", _BLOCK_BITS).alias("block"),
+        F.shiftright("seq", BLOCK_BITS).alias("block"),
         "seq",
         (exact_seconds(F.col("received_at")) * 1_000_000).cast("long").alias("received"),
         message_time().alias("time"),
         "message",
     )
-    messages = deliveries.groupBy("target", "block").applyInPandasWithState(
+    thinned = deliveries.mapInArrow(_drop_nearby_copies, deliveries.schema)
+    messages = thinned.groupBy("target", "block").applyInPandasWithState(
         _keep_unseen,
         outputStructType=deliveries.schema,
         stateStructType="seen binary",
@@ -49,6 +51,14 @@ def stamped_first_copies(feed: DataFrame) -> DataFrame:
     return stamped.withColumn("message", F.when(F.col("line").isNull(), F.col("message")))
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs before the shuffle, so that a collector stuck on one message cannot flood a task."""
+    for batch in batches:
+        keys = pa.table(batch.select(["target", "seq", "received"])).append_column("row", [np.arange(len(batch))])
+        firsts = keys.sort_by("received").group_by(["target", "seq"], use_threads=False).aggregate([("row", "first")])
+        yield batch.take(firsts["row_first"].to_numpy())
+
+
 def _keep_unseen(_block: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     packed = state.get[0] if state.exists else bytes(_BLOCK_SIZE // 8)
     seen = np.unpackbits(np.frombuffer(packed, np.uint8))
