@@ -37,10 +37,9 @@ class LogStore:
         taken = stored.unionByName(self.archive.read()).selectExpr("target", "feed_seq AS seq").dropna()
         known = taken.unionByName(self.rejected.read().select("target", "seq"))
         messages = materialize(feeds.stamp_messages(feeds.first_copies(feed)).join(known, known.columns, "left_anti"))
-        log_ends = stored.groupBy("target").agg(F.max("seq").alias("last_seq"))
         new_lines = feeds.accepted(messages).selectExpr("target", "seq AS feed_seq", "line")
         self.rejected.append(feeds.rejected(messages))
-        self.lines.append(feeds.continue_numbering(new_lines, log_ends))
+        self.lines.append(feeds.continue_numbering(new_lines, _log_ends(stored)))
 
     def append_live(self, lines: DataFrame, label: str) -> None:
         """Add lines of a feed that is still running, under the feed's own ``seq``."""
@@ -57,10 +56,11 @@ class LogStore:
 
     def read(self) -> DataFrame:
         """The whole log: each target's numbered lines, and then its live lines in feed order."""
-        numbered = self.read_numbered().drop("is_new")
-        log_ends = numbered.groupBy("target").agg(F.max("seq").alias("last_seq"))
-        live = self.read_live().withColumnRenamed("seq", "feed_seq")
-        return numbered.unionByName(feeds.continue_numbering(live, log_ends).drop("feed_seq"))
+        return self._all_numbered().drop("feed_seq")
+
+    def settle(self) -> None:
+        """Make the live lines' places final, so that they can be archived. Rewrites the store as one batch."""
+        self.lines.replace(self._all_numbered())
 
     def archive_old_lines(self, keep_days: int = 14) -> DataFrame:
         """Move what lies before each target's cut line to the archive, and account for all lines.
@@ -79,6 +79,11 @@ class LogStore:
         self.lines.replace(stored.where(~is_old))
         return self._account(cuts)
 
+    def _all_numbered(self) -> DataFrame:
+        stored = self.lines.read()
+        live = stored.where("seq IS NULL").drop("seq")
+        return stored.where("seq IS NOT NULL").unionByName(feeds.continue_numbering(live, _log_ends(stored)))
+
     def _account(self, cuts: DataFrame) -> DataFrame:
         kept = self.lines.read().groupBy("target").agg(F.count("*").alias("kept_lines"))
         counts = ["archived_lines", "archived_ok", "archived_lost"]
@@ -91,6 +96,10 @@ class LogStore:
         )
 
 
+def _log_ends(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("target").agg(F.max("seq").alias("last_seq"))
+
+
 def _cut_lines(log: DataFrame, keep_days: int) -> DataFrame:
     time = stamp_seconds(F.col("stamp")).alias("time")
     timed = compact(log).select("target", "seq", "lines", "status", "step", time)

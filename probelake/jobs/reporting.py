@@ -11,6 +11,7 @@ from probelake.operators.bodies import body_lines, with_reason
 from probelake.operators.outages import MIN_FAILS, check_granularity, check_min_fails, outages_among
 from probelake.operators.reports import join_entries, outage_entries, period_entries, report_lines, totals_entries
 from probelake.operators.streaks import BY_FILE, find_streaks
+from probelake.sources.filesystem import publishing
 from probelake.sources.folders import TextFolder, publish_texts
 from probelake.sources.scratch import materialize
 
@@ -51,12 +52,14 @@ def publish_file_reports(
     """Write ``reports/<file_path>.txt`` for every readable log, and give the report lines.
 
     The other files are listed with their reason in the table ``unreadable`` beside the reports.
+    The folder ``destination`` appears only once all of that has succeeded.
     """
-    lines = materialize(report_lines(logs.lines(), min_fails, coarse, BY_FILE))
-    logs.unreadable().write.parquet(f"{destination}/unreadable")
     name = _report_name("file_path")
     every_report = logs.readable().withColumn("file_path", name)
-    publish_texts(lines.withColumn("file_path", name), f"{destination}/reports", every_report)
+    with publishing(every_report.sparkSession, destination) as draft:
+        lines = materialize(report_lines(logs.lines(), min_fails, coarse, BY_FILE))
+        publish_texts(lines.withColumn("file_path", name), f"{draft}/reports", every_report)
+        logs.unreadable().write.parquet(f"{draft}/unreadable")
     return lines
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from probelake.functions.files import log_name, target_of
 from probelake.operators.streaks import BY_TARGET
+from probelake.sources.filesystem import publishing
 from probelake.sources.folders import TextFolder, publish_texts
 
 _IMPORT_SCHEMA = "file_path string, target string, seq bigint, line string, bucket int"
@@ -12,20 +13,20 @@ _BUCKETS = 32
 
 
 def import_logs(logs: TextFolder, destination: str) -> None:
-    """Write the new tables ``lines`` and ``unreadable`` below ``destination``.
+    """Publish a new folder with the tables ``lines`` and ``unreadable``.
 
     Lines are partitioned by a hash of the target and sorted by it. One target's log is then found
     by folder and row-group pruning, without a folder for each of millions of targets.
     """
-    logs.unreadable().write.parquet(f"{destination}/unreadable")
-    (
+    lines = (
         logs.lines(target=target_of(F.col("file_path")))
         .withColumn("bucket", _bucket_of(F.col("target")))
         .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket", "target", "file_path", "seq")
-        .write.partitionBy("bucket")
-        .parquet(f"{destination}/lines")
     )
+    with publishing(lines.sparkSession, destination) as draft:
+        lines.write.partitionBy("bucket").parquet(f"{draft}/lines")
+        logs.unreadable().write.parquet(f"{draft}/unreadable")
 
 
 def read_import(spark: SparkSession, destination: str, target: str | None = None) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.clock import MINUTE, floor_to, to_timestamp
+from probelake.functions.frames import up_to
 from probelake.models.training import feature_array, in_last_week, with_chances
 from probelake.operators.incidents import outage_starts
-from probelake.operators.ordering import up_to
 from probelake.operators.streaks import each_line, find_streaks, is_loss, timed_probes
 from probelake.sources.scratch import materialize_measuring
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.clock import WEEK
-from probelake.operators.ordering import spread
+from probelake.partitioning import spread
 
 
 def in_last_week(time: Column, latest: int | Decimal | None) -> Column:

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from probelake.functions import clock
 from probelake.functions.aggregates import packet_counts, sums
+from probelake.functions.frames import up_to
 from probelake.functions.wording import availability, percent
 from probelake.operators.inventory import with_listing
 from probelake.operators.logs import with_flags
-from probelake.operators.ordering import CHUNK, shared, up_to
+from probelake.operators.ordering import CHUNK
 from probelake.operators.outages import outages_among
 from probelake.operators.spans import explode_steps, merge_spans
 from probelake.operators.streaks import BY_TARGET, find_streaks, is_probe, lines_before, timed_probes
+from probelake.partitioning import shared
 
 # The customary uptime promises, in percent.
 TIERS = (Decimal("99"), Decimal("99.9"), Decimal("99.95"), Decimal("99.99"), Decimal("99.999"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions import files
-from probelake.operators.ordering import spread
+from probelake.partitioning import spread
 
 UNREADABLE_COPY_SCHEMA = "copy_id bigint, file_path string, reason string"
 

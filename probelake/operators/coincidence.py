@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from probelake.functions.clock import floor_to
 from probelake.operators.durations import with_times
-from probelake.operators.ordering import spread
+from probelake.partitioning import spread
 from probelake.sources.scratch import materialize
 
 

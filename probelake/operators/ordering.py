@@ -9,9 +9,12 @@ join on the chunk hands that back. The rows themselves are shuffled once.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from probelake.functions.frames import before, up_to
+from probelake.partitioning import shared
+
 CHUNK = "chunk"
 
 # A chunk spans 2 ** bits positions. Raise the setting where positions lie far apart as a rule,
@@ -20,45 +23,13 @@ CHUNK_BITS_SETTING = "spark.probelake.chunkBits"
 DEFAULT_CHUNK_BITS = 16
 
 
-def up_to(window: WindowSpec) -> WindowSpec:
-    """The rows up to and including the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def before(window: WindowSpec) -> WindowSpec:
-    """The rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def latest(value: Column | str) -> Column:
-    """The last value in a window frame that is not null."""
-    return F.last(value, ignorenulls=True)
-
-
-def shared(rows: DataFrame) -> DataFrame:
-    """Let several branches of one plan read these rows from the same shuffle files.
-
-    Spark reuses a shuffle only among branches that are identical below it. Pushing each branch's
-    own columns and filters down makes them differ, and the input is then scanned and parsed once
-    per branch. The filter here passes every row, but it names every column and cannot be moved,
-    so nothing is pushed below it. Select the columns you need first.
-    """
-    return rows.where("spark_partition_id() >= 0 OR hash(*) = 0")
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out few rows that each stand for much work, which Spark would pack into one task."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
 @dataclass(frozen=True)
 class Running:
-    """A column accumulated along a sequence. Null values are passed over."""
+    """A column accumulated along a sequence. Null values are passed over.
+
+    ``accumulate`` is its window function, ``summarize`` reduces a chunk given the names of value
+    and position, and ``combine`` adds what earlier chunks hand down to a row's value in its own.
+    """
 
     column: str
     accumulate: Callable[[str], Column]
@@ -88,7 +59,7 @@ def running_max(column: str) -> Running:
 
 def last_seen(column: str) -> Running:
     """The most recent value."""
-    return Running(column, latest, last_by, F.coalesce)
+    return Running(column, lambda value: F.last(value, ignorenulls=True), _last_by, F.coalesce)
 
 
 def previous(column: str) -> Running:
@@ -96,11 +67,6 @@ def previous(column: str) -> Running:
     return last_seen(column).before_row()
 
 
-def last_by(value: str, position: str) -> Column:
-    """An aggregate: the value at the greatest position that has one."""
-    return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(position)))
-
-
 @dataclass(frozen=True)
 class Order:
     """One sequence per value of ``keys``, ordered by the whole number in ``position``.
@@ -176,5 +142,9 @@ class Order:
         return self.carry(ones, after, **{name: running_sum(name)}).drop(CHUNK)
 
 
+def _last_by(value: str, position: str) -> Column:
+    return F.expr(f"max_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)")
+
+
 def _or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))

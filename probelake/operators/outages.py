@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probelake.functions import lines as parse
 from probelake.functions import wording
+from probelake.functions import lines as parse
 from probelake.operators.ordering import Order, previous, running_sum
 from probelake.operators.streaks import BY_TARGET, compact, each_line, find_streaks, is_loss, is_probe, is_reply
 from probelake.operators.stretches import find_stretches, total
@@ -82,8 +82,8 @@ def open_outages(log: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
 
 def probe_stretches(log: DataFrame) -> DataFrame:
     """A log's alternating stretches of losses and replies, with their ``status`` and ``probes``."""
-    probes = find_streaks(log).where(is_probe())
-    return find_stretches(probes, BY_TARGET, F.col("status"), probes=total("lines")).withColumnRenamed("value", "status")
+    stretches = find_stretches(find_streaks(log).where(is_probe()), BY_TARGET, F.col("status"), probes=total("lines"))
+    return stretches.withColumnRenamed("value", "status")
 
 
 def status_segments(log: DataFrame) -> DataFrame:

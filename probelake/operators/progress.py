@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.lines import FAIL, OTHER
-from probelake.operators.ordering import Order, running_sum, shared
+from probelake.operators.ordering import Order, running_sum
 from probelake.operators.outages import outages_among
 from probelake.operators.streaks import arrange, is_loss, stamp_at
+from probelake.partitioning import shared
 from probelake.sources.scratch import materialize
 
 CURSOR_SCHEMA = "target string, last_seq bigint, last_ts string, fails bigint, start_seq bigint, start_ts string"

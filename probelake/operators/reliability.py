@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probelake.functions.frames import up_to
 from probelake.functions.lines import FAIL, OK
 from probelake.operators.inventory import with_listing
-from probelake.operators.ordering import up_to
 from probelake.operators.outages import MIN_FAILS, check_min_fails, probe_stretches
 from probelake.operators.streaks import find_streaks, is_loss, is_probe, is_reply
 

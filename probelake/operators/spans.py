@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.clock import floor_to
-from probelake.operators.ordering import CHUNK, Order, last_seen, previous, running_max, running_sum, spread
+from probelake.operators.ordering import CHUNK, Order, last_seen, previous, running_max, running_sum
+from probelake.partitioning import spread
 
 _STEPS_PER_TASK = 4096
 

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probelake.operators.ordering import CHUNK, Order, up_to
+from probelake.functions.frames import up_to
+from probelake.operators.ordering import CHUNK, Order
 
 
 class Measure(NamedTuple):

@@ -31,8 +31,8 @@ def blast_radius(targets: DataFrame, log: DataFrame) -> DataFrame:
     Each loop is cut at one member, which leaves trees, and a tour of those turns everything
     behind a target into a range of steps. The work stays near linear even for one long chain.
     """
-    losses = targets.join(packet_totals(log), "target", "left").fillna(0, ["lost"])
-    nodes = materialize(losses.select("target", "site", "upstream", "lost", F.monotonically_increasing_id().alias("node")))
+    losses = targets.join(packet_totals(log), "target", "left").select("target", "site", "upstream", "lost")
+    nodes = materialize(losses.fillna(0).withColumn("node", F.monotonically_increasing_id()))
     links = materialize(_listed_links(nodes, "node").where(F.col("node") != F.col("parent")))
     loops = find_loops(links)
     forest = links.join(loops.where(F.col("node") == F.col("leader")), "node", "left_anti")

@@ -9,8 +9,8 @@ from probelake.jobs.daily_counts import DailyCounts
 from probelake.jobs.log_store import LogStore
 from probelake.jobs.outage_table import OutageTable
 from probelake.jobs.resync import LineTable
-from probelake.operators.changes import compare
 from probelake.operators.feed import accepted, continue_numbering, first_copies, stamp_messages
+from probelake.sources.changes import compare
 from probelake.sources.folders import unpack_files
 from probelake.sources.scratch import materialize, scratch_folder
 from probelake.sources.tables import read_table, read_tables

@@ -25,10 +25,9 @@ from probelake.functions.files import BAD_ENCODING, NO_BODY
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILE = {"location": pa.string(), "file_path": pa.string(), "volume": pa.int64()}
+_RANGE = {"start": pa.int64(), "end": pa.int64()}
 FILE_SCHEMA = pa.schema({**_FILE, "size": pa.int64()})
-BLOCK_SCHEMA = pa.schema(
-    {**_FILE, "start": pa.int64(), "end": pa.int64(), "lines": pa.int64(), "checksum": pa.int64(), "reason": pa.string()}
-)
+BLOCK_SCHEMA = pa.schema({**_FILE, **_RANGE, "lines": pa.int64(), "checksum": pa.int64(), "reason": pa.string()})
 TEXT_SCHEMA = pa.schema({"file_path": pa.string(), "first_seq": pa.int64(), "lines": pa.list_(pa.string())})
 
 _BATCH_BYTES = 8 << 20
@@ -134,18 +133,18 @@ def read_blocks(blocks: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Recor
     yield pa.RecordBatch.from_pylist(texts, TEXT_SCHEMA)
 
 
-def write_files(pieces: Iterator[pa.RecordBatch], uri: str, tree: str, nested: bool) -> Iterator[pa.RecordBatch]:
-    """Write sorted rows of (file_path, volume, body) below ``tree``, and give each file's name.
+def write_files(pieces: Iterator[pa.RecordBatch], uri: str, nested: bool) -> Iterator[pa.RecordBatch]:
+    """Write sorted rows of (file_path, volume, body) into a draft folder, and give each file's name.
 
-    A file is written beside the tree and moved in when whole, so attempts never mix.
+    A file is written beside the draft and moved in when whole, so attempts never mix.
     """
     system, root = open_folder(uri)
     for (path, volume), runs in groupby(_runs_by_file(pieces), key=lambda run: run[0]):
-        attempt = f"{root}/attempt-{uuid4().hex}"
+        attempt = f"{root}-attempt-{uuid4().hex}"
         with system.open_output_stream(attempt, compression=None) as file:
             for _, content in runs:
                 file.write(content)
-        location = f"{root}/{tree}/{escape_path(path, nested)}" + (f"{_VOLUME}{volume:08d}" if volume else "")
+        location = f"{root}/{escape_path(path, nested)}" + (f"{_VOLUME}{volume:08d}" if volume else "")
         system.create_dir(posixpath.dirname(location))
         system.move(attempt, location)
         yield pa.record_batch({"location": [location]})

@@ -1,6 +1,8 @@
 """Folder operations through the session's Hadoop configuration, so any path Spark reads works."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -55,3 +57,22 @@ class TemporaryFolder(Folder):
         """Remove the folder now."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+@contextmanager
+def publishing(spark: SparkSession, destination: str) -> Iterator[str]:
+    """Give a new folder to fill, which becomes ``destination`` if the block succeeds.
+
+    Its parent is a temporary folder beside the destination. An existing destination is an error.
+    """
+    published = Folder(spark, destination)
+    if published.exists():
+        raise FileExistsError(destination)
+    staging = TemporaryFolder(spark, posixpath.dirname(destination.rstrip("/")), "_staging")
+    try:
+        draft = f"{staging.path}/draft"
+        Folder(spark, draft).create()
+        yield draft
+        Folder(spark, draft).rename(published)
+    finally:
+        staging.remove()

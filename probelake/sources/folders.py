@@ -1,6 +1,5 @@
 """Folder trees of text files, read and written in parallel whatever the size of one file."""
 
-import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from probelake.functions import files
-from probelake.operators.ordering import before, spread, task_count
+from probelake.functions.frames import before
+from probelake.partitioning import spread, task_count
 from probelake.sources import file_tasks
-from probelake.sources.filesystem import Folder, TemporaryFolder
+from probelake.sources.filesystem import Folder, publishing
 from probelake.sources.scratch import materialize
 
 BLOCK_BYTES = 2 << 20
@@ -131,19 +131,9 @@ def publish_texts(
 
 
 def _publish(pieces: DataFrame, destination: str, nested: bool) -> None:
-    spark = pieces.sparkSession
-    published = Folder(spark, destination)
-    if published.exists():
-        raise FileExistsError(destination)
-    staging = TemporaryFolder(spark, posixpath.dirname(destination.rstrip("/")), "_staging")
-    tree = Folder(spark, f"{staging.path}/tree")
-    write = partial(file_tasks.write_files, uri=staging.uri, tree="tree", nested=nested)
-    try:
-        tree.create()
+    with publishing(pieces.sparkSession, destination) as draft:
+        write = partial(file_tasks.write_files, uri=Folder(pieces.sparkSession, draft).uri, nested=nested)
         pieces.select("file_path", "volume", F.col("body").cast("binary")).mapInArrow(write, "location string").count()
-        tree.rename(published)
-    finally:
-        staging.remove()
 
 
 def _in_tasks(blocks: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:

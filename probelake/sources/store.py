@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from probelake.operators.changes import compare
-from probelake.operators.ordering import shared
+from probelake.partitioning import shared
+from probelake.sources.changes import compare
 from probelake.sources.filesystem import Folder
+from probelake.sources.scratch import materialize, scratch_scope
 
 # The partition column that names a row's write. Later writes have greater names.
 WRITE = "write"
@@ -124,11 +125,8 @@ class KeyedTable:
         ``keys``, which holds some or all of the key columns, picks the rows that match it.
         """
         folders = self._changes.folders(before)
-        changes = self._changes.scan(folders)
-        if keys is not None:
-            changes = changes.join(keys, keys.columns, "left_semi")
-        rows = self._newest(changes) if len(folders) > 1 else changes
-        return rows.where(f"NOT {self.DELETED}").drop(WRITE, self.DELETED)
+        rows = self._apply(self._changes.scan(folders[:1]), self._newest(folders[1:])).drop(self.DELETED)
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Insert or update one row per key, and delete those whose `DELETED` column is true.
@@ -137,13 +135,12 @@ class KeyedTable:
         """
         if self.DELETED not in changes.columns:
             changes = changes.withColumn(self.DELETED, F.lit(False))
-        folders = self._changes.folders()
-        if len(folders) < self._compact_after:
+        if len(self._changes.folders()) < self._compact_after:
             self._changes.append(changes, label)
-            return
-        stored = self._changes.scan(folders)
-        newer = changes.withColumn(WRITE, F.lit("newest")).select(*stored.columns)
-        self._changes.replace(self._newest(stored.unionByName(newer)).where(f"NOT {self.DELETED}"), label)
+        else:
+            stored = self.read().withColumn(self.DELETED, F.lit(False))
+            with scratch_scope():
+                self._changes.replace(self._apply(stored, materialize(changes.select(*stored.columns))), label)
 
     def accumulate(self, rows: DataFrame, label: str, **aggregates: Callable[[str], Column]) -> None:
         """Fold rows into the stored row of their key, each column by its aggregate: sum, min or max."""
@@ -167,6 +164,14 @@ class KeyedTable:
         """The folders that no longer count. Their owner may delete them once every job has finished."""
         return self._changes.superseded()
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The base is not shuffled as long as the changes are few enough for Spark to broadcast."""
+        unchanged = base.join(changes, self.key, "left_anti").select(*base.columns)
+        return unchanged.drop(WRITE).unionByName(changes.drop(WRITE)).where(f"NOT {self.DELETED}")
+
+    def _newest(self, folders: list[str]) -> DataFrame:
+        changes = self._changes.scan(folders)
+        if len(folders) < 2:
+            return changes
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(WRITE)))
         return changes.withColumn(WRITE, age).where(f"{WRITE} = 1")

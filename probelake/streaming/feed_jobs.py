@@ -15,10 +15,10 @@ from probelake.functions.wording import percent
 from probelake.operators.feed import REJECTED_SCHEMA, accepted, rejected
 from probelake.operators.inventory import with_listing
 from probelake.operators.logs import with_flags
-from probelake.operators.ordering import shared
 from probelake.operators.outages import MIN_FAILS, OUTAGE_SCHEMA, check_min_fails, outages_among
 from probelake.operators.spans import merge_spans
 from probelake.operators.streaks import COMPACT_SCHEMA, arrange, compact, is_loss, is_probe, is_reply
+from probelake.partitioning import shared
 from probelake.sources.scratch import materialize, materialize_measuring
 from probelake.sources.store import KeyedTable, Table
 from probelake.streaming.intake import BLOCK_BITS, stamped_first_copies
@@ -72,7 +72,7 @@ class FeedOutages(FeedJob):
         anchors = anchors.drop("arrival")
         recent = self._streaks.read().where(arrival >= first_arrival).join(anchors, "target")
         found = outages_among(arrange(recent.where(_after_anchor("seq"))), self.min_fails)
-        stored = self.outages.read(keys=anchors.select("target")).join(anchors, "target").where(_after_anchor("start_seq"))
+        stored = self.outages.read().join(anchors, "target").where(_after_anchor("start_seq"))
         self.outages.revise(stored, found, batch.label)
         entries = new.withColumns(
             {"block": F.shiftright("seq", BLOCK_BITS), "last_reply": F.when(is_reply(), F.col("last_seq"))}
@@ -87,8 +87,14 @@ class FeedOutages(FeedJob):
         firsts = new.groupBy("target", "arrival").agg(F.min("seq").alias("first_new"))
         known = self._index.read(before=label).join(firsts.drop("arrival"), "target")
         anchors = known.where("last_reply < first_new").groupBy("target").agg(F.max("last_reply").alias("anchor"))
-        reaches = known.select("target", "arrival", "last_seq").union(firsts).join(anchors, "target", "left")
-        return reaches.where(_after_anchor("last_seq")).groupBy("target", "anchor").agg(F.min("arrival").alias("arrival"))
+        return (
+            known.select("target", "arrival", "last_seq")
+            .unionByName(firsts.withColumnRenamed("first_new", "last_seq"))
+            .join(anchors, "target", "left")
+            .where(_after_anchor("last_seq"))
+            .groupBy("target", "anchor")
+            .agg(F.min("arrival").alias("arrival"))
+        )
 
 
 class StatusBoard(FeedJob):
@@ -150,12 +156,8 @@ class LossWindows(FeedJob):
         minute = clock.floor_to(F.col("time"), clock.MINUTE).alias("minute")
         counts = [F.count("*").alias("probes"), F.count_if(is_loss()).alias("lost")]
         per_target = with_flags(batch.rows).where(is_probe()).groupBy("target", minute).agg(*counts)
-        start = clock.to_timestamp(F.col("minute") - F.col("age") * clock.MINUTE)
-        added = (
-            with_listing(per_target, self.targets, "provider")
-            .withColumn("age", F.explode(F.lit(list(range(self.minutes)))))
-            .select("provider", start.alias("window_start"), "probes", "lost")
-        )
+        windows = F.window(clock.to_timestamp(F.col("minute")), f"{self.minutes} minutes", "1 minute")
+        added = with_listing(per_target, self.targets, "provider").withColumn("window_start", windows["start"])
         self.windows.accumulate(added, batch.label, probes=F.sum, lost=F.sum)
 
     def result(self) -> DataFrame:

@@ -41,6 +41,16 @@ def test_append_continues_the_numbering_and_adds_no_line_twice(spark, tmp_path):
     assert stored_files < set(store.lines.read().inputFiles())
 
 
+def test_live_lines_follow_the_stored_ones_in_feed_order_until_they_settle(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path))
+    store.load(frame(spark, "probe_log", [("a", 100, "stored")]))
+    store.append_live(frame(spark, "probe_log", [("a", 9, "second")]), "early")
+    store.append_live(frame(spark, "probe_log", [("a", 5, "first")]), "late")
+    store.settle()
+    store.append_live(frame(spark, "probe_log", [("a", 7, "too late")]), "later")
+    assert rows_of(store.read(), "seq", "line") == Counter(enumerate(["stored", "first", "second", "too late"], 100))
+
+
 def test_archiving_puts_every_line_in_one_place_and_cuts_no_outage(spark, tmp_path):
     newest = 14 * DAY + 3
     scripts = {"down": f"S0 S1 N2 N3 N{newest - 1} N{newest}", "up": "S0 S1 S2 S3 S4", "unstamped": "X0 S S"}

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from probelake.functions.clock import to_stamp
 from probelake.jobs.transfer import import_logs, read_import
-from probelake.operators.outages import find_outages
+from probelake.operators.coincidence import co_outage_pairs
+from probelake.operators.outages import OUTAGE_SCHEMA, find_outages
 from probelake.operators.streaks import find_streaks
 from probelake.plans.catalog import all_queries
 from probelake.sources.folders import TextFolder
+from tests.building import frame, stamp
+from tests.comparing import rows_of
 
 
 def executed_plan(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
@@ -42,6 +45,15 @@ def test_one_huge_log_is_compacted_and_spread_over_tasks(spark):
     assert [(row.start_seq, row.fails) for row in find_outages(log).collect()] == [(10, size // 2 - 9)]
 
 
+def test_one_fault_at_a_huge_site_does_not_pair_all_its_targets(spark):
+    # Were all 1.8 billion pairs made, this would not finish.
+    names = [f"host{index}" for index in range(60_000)]
+    starts = [(name, 0) for name in names] + [("host1", 900), ("host2", 905), ("host3", 911)]
+    outages = frame(spark, OUTAGE_SCHEMA, [(name, at, stamp(at), None, None, 3, True) for name, at in starts])
+    targets = frame(spark, "probe_targets", [(name, "campus", None, "host1", None) for name in names])
+    assert rows_of(co_outage_pairs(outages, targets)) == {("host1", "host2", "campus", 2, 2, 2, True): 1}
+
+
 def test_reading_one_target_of_an_import_prunes_the_scan(spark, tmp_path, capsys):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs/ping-a.log").write_text("one line\n")
