@@ -32,7 +32,7 @@ def whole_seconds(timestamp: Column) -> Column:
     return F.floor(exact_seconds(timestamp)).cast("long")
 
 
-def floor_to(seconds: Column, step: int) -> Column:
+def floor_to(seconds: Column, step: int | Column) -> Column:
     """The beginning of the minute, hour, day or other step that holds a time."""
     return seconds - F.pmod(seconds, F.lit(step))
 

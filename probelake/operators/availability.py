@@ -173,20 +173,25 @@ def _excused_packets(streaks: DataFrame, windows: DataFrame) -> DataFrame:
     """Per target, the reply and loss lines that fall in maintenance at their streak's ``site``."""
     inside = lines_before(F.col("end")) - lines_before(F.col("start"))
     return (
-        streaks.withColumn("hour", clock.floor_to(F.col("time"), clock.HOUR))
-        .join(_maintenance_hours(windows), ["site", "hour"])
+        streaks.withColumn("width", F.explode(F.lit([clock.HOUR, clock.YEAR])))
+        .withColumn("bucket", clock.floor_to(F.col("time"), F.col("width")))
+        .join(_maintenance_buckets(windows), ["site", "width", "bucket"])
         .groupBy("target")
         .agg(*[F.sum(F.least(name, inside)).alias(f"excused_{name}") for name in ("ok", "lost")])
     )
 
 
-def _maintenance_hours(windows: DataFrame) -> DataFrame:
-    """Each site's maintenance as spans that never overlap, once per clock hour that they touch."""
+def _maintenance_buckets(windows: DataFrame) -> DataFrame:
+    """Each site's maintenance as spans that never overlap, once per hour that they touch.
+
+    Spans of over a month, such as a notice that ends in 9999, come once per year instead.
+    """
     # Lines fall on whole seconds, so moving both ends up to one changes no comparison.
     start, end = (F.ceil(clock.exact_seconds(F.col(name))).cast("long") for name in ("starts_at", "ends_at"))
-    spans = windows.select("site", start.alias("start"), end.alias("end"))
-    valid = spans.where(F.col("site").isNotNull() & (F.col("end") > F.col("start")))
-    return explode_steps(merge_spans(valid, ["site"]), ["site"], clock.HOUR, "hour")
+    valid = windows.select("site", start.alias("start"), end.alias("end")).where("site IS NOT NULL AND end > start")
+    width = F.when(F.col("end") - F.col("start") > 31 * clock.DAY, clock.YEAR).otherwise(clock.HOUR)
+    buckets = F.sequence(clock.floor_to(F.col("start"), width), F.col("end") - 1, width)
+    return merge_spans(valid, ["site"]).select("*", width.alias("width"), F.explode(buckets).alias("bucket"))
 
 
 def _yearly_budget() -> Column:

@@ -78,10 +78,13 @@ def packet_reconciliation(log: DataFrame) -> DataFrame:
 def _with_laps(log: DataFrame) -> DataFrame:
     """Streaks of probes whose packets count up from ``number`` inside one ``block``, with their ``lap``."""
     packet, number = parse.icmp_seq(F.col("line")), F.col("number")
+    # Packets that count up with seq keep one lead over it. Its low bits are enough, and cannot overflow.
+    low_seq = F.col("seq").bitwiseAND(2**32 - 1)
     streaks = compact(
-        log, banner_seq=_banner_seq(), lead=F.col("seq") - packet, block=F.shiftright(packet, _PACKET_BLOCK_BITS)
+        log, banner_seq=_banner_seq(), lead=packet - low_seq, block=F.shiftright(packet, _PACKET_BLOCK_BITS)
     )
-    first, last = (F.when(is_probe(), F.col(name) - F.col("lead")) for name in ("seq", "last_seq"))
+    first = F.when(is_probe(), low_seq + F.col("lead"))
+    last = first + F.col("lines") - 1
     numbered = streaks.select(
         "target", "seq", "lines", "status", "banner_seq", "block", first.alias("number"), last.alias("last_number")
     )

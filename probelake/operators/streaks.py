@@ -160,16 +160,23 @@ def _from_line(offset: Column) -> dict[str, Column]:
 def _group_lines(log: DataFrame, keys: Sequence[str], samples: bool, traits: dict[str, Column]) -> DataFrame:
     """Lines that are alike and keep step with the clock, as a bit for each in ``slots``.
 
-    A line's slot is its second, so the lines of a group share ``base``, their ``seq`` less their
-    slot, and the stamp of slot 0. That stamp is checked once per group instead of once per line.
+    A line ticks if it shows a second where a stamp has one, and that is its slot. Lines in step then
+    share ``base``, their ``seq`` less their slot, and the ``head`` before the second, which is checked
+    once per group instead of once per line. Other lines take their slot from ``seq`` alone. ``stamp``
+    is that of slot 0.
     """
     line, ticks, head = F.col("line"), F.col("ticks"), F.col("head")
     alike = {"is_failure": parse.is_failure(line), "is_success": parse.is_success(line), **traits}
     status = parse.status_from(F.col("is_failure"), F.col("is_success"))
     lines = (
         log.withColumns({**alike, "second": parse.unchecked_second(line)})
-        .selectExpr("*", "second IS NOT NULL AS ticks", f"coalesce(second, int(pmod(seq, {LONGEST_STREAK}))) AS slot")
-        .withColumn("head", F.when(ticks, parse.unchecked_minute(line)).otherwise(parse.stamp(line)))
+        .selectExpr("*", "try_subtract(seq, second) IS NOT NULL AS ticks")
+        .withColumns(
+            {
+                "slot": F.expr("if(ticks, second, int(seq & 31))"),
+                "head": F.when(ticks, parse.unchecked_minute(line)).otherwise(parse.stamp(line)),
+            }
+        )
     )
     grouping = [*keys, F.expr("seq - slot AS base"), ticks, head, *alike]
     aggregates = [F.expr("bit_or(1L << slot) AS slots")]

@@ -211,8 +211,10 @@ def _maintenance(random: Random) -> list[tuple]:
     windows = []
     for window_id in range(60):
         start, length = _moment(random), random.choice([None, -5, 0, 0.25, 1, 7, 7, 20, 70])
-        windows.append((window_id, random.choice(SITES), start, length and start + timedelta(seconds=length) or None))
-    return [*windows, (60, "south", START, START + timedelta(days=5)), (61, "north", START, START)]
+        end = None if length is None else start + timedelta(seconds=length)
+        windows.append((window_id, random.choice(SITES), start, end))
+    ends = {"south": START + timedelta(days=5), "north": START, "all": datetime(9999, 12, 31)}
+    return windows + [(-index, site, START, end) for index, (site, end) in enumerate(ends.items(), 1)]
 
 
 def _tickets(random: Random) -> list[tuple]:

@@ -57,6 +57,12 @@ def test_the_threshold_can_be_one(spark):
     assert rows_of(outages) == Counter([("a", 2, stamp(2), 3, stamp(3), 1, False)])
 
 
+@pytest.mark.parametrize("first_seq", [-(2**63), 2**63 - 4])
+def test_seq_may_lie_at_either_end_of_its_range(spark, first_seq):
+    outages = find_outages(log_of(spark, {"a": "N30 N31 N S33"}, first_seq))
+    assert rows_of(outages) == Counter([("a", first_seq, stamp(30), first_seq + 3, stamp(33), 3, False)])
+
+
 @pytest.mark.parametrize("min_fails", [0, -1])
 def test_thresholds_below_one_are_rejected(log, min_fails):
     with pytest.raises(ValueError, match="min_fails"):
