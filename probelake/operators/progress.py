@@ -10,11 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probelake.functions.lines import FAIL, OTHER
 from probelake.operators.ordering import Order, running_sum
 from probelake.operators.outages import outages_among
 from probelake.operators.streaks import arrange, is_loss, stamp_at
-from probelake.partitioning import shared
 from probelake.sources.scratch import materialize
 
 CURSOR_SCHEMA = "target string, last_seq bigint, last_ts string, fails bigint, start_seq bigint, start_ts string"
@@ -30,26 +28,35 @@ class Progress(NamedTuple):
 
 
 def resume(new: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Arrange the streaks that `compact` made of new lines behind their cursors. They have ``is_new``.
-
-    The query fails on a line that does not come after its cursor.
-    """
-    new = shared(new).withColumn("is_new", F.lit(True))
-    return arrange(new.unionByName(_stand_ins(new, cursors)))
+    """Arrange the streaks that `compact` made of new lines, marked ``is_new``, behind their cursors."""
+    stand_ins = cursors.fillna(0, ["fails"]).selectExpr(
+        "target",
+        "coalesce(start_seq, last_seq) AS seq",
+        "last_seq",
+        "fails AS lines",
+        "if(fails > 0, 'fail', 'other') AS status",
+        "0 AS ok",
+        "fails AS lost",
+        "start_ts AS stamp",
+        "last_ts AS last_stamp",
+        "0 AS step",
+        "false AS is_new",
+    )
+    return arrange(new.withColumn("is_new", F.lit(True)).unionByName(stand_ins))
 
 
 def advance(streaks: DataFrame, min_fails: int, **aggregates: Column) -> Progress:
-    """Find outages and cursors in what `resume` gave. ``aggregates`` are as in `outages_among`."""
-    runs = outages_among(streaks, min_fails=1, **aggregates)
-    is_outage = F.col("fails") >= min_fails
-    log_ends = streaks.groupBy("target").agg(
-        F.max("last_seq").alias("last_seq"), F.max_by("last_stamp", "seq").alias("last_ts")
-    )
+    """Find outages and cursors in what `resume` gave. ``aggregates`` are as in `outages_among`.
+
+    Fails on a new line that does not come after its cursor.
+    """
+    runs = outages_among(streaks, min_fails=1, is_touched=F.bool_or("is_new"), **aggregates)
+    is_outage, log_ends = F.col("fails") >= min_fails, _log_ends(streaks)
     # Written together, runs and ends come from one pass over the new lines.
     found = materialize(runs.where(is_outage | F.col("is_open")).unionByName(log_ends, allowMissingColumns=True))
     ongoing = found.where("is_open").select("target", "fails", "start_seq", "start_ts")
     moved = found.select(*log_ends.columns).dropna(subset="last_seq").join(ongoing, "target", "left")
-    return Progress(found.where(is_outage).select(*runs.columns), moved)
+    return Progress(found.where(is_outage & F.col("is_touched")).drop("is_touched", "last_seq", "last_ts"), moved)
 
 
 def with_alarm(streaks: DataFrame, min_fails: int) -> DataFrame:
@@ -72,26 +79,14 @@ def alerts(outages: DataFrame, min_fails: int) -> DataFrame:
     return outages.select("target", "start_seq", both).dropna(subset="seq")
 
 
-def _stand_ins(new: DataFrame, cursors: DataFrame) -> DataFrame:
-    """For each target with new lines, one streak with its losses in progress and its last stamp."""
-    firsts = new.groupBy("target").agg(F.min("seq").alias("first_seq"))
-    complaint = F.format_string("line %d of %s arrived after line %d", "first_seq", "target", "last_seq")
-    in_order = F.when(F.col("first_seq") > F.col("last_seq"), True).otherwise(F.raise_error(complaint))
-    fails = F.coalesce("fails", F.lit(0))
-    return (
-        cursors.join(firsts, "target")
-        .where(in_order)
-        .select(
-            "target",
-            F.coalesce("start_seq", "last_seq").alias("seq"),
-            "last_seq",
-            fails.alias("lines"),
-            F.when(fails > 0, FAIL).otherwise(OTHER).alias("status"),
-            F.lit(0).alias("ok"),
-            fails.alias("lost"),
-            F.col("start_ts").alias("stamp"),
-            F.col("last_ts").alias("last_stamp"),
-            F.lit(0).alias("step"),
-            F.lit(False).alias("is_new"),
-        )
+def _log_ends(streaks: DataFrame) -> DataFrame:
+    """``last_seq`` and ``last_ts`` of each target with new lines."""
+    ends = streaks.groupBy("target").agg(
+        F.expr("min(seq) FILTER (WHERE is_new) AS first_new"),
+        F.expr("max(last_seq) FILTER (WHERE NOT is_new) AS last_old"),
+        F.expr("max(last_seq) AS last_seq"),
+        F.expr("max_by(last_stamp, seq) AS last_ts"),
     )
+    complaint = F.format_string("line %d of %s arrived after line %d", "first_new", "target", "last_old")
+    checked = F.when(F.col("first_new") <= F.col("last_old"), F.raise_error(complaint)).otherwise(F.col("last_seq"))
+    return ends.dropna(subset="first_new").select("target", checked.alias("last_seq"), "last_ts")

@@ -1,10 +1,11 @@
 """How far the data can be trusted: damage in logs and files, and faults in delivery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions import clock, files
 from probelake.functions import lines as parse
+from probelake.functions.aggregates import sums
 from probelake.operators.bodies import body_lines, with_reason
 from probelake.operators.feed import first_copies, stamp_messages
 from probelake.operators.logs import with_flags
@@ -14,35 +15,37 @@ from probelake.operators.streaks import BY_TARGET, is_probe
 
 def log_quality(log: DataFrame) -> DataFrame:
     """Per target, how many lines show each kind of damage. One line may show several."""
-    line = F.col("line")
+    line, window = F.col("line"), BY_TARGET.within_chunk
     damage = {
         "unstamped": F.col("stamp").isNull(),
         "bad_stamps": F.col("stamp").isNotNull() & clock.stamp_seconds(F.col("stamp")).isNull(),
-        "blank": line.rlike(r"^[ \t]*\z"),
+        "blank": F.col("stamp").isNull() & line.rlike(r"^[ \t]*\z"),
         "repeated": F.col("is_repeat"),
         "ambiguous": F.col("is_failure") & F.col("is_success"),
         "unrecognized": ~is_probe(),
         "with_nul": line.contains("\0"),
     }
-    chunks = (
-        BY_TARGET.split(log)
-        .withColumn("is_repeat", line == F.lag(line).over(BY_TARGET.within_chunk))
-        .withColumn("stamp", parse.stamp(line))
-        .transform(with_flags)
-        .groupBy("target", CHUNK)
+    compared = BY_TARGET.split(log.select("target", "seq", "line")).withColumns(
+        {"is_repeat": line == F.lag(line).over(window), "is_last": F.lead("seq").over(window).isNull()}
+    )
+    # A chunk's first and last line keep rows of their own, to be compared across its borders.
+    is_first = F.col("is_repeat").isNull()
+    edge = F.when(is_first | F.col("is_last"), F.struct("seq", "line", is_first.alias("is_first")))
+    counted = (
+        with_flags(compared.withColumn("stamp", parse.stamp(line)))
+        .groupBy("target", CHUNK, edge.alias("edge"))
         .agg(
             F.count("*").alias("lines"),
             *[F.count_if(shows).alias(name) for name, shows in damage.items()],
             F.max(F.length(line)).alias("longest_line"),
-            F.min_by(line, "seq").alias("first_line"),
-            F.max_by(line, "seq").alias("last_line"),
         )
     )
-    repeats_last_chunk = F.col("first_line").eqNullSafe(F.lag("last_line").over(BY_TARGET.across_chunks))
+    edge_before = F.lag("edge.line").over(Window.partitionBy("target").orderBy("edge.seq"))
+    across_border = F.when(F.col("edge.is_first") & (F.col("edge.line") == edge_before), 1).otherwise(0)
     return (
-        chunks.withColumn("repeated", F.col("repeated") + repeats_last_chunk.cast("int"))
+        counted.withColumn("repeated", F.col("repeated") + across_border)
         .groupBy("target")
-        .agg(*[F.sum(name).alias(name) for name in ("lines", *damage)], F.max("longest_line").alias("longest_line"))
+        .agg(*sums("lines", *damage), F.max("longest_line").alias("longest_line"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions import wording
@@ -25,9 +25,10 @@ def report_lines(
     streaks = find_streaks(log, order)
     outages = outages_among(streaks, min_fails, order)
     if coarse is None:
-        return number_entries(outage_entries(outages, order.keys), order.keys)
+        numbered = Order(order.keys, "position").numbered(outage_entries(outages, order.keys), "line_no")
+        return numbered.select(*order.keys, "line_no", "text")
     periods = period_entries(outages, order.keys, F.lit(check_granularity(coarse)))
-    return number_entries(periods.unionByName(totals_entries(streaks, order.keys)), order.keys)
+    return number_summary(periods.unionByName(totals_entries(streaks, order.keys)), order.keys)
 
 
 def outage_entries(outages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,9 +55,10 @@ def with_totals_text(totals: DataFrame) -> DataFrame:
     return totals.withColumn("text", wording.totals_text(F.col("ok"), F.col("lost")))
 
 
-def number_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn each report's entries into lines numbered from 1."""
-    return Order(tuple(keys), "position").numbered(entries, "line_no").select(*keys, "line_no", "text")
+def number_summary(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn each summary's entries into lines numbered from 1. The calendar bounds how many there are."""
+    line_no = F.row_number().over(Window.partitionBy(*keys).orderBy("position"))
+    return entries.select(*keys, line_no.cast("long").alias("line_no"), "text")
 
 
 def join_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:

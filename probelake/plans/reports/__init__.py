@@ -41,7 +41,7 @@ def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored target's days with outages as text, in order of first appearance."""
     outages = find_outages(read_table(spark, data_dir, "probe_log"))
-    return reports.number_entries(reports.period_entries(outages, ["target"], F.lit("day")), ["target"])
+    return reports.number_summary(reports.period_entries(outages, ["target"], F.lit("day")), ["target"])
 
 
 def total_report(spark: SparkSession, data_dir: str) -> DataFrame:
