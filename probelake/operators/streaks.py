@@ -3,7 +3,13 @@
 A log is a DataFrame of ``(target, seq, line)``. A monitor prints one line a second, and most
 lines say what the one before said. A streak is up to 60 such lines: consecutive in ``seq``, alike
 in status, and either stamped a second apart within one minute or all under one current stamp. A
-line that fits with no neighbour is a streak of its own, so nothing is lost but the text.
+line that fits with no neighbour is a streak of its own, so nothing is lost but the text::
+
+    7  [2025-06-02 10:00:41] 64 bytes from ...    seq 7, lines 2, 'ok', stamp 10:00:41, step 1
+    8  [2025-06-02 10:00:42] 64 bytes from ...
+    9  [2025-06-02 10:00:43] no answer yet        seq 9, lines 1, 'fail', stamp 10:00:43, step 1
+    10 no answer yet                              seq 10, lines 2, 'fail', stamp 10:00:43, step 0
+    11 no answer yet
 
 Streaks come from a plain aggregation, which Spark begins during the scan. Of a log that is stored
 roughly in order, about one row in fifteen reaches the shuffle. In any other order the result is
@@ -74,7 +80,8 @@ def timed_probes(streaks: DataFrame) -> DataFrame:
 
 def compact(log: DataFrame, keys: Sequence[str] = BY_TARGET.keys, samples: bool = False, **traits: Column) -> DataFrame:
     """Streaks as they are by themselves, with only their own stamps. `arrange` completes them."""
-    # A streak is a run of set bits. It begins where the bit below is clear.
+    # A streak is a run of set bits in slots. It begins where the bit below is clear, and adding 1
+    # there flips all of its bits and one more, which gives its length. Its seconds are its slots.
     return (
         _group_lines(log, keys, samples, traits)
         .selectExpr("*", f"explode(sequence(0, {LONGEST_STREAK - 1})) AS slot")

@@ -206,20 +206,17 @@ class LateReplies(FeedJob):
             f"{folder}/pairs",
             "target string, loss_seq bigint, reply_seq bigint, icmp_seq int, delay_seconds bigint",
         )
-        self._packets = Table(
-            spark, f"{folder}/packets", "target string, seq bigint, time bigint, icmp_seq int, is_waiting boolean"
-        )
+        schema = "arrival bigint, target string, seq bigint, time bigint, icmp_seq int, is_waiting boolean"
+        self._packets = Table(spark, f"{folder}/packets", schema)
 
     def update(self, batch: Batch) -> None:
         line = F.col("line")
         is_waiting = F.when(parse.status(line) == parse.OK, False).when(parse.loss_reason(line) == "no_answer", True)
-        parsed = batch.rows.withColumns({"icmp_seq": parse.icmp_seq(line), "is_waiting": is_waiting}).drop("line")
-        new = materialize(parsed).dropna()
-        first, last = new.select(F.min("time") - self.max_delay, F.max("time") + self.max_delay).first()
-        old = self._packets.read(before=batch.label).where(F.col("time").between(first, last))
-        packets = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-        self.pairs.append(self._new_pairs(packets), batch.label)
-        self._packets.append(new, batch.label)
+        parsed = {"arrival": F.lit(batch.number), "icmp_seq": parse.icmp_seq(line), "is_waiting": is_waiting}
+        self._packets.append(batch.rows.withColumns(parsed), batch.label)
+        packets = self._packets.read().withColumn("is_new", F.col("arrival") == batch.number)
+        reach = packets.where("is_new").select(F.min("time") - self.max_delay, F.max("time") + self.max_delay).first()
+        self.pairs.append(self._new_pairs(packets.where(F.col("time").between(*reach))), batch.label)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
