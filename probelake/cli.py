@@ -38,7 +38,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _report_folder(spark: SparkSession, options: Namespace) -> None:
     """Publish a report for every log file in a folder tree."""
-    logs = TextFolder.open(spark, options.logs)
+    logs = TextFolder.open(spark, options.logs, escaped=options.exported)
     reporting.publish_file_reports(logs, options.destination, options.min_fails, options.coarse)
 
 
@@ -60,7 +60,7 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Import a folder tree of log files as a table of numbered lines."""
-    transfer.import_logs(TextFolder.open(spark, options.logs), options.destination)
+    transfer.import_logs(TextFolder.open(spark, options.logs, escaped=options.exported), options.destination)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -92,16 +92,16 @@ def _parser() -> ArgumentParser:
     report.add_argument("min_fails", nargs="?", **threshold)
     report.add_argument("--logfile", help="the file to read instead of ./ping-<target>.log")
     report.add_argument("--coarse", **summary)
-    for many in (
-        command("report-folder", _report_folder, "logs", "destination"),
-        command("report-store", _report_store, "store", "destination"),
-    ):
-        many.add_argument("--min-fails", **threshold)
-        many.add_argument("--coarse", **summary)
+    report_folder = command("report-folder", _report_folder, "logs", "destination")
+    report_store = command("report-store", _report_store, "store", "destination")
+    for reporter in (report_folder, report_store):
+        reporter.add_argument("--min-fails", **threshold)
+        reporter.add_argument("--coarse", **summary)
     monitor = command("monitor", _monitor, "landing", "store")
     monitor.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
-    command("import", _import, "logs", "destination")
     command("export", _export, "store", "destination")
+    for reader in (report_folder, command("import", _import, "logs", "destination")):
+        reader.add_argument("--exported", action="store_true", help="the logs were written by the export command")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

@@ -70,14 +70,13 @@ class LogStore:
         is written first and takes only lines beyond those it holds, so a stop loses and repeats
         nothing.
         """
-        cuts = materialize(_cut_lines(self.read_numbered(), keep_days))
-        stored = self.lines.read().join(cuts, "target", "left")
-        is_old = (F.col("seq") < F.col("cut_seq")).eqNullSafe(True)
-        archive_ends = self.archive.read().groupBy("target").agg(F.max("seq").alias("archive_end"))
-        is_archived = (F.col("seq") <= F.col("archive_end")).eqNullSafe(True)
-        self.archive.append(stored.where(is_old).join(archive_ends, "target", "left").where(~is_archived))
-        self.lines.replace(stored.where(~is_old))
-        return self._account(cuts)
+        cuts = _cut_lines(self.read_numbered(), keep_days)
+        # Each write has one join with the lines, which lets adaptive execution split a busy target.
+        bounds = materialize(cuts.join(_log_ends(self.archive.read()), "target", "left"))
+        old = self.lines.read().join(bounds, "target").where("seq < cut_seq")
+        self.archive.append(old.where("last_seq IS NULL OR seq > last_seq"))
+        self.lines.replace(self.lines.read().join(bounds, "target", "left").where("cut_seq IS NULL OR seq >= cut_seq"))
+        return self._account(bounds)
 
     def _all_numbered(self) -> DataFrame:
         stored = self.lines.read()

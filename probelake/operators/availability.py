@@ -153,7 +153,7 @@ def error_budget_burn(daily: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def availability_outside_maintenance(log: DataFrame, targets: DataFrame, windows: DataFrame) -> DataFrame:
-    """Judge each target by its tier, excusing the lines timed in maintenance at its site."""
+    """Hold each target to its tier, excusing the lines timed in maintenance at its site."""
     probes = find_streaks(log).where(is_probe()).select("target", CHUNK, "lines", "ok", "lost", "time", "step")
     excused = _excused_packets(BY_TARGET.attach(probes, targets.select("target", "site")), windows)
     share = availability(F.col("ok"), F.col("lost"))

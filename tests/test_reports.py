@@ -6,8 +6,9 @@ import pytest
 
 from probelake.cli import main
 from probelake.jobs.reporting import report, run_requests
+from probelake.jobs.transfer import read_import
 from probelake.operators.reports import report_lines
-from tests.building import MESSAGES, at, frame, log_of, text_of
+from tests.building import MESSAGES, at, frame, lines_of, log_of, text_of
 from tests.comparing import rows_of
 
 TWO_HOURS = "S1 N2 N3 N4 S5 N3601 N3602 N3603 S3604"
@@ -112,7 +113,7 @@ def test_every_readable_file_of_a_folder_gets_a_report(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "out/unreadable"))) == Counter([("desk/bad.log", "bad_encoding")])
 
 
-def test_monitor_then_report_and_export(spark, tmp_path):
+def test_monitor_then_report_export_and_import(spark, tmp_path):
     landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
     feed = [("a", second, at(second), MESSAGES[symbol], at(9 - second)) for second, symbol in enumerate("SNNNS", 1)]
     frame(spark, "probe_feed", feed).write.parquet(landing)
@@ -121,6 +122,9 @@ def test_monitor_then_report_and_export(spark, tmp_path):
     assert main(["export", store, str(tmp_path / "export")]) == 0
     assert (tmp_path / "reports/a.txt").read_text().splitlines() == ITS_OUTAGES[:1]
     assert (tmp_path / "export/ping-a.log").read_bytes() == text_of("S1 N2 N3 N4 S5")
+    assert main(["import", str(tmp_path / "export"), str(tmp_path / "table"), "--exported"]) == 0
+    imported = rows_of(read_import(spark, str(tmp_path / "table"), "a"), "seq", "line")
+    assert imported == Counter(enumerate(lines_of("S1 N2 N3 N4 S5"), 1))
 
 
 def test_query_command_writes_its_result(spark, odd_dir, tmp_path):
