@@ -105,6 +105,13 @@ def run_requests(requests: DataFrame, log_files: DataFrame) -> DataFrame:
     )
 
 
+def requested_logs(requests: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Each path that requests lead to: how often ``by_target``, how often ``by_logfile``, and whether it exists."""
+    counts = [F.count_if(~F.col("names_file")).alias("by_target"), F.count_if("names_file").alias("by_logfile")]
+    collected = log_files.selectExpr("file_path", "true AS is_collected")
+    return _resolve(requests).groupBy("file_path").agg(*counts).join(collected, "file_path", "left").fillna(False)
+
+
 def _reports(variants: DataFrame, log_files: DataFrame) -> DataFrame:
     """The ``report`` of each variant that has any lines. A file's runs of losses serve every threshold."""
     streaks = find_streaks(body_lines(log_files), BY_FILE)
@@ -121,10 +128,12 @@ def _reports(variants: DataFrame, log_files: DataFrame) -> DataFrame:
 def _resolve(requests: DataFrame) -> DataFrame:
     """Fill in each request's defaults and check its arguments."""
     coarse, min_fails = F.col("coarse"), F.coalesce("min_fails", F.lit(MIN_FAILS))
-    name = F.coalesce(F.nullif("logfile", F.lit("")), log_name(F.coalesce("target", F.lit(DEFAULT_TARGET))))
+    logfile = F.nullif("logfile", F.lit(""))
+    name = F.coalesce(logfile, log_name(F.coalesce("target", F.lit(DEFAULT_TARGET))))
     return requests.select(
         "request_id",
         F.concat("work_dir", F.lit("/"), name).alias("file_path"),
+        logfile.isNotNull().alias("names_file"),
         min_fails.alias("min_fails"),
         F.coalesce(coarse, F.lit("detail")).alias("mode"),
         ((min_fails >= 1) & (coarse.isNull() | coarse.isin(*PERIOD_LENGTHS))).alias("is_valid"),

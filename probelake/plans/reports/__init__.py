@@ -33,6 +33,12 @@ def run_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.run_requests(requests, log_files)
 
 
+def requested_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs that people ask for, by target or by file name, to find those that are not being collected."""
+    requests, log_files = read_tables(spark, data_dir, "report_requests", "log_files")
+    return reporting.requested_logs(requests, log_files)
+
+
 def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored target's list of outages, numbered in the order of its log."""
     return reports.report_lines(read_table(spark, data_dir, "probe_log"))
