@@ -122,15 +122,19 @@ def latency_around_outages(log: DataFrame, reach: int = 30) -> DataFrame:
 def latency_trend(log: DataFrame) -> DataFrame:
     """The least-squares slope of each target's round-trip times, in milliseconds per day."""
     rtt, time = F.col("rtt_ms"), F.col("time")
+    streaks = sample_streaks(log).dropna(subset="time")
+    # Counted from 1970, the times of a short log would differ only in their last digits.
+    origins = streaks.groupBy("target").agg(F.min(time).alias("origin"))
+    slope = F.regr_slope(rtt, time - F.col("origin")) * clock.DAY
     return (
-        timed_samples(log)
+        each_line(BY_TARGET.attach(streaks, origins))
         .groupBy("target")
         .agg(
             F.count("*").alias("samples"),
             F.avg(rtt).alias("mean_ms"),
             clock.to_timestamp(F.min(time)).alias("first_at"),
             clock.to_timestamp(F.max(time)).alias("last_at"),
-            F.when(F.min(time) < F.max(time), F.regr_slope(rtt, time) * clock.DAY).alias("slope_ms_per_day"),
+            F.when(F.min(time) < F.max(time), slope).alias("slope_ms_per_day"),
         )
     )
 

@@ -17,6 +17,7 @@ from probelake.models.early_warning import outage_risks
 from probelake.models.forecast import forecast_outages
 from probelake.models.link_state import FIRST_GUESS, fit_link_model
 from probelake.models.phrases import discover_phrases
+from probelake.operators.latency import latency_trend
 from probelake.plans import models
 from probelake.plans.sql import with_definitions
 from probelake.sources.tables import read_tables
@@ -184,6 +185,17 @@ def test_few_distinct_points_each_get_a_cluster(spark, distinct):
     assert len(pairs) == len({cluster for _, cluster in pairs}) == distinct
 
 
+def test_a_trend_keeps_its_precision_at_any_date(spark):
+    rtts = [round(rtt, 1) for rtt in np.random.default_rng(3).uniform(10, 60, 100)]
+    rows = [
+        (str(shift), second, f"[{stamp(shift + second)}] 64 bytes from a: time={rtt} ms")
+        for shift in (0, 10**11)
+        for second, rtt in enumerate(rtts)
+    ]
+    slopes = [row.slope_ms_per_day for row in latency_trend(frame(spark, "probe_log", rows)).collect()]
+    np.testing.assert_allclose(slopes, [np.polyfit(range(100), rtts, 1)[0] * 86400] * 2, rtol=1e-11)
+
+
 def test_only_a_lasting_shift_is_a_change_point(spark):
     random = Random(1)
     levels = {
