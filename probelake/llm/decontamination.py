@@ -85,9 +85,10 @@ def remove_contaminated_spans(
     found, text = spare_name(docs, "found"), column(text_col)
     spans = F.col(found).spans
     starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.octet_length(text))
-    rest = F.zip_with(starts, ends, lambda start, end: text.cast("binary").substr(start + 1, end - start).cast("string"))
-    cleaned = F.when(F.size(spans) == 0, text).otherwise(F.array_join(rest, ""))
-    return _with_findings(docs, text, found, benchmark, window_words, part_bytes).withColumn(text_col, cleaned).drop(found)
+    rest = F.zip_with(starts, ends, lambda start, end: text.cast("binary").substr(start + 1, end - start))
+    cleaned = F.when(F.size(spans) == 0, text).otherwise(F.array_join(rest.cast("array<string>"), ""))
+    scanned = _with_findings(docs, text, found, benchmark, window_words, part_bytes)
+    return scanned.withColumn(text_col, cleaned).drop(found)
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,7 @@ class _WindowSet:
             if window is None:
                 continue
             windows[text].add(window)
-            own = spans[text]
+            own, first_word, end_word = spans[text], first_word - words.bounds[text], end_word - words.bounds[text]
             if not own or own[-1]["end_word"] < first_word:
                 own.append({"first_word": first_word, "start": start - origin, "end_word": first_word})
             if own[-1]["end_word"] < end_word:
