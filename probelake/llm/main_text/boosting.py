@@ -13,7 +13,7 @@ _BINS, _ROWS_PER_TREE, _LEARNING_RATE, _L2 = 32, 4000, 0.3, 1.0
 
 
 class _Tree(NamedTuple):
-    features: list[int]
+    features: tuple[int, ...]
     thresholds: list[float]
     values: np.ndarray
 
@@ -48,10 +48,12 @@ class BoostedTrees(NamedTuple):
             gradients, hessians = labels - chances, chances * (1 - chances)
             shares = np.clip(np.abs(gradients) * _ROWS_PER_TREE / (np.abs(gradients).sum() + 1e-9), 0.01, 1)
             drawn = np.flatnonzero(random.random(len(labels)) < shares)
-            questions = _choose_questions(bins[:, drawn], (gradients / shares)[drawn], (hessians / shares)[drawn], depth)
-            tree = _Tree([feature for feature, _ in questions], [limits[feature][at] for feature, at in questions], np.zeros(2**depth))
+            weighted = (values[drawn] / shares[drawn] for values in (gradients, hessians))
+            features, cuts = zip(*_choose_questions(bins[:, drawn], *weighted, depth))
+            tree = _Tree(features, [limits[feature][at] for feature, at in zip(features, cuts)], np.zeros(2**depth))
             leaves = tree.leaves(columns)
-            tree.values[:] = _LEARNING_RATE * np.bincount(leaves, gradients, 2**depth) / (np.bincount(leaves, hessians, 2**depth) + _L2)
+            gradient, hessian = (np.bincount(leaves, values, 2**depth) for values in (gradients, hessians))
+            tree.values[:] = _LEARNING_RATE * gradient / (hessian + _L2)
             log_odds += tree.values[leaves]
             model.trees.append(tree)
         return model
@@ -69,7 +71,7 @@ def _bin_limits(values: np.ndarray) -> np.ndarray:
     return np.pad(distinct, (0, _BINS - len(distinct)), "edge")
 
 
-def _choose_questions(bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, depth: int) -> list[tuple[int, int]]:
+def _choose_questions(bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, depth: int) -> list[tuple]:
     """For each level, the feature and bin to split after that gain the most over all its nodes together."""
     questions, node = [], np.zeros(bins.shape[1], np.int64)
     cells = bins + _BINS * np.arange(len(bins))[:, None]
@@ -77,7 +79,8 @@ def _choose_questions(bins: np.ndarray, gradients: np.ndarray, hessians: np.ndar
     for level in range(depth):
         shape = (2**level, len(bins), _BINS)
         places = (cells + node * len(bins) * _BINS).ravel()
-        gradient, hessian = (np.bincount(places, each, np.prod(shape)).reshape(shape).cumsum(axis=2) for each in weights)
+        sums = (np.bincount(places, values, np.prod(shape)) for values in weights)
+        gradient, hessian = (histogram.reshape(shape).cumsum(axis=2) for histogram in sums)
         left = gradient**2 / (hessian + _L2)
         right = (gradient[..., -1:] - gradient) ** 2 / (hessian[..., -1:] - hessian + _L2)
         feature, at = divmod(int((left + right).sum(axis=0).argmax()), _BINS)

@@ -1,7 +1,7 @@
 """Pages as trees of block elements whose leaves are runs of text. Broken markup is mended as browsers do, roughly."""
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # The tag names, roles and words in classes or ids by which pages tell what an element is for.
@@ -33,8 +33,8 @@ BLOCK_KINDS = [
     "blockquote pre figure figcaption caption address details summary",
     "article aside center dialog div fieldset footer form header hgroup legend main nav search section",
 ]
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_TEXT = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_NO_ELEMENT = set("area base body br col embed head hr html img input link meta param source track wbr".split())
+_NOT_TEXT = set("audio button canvas iframe noscript object select svg template video".split())
 
 # Start tags that end an open element: which ones, and those beyond which they do not look.
 _IMPLIED_ENDS = {
@@ -45,6 +45,20 @@ _IMPLIED_ENDS = {
     "a": (["a"], []),
 }
 
+# Every branch may end with the page, so that nothing is scanned twice however the markup is broken.
+_TOKEN = re.compile(
+    r"""
+      (?P<text>[^<]+|<(?![a-z!?/]))
+    | <(?P<raw>script|style|title|textarea)(?=[\s/>]).*?(?:</(?P=raw)[^>]*>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+    | <!(?=--).*?(?:-->|\Z)
+    | <[^>]*>?
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 _KIND_OF = {tag: kind for kind, tags in enumerate(BLOCK_KINDS) for tag in tags.split()}
 _CUE_OF = {word: CUE_BITS[name] for name, words in CUES.items() for word in words.split()}
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -60,9 +74,9 @@ class Node(NamedTuple):
     depth: int
     kind: int
     cues: int
-    chars: int = 0
-    link_chars: int = 0
-    stops: int = 0
+    chars: int
+    link_chars: int
+    stops: int
 
 
 class Forest(NamedTuple):
@@ -86,71 +100,74 @@ def parse_pages(pages: list[bytes]) -> Forest:
     """Parse whole pages of UTF-8. Scripts, styles, controls and hidden elements give no text."""
     forest = Forest([], [])
     for page in pages:
-        builder = _TreeBuilder(forest)
-        builder.feed(page.decode("utf-8-sig", errors="replace"))
-        builder.close()
+        _TreeBuilder(forest).read(page.decode("utf-8-sig", errors="replace"))
     return forest
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Adds one page to a forest. Every tag takes constant time, however deeply the page nests."""
 
     def __init__(self, forest: Forest):
-        super().__init__()
         self._forest = forest
-        self._open = [_Open("", self._add(Node(-1, 0, len(BLOCK_KINDS) - 1, 0)))]
+        self._open = [_Open("", self._add(-1, _KIND_OF["div"], 0))]
         self._places: dict[str, list[int]] = {}
         self._run: list[tuple[str, _Open]] = []
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        kind = _KIND_OF.get(tag)
-        if tag in _IMPLIED_ENDS:
-            ended, limits = _IMPLIED_ENDS[tag]
-            if self._innermost(ended) > self._innermost(limits):
-                self.handle_endtag(self._open[self._innermost(ended)].tag)
-        if kind and self._places.get("p") and self._open[-1].is_hidden == self._open[self._places["p"][-1]].is_hidden:
-            self.handle_endtag("p")
-        around = self._open[-1]
-        if tag in _VOID or tag in ("html", "head", "body"):
+    def read(self, page: str) -> None:
+        for text, _, end, tag, attributes in _TOKEN.findall(_OVERLONG_REFERENCE.sub("&#0;", page)):
+            if end:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+            elif text:
+                self._write(unescape(text))
+        self._end_run()
+
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag in _NO_ELEMENT or (tag in _NOT_TEXT and attributes.endswith("/")):
             if tag == "br":
-                self.handle_data(" ")
+                self._write(" ")
             elif tag == "hr":
                 self._end_run()
             return
-        cues, is_hidden = _read_attributes(attrs) if attrs else (0, False)
+        if tag in _IMPLIED_ENDS:
+            ended, limit = map(self._innermost, _IMPLIED_ENDS[tag])
+            if ended > limit:
+                self._end(self._open[ended].tag)
+        kind = _KIND_OF.get(tag)
+        if kind and self._places.get("p") and self._open[-1].is_hidden == self._open[self._places["p"][-1]].is_hidden:
+            self._end("p")
+        around = self._open[-1]
+        cues, is_hidden = _read_attributes(attributes) if attributes else (0, False)
         if is_hidden or around.is_hidden or tag in _NOT_TEXT:
             element = _Open(tag, around.node, is_hidden=True)
         elif kind:
             self._end_run()
-            node = Node(around.node, self._forest.nodes[around.node].depth + 1, kind, cues | _CUE_OF.get(tag, 0) | around.inline_cues)
-            element = _Open(tag, self._add(node), 0, around.is_link)
+            node = self._add(around.node, kind, cues | _CUE_OF.get(tag, 0) | around.inline_cues)
+            element = _Open(tag, node, 0, around.is_link)
         else:
             cues |= around.inline_cues | (_cues_in(tag) if "-" in tag else 0)
             element = _Open(tag, around.node, cues, around.is_link or tag == "a")
         self._places.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if not self._places.get(tag):
             if tag == "p":
                 self._end_run()
             return
         place = self._places[tag][-1]
         if self._open[place - 1].node != self._open[-1].node:
-            # The end of an inline element does not end a block that began inside it.
-            if tag not in _KIND_OF:
+            # The end of a formatting element does not end a block that began inside it.
+            if tag not in _KIND_OF and "-" not in tag:
                 return
             self._end_run()
         while len(self._open) > place:
             self._places[self._open.pop().tag].pop()
 
-    def handle_data(self, data: str) -> None:
+    def _write(self, text: str) -> None:
         if not self._open[-1].is_hidden:
-            self._run.append((data, self._open[-1]))
-
-    def close(self) -> None:
-        super().close()
-        self._end_run()
+            self._run.append((text, self._open[-1]))
 
     def _innermost(self, tags: list[str]) -> int:
         return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=0)
@@ -165,23 +182,24 @@ class _TreeBuilder(HTMLParser):
             if not data.isspace():
                 cues &= element.inline_cues
                 link_chars += len(data) if element.is_link else 0
-        parent = self._open[-1].node
-        stops = text.count(".") + text.count(",")
-        self._add(Node(parent, self._forest.nodes[parent].depth + 1, 0, cues, len(text), min(link_chars, len(text)), stops), text)
+        self._add(self._open[-1].node, 0, cues, text, min(link_chars, len(text)))
 
-    def _add(self, node: Node, text: str = "") -> int:
-        self._forest.nodes.append(node)
-        self._forest.texts.append(text)
-        return len(self._forest.nodes) - 1
+    def _add(self, parent: int, kind: int, cues: int, text: str = "", link_chars: int = 0) -> int:
+        nodes, texts = self._forest
+        depth = nodes[parent].depth + 1 if parent >= 0 else 0
+        nodes.append(Node(parent, depth, kind, cues, len(text), link_chars, text.count(".") + text.count(",")))
+        texts.append(text)
+        return len(nodes) - 1
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
+def _read_attributes(attributes: str) -> tuple[int, bool]:
     """An element's cues, and whether it is hidden."""
     cues, is_hidden = 0, False
-    for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop") and value:
-            cues |= _cues_in(value)
-        elif name == "hidden" or (name == "style" and value and _HIDING_STYLE.search(value)):
+    for spelled, value in _ATTRIBUTE.findall(attributes):
+        name = spelled.lower()
+        if name in ("class", "id", "role", "itemprop"):
+            cues |= _cues_in(value.strip("\"'"))
+        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             is_hidden = True
     return cues, is_hidden
 

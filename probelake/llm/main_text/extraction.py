@@ -48,7 +48,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, html_col: str = "ht
     trimmed blocks are joined in page order by a blank line. Null or empty HTML, like a page
     without an article, gives an empty text. Repeated rows each get theirs. Nothing is shuffled.
     """
-    extracted = per_text(lambda run: {"text": main_texts(run, model)}, pa.schema({"text": pa.string()}), column(html_col))
+    schema = pa.schema({"text": pa.string()})
+    extracted = per_text(lambda run: {"text": main_texts(run, model)}, schema, column(html_col))
     return pages.withColumn("text", extracted).withColumn("text", F.col("text").text)
 
 
@@ -81,9 +82,13 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pages in text_runs(batch["html"]):
             rows, forest = batch.slice(done, len(pages)), parse_pages(pages)
             tree = Tree(forest)
-            wanted = [{" ".join(block.split()) for block in text.split(_BLOCK_BREAK)} for text in rows["text"].to_pylist()]
+            wanted = [_blocks_of(text) for text in rows["text"].to_pylist()]
             is_wanted = np.array([bool(text) and text in wanted[page] for text, page in zip(forest.texts, tree.page)])
-            per_node = {"labels": tree.subtree_sums(is_wanted)[0] > 0, "features": describe_nodes(tree).T}
-            per_page = {name: [own.tobytes() for own in np.split(values, tree.roots[1:])] for name, values in per_node.items()}
-            yield pa.record_batch({"draw": rows["draw"], **per_page})
+            labels, features = tree.subtree_sums(is_wanted)[0] > 0, describe_nodes(tree).T
+            per_page = [[own.tobytes() for own in np.split(values, tree.roots[1:])] for values in (labels, features)]
+            yield pa.record_batch([rows["draw"], *per_page], ["draw", "labels", "features"])
             done += len(pages)
+
+
+def _blocks_of(text: str) -> set[str]:
+    return {" ".join(block.split()) for block in text.split(_BLOCK_BREAK)}

@@ -45,12 +45,13 @@ def describe_nodes(tree: Tree) -> np.ndarray:
     furniture, and a page's core is the element with the most prose in its own paragraphs.
     """
     nodes, parent, root = tree.nodes, tree.parent, tree.roots[tree.page]
-    is_landmark, is_headline, plain = nodes.cues & _LANDMARK > 0, nodes.cues & _HEADLINE > 0, nodes.chars - nodes.link_chars
+    is_landmark, is_headline = nodes.cues & _LANDMARK > 0, nodes.cues & _HEADLINE > 0
+    plain = nodes.chars - nodes.link_chars
     size, chars, plain_chars, stops, landmarks, headlines = tree.subtree_sums(
         np.ones(len(parent)), nodes.chars, plain, nodes.stops, is_landmark, is_headline
     )
     page_share = _ratio(plain_chars, plain_chars[root])
-    # A frame, like <form id="page"> or <div class="content-sidebar-wrap">, is named like furniture but holds the article.
+    # A frame, such as <form id="page"> or <div class="sidebar-wrap">, is named like furniture but holds the article.
     is_frame = (headlines > 0) & ((landmarks > 0) | (page_share > 0.5))
     furniture = tree.nearest((nodes.cues & _FURNITURE > 0) & ~is_frame)
     in_furniture = furniture != root
@@ -61,7 +62,9 @@ def describe_nodes(tree: Tree) -> np.ndarray:
     is_paragraph = (size[parent] == 2) | (nodes.kind[parent] == 1)
     held = np.bincount(np.where(is_paragraph, parent[parent], parent), own_prose, len(parent))
     core = np.lexsort((-held, tree.page))[tree.roots][tree.page]
-    prose, landmark_prose, free_headlines = tree.subtree_sums(own_prose, own_prose * (landmark != root), is_headline & ~in_furniture)
+    prose, landmark_prose, free_headlines = tree.subtree_sums(
+        own_prose, own_prose * (landmark != root), is_headline & ~in_furniture
+    )
     prose_share, link_density = _ratio(prose, prose[root]), 1 - _ratio(plain_chars, chars)
     in_core = (core <= tree.index) & (tree.index < core + size[core])
     holds_core = (tree.index <= core) & (core < tree.index + size)
@@ -69,11 +72,12 @@ def describe_nodes(tree: Tree) -> np.ndarray:
     branch = tree.nearest(holds_core[parent])
     earlier, later, place, siblings = _siblings(tree)
     headlines_before = np.cumsum(is_headline) - np.cumsum(is_headline)[root]
+    of_subtree = [chars, link_density, page_share, headlines > 0]
 
     features = [
         *(nodes.kind == kind for kind in range(len(BLOCK_KINDS))),
         *(cues & bit > 0 for cues in (nodes.cues, nodes.cues[furniture]) for bit in CUE_BITS.values()),
-        *(value[at] for at in (tree.index, parent, furniture, branch) for value in (chars, link_density, page_share, headlines > 0)),
+        *(value[at] for at in (tree.index, parent, furniture, branch) for value in of_subtree),
         *(prose_share[at] for at in (tree.index, parent, content, landmark, parent[branch], parent[furniture])),
         *(link_density[at] for at in (earlier, later)),
         *(chars[at] for at in (earlier, later)),
@@ -111,7 +115,8 @@ def _siblings(tree: Tree) -> tuple[np.ndarray, ...]:
     order = np.argsort(family, kind="stable")
     first, end = (np.searchsorted(family[order], family, side) for side in ("left", "right"))
     position = np.argsort(order)
-    return order[np.maximum(position - 1, first)], order[np.minimum(position + 1, end - 1)], position - first, end - first
+    earlier, later = order[np.maximum(position - 1, first)], order[np.minimum(position + 1, end - 1)]
+    return earlier, later, position - first, end - first
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

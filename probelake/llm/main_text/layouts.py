@@ -32,58 +32,64 @@ class _Composer:
 
     def __init__(self, seed: int):
         self._random = Random(seed)
-        self._tagged, self._named = self._random.choice([(1, 1), (1, 1), (0.5, 1), (0, 1), (0, 1), (0.5, 0.6), (0, 0)])
+        self._pick = self._random.choice
+        self._tagged, self._named = self._pick([(1, 1), (1, 1), (0.5, 1), (0, 1), (0, 1), (0.5, 0.6), (0, 0)])
+        self._clutter = self._pick([0.3, 1, 1, 1])
         self._blocks: list[str] = []
 
     def page(self) -> dict[str, str]:
         before = self._some({self._menu: 0.2, self._advert: 0.3})
         after = self._some({self._teasers: 0.3, self._comments: 0.4, self._advert: 0.2, self._form: 0.15})
-        column = before + self._article() + after
+        column = before + (self._article() if self._chance(0.93) or self._named < 1 else "") + after
         if self._chance(0.4):
-            column = _element("main" if self._chance(self._tagged) else "div" + self._name("landmark", "content"), column)
+            column = _element(self._landmark("main"), column)
         middle = [column, self._sidebar() if self._chance(0.5) else ""]
         self._random.shuffle(middle)
-        if self._chance(0.06):
-            middle = [_element("table", _element("tr", "".join(_element("td", cell) for cell in middle)))]
         top = self._some({self._notice: 0.25, self._header: 0.5, self._menu: 0.7, self._advert: 0.3})
         bottom = self._some({self._footer: 0.85, self._notice: 0.15, self._form: 0.1})
-        return {"html": self._framed(top + self._framed("".join(middle)) + bottom), "text": "\n\n".join(self._blocks)}
+        if self._chance(0.03 if self._named else 0.25):
+            rows = ("".join(_element("td", cell) for cell in cells) for cells in ([top], middle, [bottom]))
+            body = _element("table", "".join(_element("tr", row) for row in rows))
+        else:
+            body = top + self._framed("".join(middle)) + bottom
+        return {"html": self._framed(body), "text": "\n\n".join(self._blocks)}
 
     def _article(self) -> str:
-        head = self._block(self._random.choice(["h1"] * 6 + ["h2"]), self._words(1, 12)) if self._chance(0.9) else ""
+        head = self._block(self._pick(["h1"] * 6 + ["h2"]), self._words(1, 12)) if self._chance(0.9) else ""
         if head and self._chance(0.25):
             head += self._block("p", self._words(3, 25))
         if head and self._chance(0.2):
-            head = _element("header" if self._chance(self._tagged) else self._random.choice(["div", 'div class="entry-header"']), head)
-        paragraph = self._random.choice(["p"] * 9 + ["div"])
-        body = self._paragraph(paragraph) + self._passages(paragraph, self._random.choice([0, 0, 1, 2, 3, 5, 8, 14]))
-        for _ in range(self._random.choice([0] * 8 + [1, 3])):
+            tag = "header" if self._chance(self._tagged) else self._pick(["div", 'div class="entry-header"'])
+            head = _element(tag, head)
+        paragraph = self._pick(["p"] * 9 + ["div"])
+        body = self._paragraph(paragraph) + self._passages(paragraph, self._pick([0, 0, 1, 2, 3, 5, 8, 14]))
+        for _ in range(self._pick([0] * 8 + [1, 3])):
             section = self._block("h2", self._words(1, 8)) + self._passages(paragraph, self._random.randint(1, 4))
-            body += _element(self._random.choice(["section", "div"]), section)
+            body += _element(self._pick(["section", "div"]), section)
         if self._chance(0.3):
             body = _element("div" + self._name("content"), body)
         extras = self._some({self._teasers: 0.15, self._footer: 0.1, self._comments: 0.15}) if self._named == 1 else ""
-        if self._chance(0.05):
+        if self._chance(0.08):
             return head + body + extras
-        tag = self._random.choice(["article"] * 4 + ["main"]) if self._chance(self._tagged) else "div" + self._name("landmark", "content")
-        return _element(tag, head + body + extras)
+        return _element(self._landmark(self._pick(["article"] * 4 + ["main"])), head + body + extras)
 
     def _passages(self, paragraph: str, count: int) -> str:
         def items(tag: str, longest: int) -> str:
             return "".join(self._block(tag, self._words(1, longest)) for _ in range(self._random.randint(2, 4)))
 
+        inserts = [self._advert, self._advert, self._form, self._teasers, self._sidebar, self._notice, self._menu]
         kinds = {
             lambda: self._paragraph(paragraph): 20,
-            lambda: self._block(self._random.choice(["h2", "h3", "pre", "blockquote", "span"]), self._words(1, 12)) + "<hr>": 3,
-            lambda: _element(self._random.choice(["blockquote", "figure", "div"]), self._paragraph("p")): 2,
+            lambda: self._block(self._pick(["h2", "h3", "pre", "blockquote", "span"]), self._words(1, 12)) + "<hr>": 3,
+            lambda: _element(self._pick(["blockquote", "figure", "div"]), self._paragraph("p")): 2,
             lambda: _element("ul", items("li", 15)): 2,
             lambda: _element("table", _element("tr", items("th", 2)) + _element("tr", items("td", 4))): 1,
-            lambda: self._random.choice([self._advert, self._advert, self._form, self._teasers, self._sidebar, self._notice, self._menu])(): 3 * (self._named == 1),
+            lambda: self._pick(inserts)(): 3 * (self._named == 1),
         }
         return "".join(make() for make in self._random.choices(list(kinds), list(kinds.values()), k=count))
 
     def _paragraph(self, tag: str) -> str:
-        return self._block(tag, self._words(1, self._random.choice([4, 30, 60, 60, 150])) + self._random.choice([".", ".", ".", ""]))
+        return self._block(tag, self._words(1, self._pick([4, 30, 60, 60, 150])) + "." * self._chance(0.75))
 
     def _block(self, tag: str, text: str) -> str:
         """A block of the article, now and then with a link in it."""
@@ -95,11 +101,12 @@ class _Composer:
         return self._part("menu", self._links(2))
 
     def _header(self) -> str:
-        name = _element(self._random.choice(["h1", "div", "h2"]), _element(self._random.choice("aab"), self._words(1, 3)))
+        name = _element(self._pick(["h1", "div", "h2"]), _element(self._pick("aab"), self._words(1, 3)))
         return self._part("header", name + self._some({lambda: self._text(3, 12): 0.4, self._menu: 0.5}))
 
     def _footer(self) -> str:
-        return self._part("footer", self._text(3, self._random.choice([12, 60])) + self._some({lambda: self._links(3): 0.4}))
+        text, links = self._text(1, self._pick([12, 60])), self._links(3)
+        return self._part("footer", self._pick([text, text, text + links, links]))
 
     def _sidebar(self) -> str:
         widgets = self._some({self._teasers: 0.4, lambda: self._text(10, 70): 0.6, self._advert: 0.2, self._form: 0.2})
@@ -120,45 +127,50 @@ class _Composer:
         return self._part("teasers", _element("h3", self._words(1, 3)) * self._chance(0.6) + listing)
 
     def _comments(self) -> str:
-        card, text = self._card() + self._name("comments") * self._chance(0.7), "div" + self._name("content") * self._chance(0.3)
+        card = self._card() + self._name("comments") * self._chance(0.7)
+        text = "div" + self._name("content") * self._chance(0.3)
         posts = (
-            _element(card, _element(self._random.choice("ab"), self._words(1, 3)) + _element(text, self._text(3, 80)))
+            _element(card, _element(self._pick("ab"), self._words(1, 3)) + _element(text, self._text(3, 80)))
             for _ in range(self._random.randint(1, 5))
         )
         return self._part("comments", _element("h3", self._words(1, 3)) * self._chance(0.7) + "".join(posts))
 
+    def _landmark(self, tag: str) -> str:
+        return tag if self._chance(self._tagged) else "div" + self._name("landmark", "content")
+
     def _card(self) -> str:
         return "article" if self._chance(self._tagged / 2) else "div"
 
     def _part(self, cue: str, content: str) -> str:
         if cue in _TAGS and self._chance(self._tagged):
             return _element(_TAGS[cue], content)
-        return _element(self._random.choice(["div", "div", "div", "section"]) + self._name(cue), content)
+        return _element(self._pick(["div", "div", "div", "section"]) + self._name(cue), content)
 
     def _framed(self, content: str) -> str:
         while self._chance(0.3):
-            content = _element(self._random.choice(_FRAMES if self._named else ["div"]), content)
+            content = _element(self._pick(_FRAMES if self._named else ["div"]), content)
         return content
 
     def _name(self, *cues: str) -> str:
         if not self._chance(self._named):
             return ""
-        prefix = self._random.choice([""] * 8 + ["site-", "main-", "post-", "article-"])
-        return f' class="{prefix}{self._random.choice(CUES[self._random.choice(cues)].split())}"'
+        prefix = self._pick([""] * 8 + ["site-", "main-", "post-", "article-"])
+        return f' class="{prefix}{self._pick(CUES[self._pick(cues)].split())}"'
 
     def _links(self, longest: int) -> str:
         links = [_element("a", self._words(1, longest)) for _ in range(self._random.randint(1, 6))]
-        return _element("ul", "".join(_element("li", link) for link in links)) if self._chance(0.6) else " | ".join(links)
+        listed = _element("ul", "".join(_element("li", link) for link in links))
+        return listed if self._chance(0.6) else " | ".join(links)
 
     def _text(self, shortest: int, longest: int) -> str:
-        return _element(self._random.choice(["p", "span"]), self._words(shortest, longest) + ".")
+        return _element(self._pick(["p", "span"]), self._words(shortest, longest) + ".")
 
     def _words(self, fewest: int, most: int) -> str:
         words = ["a", "of", "the", "with", "plain", "filler", "wording", "sentences", "clause,", "end."]
-        return " ".join(self._random.choices(words[: self._random.choice([8, 10, 10])], k=self._random.randint(fewest, most)))
+        return " ".join(self._random.choices(words[: self._pick([8, 10, 10])], k=self._random.randint(fewest, most)))
 
     def _some(self, chances: dict) -> str:
-        return "".join(make() for make, chance in chances.items() if self._chance(chance))
+        return "".join(make() for make, chance in chances.items() if self._chance(chance * self._clutter))
 
     def _chance(self, chance: float) -> bool:
         return self._random.random() < chance
