@@ -19,6 +19,8 @@ _BATCH_BAGS, _LEARNING_RATE, _WEIGHT_DECAY = 64, 0.01, 0.03
 
 # Features that hardly vary in the training set are not blown up by standardizing.
 _LEAST_SPREAD = 0.1
+# The width of the noise added to standardized features in training, which keeps a few labels from being memorized.
+_NOISE = 3.0
 
 
 class _Pass(NamedTuple):
@@ -51,11 +53,12 @@ class GatedAttention:
             "gate": (_EMBEDDING, _ATTENTION),
             "attend": (_ATTENTION, 1),
         }
-        layers = {name: random.normal(0, 0.5 / np.sqrt(rows), (rows + 1, columns)) for name, (rows, columns) in shapes.items()}
+        layers = {name: random.normal(0, 0.5 / rows**0.5, (rows + 1, cols)) for name, (rows, cols) in shapes.items()}
         layers["score"] = np.zeros((_EMBEDDING + 1, 1))
         if not len(labels):
             return cls(np.zeros(width), np.ones(width), layers)
-        model = cls(bags.features.mean(axis=0, dtype=float), np.maximum(bags.features.std(axis=0), _LEAST_SPREAD), layers)
+        spread = np.maximum(bags.features.std(axis=0), _LEAST_SPREAD)
+        model = cls(bags.features.mean(axis=0, dtype=float), spread, layers)
         model._descend(bags, labels, steps, random)
         return model
 
@@ -107,7 +110,9 @@ class GatedAttention:
         means, squares = ({name: np.zeros_like(weights) for name, weights in self.layers.items()} for _ in range(2))
         for step in range(1, steps + 1):
             chosen = random.integers(len(labels), size=_BATCH_BAGS)
-            batch = Bags(bags.features[ranges(firsts[chosen], bags.sizes[chosen])], bags.sizes[chosen])
+            features = bags.features[ranges(firsts[chosen], bags.sizes[chosen])]
+            noise = (random.random(features.shape, np.float32) - 0.5) * (_NOISE * self.spread)
+            batch = Bags(features + noise, bags.sizes[chosen])
             rate = _LEARNING_RATE * (1 - (step - 1) / steps)
             for name, gradient in self.gradients(batch, labels[chosen]).items():
                 means[name] += 0.1 * (gradient - means[name])

@@ -48,7 +48,8 @@ def encode_passages(texts: list[bytes]) -> Bags:
     text, place = owners(sizes), ranges(0, sizes)
     first_words = words.bounds[text] + place * words.counts[text] // sizes[text]
     first_bytes = np.where(place == 0, words.origins[text], np.append(words.starts, 0)[first_words])
-    word_counts, byte_counts = np.diff(first_words, append=words.bounds[-1]), np.diff(first_bytes, append=words.origins[-1])
+    word_counts = np.diff(first_words, append=words.bounds[-1])
+    byte_counts = np.diff(first_bytes, append=words.origins[-1])
 
     kinds = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_KIND_OF_BYTE), np.uint8)
     hashes = words.hashes()

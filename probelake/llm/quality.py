@@ -41,7 +41,8 @@ def train_quality_model(
     labelled = sizes.join(known, "id").groupBy("id").agg(F.min("label").alias("label"), F.max("bytes").alias("bytes"))
     draw = [F.xxhash64("id"), "id"]
     bytes_before = F.coalesce(F.sum("bytes").over(before(Window.orderBy(*draw))), F.lit(0))
-    sample = labelled.orderBy(*draw).limit(max_documents).withColumn("bytes", bytes_before).where(f"bytes < {max_bytes}")
+    drawn = labelled.orderBy(*draw).limit(max_documents)
+    sample = drawn.withColumn("bytes", bytes_before).where(F.col("bytes") < max_bytes)
 
     examples = texts.join(join_side(sample, row_bytes=24), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
     encoded = per_text(_encode, pa.schema({"features": pa.binary(), "size": pa.int64()}), F.col("text"))
