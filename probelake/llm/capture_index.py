@@ -12,7 +12,7 @@ has passed the last line of the block before, so blocks are delivered in the ord
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,6 +28,11 @@ from probelake.sources.scratch import materialize
 
 BLOCK_LINES = 256
 
+# Host, unusual port, path and query; scheme, user, "www." and fragment are left out.
+_URL_PARTS = (
+    r"^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(?:80|443)|(:\d+))?(?=[/?#]|\z)"
+    r"/?([^?#]*)\??([^#]*)"
+)
 _INDEX_COLUMNS = ["part", "position", "url_key", "timestamp", "line"]
 _BLOCK_SCHEMA = pa.schema(
     {"part": pa.int32(), "after": pa.string(), "run": pa.int32(), "block": pa.int64(), "lines": pa.list_(pa.string())}
@@ -42,15 +47,14 @@ def url_key(url: Column) -> Column:
     and control characters become ``%20``.
     """
     plain = F.regexp_replace(F.lower(F.nullif(url, F.lit(""))), r"[\x00-\x20]", "%20")
-    shape = r"(?s)^[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(?:80|443)|(:\d+))?(?=[/?#]|\z)/?([^?#]*)\??([^#]*)"
-    host, port, path, query = (F.regexp_extract(plain, shape, group) for group in range(1, 5))
-    arguments = F.when(query == "", "").otherwise(F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&")))
-    key = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), port, F.lit(")/"), path, arguments)
-    return F.when(plain.rlike(shape), key).otherwise(F.coalesce(plain, F.lit("-")))
+    host, port, path, query = (F.regexp_extract(plain, _URL_PARTS, group) for group in range(1, 5))
+    arguments = F.nullif(F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&")), F.lit("?"))
+    key = F.concat_ws("", F.array_join(F.reverse(F.split(host, r"\.")), ","), port, F.lit(")/"), path, arguments)
+    return F.when(plain.rlike(_URL_PARTS), key).otherwise(F.coalesce(plain, F.lit("-")))
 
 
 def merge_index(captures: DataFrame, parts: int | None = None, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """All captures in order of ``url_key`` and ``timestamp``, given by ``part`` and the ``position`` in it from 0.
+    """All captures in order of ``url_key`` and ``timestamp``, with their ``position`` from 0 and their ``part``.
 
     Captures need a ``url`` and an ISO 8601 ``date`` as text. All their columns travel in the
     index ``line`` as JSON and are read back from it, but for those named like the index's own.
@@ -58,25 +62,29 @@ def merge_index(captures: DataFrame, parts: int | None = None, block_lines: int
     zeros. No rows give no rows. ``parts`` defaults to the number of tasks that fill the cluster.
     """
     timestamp = F.rpad(F.regexp_replace(F.coalesce("date", F.lit("")), r"\D", ""), 14, "0")
-    details = F.struct(*columns_except(captures, _INDEX_COLUMNS))
-    lines = materialize(captures.select(F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(details)).alias("line")))
+    details = captures.select(*columns_except(captures, _INDEX_COLUMNS))
+    line = F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(F.struct("*")))
+    lines = materialize(details.select(line.alias("line")))
     limits = KeyRanges(lines, "line", parts or task_count(captures.sparkSession))
+    sizes = dict(lines.groupBy(limits.of(F.col("line"))).count().collect())
+    starts = list(accumulate((sizes.get(part, 0) for part in range(limits.count)), initial=0))
     merged = (
         lines.sortWithinPartitions("line")
         .mapInArrow(partial(_cut_run, limits=limits, block_lines=block_lines), from_arrow_schema(_BLOCK_SCHEMA))
         .repartitionById(limits.count, "part")
         .sortWithinPartitions("part", "after", "run", "block")
-        .mapInArrow(_merge_parts, from_arrow_schema(_MERGED_SCHEMA))
+        .mapInArrow(partial(_merge_parts, starts=starts), from_arrow_schema(_MERGED_SCHEMA))
     )
     fields = F.split("line", " ", 3)
-    parsed = {"url_key": fields[0], "timestamp": fields[1], "capture": F.from_json(fields[2], captures.select(details).schema[0].dataType)}
+    parsed = {"url_key": fields[0], "timestamp": fields[1], "capture": F.from_json(fields[2], details.schema)}
     return merged.withColumns(parsed).select(*_INDEX_COLUMNS, "capture.*")
 
 
 def write_index(index: DataFrame, destination: str) -> None:
-    """Write the result of `merge_index` as CDXJ text, in a new folder whose files in name order are one sorted index."""
+    """Write the result of `merge_index` as a new folder of CDXJ text, whose files in name order are sorted."""
     in_parts = index.select(F.lpad(F.col("part").cast("string"), 6, "0").alias("part"), "position", "line")
-    in_parts.repartition("part").sortWithinPartitions("part", "position").drop("position").write.partitionBy("part").text(destination)
+    in_order = in_parts.repartition("part").sortWithinPartitions("part", "position")
+    in_order.drop("position").write.partitionBy("part").text(destination)
 
 
 def loser_tree_merge(runs: list[Iterator[str]]) -> Iterator[str]:
@@ -120,17 +128,17 @@ def _cut_run(batches: Iterator[pa.RecordBatch], limits: KeyRanges, block_lines:
     return (pa.RecordBatch.from_pylist(some, _BLOCK_SCHEMA) for some in _in_lists(blocks(), 64))
 
 
-def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_parts(batches: Iterator[pa.RecordBatch], starts: list[int]) -> Iterator[pa.RecordBatch]:
     blocks = (block.as_py() for batch in batches for block in batch.to_struct_array())
     for part, own_blocks in groupby(blocks, itemgetter("part")):
-        done = 0
+        done = starts[part]
         for lines in _in_lists(loser_tree_merge(_runs_among(own_blocks)), 4096):
             yield pa.record_batch([[part] * len(lines), range(done, done + len(lines)), lines], _MERGED_SCHEMA)
             done += len(lines)
 
 
 def _runs_among(blocks: Iterator[dict]) -> list[Iterator[str]]:
-    """A part's runs. All first blocks come first; when a run has used up a block, its next one is next, if it has one."""
+    """A part's runs. First blocks come first; when a run has used up a block, its next one, if any, is next."""
     upcoming = next(blocks)
 
     def take() -> dict:

@@ -37,7 +37,8 @@ def ranked(
     counts = (rows if counted is None else counted).groupBy(group, in_slice).count()
     starts = counts.select(group, "slice", earlier.alias("rank"), F.sum("count").over(whole_group).alias("out_of"))
     place = F.row_number().over(Window.partitionBy(group, "slice").orderBy("fraction", *ties)) - 1
-    return rows.select("*", in_slice).join(starts, [group, "slice"]).withColumn("rank", F.col("rank") + place).drop("slice")
+    sliced = rows.select("*", in_slice).join(starts, [group, "slice"])
+    return sliced.withColumn("rank", F.col("rank") + place).drop("slice")
 
 
 def random_fraction(*keys: Column | str) -> Column:
@@ -53,8 +54,8 @@ class KeyRanges:
     """
 
     def __init__(self, rows: DataFrame, key: str, count: int):
-        share = _SAMPLES_PER_RANGE * count / max(rows.count(), 1)
-        sample = sorted(row[0] for row in rows.select(key).where(random_fraction(key) < share).distinct().collect())
+        share = min(_SAMPLES_PER_RANGE * count / max(rows.count(), 1), 1.0)
+        sample = sorted(row[0] for row in rows.sample(share, seed=0).select(key).collect())
         limits = sorted({sample[len(sample) * index // count] for index in range(1, count)} if sample else ())
         self.count = len(limits) + 1
         self._limits = rows.sparkSession.sparkContext.broadcast(limits)

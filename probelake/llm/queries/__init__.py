@@ -59,9 +59,9 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, read the archives back, and list their records from the merged capture index."""
     archives = f"{scratch_folder(spark, 'warc')}/archives"
     write_archives(read_table(spark, data_dir, "pages"), archives)
-    return merge_index(read_archives(spark, archives, payloads=False)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "timestamp", "part", "position"
-    )
+    index = merge_index(read_archives(spark, archives, payloads=False))
+    order = ["url_key", "timestamp", "position"]
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *order)
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:

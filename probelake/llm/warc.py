@@ -32,13 +32,13 @@ NO_URL, NO_DATE = "about:blank", "1970-01-01T00:00:00Z"
 
 RECORD_SCHEMA = pa.schema(
     {
+        "page_id": pa.int64(),
         "archive": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "record_type": pa.string(),
         "url": pa.string(),
         "date": pa.string(),
-        "page_id": pa.int64(),
         "refers_to": pa.int64(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
@@ -80,7 +80,8 @@ def write_archives(
     # Payloads are told apart by SHA-256, as colliding pairs are known for the SHA-1 that records carry.
     keyed = captures.withColumn("key", F.unhex(F.sha2("payload", 256)))
     first = F.min(F.struct(F.col("id").isNull().alias("is_nameless"), "id", "url", "date")).alias("original")
-    groups = keyed.where(F.length("payload") >= min_revisit_bytes).groupBy("key").agg(first, F.count("*").alias("pages"))
+    large = keyed.where(F.length("payload") >= min_revisit_bytes)
+    groups = large.groupBy("key").agg(first, F.count("*").alias("pages"))
     originals = join_side(groups.where("pages > 1").drop("pages"), row_bytes=F.octet_length("original.url") + 96)
     revisited = F.when(~F.col("id").eqNullSafe(F.col("original.id")), F.col("original"))
     records = keyed.join(originals, "key", "left").withColumn("original", revisited).drop("key")
