@@ -38,7 +38,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert vectors that are in random order, each linked to the best of the ``beam`` nearest that a walk finds."""
+        """Insert vectors in their random order, linking each to the best of the ``beam`` nearest that it finds."""
         graph, inserted = cls(vectors, degree), 1
         for level in reversed(range(len(graph._layers))):
             while inserted < len(graph._layers[level]):

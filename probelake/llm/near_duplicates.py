@@ -118,7 +118,8 @@ def drop_near_duplicates(
 
 def _sketch(texts: list[bytes], likeness: Likeness) -> dict:
     sketches = hyperminhash.sketch(likeness.shingles(texts))
-    return {"digest": list(map(xxh3_128_digest, texts)), "size": sketches.sizes, "bands": list(likeness.bands(sketches))}
+    digests = list(map(xxh3_128_digest, texts))
+    return {"digest": digests, "size": sketches.sizes, "bands": list(likeness.bands(sketches))}
 
 
 def _later_copies(sketches: DataFrame) -> DataFrame:
@@ -171,8 +172,9 @@ def _links(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
         "own_probe_block": F.when(F.col("probes"), F.pmod(F.xxhash64("id"), "probe_blocks")),
         "own_target_block": F.pmod(F.xxhash64("id"), "target_blocks"),
     }
-    as_target = "transform(sequence(0, probe_blocks - 1), b -> struct(b AS probe_block, own_target_block AS target_block))"
-    as_probe = "transform(sequence(0, target_blocks - 1), b -> struct(own_probe_block AS probe_block, b AS target_block))"
+    tile = "named_struct('probe_block', {}, 'target_block', {})".format
+    as_target = f"transform(sequence(0, probe_blocks - 1), block -> {tile('block', 'own_target_block')})"
+    as_probe = f"transform(sequence(0, target_blocks - 1), block -> {tile('own_probe_block', 'block')})"
     tiles = (
         entries.join(block_counts, "cell")
         .withColumns(own_blocks)

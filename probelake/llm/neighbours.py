@@ -93,7 +93,7 @@ def search_index(
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    typed = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector"))
+    typed = rows.select(column(id_col).cast("long"), column(vector_col).cast("array<double>")).toDF("id", "vector")
     # Spark orders NaN above infinity, so this one test rules out both.
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = typed.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))

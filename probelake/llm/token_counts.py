@@ -30,7 +30,7 @@ def tokenizer_version(path: str) -> str:
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """For each row: ``doc_id``, ``source``, ``lang``, ``tokenizer``, and the ``bytes`` and ``tokens`` of its whole text.
+    """For each row: ``doc_id``, ``source``, ``lang``, ``tokenizer``, and its text's ``bytes`` and ``tokens``.
 
     A null or empty text has none of either. Repeated rows each count, and other columns are ignored.
     """

@@ -20,7 +20,10 @@ ID_TYPE = np.dtype("<u4")
 _KNOWN_FRAGMENTS, _KNOWN_BYTES = 600_000, 32
 
 # Text with every kind of cut in awkward company.
-_TRIAL = "It's  a\n\nb, e.g. I'll go.\nNow\n x \n y,z ...and,\"so\".\n\n  12,345.6 É é ́a  b ΟΔΟΣ.Σ 你好, 世界 !\n'd"
+_TRIAL = (
+    "It's  a\n\nb, e.g. I'll go.\nNow\n x \n y,z ...and,\"so\".\n\n  12,345.6 É"
+    " e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}a \N{NO-BREAK SPACE}b ΟΔΟΣ.Σ 你好, 世界 !\n'd"
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -25,6 +25,7 @@ from probelake.partitioning import task_count
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
 
+_RESULT_SCHEMA = "host string, path string, rule string, verdict string"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -60,7 +61,7 @@ def judge_urls(
         .select("*", start.alias("key"), F.explode(F.sequence(parts.of(start), parts.of(end))).alias("part"))
     )
     both = urls.withColumn("part", parts.of(F.col("key"))).unionByName(intervals, allowMissingColumns=True)
-    schema = StructType([both.schema["id"], *StructType.fromDDL("host string, path string, rule string, verdict string")])
+    schema = StructType([both.schema["id"], *StructType.fromDDL(_RESULT_SCHEMA)])
     in_order = both.repartitionById(parts.count, "part").sortWithinPartitions("key")
     return in_order.mapInArrow(partial(_sweep, default=default), schema).withColumnRenamed("id", id_col)
 

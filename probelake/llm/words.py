@@ -24,7 +24,8 @@ class Words:
     """
 
     def __init__(self, texts: list[bytes], separators: bytes = WHITE_SPACE):
-        plain = bytes.maketrans(ascii_uppercase.encode() + separators, ascii_lowercase.encode().ljust(26 + len(separators)))
+        changed = ascii_uppercase.encode() + separators
+        plain = bytes.maketrans(changed, ascii_lowercase.encode().ljust(len(changed)))
         self.data = b" ".join([b"", *texts, b" " * 8]).translate(plain)
         in_word = np.frombuffer(self.data, np.uint8) != ord(" ")
         self._edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
