@@ -14,7 +14,8 @@ from probelake.operators.outages import MIN_FAILS
 from probelake.plans.catalog import all_queries
 from probelake.session import start_session
 from probelake.sources.folders import TextFolder
-from probelake.streaming.monitor import Monitor
+from probelake.streaming.job import StreamingJob
+from probelake.streaming.monitor import Monitor, TextMonitor
 from probelake.streaming.replay import read_landing
 
 
@@ -23,35 +24,47 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         options.run(start_session(options.master), options)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, LookupError, FileNotFoundError, FileExistsError) as error:
         print(f"probelake: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
-    """Print the report of one log file."""
-    lines = reporting.report(spark, options.target, options.min_fails, options.logfile, options.coarse, os.getcwd())
+    """Print the report of one target, from its text log or from a log store."""
+    call = {"target": options.target, "min_fails": options.min_fails, "coarse": options.coarse}
+    if options.store:
+        lines = reporting.report_stored(LogStore(spark, options.store), **call)
+    else:
+        lines = reporting.report(spark, logfile=options.logfile, work_dir=options.logs, **call)
     for line in lines.toLocalIterator():
         print(line.text)
 
 
 def _report_folder(spark: SparkSession, options: Namespace) -> None:
     """Publish a report for every log file in a folder tree."""
-    logs = TextFolder.open(spark, options.logs, escaped=options.exported)
+    logs = TextFolder.open(spark, options.logs)
     reporting.publish_file_reports(logs, options.destination, options.min_fails, options.coarse)
 
 
 def _report_store(spark: SparkSession, options: Namespace) -> None:
-    """Publish a report for every target of a log store."""
-    log = LogStore(spark, options.store).read()
+    """Publish a report for all or some targets of a log store."""
+    log = LogStore(spark, options.store).read(options.targets)
     reporting.publish_target_reports(log, options.destination, options.min_fails, options.coarse)
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
     """Stamp the probe output that arrives in a landing folder, and append it to a log store."""
-    job = Monitor(spark, f"{options.store}/monitor", LogStore(spark, options.store))
-    running = job.start(read_landing(spark, options.landing, "probe_feed"), options.interval)
+    _follow(Monitor(spark, f"{options.store}/monitor", LogStore(spark, options.store)), options)
+
+
+def _monitor_text(spark: SparkSession, options: Namespace) -> None:
+    """Stamp the probe output that arrives in a landing folder, and append it to the text logs in FOLDER/logs."""
+    _follow(TextMonitor(spark, options.folder), options)
+
+
+def _follow(job: StreamingJob, options: Namespace) -> None:
+    running = job.start(read_landing(job.spark, options.landing, "probe_feed"), options.interval)
     try:
         running.awaitTermination()
     except KeyboardInterrupt:
@@ -60,12 +73,12 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Import a folder tree of log files as a table of numbered lines."""
-    transfer.import_logs(TextFolder.open(spark, options.logs, escaped=options.exported), options.destination)
+    transfer.import_logs(TextFolder.open(spark, options.logs), options.destination)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Export a log store as one text log per target."""
-    transfer.export_log(LogStore(spark, options.store).read(), options.destination)
+    """Export all or some targets of a log store, each as a text log."""
+    transfer.export_log(LogStore(spark, options.store).read(options.targets), options.destination)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -90,18 +103,22 @@ def _parser() -> ArgumentParser:
     report = command("report", _report)
     report.add_argument("target", nargs="?", default=reporting.DEFAULT_TARGET, help="whose log to read (%(default)s)")
     report.add_argument("min_fails", nargs="?", **threshold)
-    report.add_argument("--logfile", help="the file to read instead of ./ping-<target>.log")
+    source = report.add_mutually_exclusive_group()
+    source.add_argument("--logfile", help="the file to read instead of ./ping-<target>.log")
+    source.add_argument("--logs", default=os.getcwd(), help="the folder of text logs to look in, such as an export")
+    source.add_argument("--store", help="the log store to read instead of a text log")
     report.add_argument("--coarse", **summary)
     report_folder = command("report-folder", _report_folder, "logs", "destination")
     report_store = command("report-store", _report_store, "store", "destination")
     for reporter in (report_folder, report_store):
         reporter.add_argument("--min-fails", **threshold)
         reporter.add_argument("--coarse", **summary)
-    monitor = command("monitor", _monitor, "landing", "store")
-    monitor.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
-    command("export", _export, "store", "destination")
-    for reader in (report_folder, command("import", _import, "logs", "destination")):
-        reader.add_argument("--exported", action="store_true", help="the logs were written by the export command")
+    to_store = command("monitor", _monitor, "landing", "store")
+    for monitor in (to_store, command("monitor-text", _monitor_text, "landing", "folder")):
+        monitor.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
+    for reader in (report_store, command("export", _export, "store", "destination")):
+        reader.add_argument("--target", action="append", dest="targets", help="only this target; may be repeated")
+    command("import", _import, "logs", "destination")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

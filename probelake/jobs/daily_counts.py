@@ -5,28 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.aggregates import packet_counts, sums
+from probelake.functions.aggregates import packet_counts
 from probelake.functions.clock import to_date
-from probelake.operators.feed import first_copies, stamp_messages
 from probelake.operators.logs import with_flags
-from probelake.sources.scratch import scratch_folder, scratch_scope
-from probelake.sources.store import KeyedTable, Table
+from probelake.sources.ledger import Ledger
+from probelake.sources.scratch import materialize, scratch_folder, scratch_scope
+from probelake.sources.store import KeyedTable
 
 _COUNT_SCHEMA = "target string, day date, ok bigint, lost bigint, loads bigint, last_load date"
-_LEDGER_SCHEMA = "load date, target string, word bigint, bits bigint, day date, ok bigint, lost bigint"
 
 
 class DailyCounts:
-    """A folder with the tables ``counts`` and ``ledger``.
-
-    No copy of a message is too late, so the ledger remembers which messages each load took in, as
-    one bit each in words of 64, and what they add to the counts.
-    """
+    """A folder with the table ``counts`` and, as no copy of a message is too late, a ledger of those taken."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.counts = KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["target", "day"])
-        self._ledger = Table(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+        self._taken = Ledger(spark, f"{folder}/taken")
 
     def load_all(self, feed: DataFrame) -> None:
         """Load a feed of many days in the order of its ``received_at`` dates, scanning it once."""
@@ -41,29 +36,13 @@ class DailyCounts:
     def load(self, deliveries: DataFrame, day: date) -> None:
         """Merge what was received on one day. Load days in order; repeating one changes nothing."""
         label = f"load-{day.isoformat()}"
-        if self.counts.has(label):
+        if self._taken.has(label):
             return
-        bits = F.bit_or("bit").alias("bits")
-        entries = self._unseen(deliveries).groupBy("target", "word", "day").agg(bits, *packet_counts())
-        self._ledger.append(entries.withColumn("load", F.lit(day)), label)
-        added = (
-            self._ledger.read()
-            .where((F.col("load") == day) & (F.col("ok") + F.col("lost") > 0))
-            .groupBy("target", "day")
-            .agg(*sums("ok", "lost"), F.lit(1).alias("loads"), F.lit(day).alias("last_load"))
-        )
-        self.counts.accumulate(added, label, ok=F.sum, lost=F.sum, loads=F.sum, last_load=F.max)
-
-    def _unseen(self, deliveries: DataFrame) -> DataFrame:
-        """The messages that no earlier load brought. A rejected one is neither loss nor reply."""
-        messages = first_copies(with_flags(stamp_messages(deliveries))).select(
-            "target",
-            F.shiftright("seq", 6).alias("word"),
-            F.expr("1L << int(seq & 63)").alias("bit"),
-            to_date(F.col("time")).alias("day"),
-            "is_failure",
-            "is_success",
-        )
-        seen = self._ledger.read().selectExpr("target AS seen_target", "word AS seen_word", "bits")
-        was_seen = F.expr("target = seen_target AND word = seen_word AND (bit & bits) != 0")
-        return messages.join(seen, was_seen, "left_anti")
+        # A rejected message is neither loss nor reply.
+        flagged = with_flags(self._taken.new_messages(deliveries)).withColumn("day", to_date(F.col("time")))
+        with scratch_scope():
+            messages = materialize(flagged.select("target", "seq", "day", "is_failure", "is_success"))
+            probes = messages.where("is_failure OR is_success").groupBy("target", "day")
+            added = probes.agg(*packet_counts(), F.lit(1).alias("loads"), F.lit(day).alias("last_load"))
+            self.counts.accumulate(added, label, ok=F.sum, lost=F.sum, loads=F.sum, last_load=F.max)
+            self._taken.record(messages, label)

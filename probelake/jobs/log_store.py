@@ -1,6 +1,15 @@
-"""The stored log: appending probe output to it and moving its old lines to an archive."""
+"""The stored log: appending probe output to it, reading it by target and moving its old lines to an archive.
 
-from pyspark.sql import DataFrame, SparkSession
+Each step that adds lines is one write, which also holds the messages that it rejects. The ledger
+of messages taken and the table of log ends follow from those writes, and the next step brings them
+up to date before it begins. So a step may stop anywhere and be followed by any other, and adding
+lines never reads old ones.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import count, filterfalse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.aggregates import packet_counts
@@ -8,83 +17,160 @@ from probelake.functions.clock import DAY, stamp_seconds
 from probelake.operators import feed as feeds
 from probelake.operators.logs import with_flags
 from probelake.operators.streaks import compact, is_reply, last_time, lines_before
-from probelake.sources.scratch import materialize, materialize_measuring
-from probelake.sources.store import Table
+from probelake.sources.ledger import Ledger
+from probelake.sources.scratch import materialize, materialize_measuring, scratch_scope
+from probelake.sources.store import WRITE, KeyedTable, Table
+
+# feed_seq is the number of the message that a row came from, null for a loaded line. seq is null
+# for a live line, whose place stays open because an earlier message may still be on its way. Only
+# a rejected message has a message and a reason.
+_SCHEMA = "target string, seq bigint, feed_seq bigint, line string, message string, reason string, shelf string"
+
+# A write has a folder for each shelf. Numbered lines are shelved by a hash of their target.
+_LIVE, _REJECTED, _TARGET_SHELVES = "live", "rejected", 16
 
-# feed_seq is the number of the message that a line came from, null for a loaded line. seq is null
-# for a live line, whose place stays open because an earlier message may still be on its way.
-_LINE_SCHEMA = "target string, seq bigint, feed_seq bigint, line string"
+_LOADED = "initial"
 
 
 class LogStore:
-    """A folder with the tables ``lines``, ``rejected`` and ``archive``."""
+    """A folder with the tables ``lines`` and ``archive``, and the two that follow from them."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lines = Table(spark, f"{folder}/lines", _LINE_SCHEMA)
-        self.rejected = Table(spark, f"{folder}/rejected", feeds.REJECTED_SCHEMA)
-        self.archive = Table(spark, f"{folder}/archive", _LINE_SCHEMA)
+        self.lines = Table(spark, f"{folder}/lines", _SCHEMA, partition="shelf")
+        self.archive = Table(spark, f"{folder}/archive", "target string, seq bigint, feed_seq bigint, line string")
+        self._taken = Ledger(spark, f"{folder}/taken")
+        self._ends = KeyedTable(spark, f"{folder}/ends", "target string, last_seq bigint", ["target"])
 
     def load(self, log: DataFrame) -> None:
-        """Start the store from an existing log. Only the first call has any effect."""
-        self.lines.append(log.withColumn("feed_seq", F.lit(None)), "initial")
+        """Start the store from an existing log, before anything is appended. Only the first call has any effect."""
+        if not self.lines.has(_LOADED) and self._catch_up():
+            raise ValueError("a log cannot be loaded into a store that has taken messages already")
+        self.lines.append(_shelved(log), _LOADED)
 
     def append(self, feed: DataFrame) -> None:
-        """Stamp a finished piece of the feed and number it after each target's stored lines.
+        """Stamp a finished piece of the feed and number it after each target's numbered lines.
 
-        Messages that the store has met before are passed over, so a repeat adds nothing.
+        Messages that the store has met before, by this way or live, are passed over.
         """
-        stored = self.lines.read()
-        taken = stored.unionByName(self.archive.read()).selectExpr("target", "feed_seq AS seq").dropna()
-        known = taken.unionByName(self.rejected.read().select("target", "seq"))
-        messages = materialize(feeds.stamp_messages(feeds.first_copies(feed)).join(known, known.columns, "left_anti"))
-        new_lines = feeds.accepted(messages).selectExpr("target", "seq AS feed_seq", "line")
-        self.rejected.append(feeds.rejected(messages))
-        self.lines.append(feeds.continue_numbering(new_lines, _log_ends(stored)))
-
-    def append_live(self, lines: DataFrame, label: str) -> None:
-        """Add lines of a feed that is still running, under the feed's own ``seq``."""
-        self.lines.append(lines.selectExpr("target", "NULL AS seq", "seq AS feed_seq", "line"), label)
+        label = _numbered_label(self._catch_up())
+        with scratch_scope():
+            messages = materialize(self._taken.new_messages(feed))
+            lines = feeds.accepted(messages).selectExpr("target", "seq AS feed_seq", "line")
+            rejected = feeds.rejected(messages).withColumnRenamed("seq", "feed_seq")
+            numbered = feeds.continue_numbering(lines, self._ends.read())
+            self.lines.append(_shelved(numbered.unionByName(rejected, allowMissingColumns=True)), label)
+
+    def append_live(self, feed: DataFrame) -> None:
+        """`append` for a feed that is still running. Its lines keep the feed's own ``seq`` until they `settle`."""
+        label = _live_label(self._catch_up())
+        self.lines.append(_shelved(self._taken.new_messages(feed).withColumnRenamed("seq", "feed_seq")), label)
 
-    def read_numbered(self) -> DataFrame:
-        """The lines that have their final ``seq``; ``is_new`` marks those from a feed."""
-        numbered = self.lines.read().where(F.col("seq").isNotNull())
-        return numbered.selectExpr("target", "seq", "line", "feed_seq IS NOT NULL AS is_new")
+    def settle(self) -> None:
+        """Make the live lines' places final, so that they can be archived. No other line is rewritten."""
+        label = _numbered_label(self._catch_up())
+        live = self._rows().where(F.col("shelf") == _LIVE)
+        numbered = feeds.continue_numbering(live.select("target", "feed_seq", "line"), self._ends.read())
+        self.lines.append(_shelved(numbered), label, note="\n".join(_places_of(live)))
 
-    def read_live(self) -> DataFrame:
-        """The live lines, with the feed's ``seq``."""
-        return self.lines.read().where(F.col("seq").isNull()).selectExpr("target", "feed_seq AS seq", "line")
+    def read(self, targets: Sequence[str] | DataFrame | None = None) -> DataFrame:
+        """The log: each target's numbered lines, and then its live lines in feed order.
 
-    def read(self) -> DataFrame:
-        """The whole log: each target's numbered lines, and then its live lines in feed order."""
-        return self._all_numbered().drop("feed_seq")
+        ``targets`` are names, or a table with a ``target`` column. Only their shelves are read,
+        and as those are sorted, names also skip the row groups of other targets.
+        """
+        rows = self._rows(targets)
+        numbered = rows.where(_is_numbered()).select("target", "seq", "line")
+        live = rows.where(F.col("shelf") == _LIVE).select("target", "feed_seq", "line")
+        if next(self.live_writes(), None) is None:
+            return numbered
+        return numbered.unionByName(feeds.continue_numbering(live, _log_ends(numbered)).drop("feed_seq"))
 
-    def settle(self) -> None:
-        """Make the live lines' places final, so that they can be archived. Rewrites the store as one batch."""
-        self.lines.replace(self._all_numbered())
+    def read_numbered(self) -> DataFrame:
+        """The lines that have their final ``seq``; ``is_new`` marks those from a feed."""
+        return self._rows().where(_is_numbered()).selectExpr("target", "seq", "line", "feed_seq IS NOT NULL AS is_new")
+
+    def read_live(self, label: str | None = None) -> DataFrame:
+        """The live lines with the feed's ``seq``: all that have not settled, or those that one write added."""
+        rows = self._rows() if label is None else self.lines.read(label)
+        return rows.where(F.col("shelf") == _LIVE).selectExpr("target", "feed_seq AS seq", "line")
+
+    def read_rejected(self) -> DataFrame:
+        """The messages that were set aside, each with its reason."""
+        rejected = self._rows().where(F.col("shelf") == _REJECTED)
+        return rejected.selectExpr("target", "feed_seq AS seq", "message", "reason")
+
+    def live_writes(self) -> Iterator[str]:
+        """The labels of the writes that added live lines, newest first."""
+        return filter(self.lines.has, map(_live_label, range(self._taken.version(), -1, -1)))
+
+    def whereabouts(self) -> DataFrame:
+        """Every line ever stored, with its ``origin`` table, its ``origin_seq`` there and its present ``place``."""
+        stored = self._rows().where(F.col("shelf") != _REJECTED).select(*self.archive.types, F.lit("store"))
+        return self.archive.read().withColumn("place", F.lit("archive")).union(stored).selectExpr(
+            "target",
+            "if(feed_seq IS NULL, 'probe_log', 'probe_feed') AS origin",
+            "coalesce(feed_seq, seq) AS origin_seq",
+            "line",
+            "place",
+        )
 
     def archive_old_lines(self, keep_days: int = 14) -> DataFrame:
         """Move what lies before each target's cut line to the archive, and account for all lines.
 
-        The cut line is the last stamped reply more than ``keep_days`` before the newest time in
-        the store, so the lines that stay begin outside any outage and with a stamp. The archive
-        is written first and takes only lines beyond those it holds, so a stop loses and repeats
-        nothing.
+        The cut line is the last stamped reply more than ``keep_days`` before the newest time among
+        the numbered lines, so those that stay begin outside any outage and with a stamp. Live lines
+        always stay. The archive is written first, and exactly what it took is then removed, by this
+        run or, after a stop, by the next. Only the folders that lose lines are rewritten.
         """
-        cuts = _cut_lines(self.read_numbered(), keep_days)
-        # Each write has one join with the lines, which lets adaptive execution split a busy target.
-        bounds = materialize(cuts.join(_log_ends(self.archive.read()), "target", "left"))
-        old = self.lines.read().join(bounds, "target").where("seq < cut_seq")
-        self.archive.append(old.where("last_seq IS NULL OR seq > last_seq"))
-        self.lines.replace(self.lines.read().join(bounds, "target", "left").where("cut_seq IS NULL OR seq >= cut_seq"))
-        return self._account(bounds)
-
-    def _all_numbered(self) -> DataFrame:
-        stored = self.lines.read()
-        live = stored.where("seq IS NULL").drop("seq")
-        return stored.where("seq IS NOT NULL").unionByName(feeds.continue_numbering(live, _log_ends(stored)))
+        labels = filterfalse(self.lines.has, (f"retention-{run}" for run in count()))
+        if self.archive.has(label := next(labels)):
+            self._remove_archived(label)
+            label = next(labels)
+        cuts = materialize(_cut_lines(self.read_numbered(), keep_days))
+        old = self._rows().where(_is_numbered()).join(cuts, "target").where("seq < cut_seq")
+        if not old.isEmpty():
+            self.archive.append(old, label)
+            self._remove_archived(label)
+        return self._account(cuts)
+
+    def superseded(self) -> list[str]:
+        """The folders of lines that later writes have replaced. Their owner may delete them."""
+        return [f"{self.lines.path}/{place}" for place in self._replaced_places() if self.lines.folder.holds(place)]
+
+    def _catch_up(self) -> int:
+        """Enter the latest write in the ledger and the log ends, and give the number of the next step."""
+        step = self._taken.version()
+        for label in (_LOADED, _numbered_label(step)):
+            if self.lines.has(label) and not self._ends.has(label):
+                self._ends.merge(_log_ends(self.lines.read(label).where(_is_numbered())), label)
+        for label in filter(self.lines.has, (_numbered_label(step), _live_label(step))):
+            self._taken.record(self.lines.read(label).selectExpr("target", "feed_seq AS seq"))
+        return self._taken.version()
+
+    def _replaced_places(self) -> list[str]:
+        """A write's note lists the folders that it replaces."""
+        return [place for note in self.lines.notes("*") for place in note.split()]
+
+    def _rows(self, targets: Sequence[str] | DataFrame | None = None) -> DataFrame:
+        rows = self.lines.scan().where(~_place().isin(self._replaced_places()))
+        if targets is None:
+            return rows
+        if isinstance(targets, DataFrame):
+            shelves = F.explode(F.array(_shelf_of(F.col("target")), F.lit(_LIVE))).alias("shelf")
+            wanted = materialize(targets.select("target", shelves).distinct())
+            on_shelves = F.col("shelf").isin([row.shelf for row in wanted.select("shelf").distinct().collect()])
+            return rows.where(on_shelves).join(wanted, "target", "left_semi")
+        on_shelves = F.col("shelf").isin(_LIVE, *(_shelf_of(F.lit(target)) for target in targets))
+        return rows.where(on_shelves & F.col("target").isin(list(targets)))
+
+    def _remove_archived(self, label: str) -> None:
+        ends = materialize(_log_ends(self.archive.read(label)))
+        places = _places_of(self._rows().where(_is_numbered()).join(ends, "target").where("seq <= last_seq"))
+        kept = self.lines.scan(places).join(ends, "target", "left").where("last_seq IS NULL OR seq > last_seq")
+        self.lines.append(_shelved(kept), label, note="\n".join(places))
 
     def _account(self, cuts: DataFrame) -> DataFrame:
-        kept = self.lines.read().groupBy("target").agg(F.count("*").alias("kept_lines"))
+        kept = self._rows().where(F.col("shelf") != _REJECTED).groupBy("target").agg(F.count("*").alias("kept_lines"))
         counts = ["archived_lines", "archived_ok", "archived_lost"]
         archived = with_flags(self.archive.read()).groupBy("target")
         return (
@@ -95,6 +181,40 @@ class LogStore:
         )
 
 
+def _numbered_label(step: int) -> str:
+    return f"{step:010d}-numbered"
+
+
+def _live_label(step: int) -> str:
+    return f"{step:010d}-live"
+
+
+def _shelf_of(target: Column) -> Column:
+    return F.pmod(F.xxhash64(target), F.lit(_TARGET_SHELVES)).cast("string")
+
+
+def _is_numbered() -> Column:
+    return ~F.col("shelf").isin(_LIVE, _REJECTED)
+
+
+def _shelved(rows: DataFrame) -> DataFrame:
+    """Rows as they are stored. Rebalancing splits the shelf of a busy target into files of the usual size."""
+    absent = {name: F.lit(None) for name in ("seq", "feed_seq", "message", "reason") if name not in rows.columns}
+    is_rejected, is_live = F.col("reason").isNotNull(), F.col("seq").isNull()
+    shelf = F.when(is_rejected, _REJECTED).when(is_live, _LIVE).otherwise(_shelf_of(F.col("target")))
+    stored = rows.withColumns(absent).withColumns({"shelf": shelf, "message": F.when(is_rejected, F.col("message"))})
+    return stored.hint("rebalance", "shelf").sortWithinPartitions("shelf", "target", "seq", "feed_seq")
+
+
+def _place() -> Column:
+    """The folder that a stored row lies in."""
+    return F.concat(F.lit(f"{WRITE}="), WRITE, F.lit("/shelf="), "shelf")
+
+
+def _places_of(rows: DataFrame) -> list[str]:
+    return [place for (place,) in rows.select(_place()).distinct().collect()]
+
+
 def _log_ends(lines: DataFrame) -> DataFrame:
     return lines.groupBy("target").agg(F.max("seq").alias("last_seq"))
 

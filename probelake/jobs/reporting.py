@@ -1,4 +1,4 @@
-"""The report job: for one log file, for a whole folder tree, or for a table of requests."""
+"""The report job: for one text log or stored target, for all of them, or for a table of requests."""
 
 import posixpath
 
@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from probelake.functions.files import log_name
 from probelake.functions.wording import PERIOD_LENGTHS
-from probelake.operators.bodies import body_lines, with_reason
+from probelake.jobs.log_store import LogStore
+from probelake.operators.bodies import facts_and_lines, with_reason
+from probelake.operators.ordering import Order
 from probelake.operators.outages import MIN_FAILS, check_granularity, check_min_fails, outages_among
 from probelake.operators.reports import join_entries, outage_entries, period_entries, report_lines, totals_entries
-from probelake.operators.streaks import BY_FILE, find_streaks
+from probelake.operators.streaks import BY_FILE, BY_TARGET, find_streaks
+from probelake.partitioning import shared, spread, task_count
 from probelake.sources.filesystem import publishing
 from probelake.sources.folders import TextFolder, publish_texts
 from probelake.sources.scratch import materialize
@@ -19,8 +22,8 @@ DEFAULT_TARGET = "8.8.8.8"
 
 _REPORT_SUFFIX = ".txt"
 
-# What decides a report. mode is 'detail', 'hour' or 'day'.
-_VARIANT = ["file_path", "min_fails", "mode"]
+# What decides a report, besides its log. mode is 'detail', 'hour' or 'day'.
+_OPTIONS = ["min_fails", "mode"]
 
 
 def report(
@@ -33,19 +36,34 @@ def report(
 ) -> DataFrame:
     """One log's report as ordered ``line_no`` and ``text``.
 
-    The log is ``logfile``, or else the target's own in ``work_dir``. Raises ValueError for a bad
-    argument or an unreadable log, and FileNotFoundError for a missing one.
+    The log is ``logfile``, or else the target's own in ``work_dir``, which may be a folder of
+    collected logs, an export or a text monitor's. Raises ValueError for a bad argument or an
+    unreadable log, and FileNotFoundError for a missing one.
     """
     _check_arguments(min_fails, coarse)
-    path = logfile or f"ping-{target}.log"
-    if "://" not in path:
-        path = posixpath.join(work_dir, path)
-    log = TextFolder.open_file(spark, *posixpath.split(path))
+    folder, name = work_dir, f"ping-{target}.log"
+    if logfile:
+        folder, name = posixpath.split(posixpath.join("" if "://" in logfile else work_dir, logfile).rstrip("/"))
+    log = TextFolder.open_file(spark, folder, name)
     if failure := log.unreadable().first():
-        raise ValueError(f"cannot read {path}: {failure.reason}")
+        raise ValueError(f"cannot read {folder}/{name}: {failure.reason}")
     return report_lines(log.lines(), min_fails, coarse, BY_FILE).select("line_no", "text").orderBy("line_no")
 
 
+def report_stored(
+    store: LogStore, target: str = DEFAULT_TARGET, min_fails: int = MIN_FAILS, coarse: str | None = None
+) -> DataFrame:
+    """`report` for one target of a log store, of which only that target's shelf is read.
+
+    Raises ValueError for a bad argument, and LookupError if the target has no line.
+    """
+    _check_arguments(min_fails, coarse)
+    log = store.read([target])
+    if log.isEmpty():
+        raise LookupError(f"no line of {target!r} is stored")
+    return report_lines(log, min_fails, coarse).select("line_no", "text").orderBy("line_no")
+
+
 def publish_file_reports(
     logs: TextFolder, destination: str, min_fails: int = MIN_FAILS, coarse: str | None = None
 ) -> DataFrame:
@@ -85,11 +103,15 @@ def run_requests(requests: DataFrame, log_files: DataFrame) -> DataFrame:
     """Answer many calls of `report` at once, each with a ``status`` and, if 'done', its ``report``.
 
     Only files that a valid request names are parsed, each once, and equal requests share one
-    report, however popular the file is.
+    report. A popular file's report is copied to several tasks before it is copied to each request.
     """
-    calls = _resolve(requests)
-    variants = calls.where("is_valid").select(*_VARIANT).distinct()
-    wanted = log_files.join(variants, "file_path", "left_semi")
+    variant = ["file_path", *_OPTIONS]
+    salt = F.pmod(F.xxhash64("request_id"), F.lit(task_count(requests.sparkSession)))
+    calls = shared(spread(_resolve(requests).withColumn("salt", salt), *variant, "salt"))
+    copies = calls.where("is_valid").select(*variant, "salt").distinct()
+    variants = shared(copies.drop("salt").distinct())
+    found, lines = facts_and_lines(with_reason(log_files.join(variants, "file_path", "left_semi")), "reason")
+    reports = join_entries(_entries(variants, find_streaks(lines, BY_FILE), BY_FILE), variant)
     status = (
         F.when(~F.col("is_valid"), "bad_argument")
         .when(F.col("is_readable"), "done")
@@ -97,14 +119,40 @@ def run_requests(requests: DataFrame, log_files: DataFrame) -> DataFrame:
         .otherwise("missing")
     )
     text = F.when(status == "done", F.coalesce("report", F.lit("")))
-    found = with_reason(wanted).selectExpr("file_path", "reason IS NULL AS is_readable")
+    checked = calls.join(found.selectExpr("file_path", "reason IS NULL AS is_readable"), "file_path", "left")
     return (
-        calls.join(found, "file_path", "left")
-        .join(_reports(variants, wanted), _VARIANT, "left")
+        spread(checked, *variant, "salt")
+        .join(spread(reports.join(copies, variant), *variant, "salt"), [*variant, "salt"], "left")
         .select("request_id", "file_path", status.alias("status"), text.alias("report"))
     )
 
 
+def run_stored_requests(requests: DataFrame, store: LogStore) -> DataFrame:
+    """Answer many calls of `report_stored` at once: those requests that name no file.
+
+    Requests with equal arguments are one call, known by their least ``request_id``. It gets a row
+    for each line of its report, or one with ``line_no`` 0 if it has none or its ``status`` is not 'done'.
+    """
+    variant = ["target", *_OPTIONS]
+    alike = _resolve(requests).where("NOT names_file").groupBy(*variant, "is_valid")
+    calls = materialize(alike.agg(F.min("request_id").alias("request_id"), F.count("*").alias("requests")))
+    variants = calls.where("is_valid").select(*variant)
+    streaks = find_streaks(store.read(variants))
+    lines = Order(tuple(variant), "position").numbered(_entries(variants, streaks, BY_TARGET), "line_no")
+    status = F.when(~F.col("is_valid"), "bad_argument").when(F.col("is_stored"), "done").otherwise("missing")
+    return (
+        calls.join(streaks.selectExpr("target", "true AS is_stored").distinct(), "target", "left")
+        .join(lines.withColumn("is_valid", F.lit(True)), [*variant, "is_valid"], "left")
+        .fillna(0, ["line_no"])
+        .select("request_id", "line_no", "target", "requests", status.alias("status"), "text")
+    )
+
+
+def requested_targets(requests: DataFrame) -> DataFrame:
+    """The ``target`` of each request that names no file."""
+    return _resolve(requests).where("NOT names_file").select("target")
+
+
 def requested_logs(requests: DataFrame, log_files: DataFrame) -> DataFrame:
     """Each path that requests lead to: how often ``by_target``, how often ``by_logfile``, and whether it exists."""
     counts = [F.count_if(~F.col("names_file")).alias("by_target"), F.count_if("names_file").alias("by_logfile")]
@@ -112,27 +160,26 @@ def requested_logs(requests: DataFrame, log_files: DataFrame) -> DataFrame:
     return _resolve(requests).groupBy("file_path").agg(*counts).join(collected, "file_path", "left").fillna(False)
 
 
-def _reports(variants: DataFrame, log_files: DataFrame) -> DataFrame:
-    """The ``report`` of each variant that has any lines. A file's runs of losses serve every threshold."""
-    streaks = find_streaks(body_lines(log_files), BY_FILE)
-    outages = outages_among(streaks, 1, BY_FILE).join(variants, "file_path").where("fails >= min_fails")
+def _entries(variants: DataFrame, streaks: DataFrame, order: Order) -> DataFrame:
+    """The ``position`` and ``text`` of each line of each variant's report. A log's runs serve every threshold."""
+    log, variant = list(order.keys), [*order.keys, *_OPTIONS]
+    outages = outages_among(streaks, 1, order).join(variants, log).where("fails >= min_fails")
     is_detail = F.col("mode") == "detail"
-    entries = (
-        outage_entries(outages.where(is_detail), _VARIANT)
-        .unionByName(period_entries(outages.where(~is_detail), _VARIANT, F.col("mode")))
-        .unionByName(totals_entries(streaks, BY_FILE.keys).join(variants.where(~is_detail), "file_path"))
+    return (
+        outage_entries(outages.where(is_detail), variant)
+        .unionByName(period_entries(outages.where(~is_detail), variant, F.col("mode")))
+        .unionByName(totals_entries(streaks, log).join(variants.where(~is_detail), log))
     )
-    return join_entries(entries, _VARIANT)
 
 
 def _resolve(requests: DataFrame) -> DataFrame:
     """Fill in each request's defaults and check its arguments."""
     coarse, min_fails = F.col("coarse"), F.coalesce("min_fails", F.lit(MIN_FAILS))
-    logfile = F.nullif("logfile", F.lit(""))
-    name = F.coalesce(logfile, log_name(F.coalesce("target", F.lit(DEFAULT_TARGET))))
+    logfile, target = F.nullif("logfile", F.lit("")), F.coalesce("target", F.lit(DEFAULT_TARGET))
     return requests.select(
         "request_id",
-        F.concat("work_dir", F.lit("/"), name).alias("file_path"),
+        target.alias("target"),
+        F.concat("work_dir", F.lit("/"), F.coalesce(logfile, log_name(target))).alias("file_path"),
         logfile.isNotNull().alias("names_file"),
         min_fails.alias("min_fails"),
         F.coalesce(coarse, F.lit("detail")).alias("mode"),

@@ -24,13 +24,14 @@ class LineTable:
         """Start from the files as first collected. Only the first call has any effect."""
         no_copy = {"copied_at": F.lit(None), "copy_id": F.lit(None)}
         self.unreadable.merge(with_reason(log_files).dropna(subset="reason").withColumns(no_copy), "initial")
-        self._rows.merge(body_lines(log_files).withColumns(no_copy), "initial")
+        self._rows.merge(body_lines(log_files).withColumns(no_copy), "initial", is_bulk=True)
 
     def merge(self, copies: DataFrame) -> None:
-        """Bring each file to its newest readable copy, writing only the lines that differ."""
+        """Bring each file to its newest readable copy, reading only its own lines and writing those that differ."""
         checked = materialize(with_reason(copies).drop("body"))
         self.unreadable.merge(checked.dropna(subset="reason"))
-        newer = materialize(newer_copies(checked, self._rows.read().where(F.col("seq") == _VERSION_SEQ)))
+        versions = self._rows.read(keys=checked.select("file_path", F.lit(_VERSION_SEQ).alias("seq")))
+        newer = materialize(newer_copies(checked, versions))
         lines = body_lines(copies.join(newer, "copy_id", "left_semi"))
         new_rows = lines.unionByName(newer.withColumn("seq", F.lit(_VERSION_SEQ)), allowMissingColumns=True)
         self._rows.revise(self._rows.read(keys=newer.select("file_path")), new_rows)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from probelake.functions.files import log_name, target_of
 from probelake.operators.streaks import BY_TARGET
+from probelake.sources import folders
 from probelake.sources.filesystem import publishing
-from probelake.sources.folders import TextFolder, publish_texts
+from probelake.sources.folders import TextFolder
 
 _IMPORT_SCHEMA = "file_path string, target string, seq bigint, line string, bucket int"
 _BUCKETS = 32
@@ -40,17 +41,19 @@ def read_import(spark: SparkSession, destination: str, target: str | None = None
 def export_log(log: DataFrame, destination: str) -> None:
     """Publish a new folder with each target's log as text. A line break in a line becomes a space."""
     one_line = F.replace(F.replace("line", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    texts = BY_TARGET.numbered(log.select("target", "seq", "line"), "line_no").select(
-        log_name(F.col("target")).alias("file_path"), "line_no", one_line.alias("text")
+    part = F.floor((F.col("position") - 1) / folders.PART_LINES)
+    texts = BY_TARGET.numbered(log.select("target", "seq", "line"), "position").select(
+        log_name(F.col("target")).alias("file_path"), part.alias("part"), "position", one_line.alias("text")
     )
-    publish_texts(texts, destination, nested=False)
+    with publishing(log.sparkSession, destination) as draft:
+        folders.extend_logs(texts, draft, addition=0)
 
 
 def read_export(spark: SparkSession, destination: str) -> DataFrame:
     """Read back what `export_log` wrote: ``target``, ``file_name``, ``line_no`` and ``line``."""
     # Unlike a collected file's name, an exported one may hold any target, even with a slash.
     target = F.regexp_extract("file_path", r"(?s)^ping-(.*)\.log\z", 1)
-    lines = TextFolder.open(spark, destination, escaped=True).lines(target=target)
+    lines = TextFolder.open(spark, destination).lines(target=target)
     return lines.selectExpr("target", "file_path AS file_name", "seq AS line_no", "line")
 
 

@@ -29,7 +29,7 @@ from probelake.llm.columns import RUN_BYTES, column, per_text, spare_name
 from probelake.llm.distribution import join_side
 from probelake.llm.words import Shingles, Words
 from probelake.operators.graph import connected_components
-from probelake.partitioning import spread
+from probelake.partitioning import splittable, spread
 from probelake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A side of a tile holds about this many shingles. Short texts count as longer, which bounds their number too.
@@ -125,7 +125,7 @@ def _sketch(texts: list[bytes], likeness: Likeness) -> dict:
 def _later_copies(sketches: DataFrame) -> DataFrame:
     """``id`` and ``digest`` of each text that a lesser id, its ``original``, has too."""
     originals = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    copies = sketches.join(originals.where("original < last"), "digest").where("id > original")
+    copies = sketches.join(splittable(originals.where("original < last")), "digest").where("id > original")
     return copies.select("id", "digest", "original")
 
 
@@ -133,7 +133,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     """``band``, ``id`` and ``size`` wherever several texts share a band, with their least id as ``pivot``."""
     entries = sketches.select("id", "size", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    return entries.join(buckets.where("pivot < last").drop("last"), "band")
+    return entries.join(splittable(buckets.where("pivot < last").drop("last")), "band")
 
 
 def _pivot_cells(members: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def _stray_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = materialize(members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")))
     largest = F.max_by("group", F.struct("count", "group")).alias("cell")
     mixed = grouped.groupBy("band", "group").count().groupBy("band").agg(largest, F.count("*").alias("groups"))
-    entries = grouped.join(mixed.where("groups > 1"), "band")
+    entries = grouped.join(splittable(mixed.where("groups > 1")), "band")
     return entries.selectExpr("cell", "id", "size", "group", "group != cell AS probes").distinct()
 
 
@@ -176,7 +176,7 @@ def _links(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     as_target = f"transform(sequence(0, probe_blocks - 1), block -> {tile('block', 'own_target_block')})"
     as_probe = f"transform(sequence(0, target_blocks - 1), block -> {tile('own_probe_block', 'block')})"
     tiles = (
-        entries.join(block_counts, "cell")
+        entries.join(splittable(block_counts), "cell")
         .withColumns(own_blocks)
         .join(texts, "id")
         .selectExpr("*", f"inline(if(probes, array_union({as_target}, {as_probe}), {as_target}))")

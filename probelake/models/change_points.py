@@ -1,44 +1,111 @@
-"""Lasting shifts in a target's usual round-trip time."""
+"""Lasting shifts in a target's usual round-trip time.
+
+Queues only ever add delay, so the usual time is a floor: the lowest level that a stretch of
+monitoring shows. Congestion that passes leaves the floor of a long enough stretch where it was. A
+change point is where the floor of the stretch ahead parts from that of the stretch behind.
+
+Stretches are counted in measured seconds along the log, so neither a pause in monitoring nor a
+clock that is set back matters. They are short, so a long log is judged in overlapping chunks.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.clock import MINUTE, floor_to, to_timestamp
-from probelake.operators.latency import timed_samples
+from probelake.operators.latency import sample_streaks
+from probelake.operators.ordering import CHUNK, running_sum
+from probelake.operators.streaks import BY_TARGET, each_line
+from probelake.sources.scratch import materialize
+
+LASTING, UNDECIDED, TOO_SHORT = "lasting", "undecided", "too_short"
+
+_SLOT_SECONDS, _SMOOTHED_SLOTS = 20, 5
+_CHUNK_STRETCHES = 100
 
 
 def latency_change_points(
-    log: DataFrame, minutes: int = 5, min_shift_ms: float = 2.0, min_shift_share: float = 0.15
+    log: DataFrame, patience_minutes: int = 35, min_shift_ms: float = 2.0, min_shift_share: float = 0.15
 ) -> DataFrame:
-    """The minutes at which a target's level moved and stayed, with the level before and after.
+    """Each moment at which a target's level moved and did not come back, with the levels and a ``verdict``.
 
-    A minute's level is the lower quartile of its samples, which spikes do not move. A change needs
-    ``minutes`` measured minutes on either side whose medians differ by both least shifts, and all
-    of them on their own side of the midpoint, which congestion that passes sooner does not give.
-    The windows run over at most one row per calendar minute.
+    A rise that ends within ``patience_minutes`` of measurements gives no row. A shift must reach
+    both least sizes and have a measured minute on either side. It is 'lasting' if the higher level
+    was seen for longer than the patience. It is 'undecided' if the log begins or ends sooner, so
+    that it may still be congestion. A target with under two measured minutes gets one row,
+    'too_short', with nothing else in it.
     """
-    level, before, after = F.col("level"), F.col("before_ms"), F.col("after_ms")
-    levels = (
-        timed_samples(log)
-        .groupBy("target", floor_to(F.col("time"), MINUTE).alias("minute"))
-        .agg(F.percentile_approx("rtt_ms", 0.25, 100).alias("level"))
+    slots = materialize(_slots(log))
+    patience = patience_minutes * MINUTE
+    before, after = F.col("before_ms"), F.col("after_ms")
+    least_shift = F.greatest(F.lit(min_shift_ms), min_shift_share * F.least(before, after))
+    # The floors differ for a whole stretch. The change is at the one slot that borders on the lower level.
+    edge = F.when(after > before, after - F.col("previous_level")).otherwise(before - F.col("level"))
+    shifts = (
+        _with_floors(slots, patience)
+        .where((F.abs(after - before) >= least_shift) & (edge >= least_shift / 2))
+        .where(F.least("seconds_behind", "seconds_ahead") >= MINUTE)
+        .withColumn("shift_ms", after - before)
     )
-    in_time = Window.partitionBy("target").orderBy("minute")
-    sides = levels.withColumns(
-        {
-            "earlier": F.sort_array(F.collect_list(level).over(in_time.rowsBetween(-minutes, -1))),
-            "later": F.sort_array(F.collect_list(level).over(in_time.rowsBetween(0, minutes - 1))),
-        }
+    # A slot that straddles a change can make two steps of it.
+    nearby = Window.partitionBy("target", CHUNK).orderBy("clock").rangeBetween(-2 * MINUTE, 2 * MINUTE)
+    size = F.struct(edge.alias("edge"), "clock")
+    higher_for = F.when(after > before, F.col("seconds_ahead")).otherwise(F.col("seconds_behind"))
+    changes = (
+        shifts.withColumn("is_greatest", size == F.max(size).over(nearby))
+        .where("is_greatest AND is_own")
+        .select(
+            "target",
+            to_timestamp(F.col("time")).alias("changed_at"),
+            before,
+            after,
+            "shift_ms",
+            F.when(higher_for >= patience, LASTING).otherwise(UNDECIDED).alias("verdict"),
+        )
     )
-    shift = after - before
-    is_large = F.abs(shift) >= F.greatest(F.lit(min_shift_ms), min_shift_share * F.least(before, after))
+    short = slots.groupBy("target").agg(F.sum("seconds").alias("seconds")).where(F.col("seconds") < 2 * MINUTE)
+    return changes.unionByName(short.select("target", F.lit(TOO_SHORT).alias("verdict")), allowMissingColumns=True)
+
 
-    def is_past_midpoint(value: Column) -> Column:
-        return (value - (before + after) / 2) * shift > 0
+def _slots(log: DataFrame) -> DataFrame:
+    """Neighbouring samples of the same few seconds, with their lower quartile, which spikes do not move.
 
-    return (
-        sides.where((F.size("earlier") == minutes) & (F.size("later") == minutes))
-        .withColumns({"before_ms": F.get("earlier", minutes // 2), "after_ms": F.get("later", minutes // 2)})
-        .where(is_large & F.forall("later", is_past_midpoint) & ~F.exists("earlier", is_past_midpoint))
-        .select("target", to_timestamp(F.col("minute")).alias("changed_at"), before, after, shift.alias("shift_ms"))
+    ``clock`` is the sum of the ``seconds`` of the target's earlier slots.
+    """
+    samples = each_line(sample_streaks(log).dropna(subset="time"))
+    slots = samples.groupBy("target", CHUNK, floor_to(F.col("time"), _SLOT_SECONDS), F.shiftright("seq", 8)).agg(
+        F.min("seq").alias("seq"),
+        F.min("time").alias("time"),
+        (F.max("time") - F.min("time") + 1).alias("seconds"),
+        F.percentile_approx("rtt_ms", 0.25, 100).alias("quartile"),
+    )
+    chunks = slots.select("target", CHUNK, "seq", "time", "seconds", "quartile")
+    return BY_TARGET.carry(chunks, clock=running_sum("seconds").before_row()).drop(CHUNK)
+
+
+def _with_floors(slots: DataFrame, stretch: int) -> DataFrame:
+    """Each slot's smoothed ``level``, and the floor and length of the stretch behind it and of that from it on.
+
+    Slots near the end of a chunk are lent to its neighbour, where ``is_own`` is false.
+    """
+    clock, width = F.col("clock"), _CHUNK_STRETCHES * stretch
+
+    def chunk_at(moment: Column) -> Column:
+        return F.floor(F.greatest(moment, F.lit(0)) / width)
+
+    margin = stretch + 5 * MINUTE
+    lent = slots.withColumn(CHUNK, F.explode(F.sequence(chunk_at(clock - margin), chunk_at(clock + margin))))
+    along = Window.partitionBy("target", CHUNK).orderBy("clock")
+    behind, ahead = along.rangeBetween(-stretch - _SLOT_SECONDS, -1), along.rangeBetween(0, stretch)
+    reach = _SMOOTHED_SLOTS // 2
+    around = F.sort_array(F.collect_list("quartile").over(along.rowsBetween(-reach, reach)))
+    smoothed = lent.withColumn("around", around).withColumn("level", F.expr("around[(size(around) - 1) div 2]"))
+    return smoothed.withColumns(
+        {
+            "is_own": F.col(CHUNK) == chunk_at(clock),
+            "previous_level": F.lag("level").over(along),
+            "before_ms": F.min("level").over(behind),
+            "after_ms": F.min("level").over(ahead),
+            "seconds_behind": F.sum("seconds").over(behind),
+            "seconds_ahead": F.sum("seconds").over(ahead),
+        }
     )

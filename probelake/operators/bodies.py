@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions import files
-from probelake.partitioning import spread
+from probelake.partitioning import shared, spread
 
 UNREADABLE_COPY_SCHEMA = "copy_id bigint, file_path string, reason string"
 
@@ -22,15 +22,27 @@ def body_lines(contents: DataFrame, *keep: str) -> DataFrame:
     Files are cut into blocks and dealt out first, so the lines of a large one are parsed by many
     tasks.
     """
+    return _lines_of(_blocks(contents, keep), keep)
+
+
+def facts_and_lines(contents: DataFrame, *facts: str) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the bodies: every file's ``file_path`` and ``facts`` columns, and `body_lines`."""
+    blocks = shared(_blocks(contents, facts))
+    return blocks.where("block = 0").select("file_path", *facts), _lines_of(blocks, ())
+
+
+def _blocks(contents: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The ``lines`` of each ``block`` of each file. A file without lines still has a row."""
     text = F.when(files.unreadable_reason(F.col("body")).isNull(), F.col("body").cast("string"))
     split = contents.select("file_path", *keep, files.split_lines(text).alias("lines"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(_BLOCK_LINES))
-    blocks = F.transform(firsts, lambda first: F.slice("lines", first, _BLOCK_LINES))
-    dealt = spread(
-        split.select("file_path", *keep, F.posexplode(blocks).alias("block", "lines")), "file_path", "block"
-    )
+    blocks = F.posexplode(F.transform(firsts, lambda first: F.slice("lines", first, _BLOCK_LINES)))
+    return spread(split.select("file_path", *keep, blocks.alias("block", "lines")), "file_path", "block")
+
+
+def _lines_of(blocks: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     seq = F.col("block").cast("long") * _BLOCK_LINES + F.col("index") + 1
-    lines = dealt.select("file_path", *keep, "block", F.posexplode("lines").alias("index", "line"))
+    lines = blocks.select("file_path", *keep, "block", F.posexplode("lines").alias("index", "line"))
     return lines.select("file_path", *keep, seq.alias("seq"), "line")
 
 

@@ -24,20 +24,20 @@ def first_copies(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("target", "seq").agg(*firsts, F.count("*").alias("deliveries"))
 
 
-def stamp_messages(messages: DataFrame, time: Column | None = None) -> DataFrame:
+def stamp_messages(messages: DataFrame) -> DataFrame:
     """Give each message its ``time`` and either its log ``line`` or the ``reason`` why it cannot be one."""
     message = F.col("message")
     # Trimming walks the whole text, so it is kept for the few messages that need it.
     text = F.when(message.endswith("\n") | message.endswith("\r"), F.rtrim(message, F.lit("\r\n"))).otherwise(message)
     reason = F.when(text.isNull(), "no_text").when(text.contains("\n") | text.contains("\r"), "line_break")
     line = F.concat(F.lit("["), clock.to_stamp(F.col("time")), F.lit("] "), text)
-    judged = messages.withColumns({"time": message_time() if time is None else time, "reason": reason})
+    judged = messages.withColumns({"time": message_time(), "reason": reason})
     return judged.withColumn("line", F.when(F.col("reason").isNull(), line))
 
 
 def accepted(messages: DataFrame) -> DataFrame:
-    """The stamped messages that became lines: ``target``, ``seq``, ``time`` and ``line``."""
-    return messages.where(F.col("reason").isNull()).select("target", "seq", "time", "line")
+    """The stamped messages that became lines: ``target``, ``seq``, ``received_at``, ``time`` and ``line``."""
+    return messages.where(F.col("reason").isNull()).select("target", "seq", "received_at", "time", "line")
 
 
 def rejected(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.operators.ordering import Order, previous
+from probelake.partitioning import splittable
 from probelake.sources.scratch import materialize, materialize_measuring
 
 # How many walks a pass puts end to end.
@@ -94,7 +95,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least one."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select(
+    return edges.join(splittable(least), "low", "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
@@ -104,7 +105,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moves = F.col("low") != F.col("least")
     return (
-        edges.join(least, "high")
+        edges.join(splittable(least), "high")
         .select(
             F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),

@@ -26,11 +26,6 @@ def total_ms(samples: str = "samples") -> Column:
     return F.aggregate(samples, F.lit(0.0), lambda so_far, rtt: so_far + rtt)
 
 
-def timed_samples(log: DataFrame) -> DataFrame:
-    """The samples whose current stamp is a real time: ``target``, ``seq``, ``time`` and ``rtt_ms``."""
-    return each_line(sample_streaks(log).dropna(subset="time")).select("target", "seq", "time", "rtt_ms")
-
-
 def latency_hourly(log: DataFrame) -> DataFrame:
     """Exact percentiles and jitter, the mean step between neighbouring samples, per target and hour."""
     hour = clock.to_timestamp(clock.floor_to(F.col("time"), clock.HOUR))

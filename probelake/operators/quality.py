@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from probelake.functions import clock, files
 from probelake.functions import lines as parse
 from probelake.functions.aggregates import sums
-from probelake.operators.bodies import body_lines, with_reason
+from probelake.operators.bodies import facts_and_lines, with_reason
 from probelake.operators.feed import first_copies, stamp_messages
 from probelake.operators.logs import with_flags
 from probelake.operators.ordering import CHUNK, Order, running_min
@@ -62,21 +62,16 @@ def unknown_messages(log: DataFrame) -> DataFrame:
 def audit_files(log_files: DataFrame) -> DataFrame:
     """Whether each collected file can be read, and how much of it is usable."""
     line, text, reason = F.col("line"), F.col("body").cast("string"), F.col("reason")
-    counts = (
-        body_lines(log_files)
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(parse.has_stamp(line)).alias("stamped_lines"),
-            F.count_if(parse.status(line) != parse.OTHER).alias("probes"),
-        )
-    )
-    facts = with_reason(log_files).select(
-        "file_path",
-        reason,
-        F.octet_length("body").cast("long").alias("size_bytes"),
-        F.when(reason.isNull(), text.startswith(files.BYTE_ORDER_MARK)).alias("has_bom"),
-        F.when(reason.isNull(), files.ends_mid_line(text)).alias("ends_mid_line"),
+    measured = {
+        "size_bytes": F.octet_length("body").cast("long"),
+        "has_bom": F.when(reason.isNull(), text.startswith(files.BYTE_ORDER_MARK)),
+        "ends_mid_line": F.when(reason.isNull(), files.ends_mid_line(text)),
+    }
+    facts, lines = facts_and_lines(with_reason(log_files).withColumns(measured), "reason", *measured)
+    counts = lines.groupBy("file_path").agg(
+        F.count("*").alias("lines"),
+        F.count_if(parse.has_stamp(line)).alias("stamped_lines"),
+        F.count_if(parse.status(line) != parse.OTHER).alias("probes"),
     )
     usable = F.when(F.col("size_bytes") == 0, "empty").when(F.col("probes") > 0, "ok").otherwise("no_probes")
     return facts.join(counts, "file_path", "left").select(

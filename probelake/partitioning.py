@@ -22,3 +22,12 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out few rows that each stand for much work, which Spark would pack into one task."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def splittable(facts: DataFrame) -> DataFrame:
+    """Prepare aggregated facts about groups for a join back to the groups' members.
+
+    Adaptive execution splits a hot key of a join only if both sides come straight from a shuffle.
+    Without this, the join would run in the aggregation's own tasks, one for each key.
+    """
+    return facts.hint("rebalance")

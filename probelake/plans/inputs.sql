@@ -15,6 +15,26 @@ extended_log AS (
     SELECT target, coalesce(last_seq, 0) + row_number() OVER (PARTITION BY target ORDER BY seq), line, true
     FROM feed_log LEFT JOIN (SELECT target, max(seq) AS last_seq FROM probe_log GROUP BY target) USING (target)
 ),
+backfill AS (
+    FROM feed_log SEMI JOIN (
+        FROM first_copies WHERE received_at < (SELECT min(received_at) + INTERVAL 3 DAY FROM probe_feed)
+    ) USING (target, seq)
+),
+backfilled_log AS (
+    SELECT target, seq, line, 'probe_log' AS origin, seq AS origin_seq FROM probe_log
+    UNION ALL
+    SELECT target, coalesce(last_seq, 0) + row_number() OVER (PARTITION BY target ORDER BY seq), line, 'probe_feed', seq
+    FROM backfill LEFT JOIN (SELECT target, max(seq) AS last_seq FROM probe_log GROUP BY target) USING (target)
+),
+text_log AS (
+    SELECT target, row_number() OVER (PARTITION BY target ORDER BY received_at NULLS FIRST, place) AS seq,
+           translate(line, E'\r\n', '  ') AS line, received_at IS NOT NULL AS is_new
+    FROM (
+        SELECT target, seq AS place, line, NULL AS received_at FROM probe_log
+        UNION ALL
+        SELECT target, seq, line, received_at FROM feed_log JOIN first_copies USING (target, seq)
+    )
+),
 file_texts AS (
     SELECT file_path, body, try(decode(body)) AS text,
            nullif(regexp_extract(string_split(file_path, '/')[-1], '(?s)^ping-(.+)\.log$', 1), '') AS target

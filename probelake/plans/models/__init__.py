@@ -38,6 +38,11 @@ def latency_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_points.latency_change_points(read_table(spark, data_dir, "probe_log"))
 
 
+def trunk_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the long-haul links, whose hours of measurements tell a new route from passing congestion."""
+    return change_points.latency_change_points(read_table(spark, data_dir, "trunk_log"))
+
+
 def loss_phrase_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrecognized wordings that act as losses or replies, with a pattern proposed for each."""
     return phrases.discover_phrases(read_table(spark, data_dir, "probe_log"))

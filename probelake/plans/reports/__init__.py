@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.jobs import reporting
+from probelake.jobs.log_store import LogStore
 from probelake.operators import reports
 from probelake.operators.availability import overall_availability
 from probelake.operators.outages import find_outages
@@ -33,6 +34,14 @@ def run_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.run_requests(requests, log_files)
 
 
+def stored_target_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every recorded call that names a target, and no file, from the log store."""
+    log, requests = read_tables(spark, data_dir, "probe_log", "report_requests")
+    store = LogStore(spark, scratch_folder(spark, "log"))
+    store.load(log)
+    return reporting.run_stored_requests(requests, store)
+
+
 def requested_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that people ask for, by target or by file name, to find those that are not being collected."""
     requests, log_files = read_tables(spark, data_dir, "report_requests", "log_files")

@@ -1,13 +1,12 @@
 """Getting logs in and out, and keeping stored tables current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from probelake.functions.files import target_of
 from probelake.jobs import transfer
 from probelake.jobs.daily_counts import DailyCounts
 from probelake.jobs.log_store import LogStore
 from probelake.jobs.outage_table import OutageTable
+from probelake.jobs.reporting import requested_targets
 from probelake.jobs.resync import LineTable
 from probelake.operators.feed import accepted, continue_numbering, first_copies, stamp_messages
 from probelake.sources.changes import compare
@@ -25,9 +24,11 @@ def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files hold each target's log, going by their names alone."""
-    log_files = read_table(spark, data_dir, "log_files")
-    return log_files.select(target_of(F.col("file_path")).alias("target"), "file_path").dropna()
+    """The lines of the targets that people ask for by name, read from a log store that is laid out by target."""
+    log, requests = read_tables(spark, data_dir, "probe_log", "report_requests")
+    store = LogStore(spark, scratch_folder(spark, "log"))
+    store.load(log)
+    return store.read(requested_targets(requests))
 
 
 def log_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1,2 @@
-SELECT target, file_path FROM file_texts WHERE target IS NOT NULL
+FROM probe_log
+WHERE target IN (SELECT coalesce(target, '8.8.8.8') FROM report_requests WHERE coalesce(logfile, '') = '')

@@ -1,16 +1,19 @@
 """The streaming jobs, run over stored tables in several deliveries with a restart after each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from probelake.functions.clock import DAY, exact_seconds
 from probelake.jobs.log_store import LogStore
-from probelake.jobs.reporting import publish_target_reports
+from probelake.jobs.reporting import publish_target_reports, read_target_reports
+from probelake.jobs.transfer import export_log, read_export
 from probelake.sources.scratch import scratch_folder
-from probelake.sources.tables import read_table
+from probelake.sources.tables import read_table, read_tables
 from probelake.streaming.feed_jobs import FeedOutages, LateReplies, LossWindows, MonitorActivity, StatusBoard
 from probelake.streaming.file_reports import FileReports
 from probelake.streaming.job import StreamingJob
 from probelake.streaming.log_jobs import ClosedOutages, DownAlerts, Rollups, Totals
-from probelake.streaming.monitor import Monitor
+from probelake.streaming.monitor import Monitor, TextMonitor
 from probelake.streaming.replay import replay
 
 
@@ -29,6 +32,33 @@ def monitor_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_target_reports(store.read(), f"{folder}/reports", coarse="day")
 
 
+def log_store_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each line is after a backfill of three days, live monitoring that overlaps it, archiving and a restart."""
+    log, feed = read_tables(spark, data_dir, "probe_log", "probe_feed")
+    folder = scratch_folder(spark, "monitor")
+    store = LogStore(spark, f"{folder}/log")
+    store.load(log)
+    received = exact_seconds(F.col("received_at"))
+    store.append(feed.where(received < feed.select(F.min(received) + 3 * DAY).scalar()))
+    replay(Monitor(spark, folder, store), feed, "probe_feed", in_between=store.archive_old_lines)
+    return store.whereabouts()
+
+
+def monitor_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor onto exported text logs, publish each one's list of outages, and read back logs, echoes and reports."""
+    folder = scratch_folder(spark, "monitor")
+    export_log(read_table(spark, data_dir, "probe_log"), f"{folder}/logs")
+    monitor = TextMonitor(spark, folder)
+    logs = _replay(monitor, data_dir, "probe_feed")
+    publish_target_reports(logs.withColumnRenamed("line_no", "seq"), f"{folder}/reports")
+    reports = read_target_reports(spark, f"{folder}/reports")
+    return (
+        logs.selectExpr("target", "'log' AS output", "line_no", "line AS text")
+        .union(read_export(spark, monitor.echo).selectExpr("target", "'echo'", "line_no", "line"))
+        .union(reports.selectExpr("target", "'report'", "line_no", "text"))
+    )
+
+
 def stream_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each outage of the growing log as soon as its recovery arrives."""
     return _replay(ClosedOutages(spark, scratch_folder(spark, "outages")), data_dir, "probe_log")

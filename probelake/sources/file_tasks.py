@@ -24,7 +24,7 @@ from probelake.functions.files import BAD_ENCODING, NO_BODY
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILE = {"location": pa.string(), "file_path": pa.string(), "volume": pa.int64()}
+_FILE = {"location": pa.string(), "file_path": pa.string()}
 _RANGE = {"start": pa.int64(), "end": pa.int64()}
 FILE_SCHEMA = pa.schema({**_FILE, "size": pa.int64()})
 BLOCK_SCHEMA = pa.schema({**_FILE, **_RANGE, "lines": pa.int64(), "checksum": pa.int64(), "reason": pa.string()})
@@ -34,9 +34,15 @@ _BATCH_BYTES = 8 << 20
 _LINE_ENDING = re.compile(rb"\r\n|\r|\n")
 
 # Marks in names on disk. Each holds a character that never survives escaping, so they are unambiguous.
-_EMPTY, _NO_EXTENSION, _CONTINUED, _VOLUME = "=", ".@", "+/+", "~"
+_EMPTY, _NO_EXTENSION, _CONTINUED = "=", ".@", "+/+"
 _LONGEST_NAME = 200
 
+# A flat set of names is dealt into this many drawers, the folders "~00" to "~ff", so that tasks can share its listing.
+DRAWERS = 256
+_DRAWER = "~[0-9a-f]{2}/"
+_PART = r"part-\d{10}-\d{10}\.txt"
+_PART_OF_LOG = re.compile(rf"(?s)((?:.*/)?){_DRAWER}(.+)/{_PART}")
+
 
 def open_folder(uri: str) -> tuple[FileSystem, str]:
     """The file system and path behind a Hadoop-style address."""
@@ -47,6 +53,7 @@ def escape_path(path: str, nested: bool = True) -> str:
     """Spell any text as a relative path that is safe on every file system, even one blind to case.
 
     With ``nested``, slashes make folders. Only files have a dot, so none is named like a folder.
+    Without it, the text is one name in the drawer that its hash picks.
     """
 
     def escape(name: str, unsafe: str) -> str:
@@ -58,22 +65,35 @@ def escape_path(path: str, nested: bool = True) -> str:
     *folders, name = path.split("/") if nested else [path]
     name = escape(name, r"^\.|[^a-z0-9._-]")
     names = [*(escape(folder, "[^a-z0-9_-]") for folder in folders), name if "." in name else name + _NO_EXTENSION]
-    return "/".join(map(shorten, names))
+    return ("" if nested else f"~{crc32(path.encode()) % DRAWERS:02x}/") + "/".join(map(shorten, names))
 
 
-def unescape_path(location: str) -> tuple[str, int]:
-    """The path and volume number behind a name that `write_files` chose."""
-    name, _, volume = location.partition(_VOLUME)
+def unescape_path(location: str) -> str:
+    """The text behind a spelling of `escape_path`."""
+    name = re.sub(f"^{_DRAWER}", "", location)
     for mark in (_CONTINUED, _NO_EXTENSION, _EMPTY):
         name = name.replace(mark, "")
-    return unquote(name), int(volume or 0)
+    return unquote(name)
+
+
+def find_text(uri: str, name: str) -> list[dict]:
+    """Rows of `FILE_SCHEMA` for one text of a folder: the file of that name, or all parts of the log of that name."""
+    system, root = open_folder(uri)
+    for location in (escape_path(name, nested=False), name):
+        found = [system.get_file_info(f"{root}/{location}")]
+        if found[0].type == FileType.Directory:
+            entries = system.get_file_info(FileSelector(found[0].path))
+            found = [entry for entry in entries if re.fullmatch(_PART, entry.base_name)]
+        if files := [(posixpath.relpath(entry.path, root), name, entry.size) for entry in found if entry.is_file]:
+            return [dict(zip(FILE_SCHEMA.names, file)) for file in files]
+    return []
 
 
 def plan_listing(uri: str, tasks: int) -> list[tuple[str, bool]]:
     """Descend until there are folders enough for ``tasks``; gives (folder, whether to recurse)."""
     system, root = open_folder(uri)
     passed, level = [], [root]
-    while level and len(level) < tasks:
+    while level and len(level) < min(tasks, DRAWERS // 2):
         passed += level
         entries = (entry for folder in level for entry in system.get_file_info(FileSelector(folder)))
         level = [entry.path for entry in entries if entry.type == FileType.Directory]
@@ -89,8 +109,7 @@ def list_files(folders: Iterator[pa.RecordBatch], uri: str, escaped: bool) -> It
             for entry in system.get_file_info(FileSelector(row["folder"], recursive=row["recursive"])):
                 if entry.is_file:
                     location = posixpath.relpath(entry.path, root)
-                    path, volume = unescape_path(location) if escaped else (location, 0)
-                    files.append({"location": location, "file_path": path, "volume": volume, "size": entry.size})
+                    files.append({"location": location, "file_path": _text_at(location, escaped), "size": entry.size})
             yield pa.RecordBatch.from_pylist(files, FILE_SCHEMA)
 
 
@@ -133,31 +152,42 @@ def read_blocks(blocks: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Recor
     yield pa.RecordBatch.from_pylist(texts, TEXT_SCHEMA)
 
 
-def write_files(pieces: Iterator[pa.RecordBatch], uri: str, nested: bool) -> Iterator[pa.RecordBatch]:
-    """Write sorted rows of (file_path, volume, body) into a draft folder, and give each file's name.
+def write_files(pieces: Iterator[pa.RecordBatch], uri: str, nested: bool, workspace: str) -> Iterator[pa.RecordBatch]:
+    """Write sorted rows of (file_path, part, body) into a folder, and give each file's name.
 
-    A file is written beside the draft and moved in when whole, so attempts never mix.
+    With an empty part the path is a file, and otherwise a folder that gets the part as a file. A
+    file is written in the workspace and moved in when whole, so attempts never mix. One that is
+    there already stays, and it is an error if its size differs.
     """
-    system, root = open_folder(uri)
-    for (path, volume), runs in groupby(_runs_by_file(pieces), key=lambda run: run[0]):
-        attempt = f"{root}-attempt-{uuid4().hex}"
+    (system, root), (_, attempts) = open_folder(uri), open_folder(workspace)
+    for (path, part), runs in groupby(_runs_by_file(pieces), key=lambda run: run[0]):
+        attempt, location = f"{attempts}/{uuid4().hex}", f"{root}/{escape_path(path, nested)}/{part}".rstrip("/")
         with system.open_output_stream(attempt, compression=None) as file:
-            for _, content in runs:
-                file.write(content)
-        location = f"{root}/{escape_path(path, nested)}" + (f"{_VOLUME}{volume:08d}" if volume else "")
-        system.create_dir(posixpath.dirname(location))
-        system.move(attempt, location)
+            size = sum(file.write(content) for _, content in runs)
+        existing = system.get_file_info(location)
+        if existing.type == FileType.NotFound:
+            system.create_dir(posixpath.dirname(location))
+            system.move(attempt, location)
+        elif existing.size != size:
+            raise FileExistsError(location)
         yield pa.record_batch({"location": [location]})
 
 
-def _runs_by_file(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
+def _text_at(location: str, escaped: bool) -> str:
+    """The path of the text that a file holds, or holds a part of."""
+    if part := _PART_OF_LOG.fullmatch(location):
+        return part[1] + unescape_path(part[2])
+    return unescape_path(location) if escaped else location
+
+
+def _runs_by_file(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], pa.Buffer]]:
     """Join the bodies of neighbouring rows that belong to one file."""
     for batch in pieces:
-        paths, volumes, bodies = batch["file_path"], batch["volume"], batch["body"]
-        ends = sorted({end for column in (paths, volumes) for end in pc.run_end_encode(column).run_ends.to_pylist()})
+        paths, parts, bodies = batch["file_path"], batch["part"], batch["body"]
+        ends = sorted({end for column in (paths, parts) for end in pc.run_end_encode(column).run_ends.to_pylist()})
         contents = pc.binary_join(pa.ListArray.from_arrays([0, *ends], bodies), pa.scalar(b"", bodies.type))
         for end, content in zip(ends, contents):
-            yield (paths[end - 1].as_py(), volumes[end - 1].as_py()), content.as_buffer()
+            yield (paths[end - 1].as_py(), parts[end - 1].as_py()), content.as_buffer()
 
 
 def _next_line_start(file: pa.NativeFile, position: int, size: int, step: int = 4096) -> int:

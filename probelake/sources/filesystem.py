@@ -2,7 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,10 +25,20 @@ class Folder:
         """Whether anything lies at this path."""
         return self._system.exists(self._path)
 
-    def children_holding(self, file_name: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file of this name."""
-        found = self._system.globStatus(self._to_path(self._path, f"*/{file_name}")) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+    def holds(self, name: str) -> bool:
+        """Whether anything lies at this path below the folder."""
+        return self._system.exists(self._to_path(self._path, name))
+
+    def write_note(self, name: str, text: str) -> None:
+        """Put a small text file at this path below the folder."""
+        with closing(self._system.create(self._to_path(self._path, name))) as file:
+            file.write(text.encode())
+
+    def read_notes(self, pattern: str) -> Iterator[str]:
+        """The text of each small file whose path below the folder matches a glob."""
+        for status in self._system.globStatus(self._to_path(self._path, pattern)) or []:
+            with closing(self._system.open(status.getPath())) as file:
+                yield file.readAllBytes().decode()
 
     def rename(self, destination: "Folder") -> None:
         """Move the folder to a path that is still free."""
@@ -37,9 +47,9 @@ class Folder:
         if not self._system.rename(self._path, destination._path):
             raise OSError(f"could not move {self.uri} to {destination.uri}")
 
-    def create(self) -> None:
-        """Create the folder, which must be new."""
-        if self.exists():
+    def create(self, may_exist: bool = False) -> None:
+        """Create the folder, which must be new unless it ``may_exist``."""
+        if not may_exist and self.exists():
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
 

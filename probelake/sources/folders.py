@@ -1,5 +1,11 @@
-"""Folder trees of text files, read and written in parallel whatever the size of one file."""
+"""Folder trees of texts, read and written in parallel whatever the size of one text.
 
+A collected log and a report are each one file. A log that this library writes is always a folder
+of ordered parts, ``~<drawer>/<name>/part-<addition>-<part>.txt``, so that many tasks can write it
+and later runs can extend it. Every reader takes such a folder, wherever it lies, as one text.
+"""
+
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -13,11 +19,11 @@ from probelake.functions import files
 from probelake.functions.frames import before
 from probelake.partitioning import spread, task_count
 from probelake.sources import file_tasks
-from probelake.sources.filesystem import Folder, publishing
+from probelake.sources.filesystem import Folder, TemporaryFolder, publishing
 from probelake.sources.scratch import materialize
 
 BLOCK_BYTES = 2 << 20
-VOLUME_LINES = 500_000
+PART_LINES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,7 @@ class TextFolder:
         """List and validate a tree.
 
         ``expected`` lists each ``file_path`` that should be there; those missing count as
-        unreadable. Set ``escaped`` for a tree that this module wrote.
+        unreadable. Set ``escaped`` for a tree of single files that this module wrote.
         """
         uri = Folder(spark, path).uri
         folders, recursive = zip(*file_tasks.plan_listing(uri, task_count(spark)))
@@ -54,14 +60,11 @@ class TextFolder:
 
     @classmethod
     def open_file(cls, spark: SparkSession, folder: str, name: str, block_bytes: int = BLOCK_BYTES) -> "TextFolder":
-        """Validate a single file of a folder, without listing the others."""
+        """Validate a single text of a folder, without listing the others."""
         uri = Folder(spark, folder).uri
-        system, root = file_tasks.open_folder(uri)
-        entry = system.get_file_info(f"{root}/{name}")
-        if not entry.is_file:
+        if not (found := file_tasks.find_text(uri, name)):
             raise FileNotFoundError(f"{folder}/{name}")
-        row = {"location": name, "file_path": name, "volume": 0, "size": entry.size}
-        listing = spark.createDataFrame(pa.Table.from_pylist([row], file_tasks.FILE_SCHEMA))
+        listing = spark.createDataFrame(pa.Table.from_pylist(found, file_tasks.FILE_SCHEMA))
         return cls._inspect(uri, listing, None, block_bytes)
 
     @classmethod
@@ -72,7 +75,7 @@ class TextFolder:
         if expected is not None:
             blocks = blocks.unionByName(expected.select("file_path"), allowMissingColumns=True)
         whole_file = Window.partitionBy("file_path")
-        lines_before = F.sum("lines").over(before(whole_file.orderBy("volume", "start")))
+        lines_before = F.sum("lines").over(before(whole_file.orderBy("location", "start")))
         is_missing = F.count("location").over(whole_file) == 0
         reason = F.when(is_missing, files.NO_BODY).otherwise(F.max("reason").over(whole_file))
         placed = blocks.withColumns({"first_seq": F.coalesce(lines_before, F.lit(0)) + 1, "reason": reason})
@@ -103,37 +106,50 @@ class TextFolder:
 
 def unpack_files(contents: DataFrame, destination: str) -> TextFolder:
     """Restore rows of ``(file_path, body)`` as a new folder tree, and open it."""
-    pieces = contents.where(F.col("body").isNotNull()).withColumn("volume", F.lit(0))
-    _publish(pieces, destination, nested=True)
+    with publishing(contents.sparkSession, destination) as draft:
+        _write(contents.where(F.col("body").isNotNull()).withColumn("part", F.lit("")), draft, nested=True)
     return TextFolder.open(contents.sparkSession, destination, expected=contents, escaped=True)
 
 
-def publish_texts(
-    lines: DataFrame,
-    destination: str,
-    all_paths: DataFrame | None = None,
-    nested: bool = True,
-    volume_lines: int = VOLUME_LINES,
-) -> None:
-    """Write rows of ``(file_path, line_no, text)`` as a new folder of ordered UTF-8 texts.
+def publish_texts(lines: DataFrame, destination: str, all_paths: DataFrame | None = None, nested: bool = True) -> None:
+    """Write rows of ``(file_path, line_no, text)`` as a new folder with one ordered UTF-8 file for each path.
 
     The folder appears only when complete. Each ``file_path`` in ``all_paths`` gets a file even
-    if it has no lines. A text of more than ``volume_lines`` lines continues in ``<name>~00000001``
-    and so on, each volume written by its own task; `TextFolder` reads them back as one file.
+    if it has no lines.
     """
-    volume = F.floor((F.col("line_no") - 1) / volume_lines)
-    pieces = lines.select("file_path", "line_no", volume.alias("volume"), F.concat("text", F.lit("\n")).alias("body"))
+    pieces = lines.select("file_path", F.col("line_no").alias("position"), _with_ending().alias("body"))
     if all_paths is not None:
-        nothing = {"line_no": F.lit(0), "volume": F.lit(0), "body": F.lit("")}
-        pieces = pieces.unionByName(all_paths.select("file_path").withColumns(nothing))
-    ordered = spread(pieces, "file_path", "volume").sortWithinPartitions("file_path", "volume", "line_no")
-    _publish(ordered, destination, nested)
+        pieces = pieces.unionByName(all_paths.selectExpr("file_path", "0 AS position", "'' AS body"))
+    with publishing(lines.sparkSession, destination) as draft:
+        _write(_by_file(pieces.withColumn("part", F.lit(""))), draft, nested)
+
+
+def extend_logs(lines: DataFrame, folder: str, addition: int) -> None:
+    """Add rows of ``(file_path, part, position, text)`` to the logs of those names in a folder.
+
+    A log reads in the order of additions, then of parts, then of positions. Each part, of about
+    `PART_LINES` lines, is written by one task. Making the same addition again completes it.
+    """
+    name = F.format_string("part-%010d-%010d.txt", F.lit(addition), "part")
+    _write(_by_file(lines.withColumns({"part": name, "body": _with_ending()})), folder, nested=False)
+
+
+def _with_ending() -> Column:
+    return F.concat("text", F.lit("\n"))
+
+
+def _by_file(pieces: DataFrame) -> DataFrame:
+    return spread(pieces, "file_path", "part").sortWithinPartitions("file_path", "part", "position")
 
 
-def _publish(pieces: DataFrame, destination: str, nested: bool) -> None:
-    with publishing(pieces.sparkSession, destination) as draft:
-        write = partial(file_tasks.write_files, uri=Folder(pieces.sparkSession, draft).uri, nested=nested)
-        pieces.select("file_path", "volume", F.col("body").cast("binary")).mapInArrow(write, "location string").count()
+def _write(pieces: DataFrame, folder: str, nested: bool) -> None:
+    spark = pieces.sparkSession
+    workspace = TemporaryFolder(spark, posixpath.dirname(folder.rstrip("/")), "_attempts")
+    try:
+        write = partial(file_tasks.write_files, uri=Folder(spark, folder).uri, nested=nested, workspace=workspace.uri)
+        pieces.select("file_path", "part", F.col("body").cast("binary")).mapInArrow(write, "location string").count()
+    finally:
+        workspace.remove()
 
 
 def _in_tasks(blocks: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:

@@ -1,19 +1,16 @@
 """Written tables that a job can add to safely, on plain Parquet.
 
-Every write goes to a new subfolder and counts once Spark has put ``_SUCCESS`` in it, so a write
-that stops half way is never seen. A write may carry a label, such as a micro-batch's id, and is
-skipped if that label is already there, which makes replays harmless. Nothing is overwritten or
-deleted. A table has one writer at a time.
+Every write is a new subfolder that appears only when complete. It is named by a label, such as a
+micro-batch's id, and is skipped if that name is taken, which makes replays harmless. Writing tests
+a few paths and lists none, so it costs the same at any age. Nothing is overwritten or deleted. A
+table has one writer at a time.
 
 Jobs reach their tables only through these two classes. Where Delta Lake or Iceberg is at hand,
 they are the place to use its appends and MERGE instead.
 """
 
 import re
-from collections.abc import Callable
-from itertools import takewhile
-from typing import NamedTuple
-from uuid import uuid4
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,129 +18,139 @@ from pyspark.sql.types import StructType
 
 from probelake.partitioning import shared
 from probelake.sources.changes import compare
-from probelake.sources.filesystem import Folder
-from probelake.sources.scratch import materialize, scratch_scope
+from probelake.sources.filesystem import Folder, publishing
 
-# The partition column that names a row's write. Later writes have greater names.
+# The partition column that holds the label of a row's write.
 WRITE = "write"
 
-_ADDS, _REPLACES = "add", "all"
-
-
-class _Write(NamedTuple):
-    version: str
-    kind: str
-    attempt: str
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return f"{WRITE}={'_'.join(self)}"
-
-    @classmethod
-    def parse(cls, folder: str) -> "_Write":
-        return cls(*folder.removeprefix(f"{WRITE}=").split("_", 3))
+# Every eighth write of a keyed table absorbs the last eight, every 64th the last 64, and so on.
+FAN_IN = 8
 
 
 class Table:
-    """A table that grows by appended batches."""
+    """A table that grows by labelled writes, each divided into folders by the ``partition`` column, if any."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", partition: str = ""):
         self.spark = spark
         self.path = path
-        self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        self.folder = Folder(spark, path)
+        self.types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         self._stored_schema = f"{schema}, {WRITE} string"
         self._format = file_format
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before the write with that label."""
-        return self.scan(self.folders(before)).drop(WRITE)
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows, all or none."""
-        self._write(rows, _ADDS, label)
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make these rows the table's whole content, in one step."""
-        self._write(rows, _REPLACES, label)
-
-    def create(self) -> None:
-        """Write the table empty unless it exists."""
-        if not self._writes():
-            self.append(self.read())
+        self._partition = partition
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has succeeded."""
-        return any(write.label == label for write in self._writes())
+        return self.folder.holds(f"{WRITE}={_checked(label)}")
 
-    def folders(self, before: str | None = None) -> list[str]:
-        """The folders that make up the table: those from its last replacement on."""
-        writes = list(takewhile(lambda write: write.label != before, self._writes()))
-        first = max((index for index, write in enumerate(writes) if write.kind == _REPLACES), default=0)
-        return [f"{self.path}/{write.folder}" for write in writes[first:]]
-
-    def superseded(self) -> list[str]:
-        """The folders that no longer count. Their owner may delete them once every job has finished."""
-        return sorted({f"{self.path}/{write.folder}" for write in self._writes()} - set(self.folders()))
-
-    def scan(self, folders: list[str]) -> DataFrame:
-        """The rows in some of the table's folders, each with its `WRITE`."""
-        if not folders:
-            nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self._types.items()]
+    def append(self, rows: DataFrame, label: str, note: str = "") -> None:
+        """Add rows, all or none. A ``note`` is kept with them."""
+        if self.has(label):
+            return
+        with publishing(self.spark, f"{self.path}/{WRITE}={label}") as draft:
+            self.conform(rows).write.save(draft, self._format, "append", self._partition or None)
+            if note:
+                Folder(self.spark, draft).write_note("_note", note)
+
+    def notes(self, labels: str) -> list[str]:
+        """The notes of the writes whose label matches a glob."""
+        return list(self.folder.read_notes(f"{WRITE}={labels}/_note"))
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """All rows, or those of one write."""
+        return self.scan(None if label is None else [f"{WRITE}={label}"]).select(*self.types)
+
+    def scan(self, places: Sequence[str] | None = None) -> DataFrame:
+        """The rows in some folders or files below the table's path, or else in all, each with its `WRITE`."""
+        if places is None:
+            places = [""] if self.folder.exists() else []
+        if not places:
+            nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.types.items()]
             return self.spark.range(1).selectExpr(*nulls, f"'' AS {WRITE}").limit(0)
-        return self.spark.read.load(folders, self._format, self._stored_schema, basePath=self.path)
+        paths = [f"{self.path}/{place}" for place in places]
+        return self.spark.read.load(paths, self._format, self._stored_schema, basePath=self.path)
 
-    def _writes(self) -> list[_Write]:
-        return [_Write.parse(name) for name in Folder(self.spark, self.path).children_holding("_SUCCESS")]
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
-        writes = self._writes()
-        if label and any(write.label == label for write in writes):
-            return
-        version = int(writes[-1].version) + 1 if writes else 0
-        write = _Write(f"{version:010d}", kind, uuid4().hex[:8], label)
-        typed = rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items()])
-        writer = typed.write.format(self._format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{write.folder}")
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows with exactly the table's columns and types."""
+        return rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.types.items()])
 
 
 class KeyedTable:
-    """A table with one row per key. A write holds only the changes, and the newest one wins."""
+    """A table with one row per key. A write holds only the changes, and the newest one wins.
+
+    Writes are numbered from 1, and the digits of the latest number in base `FAN_IN` tell which of
+    them still count. A write that absorbs others is sorted by key and gets zones: for each file
+    and value of the first key column, the range of the second. Reading by key opens only the
+    files whose zones match, so old rows cost nothing until something refers to them.
+    """
 
     DELETED = "deleted"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], compact_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str]):
         self.key = key
-        self._changes = Table(spark, path, f"{schema}, {self.DELETED} boolean")
-        self._compact_after = compact_after
+        self._owner, self._position = key[0], key[:2][-1]
+        self._changes = Table(spark, f"{path}/changes", f"{schema}, {self.DELETED} boolean")
+        owner, position = (self._changes.types[name] for name in (self._owner, self._position))
+        self._zones = Table(spark, f"{path}/zones", f"file string, owner {owner}, first {position}, last {position}")
+        self._labels = Folder(spark, f"{path}/labels")
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        version, step = 0, FAN_IN**9
+        while step:
+            if self._changes.has(str(version + step)):
+                version += step
+            else:
+                step //= FAN_IN
+        return version
+
+    def has(self, label: str) -> bool:
+        """Whether a merge with this label has succeeded."""
+        return self._labels.holds(f"label={_checked(label)}") or label in self._changes.notes(str(self.version()))
 
     def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before the write with that label.
+        """The rows as they are now, or without the latest write if that has the label ``before``.
 
-        ``keys``, which holds some or all of the key columns, picks the rows that match it.
+        ``keys`` picks the rows that match one of its own. It has the first key column, and may
+        have more of them, or else inclusive bounds ``low`` and ``high`` for the second. A bound
+        that is missing or null is open.
         """
-        folders = self._changes.folders(before)
-        rows = self._apply(self._changes.scan(folders[:1]), self._newest(folders[1:])).drop(self.DELETED)
-        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+        version = self.version()
+        writes = list(_counting(version - (before in self._changes.notes(str(version)))))
+        if keys is None:
+            # The oldest write is not shuffled as long as the later changes are few enough for Spark to broadcast.
+            oldest, changes = self._changes.scan(_folders(writes[-1:])), self._changes.scan(_folders(writes[:-1]))
+            rows = oldest.join(changes, self.key, "left_anti").unionByName(self._newest(changes, len(writes) - 1))
+        else:
+            rows = self._newest(self._matching(writes, keys), len(writes))
+        return rows.where(f"NOT {self.DELETED}").select(*self._changes.types).drop(self.DELETED)
 
-    def merge(self, changes: DataFrame, label: str = "") -> None:
+    def merge(self, changes: DataFrame, label: str = "", is_bulk: bool = False) -> None:
         """Insert or update one row per key, and delete those whose `DELETED` column is true.
 
-        Every ``compact_after`` writes the whole table is written anew, to keep reads short.
+        A bulk write is sorted and gets its zones at once, as one that absorbs others does.
         """
-        if self.DELETED not in changes.columns:
-            changes = changes.withColumn(self.DELETED, F.lit(False))
-        if len(self._changes.folders()) < self._compact_after:
-            self._changes.append(changes, label)
-        else:
-            stored = self.read().withColumn(self.DELETED, F.lit(False))
-            with scratch_scope():
-                self._changes.replace(self._apply(stored, materialize(changes.select(*stored.columns))), label)
+        if label and self.has(label):
+            return
+        latest = self.version()
+        # A write's own note commits its label. The copy outlives the write's folder.
+        for earlier in self._changes.notes(str(latest)):
+            self._labels.write_note(f"label={earlier}", "")
+        marked = changes if self.DELETED in changes.columns else changes.withColumn(self.DELETED, F.lit(False))
+        rows, name, remaining = self._changes.conform(marked), str(latest + 1), list(_counting(latest + 1))
+        if absorbed := [write for write in _counting(latest) if write not in remaining]:
+            together = self._changes.scan(_folders(absorbed)).unionByName(rows.withColumn(WRITE, F.lit(name)))
+            rows = self._newest(together, len(absorbed) + 1)
+            rows = rows if len(remaining) > 1 else rows.where(f"NOT {self.DELETED}")
+        if not (absorbed or is_bulk):
+            self._changes.append(rows, name, note=label)
+            return
+        self._changes.append(rows.orderBy(*self.key), name, note=label)
+        by_file = self._changes.scan(_folders([name])).groupBy("_metadata.file_name", self._owner)
+        self._zones.append(by_file.agg(F.min(self._position), F.max(self._position)).toDF(*self._zones.types), name)
 
     def accumulate(self, rows: DataFrame, label: str, **aggregates: Callable[[str], Column]) -> None:
-        """Fold rows into the stored row of their key, each column by its aggregate: sum, min or max."""
+        """Fold rows into the stored row of their key, each column by its aggregate, such as sum or max."""
 
         def fold(parts: DataFrame) -> DataFrame:
             return parts.groupBy(*self.key).agg(*[combine(name).alias(name) for name, combine in aggregates.items()])
@@ -156,22 +163,54 @@ class KeyedTable:
         changes = compare(old, new, self.key).where("change != 'kept'")
         self.merge(changes.withColumn(self.DELETED, F.col("change") == "deleted"), label)
 
-    def has(self, label: str) -> bool:
-        """Whether a merge with this label has succeeded."""
-        return self._changes.has(label)
-
     def superseded(self) -> list[str]:
-        """The folders that no longer count. Their owner may delete them once every job has finished."""
-        return self._changes.superseded()
+        """The folders that neither the table nor a replay of its latest write needs. Their owner may delete them."""
+        version = self.version()
+        needless = set(map(str, range(1, version))) - set(_counting(max(version - 1, 0)))
+        tables = self._changes, self._zones
+        return sorted(f"{table.path}/{WRITE}={write}" for table in tables for write in needless if table.has(write))
+
+    def _matching(self, writes: list[str], keys: DataFrame) -> DataFrame:
+        """The changes in these writes that match the keys. A write without zones is read whole."""
+        low, high = (self._position, self._position) if self._position in keys.columns else ("low", "high")
+        wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
+
+        def overlap(first: str, last: str) -> list[str]:
+            tests = [(low, f"{last} >= wanted_{low}"), (high, f"{first} <= wanted_{high}")]
+            return [f"({test}) IS NOT FALSE" for bound, test in tests if bound in keys.columns]
+
+        zoned = [write for write in writes if self._zones.has(write)]
+        places = _folders([write for write in writes if write not in zoned])
+        if zoned:
+            is_needed = F.expr(" AND ".join([f"owner = wanted_{self._owner}", *overlap("first", "last")]))
+            files = self._zones.scan(_folders(zoned)).join(wanted, is_needed, "left_semi").select(WRITE, "file")
+            places += [f"{WRITE}={write}/{file}" for write, file in files.distinct().collect()]
+        equal = [f"{name} = wanted_{name}" for name in self.key if name in keys.columns]
+        is_wanted = F.expr(" AND ".join([*equal, *overlap(self._position, self._position)]))
+        return self._changes.scan(places).join(wanted, is_wanted, "left_semi")
+
+    def _newest(self, changes: DataFrame, writes: int) -> DataFrame:
+        if writes < 2:
+            return changes
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.col(WRITE).cast("long").desc()))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The base is not shuffled as long as the changes are few enough for Spark to broadcast."""
-        unchanged = base.join(changes, self.key, "left_anti").select(*base.columns)
-        return unchanged.drop(WRITE).unionByName(changes.drop(WRITE)).where(f"NOT {self.DELETED}")
 
-    def _newest(self, folders: list[str]) -> DataFrame:
-        changes = self._changes.scan(folders)
-        if len(folders) < 2:
-            return changes
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(WRITE)))
-        return changes.withColumn(WRITE, age).where(f"{WRITE} = 1")
+def _counting(version: int) -> Iterator[str]:
+    """The writes that make up a keyed table of this version, newest first."""
+    span = 1
+    while version:
+        while version % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        yield str(version)
+        version -= span
+
+
+def _folders(labels: Sequence[str]) -> list[str]:
+    return [f"{WRITE}={label}" for label in labels]
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
+    return label

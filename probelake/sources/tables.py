@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     # The stored log. seq is a line's position in its target's log, unique there and the only order.
     "probe_log": "target string, seq bigint, line string",
+    # The same for long-haul links, which are watched for hours on end.
+    "trunk_log": "target string, seq bigint, line string",
     # Raw probe output as delivered: possibly late, out of order or more than once.
     "probe_feed": "target string, seq bigint, observed_at timestamp_ntz, message string, received_at timestamp_ntz",
     # Text logs collected from the monitoring machines. body is null if it could not be fetched.

@@ -1,99 +1,70 @@
 """Jobs straight on the raw feed, where messages come late, out of order and twice.
 
 No message is too late for them, so they use no watermark. What they must remember lies in
-written tables, of which a batch reads only the part that its messages can affect.
+written tables, keyed by target and by number or time. A batch reads only the files that hold
+what its own targets' messages can affect, so one stray target does not widen the reads of others.
 """
 
-from abc import abstractmethod
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions import clock
 from probelake.functions import lines as parse
 from probelake.functions.wording import percent
-from probelake.operators.feed import REJECTED_SCHEMA, accepted, rejected
 from probelake.operators.inventory import with_listing
 from probelake.operators.logs import with_flags
 from probelake.operators.outages import MIN_FAILS, OUTAGE_SCHEMA, check_min_fails, outages_among
+from probelake.operators.progress import resume
 from probelake.operators.spans import merge_spans
-from probelake.operators.streaks import COMPACT_SCHEMA, arrange, compact, is_loss, is_probe, is_reply
+from probelake.operators.streaks import COMPACT_SCHEMA, compact, is_loss, is_probe, is_reply
 from probelake.partitioning import shared
-from probelake.sources.scratch import materialize, materialize_measuring
+from probelake.sources.scratch import materialize
 from probelake.sources.store import KeyedTable, Table
-from probelake.streaming.intake import BLOCK_BITS, stamped_first_copies
-from probelake.streaming.job import Batch, StreamingJob
-
-
-class FeedJob(StreamingJob):
-    """A job that meets each accepted message once, and sets the others aside in ``rejected``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.rejected = Table(spark, f"{folder}/rejected", REJECTED_SCHEMA)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stamped_first_copies(stream)
-
-    def apply(self, batch: Batch) -> None:
-        # Written once, the batch can be read many times without running the stateful step again,
-        # and in the job's own session, where adaptive execution is at work.
-        messages = materialize(batch.rows, self.spark)
-        self.rejected.append(rejected(messages), batch.label)
-        self.update(batch._replace(rows=accepted(messages)))
-
-    @abstractmethod
-    def update(self, batch: Batch) -> None:
-        """Take in new accepted messages: ``target``, ``seq``, ``time`` and ``line``."""
+from probelake.streaming.job import Batch, FeedJob
 
 
 class FeedOutages(FeedJob):
     """An outage table that is revised as late messages create, extend, split or close outages.
 
-    Nothing before a reply can be changed by messages after it. So a batch works out a target's
-    outages again only from an anchor, a reply below its first new message, and reads only the
-    batches that reach beyond the anchor. An index with one row per 4,096 messages finds both.
+    A batch works out a target's runs of losses again only from its first new probe on. Of all that
+    came before, only the run in progress at that point matters, and a count stands in for it. So
+    a target that has been down for months costs no more than a healthy one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_fails: int = MIN_FAILS):
         super().__init__(spark, folder)
         self.min_fails = check_min_fails(min_fails)
         self.outages = KeyedTable(spark, f"{folder}/outages", OUTAGE_SCHEMA, ["target", "start_seq"])
-        self._streaks = Table(spark, f"{folder}/streaks", f"arrival bigint, {COMPACT_SCHEMA}")
-        schema = "target string, block bigint, arrival bigint, last_seq bigint, last_reply bigint"
-        self._index = KeyedTable(spark, f"{folder}/index", schema, ["target", "block"])
+        self._streaks = KeyedTable(spark, f"{folder}/streaks", COMPACT_SCHEMA, ["target", "seq"])
+        self._closed_runs = KeyedTable(spark, f"{folder}/closed_runs", OUTAGE_SCHEMA, ["target", "end_seq"])
+        self._open_runs = KeyedTable(spark, f"{folder}/open_runs", OUTAGE_SCHEMA, ["target"])
 
     def update(self, batch: Batch) -> None:
-        arrival = F.col("arrival")
-        probes = compact(batch.rows).where(is_probe())
-        self._streaks.append(probes.withColumn("arrival", F.lit(batch.number)), batch.label)
-        new = self._streaks.read().where(arrival == batch.number)
-        anchors, first_arrival = materialize_measuring(self._anchors(new, batch.label), F.min(arrival))
-        anchors = anchors.drop("arrival")
-        recent = self._streaks.read().where(arrival >= first_arrival).join(anchors, "target")
-        found = outages_among(arrange(recent.where(_after_anchor("seq"))), self.min_fails)
-        stored = self.outages.read().join(anchors, "target").where(_after_anchor("start_seq"))
-        self.outages.revise(stored, found, batch.label)
-        entries = new.withColumns(
-            {"block": F.shiftright("seq", BLOCK_BITS), "last_reply": F.when(is_reply(), F.col("last_seq"))}
+        label, new = batch.label, materialize(compact(batch.rows).where(is_probe()))
+        reach = new.groupBy("target").agg(F.min("seq").alias("low"))
+        later = self._streaks.read(label, reach)
+        old = materialize(self._closed_runs.read(label, reach).union(self._open_runs.read(label, reach.drop("low"))))
+        runs = materialize(outages_among(resume(new.unionByName(later), self._rewound(old, later)), min_fails=1))
+        is_open, is_outage = F.col("is_open"), F.col("fails") >= self.min_fails
+        self.side_by_side(
+            lambda: self._streaks.merge(new, label),
+            lambda: self._closed_runs.revise(old.where(~is_open), runs.where(~is_open), label),
+            lambda: self._open_runs.revise(old.where(is_open), runs.where(is_open), label),
+            lambda: self.outages.revise(old.where(is_outage), runs.where(is_outage), label),
         )
-        self._index.accumulate(entries, batch.label, arrival=F.min, last_seq=F.max, last_reply=F.max)
 
     def result(self) -> DataFrame:
         return self.outages.read()
 
-    def _anchors(self, new: DataFrame, label: str) -> DataFrame:
-        """Per target with new probes: its ``anchor``, if any, and the first ``arrival`` that goes beyond it."""
-        firsts = new.groupBy("target", "arrival").agg(F.min("seq").alias("first_new"))
-        known = self._index.read(before=label).join(firsts.drop("arrival"), "target")
-        anchors = known.where("last_reply < first_new").groupBy("target").agg(F.max("last_reply").alias("anchor"))
-        return (
-            known.select("target", "arrival", "last_seq")
-            .unionByName(firsts.withColumnRenamed("first_new", "last_seq"))
-            .join(anchors, "target", "left")
-            .where(_after_anchor("last_seq"))
-            .groupBy("target", "anchor")
-            .agg(F.min("arrival").alias("arrival"))
+    @staticmethod
+    def _rewound(runs: DataFrame, later: DataFrame) -> DataFrame:
+        """Cursors for what is left of each target's earliest run once the later streaks' losses are taken out."""
+        undone = later.where(is_loss()).selectExpr("target", "-lines AS fails")
+        first_loss = F.min_by(F.struct("start_seq", "start_ts"), "start_seq").alias("run")
+        rest = runs.unionByName(undone, allowMissingColumns=True).groupBy("target")
+        begun = rest.agg(F.sum("fails").alias("fails"), first_loss)
+        return begun.where("fails > 0").selectExpr(
+            "target", "fails", "run.*", "run.start_seq AS last_seq", "run.start_ts AS last_ts"
         )
 
 
@@ -109,14 +80,15 @@ class StatusBoard(FeedJob):
         self.min_fails = check_min_fails(min_fails)
         schema = (
             "target string, state string, fails bigint, last_seq bigint, last_probe_at timestamp_ntz,"
-            " last_ok_at timestamp_ntz"
+            " last_ok_at timestamp_ntz, recent_from bigint"
         )
         self.board = KeyedTable(spark, f"{folder}/board", schema, ["target"])
         self._recent = KeyedTable(spark, f"{folder}/recent", COMPACT_SCHEMA, ["target", "seq"])
 
     def update(self, batch: Batch) -> None:
         new = shared(compact(batch.rows).where(is_probe()))
-        old = self._recent.read(before=batch.label, keys=new.select("target").distinct())
+        reach = self.board.read(before=batch.label).selectExpr("target", "recent_from AS low")
+        old = self._recent.read(batch.label, new.select("target").distinct().join(reach, "target", "left"))
         streaks = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
         replies = streaks.where(is_reply()).groupBy("target").agg(F.max("seq").alias("newest_reply"))
         is_new, overtaken = F.col("is_new"), F.col(KeyedTable.DELETED)
@@ -125,11 +97,13 @@ class StatusBoard(FeedJob):
             .withColumn(KeyedTable.DELETED, (F.col("seq") < F.col("newest_reply")).eqNullSafe(True))
             .where(~(is_new & overtaken))
         )
-        self._recent.merge(marked.where(is_new | overtaken), batch.label)
-        self.board.merge(self._states(marked.where(~overtaken)), batch.label)
+        self.side_by_side(
+            lambda: self._recent.merge(marked.where(is_new | overtaken), batch.label),
+            lambda: self.board.merge(self._states(marked.where(~overtaken)), batch.label),
+        )
 
     def result(self) -> DataFrame:
-        return self.board.read()
+        return self.board.read().drop("recent_from")
 
     def _states(self, recent: DataFrame) -> DataFrame:
         fails, at = F.sum("lost"), clock.to_timestamp(clock.stamp_seconds(F.col("last_stamp")))
@@ -139,6 +113,7 @@ class StatusBoard(FeedJob):
             F.max("last_seq").alias("last_seq"),
             F.max_by(at, "seq").alias("last_probe_at"),
             F.max(F.when(is_reply(), at)).alias("last_ok_at"),
+            F.min("seq").alias("recent_from"),
         )
 
 
@@ -178,9 +153,9 @@ class MonitorActivity(FeedJob):
         time = F.col("time")
         slots = batch.rows.groupBy("target", clock.floor_to(time, self.max_gap + 1).alias("slot"))
         bursts = slots.agg(F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("messages"))
-        bursts, earliest = materialize_measuring(bursts.drop("slot"), F.min("start"))
-        in_reach = F.col("active_to") >= clock.to_timestamp(F.lit(earliest).cast("long") - self.max_gap)
-        stored = self.stretches.read(keys=bursts.select("target")).where(in_reach)
+        bursts = materialize(bursts.drop("slot"))
+        reach = bursts.groupBy("target").agg(clock.to_timestamp(F.min("start") - self.max_gap).alias("low"))
+        stored = self.stretches.read(keys=reach)
         start, end = (clock.whole_seconds(F.col(name)) for name in ("active_from", "active_to"))
         spans = bursts.unionByName(stored.select("target", start.alias("start"), end.alias("end"), "messages"))
         merged = merge_spans(materialize(spans), ["target"], self.max_gap, sums=["messages"]).select(
@@ -206,17 +181,18 @@ class LateReplies(FeedJob):
             f"{folder}/pairs",
             "target string, loss_seq bigint, reply_seq bigint, icmp_seq int, delay_seconds bigint",
         )
-        schema = "arrival bigint, target string, seq bigint, time bigint, icmp_seq int, is_waiting boolean"
-        self._packets = Table(spark, f"{folder}/packets", schema)
+        schema = "target string, time bigint, seq bigint, icmp_seq int, is_waiting boolean"
+        self._packets = KeyedTable(spark, f"{folder}/packets", schema, ["target", "time", "seq"])
 
     def update(self, batch: Batch) -> None:
-        line = F.col("line")
+        line, delay = F.col("line"), self.max_delay
         is_waiting = F.when(parse.status(line) == parse.OK, False).when(parse.loss_reason(line) == "no_answer", True)
-        parsed = {"arrival": F.lit(batch.number), "icmp_seq": parse.icmp_seq(line), "is_waiting": is_waiting}
-        self._packets.append(batch.rows.withColumns(parsed), batch.label)
-        packets = self._packets.read().withColumn("is_new", F.col("arrival") == batch.number)
-        reach = packets.where("is_new").select(F.min("time") - self.max_delay, F.max("time") + self.max_delay).first()
-        self.pairs.append(self._new_pairs(packets.where(F.col("time").between(*reach))), batch.label)
+        parsed = [parse.icmp_seq(line).alias("icmp_seq"), is_waiting.alias("is_waiting")]
+        new = materialize(batch.rows.select("target", "time", "seq", *parsed)).dropna()
+        reach = new.groupBy("target").agg((F.min("time") - delay).alias("low"), (F.max("time") + delay).alias("high"))
+        earlier = self._packets.read(batch.label, reach).withColumn("is_new", F.lit(False))
+        pairs = self._new_pairs(earlier.unionByName(new.withColumn("is_new", F.lit(True))))
+        self.side_by_side(lambda: self.pairs.append(pairs, batch.label), lambda: self._packets.merge(new, batch.label))
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -234,7 +210,3 @@ class LateReplies(FeedJob):
             .where(F.col("delay_seconds").between(0, self.max_delay))
             .selectExpr("target", "loss.seq AS loss_seq", "reply.seq AS reply_seq", "icmp_seq", "delay_seconds")
         )
-
-
-def _after_anchor(seq: str) -> Column:
-    return F.col("anchor").isNull() | (F.col(seq) > F.col("anchor"))

@@ -1,12 +1,19 @@
 """What all streaming jobs share: a checkpoint, and writes that a replay cannot repeat."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from probelake.sources.scratch import scratch_scope
+from probelake.operators.feed import REJECTED_SCHEMA, accepted, rejected
+from probelake.sources.ledger import Ledger
+from probelake.sources.scratch import materialize, scratch_scope
+from probelake.sources.store import Table
 
 
 class Batch(NamedTuple):
@@ -52,3 +59,35 @@ class StreamingJob(ABC):
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             self.apply(Batch(rows, number, f"{query_id}-{number}"))
+
+    def side_by_side(self, *steps: Callable[[], object]) -> None:
+        """Run independent steps at once, as a small write leaves most cores idle. Fails only after all have ended."""
+        inheriting = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(len(steps)) as pool:
+            outcomes = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+        for outcome in outcomes:
+            outcome.result()
+
+
+class FeedJob(StreamingJob):
+    """A job on the raw feed that meets each accepted message once, and sets the others aside in ``rejected``.
+
+    Batches must come in the order of ``received_at``; within one, rows may come in any order.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.rejected = Table(spark, f"{folder}/rejected", REJECTED_SCHEMA)
+        self._taken = Ledger(spark, f"{folder}/taken")
+
+    def apply(self, batch: Batch) -> None:
+        messages = materialize(self._taken.new_messages(batch.rows, before=batch.label), self.spark)
+        self.side_by_side(
+            lambda: self._taken.record(messages, batch.label),
+            lambda: self.rejected.append(rejected(messages), batch.label),
+            lambda: self.update(batch._replace(rows=accepted(messages))),
+        )
+
+    @abstractmethod
+    def update(self, batch: Batch) -> None:
+        """Take in new accepted messages: ``target``, ``seq``, ``received_at``, ``time`` and ``line``."""

@@ -1,37 +1,73 @@
-"""The monitor job: from a live feed of probe output to the stored log."""
+"""The monitor jobs: from a live feed of probe output to a log store, or to plain text logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import takewhile
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from probelake.functions.clock import whole_seconds
+from probelake.functions.files import log_name
+from probelake.functions.frames import before
 from probelake.jobs.log_store import LogStore
-from probelake.operators.feed import accepted, rejected
-from probelake.sources.scratch import materialize
+from probelake.jobs.transfer import read_export
+from probelake.sources import folders
+from probelake.sources.filesystem import Folder
 from probelake.sources.store import Table
-from probelake.sources.tables import SCHEMAS
-from probelake.streaming.intake import stamped_first_copies
-from probelake.streaming.job import Batch, StreamingJob
+from probelake.streaming.job import Batch, FeedJob, StreamingJob
 
 
 class Monitor(StreamingJob):
-    """Stamp each message and append it to a log store and, as JSON text for people, to ``echo``.
+    """Stamp each message and append it to a log store and, as plain lines for people to follow, to ``echo``.
 
-    Messages that cannot be one log line go to the store's ``rejected`` table with the reason.
+    Messages that cannot be one log line are set aside in the store with the reason. The store
+    passes over what it has met before, so a replayed batch and an overlapping backfill add nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, store: LogStore):
         super().__init__(spark, folder)
         self.store = store
-        self.echo = Table(spark, f"{folder}/echo", SCHEMAS["probe_log"], "json")
-        store.lines.create()
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stamped_first_copies(stream)
+        self.echo = Table(spark, f"{folder}/echo", "line string", "text")
+        store.lines.folder.create(may_exist=True)
 
     def apply(self, batch: Batch) -> None:
-        messages = materialize(batch.rows, self.spark)
-        lines = accepted(messages)
-        self.store.rejected.append(rejected(messages), batch.label)
-        self.store.append_live(lines, batch.label)
-        self.echo.append(lines, batch.label)
+        self.store.append_live(batch.rows)
+        # After a stop, the write before this one may still want its echo.
+        unechoed = takewhile(lambda label: not self.echo.has(label), self.store.live_writes())
+        for label in reversed(list(unechoed)):
+            self.echo.append(self.store.read_live(label), label)
 
     def result(self) -> DataFrame:
         return self.store.read_live()
+
+
+class TextMonitor(FeedJob):
+    """Append each message's line to its target's text in ``logs`` and in ``echo``, in the order of arrival.
+
+    Both folders are laid out like an export, and ``logs`` may begin as one. A batch adds parts to
+    the texts that it touches, and a replay of it makes the very same parts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.logs, self.echo = f"{folder}/logs", f"{folder}/echo"
+        for texts in (self.logs, self.echo):
+            Folder(spark, texts).create(may_exist=True)
+
+    def update(self, batch: Batch) -> None:
+        lines = batch.rows.withColumn("second", whole_seconds(F.col("received_at")))
+        lines_before = F.sum("count").over(before(Window.partitionBy("target").orderBy("second")))
+        part = F.floor(F.coalesce(lines_before, F.lit(0)) / folders.PART_LINES)
+        parts = lines.groupBy("target", "second").count().withColumn("part", part)
+        texts = lines.join(parts, ["target", "second"]).select(
+            log_name(F.col("target")).alias("file_path"),
+            "part",
+            F.struct("received_at", "seq").alias("position"),
+            F.col("line").alias("text"),
+        )
+        self.side_by_side(
+            lambda: folders.extend_logs(texts, self.logs, batch.number + 1),
+            lambda: folders.extend_logs(texts, self.echo, batch.number + 1),
+        )
+
+    def result(self) -> DataFrame:
+        return read_export(self.spark, self.logs)

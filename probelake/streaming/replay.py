@@ -1,5 +1,7 @@
 """Streams from a landing folder, and backfills that deliver a stored table to one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,14 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def replay(job: StreamingJob, rows: DataFrame, table: str, deliveries: int = 2) -> DataFrame:
+def replay(
+    job: StreamingJob, rows: DataFrame, table: str, deliveries: int = 2, in_between: Callable[[], object] | None = None
+) -> DataFrame:
     """Run a new job over all stored rows of an input table, and give its result.
 
     The rows land unchanged in deliveries of similar size, in the order in which they would have
-    arrived. The job stops after each and starts again from its checkpoint.
+    arrived. The job stops after each and starts again from its checkpoint. ``in_between`` is
+    done before each restart.
     """
     arrival = _arrival_order(table)
     shares = [index / deliveries for index in range(1, deliveries + 1)]
@@ -27,6 +32,8 @@ def replay(job: StreamingJob, rows: DataFrame, table: str, deliveries: int = 2)
     with scratch_scope():
         landing = scratch_folder(job.spark, "landing")
         for index in range(deliveries):
+            if index and in_between:
+                in_between()
             rows.where(delivery == index).write.parquet(f"{landing}/{index}")
             job.start(read_landing(job.spark, landing, table)).awaitTermination()
     return job.result()

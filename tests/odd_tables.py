@@ -93,6 +93,7 @@ def write_odd_tables(folder: Path, seed: int) -> None:
         "probe_targets": _inventory(random),
         "maintenance_windows": _maintenance(random),
         "trouble_tickets": _tickets(random),
+        "trunk_log": _log(Random(seed + 1)),
     }
     for name, rows in tables.items():
         write_table(folder, name, random.sample(rows, len(rows)))

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+
+from probelake.sources.filesystem import Folder
 
 
 class Stopped(Exception):
@@ -15,30 +15,26 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_once_per_write() -> Iterator[None]:
-    """Make the first attempt at each table write leave its data behind, unfinished, and raise `Stopped`."""
-    save, attempted = DataFrameWriter.save, set()
-
-    def save_or_stop(writer: DataFrameWriter, path: str) -> None:
-        save(writer, path)
-        folder = Path(path)
-        _, kind, _, label = folder.name.split("_", 3)
-        if (folder.parent, kind, label) not in attempted:
-            attempted.add((folder.parent, kind, label))
-            (folder / "_SUCCESS").unlink()
-            raise Stopped(path)
-
-    with patch.object(DataFrameWriter, "save", save_or_stop):
+    """Make the first attempt at each write raise `Stopped` when its data is written but not yet published."""
+    rename, attempted = Folder.rename, set()
+
+    def rename_or_stop(draft: Folder, destination: Folder) -> None:
+        if destination.uri not in attempted:
+            attempted.add(destination.uri)
+            raise Stopped(destination.uri)
+        rename(draft, destination)
+
+    with patch.object(Folder, "rename", rename_or_stop):
         yield
 
 
 def retry(step: Callable[[], object]) -> int:
     """Run a step until it is no longer stopped, and give the number of stops."""
-    stops = 0
-    while True:
+    for stops in range(20):
         try:
             step()
             return stops
         except (Stopped, StreamingQueryException) as error:
             if not isinstance(error, Stopped) and Stopped.__name__ not in str(error):
                 raise
-            stops += 1
+    raise AssertionError("the step makes new writes without end")

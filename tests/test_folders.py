@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from probelake.jobs.transfer import import_logs, read_import
+from probelake.jobs.transfer import export_log, import_logs, read_export, read_import
+from probelake.sources import folders
 from probelake.sources.file_tasks import escape_path, unescape_path
-from probelake.sources.folders import TextFolder, publish_texts
+from probelake.sources.folders import TextFolder, extend_logs, publish_texts
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -58,13 +59,28 @@ def test_one_target_is_read_alone_from_an_import(spark, tree, tmp_path):
     assert rows_of(lines, "file_path") == {("site/desk 7/ping-büro.log",): 20, ("ping-büro.log",): 1}
 
 
-def test_long_texts_continue_in_volumes_and_read_back_as_one(spark, tmp_path):
-    lines = [("a.log", number, f"line {number}") for number in range(1, 26)]
-    publish_texts(frame(spark, TEXT_SCHEMA, lines[::-1]), str(tmp_path / "out"), volume_lines=10)
-    volumes = sorted((tmp_path / "out").iterdir())
-    assert [path.name for path in volumes] == ["a.log", "a.log~00000001", "a.log~00000002"]
-    assert "".join(path.read_text() for path in volumes).splitlines() == [text for _, _, text in lines]
-    assert rows_of(TextFolder.open(spark, str(tmp_path / "out"), escaped=True).lines()) == Counter(lines)
+def test_every_exported_log_is_a_folder_of_parts_that_reads_back_as_one_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "PART_LINES", 10)
+    lines = [("a", number, f"line {number}") for number in range(1, 26)] + [("b", 1, "only")]
+    export_log(frame(spark, "probe_log", lines[::-1]), str(tmp_path / "out"))
+    parts = sorted(tmp_path.glob("out/~??/ping-a.log/*"))
+    assert [len(path.read_text().splitlines()) for path in parts] == [10, 10, 5]
+    assert [path.read_text() for path in tmp_path.glob("out/~??/ping-b.log/*")] == ["only\n"]
+    assert rows_of(read_export(spark, str(tmp_path / "out")), "target", "line_no", "line") == Counter(lines)
+    from_above = Counter((f"out/ping-{target}.log", *line) for target, *line in lines)
+    assert rows_of(TextFolder.open(spark, str(tmp_path)).lines()) == from_above
+
+
+def test_an_addition_may_be_repeated_but_never_changes_a_part(spark, tmp_path):
+    def add(text: str, addition: int) -> None:
+        lines = frame(spark, "file_path string, part int, position int, text string", [("ping-a.log", 0, 0, text)])
+        extend_logs(lines, str(tmp_path / "logs"), addition)
+
+    for text, addition in [("nine", 9), ("ten", 10), ("ten", 10)]:
+        add(text, addition)
+    with pytest.raises(PySparkException, match="FileExistsError"):
+        add("another nine", 9)
+    assert rows_of(read_export(spark, str(tmp_path / "logs")), "line_no", "line") == Counter([(1, "nine"), (2, "ten")])
 
 
 def test_nothing_is_published_unless_all_of_it_succeeds(spark, tmp_path):
@@ -82,9 +98,10 @@ def test_a_published_folder_is_never_overwritten(spark, tree):
 
 @pytest.mark.parametrize("nested", [True, False])
 def test_any_path_has_a_safe_spelling_of_its_own(nested):
-    paths = ["a", "A", "a/b", "a.b", "a.b/c", "", "/", "..", "../up", "a//b", "a.@", "=", "~1", "%41", "+/+", "é" * 300]
+    paths = ["a", "A", "a/b", "a.b", "a.b/c", "", "/", "..", "../up", "a//b", "é" * 300]
+    paths += ["a.@", "=", "~1a/b", "%41", "+/+"]
     spellings = [escape_path(path, nested) for path in paths]
-    assert [unescape_path(spelling) for spelling in spellings] == [(path, 0) for path in paths]
+    assert [unescape_path(spelling) for spelling in spellings] == paths
     assert len({spelling.lower() for spelling in spellings}) == len(paths)
     assert not any(other.startswith(f"{spelling}/") for spelling in spellings for other in spellings)
     assert all(0 < len(part) < 240 and part not in (".", "..") for name in spellings for part in name.split("/"))

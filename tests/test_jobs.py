@@ -2,6 +2,9 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
+
+import pytest
 
 from probelake.functions.clock import DAY
 from probelake.jobs.daily_counts import DailyCounts
@@ -37,18 +40,47 @@ def test_append_continues_the_numbering_and_adds_no_line_twice(spark, tmp_path):
             ("b", 1, f"[{stamp(4)}] new", True),
         ]
     )
-    assert rows_of(store.rejected.read(), "seq", "reason") == Counter([(8, "line_break"), (5, "no_text")])
+    assert rows_of(store.read_rejected(), "seq", "reason") == Counter([(8, "line_break"), (5, "no_text")])
     assert stored_files < set(store.lines.read().inputFiles())
 
 
+def feed_of(spark, *numbers: int):
+    """Messages of one target that each say their own number."""
+    return frame(spark, "probe_feed", [("a", number, at(0), str(number), at(0)) for number in numbers])
+
+
+def test_appending_reads_no_old_line(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path))
+    store.load(log_of(spark, {"a": "S1"}))
+    store.append(feed_of(spark, 1))
+    store.append(feed_of(spark, 2))
+    old_files = {path: path.read_bytes() for path in tmp_path.glob("lines/*/*/part-*") if "1-numbered" not in str(path)}
+    for path in old_files:
+        path.write_bytes(b"spoiled for the test, so that reading it would fail")
+    store.append(feed_of(spark, 1, 2, 3))
+    for path, content in old_files.items():
+        path.write_bytes(content)
+    assert len(old_files) == 2 and rows_of(store.read(), "seq") == Counter(zip([1, 2, 3, 4]))
+
+
 def test_live_lines_follow_the_stored_ones_in_feed_order_until_they_settle(spark, tmp_path):
     store = LogStore(spark, str(tmp_path))
     store.load(frame(spark, "probe_log", [("a", 100, "stored")]))
-    store.append_live(frame(spark, "probe_log", [("a", 9, "second")]), "early")
-    store.append_live(frame(spark, "probe_log", [("a", 5, "first")]), "late")
-    store.settle()
-    store.append_live(frame(spark, "probe_log", [("a", 7, "too late")]), "later")
-    assert rows_of(store.read(), "seq", "line") == Counter(enumerate(["stored", "first", "second", "too late"], 100))
+    store.append_live(feed_of(spark, 9))
+    store.append_live(feed_of(spark, 5))
+    with stop_once_per_write():
+        retry(store.settle)
+    store.append_live(feed_of(spark, 7, 9))
+    in_order = ["stored", *(f"[{stamp(0)}] {number}" for number in (5, 9, 7))]
+    assert rows_of(store.read(["a"]), "seq", "line") == Counter(enumerate(in_order, 100))
+    assert [Path(folder).name for folder in store.superseded()] == ["shelf=live"] * 2
+
+
+def test_a_log_cannot_be_loaded_under_appended_lines(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path))
+    store.append(feed_of(spark, 1))
+    with pytest.raises(ValueError, match="taken messages already"):
+        store.load(log_of(spark, {"a": "S1"}))
 
 
 def test_archiving_puts_every_line_in_one_place_and_cuts_no_outage(spark, tmp_path):
@@ -62,6 +94,7 @@ def test_archiving_puts_every_line_in_one_place_and_cuts_no_outage(spark, tmp_pa
     account = rows_of(store.archive_old_lines(), "target", "cut_seq", "archived_lines", "kept_lines")
     assert account == Counter([("down", 2, 1, 5), ("up", 3, 2, 3), ("unstamped", None, 0, 3)])
     assert rows_of(store.read()) + rows_of(store.archive.read(), *log.columns) == rows_of(log)
+    assert 0 < len(store.superseded()) < len(list(tmp_path.glob("lines/write=initial/shelf=*")))
 
 
 def test_outage_table_follows_appended_lines_even_if_they_overlap(spark, tmp_path):
@@ -70,7 +103,8 @@ def test_outage_table_follows_appended_lines_even_if_they_overlap(spark, tmp_pat
     table = OutageTable(spark, str(tmp_path))
     table.update(log.where("seq <= 3"))
     with stop_once_per_write():
-        assert retry(lambda: table.update(log.where("seq >= 3"))) == 2
+        # After the stop at the cursors, the outages are written again.
+        assert retry(lambda: table.update(log.where("seq >= 3"))) == 3
     assert rows_of(table.outages.read(), "target", "start_ts", "end_ts", "fails", "is_open") == Counter(
         [
             ("closes", stamp(1), stamp(5), 4, False),

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from probelake.functions.clock import WEEK
+from probelake.models import change_points
 from probelake.models.causes import suggest_causes
-from probelake.models.change_points import latency_change_points
 from probelake.models.clusters import cluster_targets
 from probelake.models.early_warning import outage_risks
 from probelake.models.forecast import forecast_outages
@@ -196,21 +196,37 @@ def test_a_trend_keeps_its_precision_at_any_date(spark):
     np.testing.assert_allclose(slopes, [np.polyfit(range(100), rtts, 1)[0] * 86400] * 2, rtol=1e-11)
 
 
-def test_only_a_lasting_shift_is_a_change_point(spark):
+def test_only_a_lasting_shift_is_a_change_point(spark, monkeypatch):
+    monkeypatch.setattr(change_points, "_CHUNK_STRETCHES", 1)
     random = Random(1)
-    levels = {
-        "rerouted": lambda second: 20 if second < 900 else 45,
-        "congested": lambda second: 90 if 600 <= second < 780 else 20,
-        "spiky": lambda second: 400 if random.random() < 0.2 else 20,
+    # Stretches of monitoring: the minute at which each begins, its minutes and its level.
+    stretches = {
+        **{f"congested {n}": [(0, 40, 20), (40, n, 90), (40 + n, 50, 20)] for n in (5, 10, 30)},
+        "steady": [(0, 120, 20)],
+        "rerouted": [(0, 70.1, 20), (70.1, 10, 45), (80.1, 20, 120), (100.1, 20, 45)],
+        "shortened": [(0, 60, 45), (60, 5, 20)],
+        "moved in a pause": [(0, 20, 20), (600, 40, 45)],
+        "clock set back": [(9000, 40, 20), (0, 40, 45)],
+        "nine minutes": [(0, 4, 20), (4, 5, 80)],
+        "one minute": [(0, 1, 20)],
     }
-    rows = [
-        (target, second, f"[{stamp(second)}] 64 bytes from a: time={level(second) + random.random():.2f} ms")
-        for target, level in levels.items()
-        for second in range(1800)
-    ]
-    untimed = [("untimed", seq, f"64 bytes from a: time={seq} ms") for seq in range(100)]
-    (change,) = latency_change_points(frame(spark, "probe_log", rows + untimed)).collect()
-    assert (change.target, change.changed_at, round(change.shift_ms)) == ("rerouted", at(900), 25)
+    rows = [("untimed", seq, f"64 bytes from a: time={seq} ms") for seq in range(100)]
+    for target, own in stretches.items():
+        samples = [(round(60 * start) + tick, level) for start, span, level in own for tick in range(round(60 * span))]
+        for seq, (second, level) in enumerate(samples):
+            rtt = level + random.random() + 400 * (random.random() < 0.2)
+            rows.append((target, seq, f"[{stamp(second)}] 64 bytes from a: time={rtt:.2f} ms"))
+    found = change_points.latency_change_points(frame(spark, "probe_log", rows))
+    assert rows_of(found.selectExpr("target", "changed_at", "round(shift_ms)", "verdict")) == Counter(
+        [
+            ("rerouted", at(70 * 60 + 20), 25, "lasting"),
+            ("shortened", at(60 * 60), -25, "lasting"),
+            ("moved in a pause", at(600 * 60), 25, "lasting"),
+            ("clock set back", at(0), 25, "lasting"),
+            ("nine minutes", at(4 * 60), 60, "undecided"),
+            ("one minute", None, None, "too_short"),
+        ]
+    )
 
 
 def test_foreign_wordings_are_told_apart_by_behaviour(spark):

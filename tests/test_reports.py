@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 
 from probelake.cli import main
-from probelake.jobs.reporting import report, run_requests
-from probelake.jobs.transfer import read_import
+from probelake.jobs.log_store import LogStore
+from probelake.jobs.reporting import report, run_requests, run_stored_requests
+from probelake.jobs.transfer import export_log, read_export, read_import
 from probelake.operators.reports import report_lines
+from probelake.sources import folders
 from tests.building import MESSAGES, at, frame, lines_of, log_of, text_of
 from tests.comparing import rows_of
 
@@ -120,13 +122,64 @@ def test_monitor_then_report_export_and_import(spark, tmp_path):
     assert main(["monitor", landing, store]) == 0
     assert main(["report-store", store, str(tmp_path / "reports")]) == 0
     assert main(["export", store, str(tmp_path / "export")]) == 0
-    assert (tmp_path / "reports/a.txt").read_text().splitlines() == ITS_OUTAGES[:1]
-    assert (tmp_path / "export/ping-a.log").read_bytes() == text_of("S1 N2 N3 N4 S5")
-    assert main(["import", str(tmp_path / "export"), str(tmp_path / "table"), "--exported"]) == 0
+    assert [path.read_text().splitlines() for path in tmp_path.glob("reports/*/a.txt")] == [ITS_OUTAGES[:1]]
+    assert [path.read_bytes() for path in tmp_path.glob("export/*/ping-a.log/*")] == [text_of("S1 N2 N3 N4 S5")]
+    assert main(["import", str(tmp_path / "export"), str(tmp_path / "table")]) == 0
     imported = rows_of(read_import(spark, str(tmp_path / "table"), "a"), "seq", "line")
     assert imported == Counter(enumerate(lines_of("S1 N2 N3 N4 S5"), 1))
 
 
+def test_every_reader_finds_the_outage_in_the_last_part_of_an_export(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(folders, "PART_LINES", 4)
+    targets, export = ["2001:db8::1", "Büro", "büro"], str(tmp_path / "export")
+    export_log(log_of(spark, dict.fromkeys(targets, "S1 " * 8 + "N2 N3 N4 S5")), export)
+    for target in targets:
+        assert main(["report", target, "--logs", export]) == 0
+    assert main(["report", "--logfile", str(next(tmp_path.glob("export/*/ping-*")))]) == 0
+    assert capsys.readouterr().out.splitlines() == ITS_OUTAGES[:1] * 4
+    assert main(["report-folder", export, str(tmp_path / "out")]) == main(["import", export, str(tmp_path / "in")]) == 0
+    assert [path.read_text().splitlines() for path in tmp_path.glob("out/reports/*")] == [ITS_OUTAGES[:1]] * 3
+    assert rows_of(read_import(spark, str(tmp_path / "in")), "target") == dict.fromkeys(zip(targets), 12)
+
+
+def test_the_reporter_finds_the_text_log_that_the_monitor_extends(spark, tmp_path, capsys):
+    export_log(log_of(spark, {"A:1": "S1 N2 N3"}), str(tmp_path / "logs"))
+    feed = [("A:1", 7, at(5), MESSAGES["S"], at(6.5)), ("A:1", 8, at(4), MESSAGES["N"], at(6.2))]
+    frame(spark, "probe_feed", feed * 2).write.parquet(str(tmp_path / "landing"))
+    assert main(["monitor-text", str(tmp_path / "landing"), str(tmp_path)]) == 0
+    assert main(["report", "A:1", "--logs", str(tmp_path / "logs")]) == 0
+    assert capsys.readouterr().out.splitlines() == ITS_OUTAGES[:1]
+    assert [path.read_bytes() for path in tmp_path.glob("echo/*/*/*")] == [text_of("N4 S5")]
+
+
+def test_one_stored_target_is_reported_and_exported(spark, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    LogStore(spark, store).load(log_of(spark, {"8.8.8.8": TWO_HOURS, "a": "N N N", "b": "S"}))
+    assert main(["report", "--store", store, "--coarse", "day"]) == 0 and main(["report", "A", "--store", store]) == 1
+    printed = capsys.readouterr()
+    assert printed.out.splitlines() == [ITS_DAY, ITS_TOTALS] and "no line of 'A' is stored" in printed.err
+    assert main(["report-store", store, str(tmp_path / "reports"), "--target", "a"]) == 0
+    assert main(["export", store, str(tmp_path / "export"), "--target", "a", "--target", "b"]) == 0
+    assert [path.name for path in tmp_path.glob("reports/*/*")] == ["a.txt"]
+    assert rows_of(read_export(spark, str(tmp_path / "export")), "target") == {("a",): 3, ("b",): 1}
+
+
+def test_equal_requests_for_a_stored_target_are_one_call(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path))
+    store.load(log_of(spark, {"8.8.8.8": TWO_HOURS, "quiet": "X1"}))
+    arguments = [(None, "", 3, None), ("8.8.8.8",), (None, None, 3, "detail"), ("quiet",), ("quiet ",), (None, "file")]
+    requests = frame(spark, "report_requests", [(index, "w", *given) for index, given in enumerate(arguments)])
+    assert rows_of(run_stored_requests(requests, store)) == Counter(
+        [
+            (0, 1, "8.8.8.8", 2, "done", ITS_OUTAGES[0]),
+            (0, 2, "8.8.8.8", 2, "done", ITS_OUTAGES[1]),
+            (2, 0, "8.8.8.8", 1, "bad_argument", None),
+            (3, 0, "quiet", 1, "done", None),
+            (4, 0, "quiet ", 1, "missing", None),
+        ]
+    )
+
+
 def test_query_command_writes_its_result(spark, odd_dir, tmp_path):
     assert main(["query", "overall_availability", odd_dir, str(tmp_path / "out")]) == 0
     assert ("never up", 0, 130, 0.0, 130) in rows_of(spark.read.parquet(str(tmp_path / "out")))

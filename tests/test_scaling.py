@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.clock import to_stamp
+from probelake.jobs.log_store import LogStore
+from probelake.jobs.reporting import report_stored, run_requests
 from probelake.jobs.transfer import import_logs, read_import
 from probelake.operators.coincidence import co_outage_pairs
 from probelake.operators.outages import OUTAGE_SCHEMA, find_outages
 from probelake.operators.streaks import find_streaks
 from probelake.plans.catalog import all_queries
 from probelake.sources.folders import TextFolder
-from tests.building import frame, stamp
+from tests.building import frame, log_of, stamp, text_of
 from tests.comparing import rows_of
 
 
@@ -60,3 +62,30 @@ def test_reading_one_target_of_an_import_prunes_the_scan(spark, tmp_path, capsys
     import_logs(TextFolder.open(spark, str(tmp_path / "logs")), str(tmp_path / "table"))
     plan = executed_plan(read_import(spark, str(tmp_path / "table"), "a"), capsys)
     assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", plan) and "EqualTo(target,a)" in plan
+
+
+def test_a_report_on_one_stored_target_prunes_the_scan(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    store = LogStore(session, str(tmp_path))
+    store.load(log_of(session, {"a": "N1 N2 N3", "b": "S1"}))
+    plan = executed_plan(report_stored(store, "a"), capsys)
+    assert re.search(r"PartitionFilters: \[[^]]*shelf#\d+ IN \(live,\d+\)", plan) and "EqualTo(target,a)" in plan
+
+
+@pytest.mark.parametrize("name", ["run_report_requests", "log_file_audit"])
+def test_bodies_and_requests_are_scanned_once(strained_spark, odd_dir, capsys, name):
+    plan = executed_plan(all_queries()[name](strained_spark, odd_dir), capsys)
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bbody#", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bwork_dir#", plan)) <= 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_requests_for_one_popular_file_are_answered_by_several_tasks(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    files = frame(session, "log_files", [("w/ping-8.8.8.8.log", text_of("N1 N2 N3"))])
+    answers = run_requests(frame(session, "report_requests", [(number, "w") for number in range(400)]), files)
+    per_task = rows_of(answers.selectExpr("spark_partition_id()", "report"))
+    assert per_task.total() == 400 and max(per_task.values()) < 200

@@ -1,12 +1,15 @@
 """Written tables and scratch space."""
 
+import shutil
 from collections import Counter
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from probelake.sources import store
+from probelake.sources.filesystem import Folder
 from probelake.sources.scratch import materialize, scratch_folder, scratch_scope
 from probelake.sources.store import KeyedTable, Table
 from tests.building import frame
@@ -24,26 +27,52 @@ def test_an_unfinished_write_is_not_seen_and_a_labelled_one_counts_once(spark, t
     for label in ("first", "first", "second"):
         table.append(rows, label)
     assert rows_of(table.read()) == {("a", 1): 2}
-    assert rows_of(table.read(before="second")) == {("a", 1): 1}
+    assert rows_of(table.read("second")) == {("a", 1): 1}
 
 
-def test_replacing_deletes_nothing_but_names_what_is_superseded(spark, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA)
-    table.append(frame(spark, SCHEMA, [("old", 1)]))
-    table.replace(frame(spark, SCHEMA, [("new", 2)]))
-    assert rows_of(table.read()) == Counter([("new", 2)])
-    assert [Path(folder).is_dir() for folder in table.superseded()] == [True]
-
-
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_the_newest_change_of_a_key_wins(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after)
+@pytest.mark.parametrize("fan_in", [2, 8])
+def test_the_newest_change_of_a_key_wins(spark, tmp_path, monkeypatch, fan_in):
+    monkeypatch.setattr(store, "FAN_IN", fan_in)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     table.merge(frame(spark, SCHEMA, [("kept", 1), ("changed", 1), ("gone", 1), ("back", 1)]))
     table.revise(table.read(), frame(spark, SCHEMA, [("kept", 1), ("changed", None), ("added", 1)]))
     for _ in range(2):
         table.accumulate(frame(spark, SCHEMA, [("added", 2), ("added", 3), ("back", 7)]), "once", count=F.sum)
     assert rows_of(table.read()) == Counter([("kept", 1), ("changed", None), ("added", 6), ("back", 7)])
-    assert bool(table.superseded()) == (compact_after == 2)
+    assert rows_of(table.read(before="once")) == Counter([("kept", 1), ("changed", None), ("added", 1)])
+
+
+def test_rows_deletions_and_labels_outlive_the_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FAN_IN", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name", "count"])
+    for number in range(7):
+        changes = [("a", number, False), ("a", number - 4, True)]
+        table.merge(frame(spark, f"{SCHEMA}, deleted boolean", changes), f"batch-{number}")
+    assert len(superseded := table.superseded()) == 5
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert all(table.has(f"batch-{number}") for number in range(7)) and not table.has("batch-7")
+    assert rows_of(table.read(), "count") == Counter(zip([3, 4, 5, 6]))
+    bounds = frame(spark, "name string, low bigint, high bigint", [("a", None, 3), ("a", 6, None), ("b", None, None)])
+    assert rows_of(table.read(keys=bounds), "count") == Counter(zip([3, 6]))
+
+
+def test_a_batch_touches_no_more_paths_after_thousands_of_writes(spark, tmp_path):
+    def paths_touched(earlier_writes: int) -> int:
+        folder = tmp_path / str(earlier_writes)
+        for number in range(1, earlier_writes + 1):
+            (folder / f"keyed/changes/write={number}").mkdir(parents=True)
+            (folder / f"plain/write={number}").mkdir(parents=True)
+        keyed, rows = KeyedTable(spark, f"{folder}/keyed", SCHEMA, ["name"]), frame(spark, SCHEMA, [("a", 1)])
+        with (
+            patch.object(Folder, "holds", autospec=True, side_effect=Folder.holds) as holds,
+            patch.object(Table, "scan", autospec=True, side_effect=Table.scan) as scan,
+        ):
+            Table(spark, f"{folder}/plain", SCHEMA).append(rows, "next")
+            keyed.accumulate(rows, "next", count=F.sum)
+        return holds.call_count + sum(len(call.args[1]) for call in scan.call_args_list)
+
+    assert paths_touched(4098) == paths_touched(10)
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_files_are_removed(spark, tmp_path):

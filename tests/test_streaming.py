@@ -1,23 +1,28 @@
 """Streaming jobs: what they write after each batch, and that no stop changes the outcome."""
 
 from collections import Counter
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from probelake.functions.clock import DAY
 from probelake.jobs.log_store import LogStore
+from probelake.jobs.transfer import read_export
 from probelake.plans import streams
 from probelake.plans.sql import sql_for
+from probelake.sources import store as tables
 from probelake.sources.tables import read_table
 from probelake.streaming.feed_jobs import FeedOutages, LateReplies, LossWindows, MonitorActivity, StatusBoard
 from probelake.streaming.file_reports import FileReports
 from probelake.streaming.job import StreamingJob
 from probelake.streaming.log_jobs import ClosedOutages, DownAlerts, Rollups, Totals
-from probelake.streaming.monitor import Monitor
+from probelake.streaming.monitor import Monitor, TextMonitor
 from probelake.streaming.replay import read_landing, replay
 from tests.building import MESSAGES, at, frame, log_of, stamp
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -51,21 +56,23 @@ class Restarting:
 
 
 @pytest.fixture(scope="module")
-def interrupted(spark, odd_dir, tmp_path_factory) -> dict[type, Restarting]:
+def interrupted(spark, odd_dir, tmp_path_factory) -> Iterator[dict[type, Restarting]]:
     """Every job after three batches, in each of which it was stopped at every one of its writes."""
     jobs = {}
-    for kind in JOBS:
+    for kind in [*JOBS, TextMonitor]:
         folder = str(tmp_path_factory.mktemp(kind.__name__))
         needs = {Monitor: [LogStore(spark, folder)], LossWindows: [read_table(spark, odd_dir, "probe_targets")]}
         jobs[kind] = Restarting(kind(spark, folder, *needs.get(kind, [])))
 
     def run(kind: type) -> None:
-        table, _ = JOBS[kind]
+        table, _ = JOBS.get(kind, JOBS[Monitor])
         replay(jobs[kind], read_table(spark, odd_dir, table), table, deliveries=3)
 
-    with stop_once_per_write(), ThreadPoolExecutor(6) as pool:
-        list(pool.map(run, JOBS))
-    return jobs
+    # The second write of a keyed table then absorbs the first, so the third batch reads through zones.
+    with patch.object(tables, "FAN_IN", 2):
+        with stop_once_per_write(), ThreadPoolExecutor(6) as pool:
+            list(pool.map(run, jobs))
+        yield jobs
 
 
 @pytest.mark.parametrize("kind", JOBS)
@@ -76,11 +83,17 @@ def test_stops_do_not_change_the_result(interrupted, odd_dir, kind):
 
 def test_the_monitor_accounts_for_each_message_once_in_both_sinks(interrupted, spark, odd_dir):
     monitor = interrupted[Monitor].job
-    assert rows_of(monitor.echo.read()) == rows_of(monitor.result())
-    handled = rows_of(monitor.result(), "target", "seq") + rows_of(monitor.store.rejected.read(), "target", "seq")
+    assert rows_of(monitor.echo.read()) == rows_of(monitor.result(), "line")
+    handled = rows_of(monitor.result(), "target", "seq") + rows_of(monitor.store.read_rejected(), "target", "seq")
     assert handled == Counter(set(rows_of(read_table(spark, odd_dir, "probe_feed"), "target", "seq")))
 
 
+def test_text_logs_and_echoes_hold_each_line_once_after_stops(interrupted, spark):
+    monitor = interrupted[TextMonitor].job
+    assert rows_of(read_export(spark, monitor.echo)) == rows_of(monitor.result())
+    assert rows_of(monitor.result(), "target", "line") == rows_of(interrupted[Monitor].result(), "target", "line")
+
+
 def deliver(job: StreamingJob, table: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(f"{job.folder}/landing")
     job.start(read_landing(job.spark, f"{job.folder}/landing", table)).awaitTermination()
@@ -113,3 +126,54 @@ def test_a_late_reply_takes_an_outage_back(spark, tmp_path):
     feed = frame(spark, "probe_feed", rows)
     assert rows_of(deliver(job, "probe_feed", feed.where("seq != 2")), "start_seq", "fails") == Counter([(0, 5)])
     assert rows_of(deliver(job, "probe_feed", feed), "start_seq", "fails") == Counter([(3, 3)])
+
+
+def test_every_line_is_in_one_place_through_backfill_monitoring_and_retention(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path / "store"))
+    monitor = Monitor(spark, str(tmp_path), store)
+    seconds = [2, 3, 20 * DAY, 4, 5, 6]
+    feed = frame(spark, "probe_feed", [("a", seq, at(time), MESSAGES["S"], at(0)) for seq, time in enumerate(seconds)])
+    steps = [
+        lambda: store.load(log_of(spark, {"a": "S0 S1"})),
+        lambda: store.append(feed.where("seq <= 2")),
+        lambda: deliver(monitor, "probe_feed", feed.where("seq BETWEEN 1 AND 4")),
+        store.archive_old_lines,
+        lambda: deliver(monitor, "probe_feed", feed),
+        lambda: store.append(feed),
+    ]
+    with stop_once_per_write():
+        for step in steps:
+            retry(step)
+    archived = [("probe_log", 1), ("probe_log", 2), ("probe_feed", 0)]
+    expected = [(*line, "archive") for line in archived] + [("probe_feed", seq, "store") for seq in range(1, 6)]
+    assert rows_of(store.whereabouts(), "origin", "origin_seq", "place") == Counter(expected)
+    assert rows_of(store.archive_old_lines(), "archived_lines", "kept_lines") == Counter([(3, 5)])
+    assert monitor.echo.read().count() == 3
+
+
+@pytest.mark.parametrize("kind", [FeedOutages, LateReplies, MonitorActivity])
+def test_a_dead_target_and_a_clock_set_back_do_not_make_old_files_of_others_read(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(tables, "FAN_IN", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    job = kind(session, str(tmp_path))
+
+    def deliver_day(day: int, late_clock_day: int) -> DataFrame:
+        scripts = [("dead", "NNNN", day), ("set back", "NNNS", late_clock_day), ("usual", "NNNS", day)]
+        rows = [
+            (target, 100 * day + second, at(clock_day * DAY + second), MESSAGES[symbol], at(day * DAY))
+            for target, script, clock_day in scripts
+            for second, symbol in enumerate(script)
+        ]
+        return deliver(job, "probe_feed", frame(session, "probe_feed", rows))
+
+    deliver_day(0, 0)
+    per_day = deliver_day(20, 20).where("target = 'usual'").count() / 2
+    history = (path for path in tmp_path.glob("*/changes/*/part-*") if "open_runs" not in path.parts)
+    old_files = {path: path.read_bytes() for path in history if b"set back" not in path.read_bytes()}
+    for path in old_files:
+        path.write_bytes(b"spoiled for the test, so that reading it would fail")
+    result = deliver_day(40, 0)
+    for path, content in old_files.items():
+        path.write_bytes(content)
+    assert old_files and result.where("target = 'usual'").count() == 3 * per_day > 0
