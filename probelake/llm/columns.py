@@ -1,4 +1,4 @@
-"""Adding columns to a caller's rows, whatever other columns those have."""
+"""Adding columns to a caller's rows, whatever other columns those have, and handing their texts to Python."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 # Work on this much text at once, so that the arrays made from it stay in the processor's cache.
 RUN_BYTES = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -43,15 +45,30 @@ def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[list[byte
         yield run
 
 
-def per_text(function: Callable[[list[bytes]], Mapping], schema: pa.Schema, text: Column) -> Column:
-    """A struct for each text, from a function that turns a run of texts into the columns of ``schema``.
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have rows reach Python a few runs at a time, unless their session states a `BATCH_SETTING` of its own.
+
+    Spark's default lets each task hold several copies of 64 MB of text outside the heap. The limit
+    exists only as a setting of the session, so it stays in force. No result depends on it.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, 4 * RUN_BYTES)
+    return rows
+
+
+def with_text_facts(
+    rows: DataFrame, name: str, text: Column, function: Callable[[list[bytes]], Mapping], schema: pa.Schema
+) -> DataFrame:
+    """Add a struct for each text, from a function that turns a run of texts into the columns of ``schema``.
 
-    Select it under a name before using its fields. It is a generator of exactly one row, so
-    the function runs once per text however many filters and fields refer to it.
+    The struct comes from a generator of exactly one row, so the function runs once per text
+    however many filters and fields refer to it.
     """
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [pa.RecordBatch.from_pydict(function(run), schema).to_struct_array() for run in text_runs(texts)]
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
-    return F.explode(F.array(F.arrow_udf(apply, from_arrow_schema(schema))(text)))
+    facts = F.arrow_udf(apply, from_arrow_schema(schema))(text)
+    return in_small_batches(rows).withColumn(name, F.explode(F.array(facts)))

@@ -11,7 +11,7 @@ larger benchmark costs one more scan for each further part, and gives the same r
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.llm.arrays import bounds_of, multipliers, owners, ranges
-from probelake.llm.columns import column, per_text, spare_name
+from probelake.llm.columns import column, spare_name, with_text_facts
 from probelake.llm.words import NOT_ALPHANUMERIC, Shingles, Words
 from probelake.sources.scratch import materialize
 
@@ -186,7 +186,7 @@ def _with_findings(
     for item_ids, texts, is_last in _parts(benchmark, part_bytes):
         # Only the fields are sent, as a broadcast object would need its class installed on the executors.
         windows = docs.sparkSession.sparkContext.broadcast(vars(_WindowSet.of(item_ids, texts, window_words)))
-        scanned = docs.withColumn(name, _scan(windows, text))
+        scanned = with_text_facts(docs, name, text, partial(_scan, windows=windows), _FINDING_SCHEMA)
         if not is_last:
             hits = scanned.select(digest.alias("digest"), f"{name}.*").where(F.size("spans") > 0)
             earlier_hits.append(materialize(hits.dropDuplicates(["digest"])))
@@ -213,8 +213,8 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[tuple[list, list,
     yield item_ids, texts, True
 
 
-def _scan(windows: Broadcast, text: Column) -> Column:
-    return per_text(lambda texts: _WindowSet(**windows.value).scan(texts), _FINDING_SCHEMA, text)
+def _scan(texts: list[bytes], windows: Broadcast) -> dict:
+    return _WindowSet(**windows.value).scan(texts)
 
 
 def _combined(found: Column, earlier: Column) -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelake.llm.columns import column, per_text, text_runs
+from probelake.llm.columns import column, in_small_batches, text_runs, with_text_facts
 from probelake.llm.distribution import random_fraction
 from probelake.llm.main_text.boosting import BoostedTrees
 from probelake.llm.main_text.dom import parse_pages
@@ -32,9 +32,8 @@ def train_extractor(annotated: DataFrame, max_nodes: int = 200_000) -> BoostedTr
     """
     pages = annotated.select("html", "text").dropna().distinct().withColumn("draw", random_fraction("html", "text"))
     with scratch_scope():
-        examples, nodes = materialize_measuring(
-            pages.mapInArrow(_examples, "draw double, labels binary, features binary"), F.sum(F.length("labels"))
-        )
+        described = in_small_batches(pages).mapInArrow(_examples, "draw double, labels binary, features binary")
+        examples, nodes = materialize_measuring(described, F.sum(F.length("labels")))
         drawn = examples.where(F.col("draw") * (nodes or 0) < max_nodes).toArrow().sort_by("draw")
     labels = np.frombuffer(b"".join(drawn["labels"].to_pylist()), bool)
     features = np.frombuffer(b"".join(drawn["features"].to_pylist()), np.float32)
@@ -49,8 +48,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, html_col: str = "ht
     without an article, gives an empty text. Repeated rows each get theirs. Nothing is shuffled.
     """
     schema = pa.schema({"text": pa.string()})
-    extracted = per_text(lambda run: {"text": main_texts(run, model)}, schema, column(html_col))
-    return pages.withColumn("text", extracted).withColumn("text", F.col("text").text)
+    extracted = with_text_facts(pages, "text", column(html_col), lambda run: {"text": main_texts(run, model)}, schema)
+    return extracted.withColumn("text", F.col("text").text)
 
 
 def main_texts(pages: list[bytes], model: BoostedTrees) -> list[str]:

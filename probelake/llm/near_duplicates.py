@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from probelake.llm import hyperminhash
 from probelake.llm.arrays import bounds_of, owners, ranges
-from probelake.llm.columns import RUN_BYTES, column, per_text, spare_name
+from probelake.llm.columns import RUN_BYTES, column, in_small_batches, spare_name, with_text_facts
 from probelake.llm.distribution import join_side
 from probelake.llm.words import Shingles, Words
 from probelake.operators.graph import connected_components
@@ -82,8 +82,8 @@ def find_near_duplicates(
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text"))
     path = f"{scratch_folder(spark, 'duplicates')}/groups"
     with scratch_scope():
-        sketched = per_text(partial(_sketch, likeness=likeness), _SKETCH_SCHEMA, F.col("text"))
-        sketches = materialize(texts.select("id", sketched.alias("sketch")).select("id", "sketch.*"))
+        sketched = with_text_facts(texts, "sketch", F.col("text"), partial(_sketch, likeness=likeness), _SKETCH_SCHEMA)
+        sketches = materialize(sketched.select("id", "sketch.*"))
         linkable = sketches.where("id IS NOT NULL AND size > 0")
         copies = join_side(_later_copies(linkable), row_bytes=48)
         members = materialize(_bucket_members(linkable.join(copies, ["id", "digest"], "left_anti")))
@@ -188,7 +188,7 @@ def _links(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
             "binary(text) AS text",
         )
     )
-    in_order = spread(tiles, *_TILE).sortWithinPartitions(*_TILE)
+    in_order = in_small_batches(spread(tiles, *_TILE).sortWithinPartitions(*_TILE))
     return in_order.mapInArrow(partial(_link_tiles, likeness=likeness), "group bigint, other bigint")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from probelake.llm.arrays import bounds_of, owners, ranges
-from probelake.llm.columns import column, columns_except, text_runs
+from probelake.llm.columns import column, columns_except, in_small_batches, text_runs
 from probelake.llm.distribution import random_fraction, ranked
 from probelake.llm.tokenizing import ID_TYPE, Encoder
 from probelake.partitioning import task_count
@@ -41,7 +41,7 @@ def cut_pieces(
     Other columns are ignored.
     """
     _check_capacity(capacity)
-    texts = docs.select(column(id_col), column(text_col))
+    texts = in_small_batches(docs.select(column(id_col), column(text_col)))
     cut = partial(_cut, encoder=Encoder(docs.sparkSession, tokenizer_path), capacity=capacity, end_id=end_id)
     return texts.mapInArrow(cut, StructType([texts.schema[0], *StructType.fromDDL(_PIECE_SCHEMA)]))
 

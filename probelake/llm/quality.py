@@ -7,17 +7,19 @@ long text. It is fitted on a bounded sample of labelled documents, and scores in
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.frames import before
 from probelake.llm.attention import GatedAttention
-from probelake.llm.columns import column, per_text, spare_name
+from probelake.llm.columns import column, spare_name, with_text_facts
 from probelake.llm.distribution import join_side
 from probelake.llm.passages import FEATURES, Bags, encode_passages
 
 THRESHOLD = 0.5
 
+_BAG_SCHEMA = pa.schema({"features": pa.binary(), "size": pa.int64()})
+
 
 def train_quality_model(
     docs: DataFrame,
@@ -45,8 +47,8 @@ def train_quality_model(
     sample = drawn.withColumn("bytes", bytes_before).where(F.col("bytes") < max_bytes)
 
     examples = texts.join(join_side(sample, row_bytes=24), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
-    encoded = per_text(_encode, pa.schema({"features": pa.binary(), "size": pa.int64()}), F.col("text"))
-    table = examples.select("id", "label", encoded.alias("bag")).select("id", "label", "bag.*").toArrow().sort_by("id")
+    encoded = with_text_facts(examples, "bag", F.col("text"), _encode, _BAG_SCHEMA)
+    table = encoded.select("id", "label", "bag.*").toArrow().sort_by("id")
     features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
     return GatedAttention.fit(Bags(features, table["size"].to_numpy()), table["label"].to_numpy())
 
@@ -57,7 +59,7 @@ def score_quality(docs: DataFrame, model: GatedAttention, id_col: str = "doc_id"
     A null text scores as an empty one, which is one passage without words. Rows with null or
     repeated ids are each scored, and other columns are ignored.
     """
-    scored = docs.select(column(id_col).alias("id"), _scored(model, text_col).alias("scored"))
+    scored = _with_score(docs.select(column(id_col), column(text_col)).toDF("id", "text"), "scored", "text", model)
     predicted = (F.col("scored.score") >= THRESHOLD).cast("int")
     return scored.select(F.col("id").alias(id_col), "scored.score", predicted.alias("predicted"))
 
@@ -67,7 +69,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows whose score is at least the threshold, with all their columns."""
     scored = spare_name(docs, "scored")
-    return docs.withColumn(scored, _scored(model, text_col)).where(F.col(scored).score >= threshold).drop(scored)
+    return _with_score(docs, scored, text_col, model).where(F.col(scored).score >= threshold).drop(scored)
 
 
 def _encode(texts: list[bytes]) -> dict:
@@ -75,8 +77,8 @@ def _encode(texts: list[bytes]) -> dict:
     return {"features": [bag.tobytes() for bag in np.split(features, np.cumsum(sizes)[:-1])], "size": sizes}
 
 
-def _scored(model: GatedAttention, text_col: str) -> Column:
+def _with_score(docs: DataFrame, name: str, text_col: str, model: GatedAttention) -> DataFrame:
     def score(texts: list[bytes]) -> dict:
         return {"score": model.score(encode_passages(texts))}
 
-    return per_text(score, pa.schema({"score": pa.float64()}), column(text_col))
+    return with_text_facts(docs, name, column(text_col), score, pa.schema({"score": pa.float64()}))

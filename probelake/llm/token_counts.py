@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.aggregates import sums
-from probelake.llm.columns import per_text
+from probelake.llm.columns import with_text_facts
 from probelake.llm.tokenizing import Encoder
 from probelake.sources.scratch import materialize, scratch_scope
 from probelake.sources.store import KeyedTable
@@ -39,8 +39,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def count(texts: list[bytes]) -> dict:
         return {"tokens": np.diff(encoder.encode(texts)[1])}
 
-    counted = _counts(docs, tokenizer_path, per_text(count, pa.schema({"tokens": pa.int64()}), F.col("text")))
-    return counted.withColumn("tokens", F.col("tokens.tokens"))
+    counted = with_text_facts(docs, "counted", F.col("text"), count, pa.schema({"tokens": pa.int64()}))
+    return _counts(counted, tokenizer_path, F.col("counted.tokens"))
 
 
 def estimate_tokens(docs: DataFrame, tokenizer_path: str, bytes_per_token: float = 4.0) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from probelake.llm.columns import RUN_BYTES, column
+from probelake.llm.columns import RUN_BYTES, column, in_small_batches
 from probelake.llm.distribution import join_side
 from probelake.sources.file_tasks import open_folder
 from probelake.sources.filesystem import Folder, publishing
@@ -84,7 +84,7 @@ def write_archives(
     groups = large.groupBy("key").agg(first, F.count("*").alias("pages"))
     originals = join_side(groups.where("pages > 1").drop("pages"), row_bytes=F.octet_length("original.url") + 96)
     revisited = F.when(~F.col("id").eqNullSafe(F.col("original.id")), F.col("original"))
-    records = keyed.join(originals, "key", "left").withColumn("original", revisited).drop("key")
+    records = in_small_batches(keyed.join(originals, "key", "left").withColumn("original", revisited).drop("key"))
     with publishing(pages.sparkSession, destination) as draft:
         records.mapInArrow(partial(_write_archive, uri=Folder(pages.sparkSession, draft).uri), "archive string").count()
 

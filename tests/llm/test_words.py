@@ -1,11 +1,13 @@
 """Words, shingles and tokens of many texts at once, against one text at a time."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, normalizers
 
+from probelake.llm.columns import BATCH_SETTING, RUN_BYTES, in_small_batches
 from probelake.llm.tokenizing import Encoder, tokenizer_file
 from probelake.llm.words import NOT_ALPHANUMERIC, Shingles, Words
 from tests.llm.corpus import words_of
@@ -22,6 +24,16 @@ def assert_one_to_one(values: list, codes: np.ndarray) -> None:
     assert len(set(values)) == len(set(codes)) == len(set(zip(values, codes, strict=True)))
 
 
+@pytest.mark.parametrize("own_limit, expected", [(None, 4 * RUN_BYTES), (9 * RUN_BYTES, 9 * RUN_BYTES)])
+def test_batches_are_small_unless_the_session_has_its_own_limit(spark, own_limit, expected):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(BATCH_SETTING, own_limit)
+    texts = in_small_batches(session.range(2000, numPartitions=1).selectExpr("repeat('x', 10000)"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [own.nbytes]}) for own in batches), "n bigint")
+    assert max(row.n for row in sizes.collect()) == pytest.approx(expected, rel=0.05)
+
+
 @given(TEXTS)
 @settings(deadline=None, database=None)
 def test_words_are_those_of_the_pattern(texts):
