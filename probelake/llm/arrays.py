@@ -2,6 +2,8 @@
 
 import numpy as np
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where sequences of these lengths begin, followed by where the last one ends."""
@@ -19,6 +21,12 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def leading_bytes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes of each stretch of ``data`` as one number. Eight bytes must follow every start."""
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    return eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble whole numbers one to one into 64 random-looking bits, by the SplitMix64 finalizer."""
     mixed = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)

@@ -1,28 +1,35 @@
 """Token ids of many texts, by a tokenizer file of the ``tokenizers`` library.
 
 Most words of a corpus have been seen before. So texts are cut where no token can reach across,
-each distinct fragment is encoded once, and a worker remembers the fragments that it met first.
+and each worker keeps the ids of recent fragments in a table of fixed size. Only the others reach
+the tokenizer, and plain words among them go straight to its model.
 """
 
 import os
-from itertools import chain
+import re
+from array import array
+from collections.abc import Callable, Iterable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from probelake.llm.arrays import bounds_of
+from probelake.llm.arrays import bounds_of, leading_bytes, mix, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-# Each Python worker remembers at most this many fragments of at most this many bytes.
-_KNOWN_FRAGMENTS, _KNOWN_BYTES = 600_000, 32
+# Each Python worker remembers so many fragments, of at most so many bytes and ids. That takes 68 MB.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 1_500_007, 15, 7
+
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x180))))
 
 # Text with every kind of cut in awkward company.
 _TRIAL = (
     "It's  a\n\nb, e.g. I'll go.\nNow\n x \n y,z ...and,\"so\".\n\n  12,345.6 É"
     " e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}a \N{NO-BREAK SPACE}b ΟΔΟΣ.Σ 你好, 世界 !\n'd"
+    " Straße ÆON camelCase señor"
 )
 
 
@@ -43,37 +50,90 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         trial = " ".join([_TRIAL, *(token.content + " a" for token in tokenizer.get_added_tokens_decoder().values())])
-        fragments, _ = _fragments([trial.encode()], cut_words=True)
-        self._cut_words = [b"".join(_encode(tokenizer, fragments.to_pylist()))] == _encode(tokenizer, [trial.encode()])
-        # A worker loads a broadcast once, so what it adds to the dictionary serves its later tasks too.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        fragments = _fragments([trial.encode()], cut_words=True)[0].to_pylist()
+        whole, spelling = tokenizer.encode(trial, add_special_tokens=False).ids, _spelling(tokenizer)
+        self._cut_words = _encode(tokenizer, {}, fragments)[0].tolist() == whole
+        self._spelling = spelling if _encode(tokenizer, spelling, fragments)[0].tolist() == whole else {}
+        # A worker loads a broadcast once, so what it adds to the list serves its later tasks too.
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, and the bounds of each text's ids among them."""
+        tokenizer, kept = self._shared.value
+        if not kept:
+            kept.append(_RecentFragments())
         fragments, text_bounds = _fragments(texts, self._cut_words)
-        coded = fragments.dictionary_encode()
-        encoded = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
-        _, offsets, data = encoded.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[text_bounds] // ID_TYPE.itemsize
-        return np.frombuffer(data, ID_TYPE, bounds[-1]), bounds
-
-    def _look_up(self, fragments: np.ndarray) -> pa.Array:
-        tokenizer, known = self._shared.value
-        found = list(map(known.get, fragments))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, _encode(tokenizer, fragments[missing].tolist())):
-            found[index] = ids
-        if len(known) < _KNOWN_FRAGMENTS:
-            known.update((fragments[index], found[index]) for index in missing if len(fragments[index]) <= _KNOWN_BYTES)
-        return pa.array(found, pa.large_binary())
-
-
-def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    """Each text's ids, as bytes of `ID_TYPE`."""
-    ids = [tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
-    data = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-    bounds = (bounds_of(list(map(len, ids))) * ID_TYPE.itemsize).tolist()
-    return [data[start:end] for start, end in zip(bounds, bounds[1:])]
+        ids, bounds = kept[0].encode(fragments, lambda unknown: _encode(tokenizer, self._spelling, unknown))
+        return ids, bounds[text_bounds]
+
+
+class _RecentFragments:
+    """The ids of short fragments. Each has one slot, which holds all its bytes, until another takes its place."""
+
+    def __init__(self) -> None:
+        self._keys = np.zeros((_SLOTS, 2), np.uint64)
+        self._counts = np.zeros(_SLOTS, np.uint8)
+        self._ids = np.zeros((_SLOTS, _SLOT_IDS), ID_TYPE)
+
+    def encode(self, fragments: pa.Array, encode_unknown: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The fragments' ids end to end, and the bounds of each one's ids among them."""
+        keys, is_short = self._keys_of(fragments)
+        slots = (mix(mix(keys[:, 0]) + keys[:, 1]) % np.uint64(_SLOTS)).view(np.int64)
+        differences = self._keys.take(slots, axis=0) ^ keys
+        missing = np.flatnonzero(differences[:, 0] | differences[:, 1])
+        unknown = fragments.take(missing).dictionary_encode()
+        new_ids, new_bounds = encode_unknown(unknown.dictionary.to_numpy(zero_copy_only=False))
+        which = unknown.indices.to_numpy()
+
+        counts = self._counts[slots].astype(np.int64)
+        counts[missing] = np.diff(new_bounds)[which]
+        bounds = bounds_of(counts)
+        ids = self._ids.take(ranges(slots * _SLOT_IDS, counts), mode="clip")
+        ids[ranges(bounds[missing], counts[missing])] = new_ids[ranges(new_bounds[which], counts[missing])]
+
+        fitting = missing[is_short[missing] & (counts[missing] <= _SLOT_IDS)]
+        taken, first = np.unique(slots[fitting], return_index=True)
+        new = fitting[first]
+        self._keys[taken], self._counts[taken] = keys[new], counts[new]
+        self._ids.put(ranges(taken * _SLOT_IDS, counts[new]), ids[ranges(bounds[new], counts[new])])
+        return ids, bounds
+
+    @staticmethod
+    def _keys_of(fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each fragment's first bytes and its length as two numbers, and whether that is all of it."""
+        _, offsets, data = fragments.buffers()
+        cuts, padded = np.frombuffer(offsets, np.int64), data.to_pybytes() + bytes(16)
+        lengths = np.minimum(np.diff(cuts), _SLOT_BYTES + 1)
+        head = leading_bytes(padded, cuts[:-1], lengths)
+        rest = leading_bytes(padded, cuts[:-1] + 8, np.clip(lengths - 8, 0, 7))
+        return np.stack([head, rest << np.uint64(8) | lengths.view(np.uint64)], axis=1), lengths <= _SLOT_BYTES
+
+
+def _encode(tokenizer: Tokenizer, spelling: dict[int, str], texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' ids end to end, and their bounds. Words that ``spelling`` covers need no further preparing."""
+    letters = "".join(map(chr, spelling)).replace(" ", "")
+    plain_word, model = letters and re.compile(f" ?[{letters}]+"), tokenizer.model
+    ids, bounds = array("I"), [0]
+    for text in (text.decode(errors="replace") for text in texts):
+        if plain_word and plain_word.fullmatch(text):
+            ids.extend([token.id for token in model.tokenize(text.translate(spelling))])
+        else:
+            ids.extend(tokenizer.encode(text, add_special_tokens=False).ids)
+        bounds.append(len(ids))
+    return np.array(ids, ID_TYPE), np.array(bounds)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is shown for the space before a word, and for each Latin letter that does not split a word."""
+
+    def shown(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if tokenizer.pre_tokenizer is None:
+        return {}
+    inside = {letter: words[0][1:-1] for letter in _LATIN_LETTERS if len(words := shown(f"a{letter}a")) == 1}
+    return str.maketrans(inside | {" ": "".join(shown(" a"))[:-1]})
 
 
 def _fragments(texts: list[bytes], cut_words: bool) -> tuple[pa.Array, np.ndarray]:

@@ -6,14 +6,12 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 
-from probelake.llm.arrays import bounds_of, mix, multipliers, ranges
+from probelake.llm.arrays import bounds_of, leading_bytes, mix, multipliers, ranges
 
 # The bytes that separate words: ASCII white space, or all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-
 
 class Words:
     """The words of UTF-8 texts, with A-Z lower-cased.
@@ -36,13 +34,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every process."""
-        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
         lengths = self.ends - self.starts
-        hashes = mix((eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + mix(lengths))
+        hashes = mix(leading_bytes(self.data, self.starts, lengths) + mix(lengths))
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         word, offset = np.repeat(long, further), 8 * ranges(1, further)
-        rest = eight_bytes[self.starts[word] + offset] & _LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
+        rest = leading_bytes(self.data, self.starts[word] + offset, lengths[word] - offset)
         hashes[long] = mix(hashes[long] + np.add.reduceat(mix(rest + mix(-offset)), bounds_of(further)[:-1]))
         return hashes
 

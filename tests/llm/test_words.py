@@ -7,12 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, normalizers
 
+from probelake.llm import tokenizing
 from probelake.llm.columns import BATCH_SETTING, RUN_BYTES, in_small_batches
 from probelake.llm.tokenizing import Encoder, tokenizer_file
 from probelake.llm.words import NOT_ALPHANUMERIC, Shingles, Words
 from tests.llm.corpus import words_of
 
-PARTS = [*" \n\t\r.,'sAb1é\0\x85\xa0\u0301\u2003\u3000Σ你", " ", " ", "the", "'ll", "abcdefgh", "<|endoftext|>"]
+PARTS = [*" \n\t\r.,'sAb1éßİ\0\x85\xa0\u0301\u2003\u3000Σ你", " ", " ", "the", "'ll", "abcdefgh", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1, max_size=6)
 
 
@@ -59,7 +60,9 @@ def test_every_byte_of_a_long_word_counts():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoding_in_fragments_gives_the_ids_of_whole_texts(spark, name):
+@pytest.mark.parametrize("slots", [3, 100_003])
+def test_encoding_in_fragments_gives_the_ids_of_whole_texts(spark, monkeypatch, name, slots):
+    monkeypatch.setattr(tokenizing, "_SLOTS", slots)
     encoder, tokenizer = Encoder(spark, tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
 
     @given(TEXTS)
@@ -72,6 +75,16 @@ def test_encoding_in_fragments_gives_the_ids_of_whole_texts(spark, name):
     compare()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_latin_letter_and_words_that_begin_alike_keep_their_own_ids(spark, name):
+    letters = [f"{letter} a{letter} {letter * 3}b" for letter in map(chr, range(0x21, 0x250))]
+    alike = ["information"[: size - 1] + "s" * (size - 12) + end for size in range(1, 20) for end in ("a", "b", "\0")]
+    text = " ".join(letters + alike)
+    encoder, tokenizer = Encoder(spark, tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    for _ in range(2):
+        assert encoder.encode(encoded([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer(models.BPE({"?": 0, "^": 1, "a": 2}, [], unk_token="?"))
     tokenizer.normalizer = normalizers.Prepend("^")
