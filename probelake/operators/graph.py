@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.operators.ordering import Order, previous
-from probelake.partitioning import splittable
+from probelake.partitioning import broadcast_if_small
 from probelake.sources.scratch import materialize, materialize_measuring
 
 # How many walks a pass puts end to end.
@@ -77,40 +77,38 @@ def tour_forest(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` in two-column ``edges``, with the least node of its ``component``.
+    """Each ``node`` that two-column ``edges`` link with another, with the least node of its ``component``."""
+    members = later_members(edges)
+    return members.unionByName(members.selectExpr("component AS node", "component").distinct())
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), neither of which adds to the number of edges.
-    """
-    ends = edges.columns
-    edges = materialize(edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low"))
-    moved = True
-    while moved:
-        starred = _small_star(materialize(_large_star(edges)))
-        edges, moved = materialize_measuring(starred, F.count_if("moved"))
-    members = edges.selectExpr("high AS node", "low AS component")
-    return members.unionByName(edges.selectExpr("low AS node", "low AS component").distinct())
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's greater neighbours to its least one."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(splittable(least), "low", "left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
-    )
 
+def later_members(edges: DataFrame) -> DataFrame:
+    """`connected_components` without the least nodes themselves, written to scratch space.
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moves = F.col("low") != F.col("least")
+    Each node points at the least one that it has been offered. In every pass, an edge offers the
+    lesser of its ends' grandparents to both ends and their parents (Zhang, Azad and Hu, "FastSV",
+    2020). Offers are reduced before they are shuffled, so a huge component burdens no single task.
+    """
+    high, low = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
+    edges = materialize(edges.select(high, low).where("high > low"))
+    name_bytes = F.octet_length(F.concat("node", "parent")) if edges.dtypes[0][1] == "string" else 0
+    offers = edges.toDF("node", "parent")
+    while True:
+        parents = materialize(offers.groupBy("node").agg(F.min("parent").alias("parent")))
+        better, count = materialize_measuring(_offers(edges, broadcast_if_small(parents, name_bytes)), F.count("*"))
+        if not count:
+            return parents.toDF("node", "component")
+        offers = parents.union(better)
+
+
+def _offers(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """``node`` and a ``parent`` for it, from the edges whose ends do not yet point at the same root."""
+    for end in ("high", "low"):
+        for child, name in ((end, f"{end}_parent"), (f"{end}_parent", f"{end}_grandparent")):
+            edges = edges.join(parents.toDF(child, name), child, "left").withColumn(name, F.coalesce(name, child))
     return (
-        edges.join(splittable(least), "high")
-        .select(
-            F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("least").alias("low"),
-            (moves | F.col("moved")).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
+        edges.withColumn("parent", F.least("high_grandparent", "low_grandparent"))
+        .where("greatest(high_parent, low_parent) > parent")
+        .selectExpr("explode(array(high, low, high_parent, low_parent)) AS node", "parent")
+        .where("node > parent")
     )

@@ -1,6 +1,12 @@
 """Deciding how rows are divided among tasks, where Spark's own choice would be costly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 48 << 20
+
+# What a row of a few numbers takes in a broadcast hash table.
+_ROW_BYTES = 64
 
 
 def shared(rows: DataFrame) -> DataFrame:
@@ -31,3 +37,12 @@ def splittable(facts: DataFrame) -> DataFrame:
     Without this, the join would run in the aggregation's own tasks, one for each key.
     """
     return facts.hint("rebalance")
+
+
+def broadcast_if_small(written: DataFrame, text_bytes: Column | int = 0) -> DataFrame:
+    """Measure written rows for a join: they are broadcast up to `BROADCAST_BYTES`, and shuffled beyond.
+
+    ``text_bytes`` is the size of what a row holds besides a few numbers.
+    """
+    size = written.select(F.sum(F.lit(_ROW_BYTES) + text_bytes)).first()[0]
+    return F.broadcast(written) if (size or 0) <= BROADCAST_BYTES else written

@@ -4,8 +4,10 @@ from collections import Counter
 from itertools import accumulate
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from probelake import partitioning
 from probelake.operators.graph import connected_components, find_loops, follow_links
 from probelake.operators.ordering import Order, last_seen, previous, running_sum
 from probelake.operators.spans import explode_cells, explode_enclosing_cells, merge_spans
@@ -115,9 +117,11 @@ def test_blast_radius_of_deep_chains(spark):
     assert rows_of(blast_radius(frame(spark, "probe_targets", inventory), log)) == Counter(expected)
 
 
-def test_components_of_long_paths_and_stars(spark):
+@pytest.mark.parametrize("broadcast_bytes", [-1, partitioning.BROADCAST_BYTES])
+def test_components_of_long_paths_and_stars(strained_spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", broadcast_bytes)
     nodes = Random(7).sample(range(300), 300)
     path, star, pair = nodes[:200], nodes[200:298], nodes[298:]
     edges = [*zip(path, path[1:]), *[(star[0], leaf) for leaf in star], tuple(pair), tuple(pair[::-1])]
-    components = connected_components(frame(spark, "a bigint, b bigint", edges))
+    components = connected_components(frame(strained_spark, "a bigint, b bigint", edges))
     assert rows_of(components) == Counter((node, min(group)) for group in (path, star, pair) for node in group)
