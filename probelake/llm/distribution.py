@@ -8,17 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions.frames import before
-from probelake.sources.scratch import materialize_measuring
-
-BROADCAST_BYTES = 32 << 20
+from probelake.partitioning import broadcast_if_small
+from probelake.sources.scratch import materialize
 
 _SAMPLES_PER_RANGE = 64
 
 
-def join_side(rows: DataFrame, row_bytes: Column | int = 8) -> DataFrame:
-    """Rows to join a far wider table with: broadcast if they measure at most `BROADCAST_BYTES`, else shuffled."""
-    written, size = materialize_measuring(rows, F.sum(F.lit(row_bytes)))
-    return F.broadcast(written) if (size or 0) <= BROADCAST_BYTES else written
+def join_side(rows: DataFrame, text_bytes: Column | int = 0) -> DataFrame:
+    """Rows to join a far larger table with: written, measured, and broadcast only if they are few."""
+    return broadcast_if_small(materialize(rows), text_bytes)
 
 
 def ranked(

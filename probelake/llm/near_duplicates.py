@@ -28,8 +28,8 @@ from probelake.llm.arrays import bounds_of, owners, ranges
 from probelake.llm.columns import RUN_BYTES, column, in_small_batches, spare_name, with_text_facts
 from probelake.llm.distribution import join_side
 from probelake.llm.words import Shingles, Words
-from probelake.operators.graph import connected_components
-from probelake.partitioning import splittable, spread
+from probelake.operators.graph import later_members
+from probelake.partitioning import broadcast_if_small, spread
 from probelake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A side of a tile holds about this many shingles. Short texts count as longer, which bounds their number too.
@@ -84,15 +84,15 @@ def find_near_duplicates(
     with scratch_scope():
         sketched = with_text_facts(texts, "sketch", F.col("text"), partial(_sketch, likeness=likeness), _SKETCH_SCHEMA)
         sketches = materialize(sketched.select("id", "sketch.*"))
-        linkable = sketches.where("id IS NOT NULL AND size > 0")
-        copies = join_side(_later_copies(linkable), row_bytes=48)
-        members = materialize(_bucket_members(linkable.join(copies, ["id", "digest"], "left_anti")))
-        candidates = texts.join(join_side(members.select("id").distinct()), "id", "left_semi").distinct()
-        link = partial(_links, texts=materialize(candidates), likeness=likeness)
-
-        groups = materialize(connected_components(link(_pivot_cells(members)))).toDF("id", "group")
-        links = groups.union(link(_stray_cells(members, groups))).union(copies.select("id", "original"))
-        components = connected_components(links).toDF("id", "component")
+        linkable = _with_originals(sketches.where("id IS NOT NULL AND size > 0"))
+        members = materialize(_bucket_members(linkable.where("id = original")))
+        candidates = materialize(_choose_pivots(members))
+        their_texts = texts.join(broadcast_if_small(candidates.select("id")), "id", "left_semi").distinct()
+        link = partial(_links, texts=materialize(their_texts), likeness=likeness)
+
+        groups = later_members(link(_pivot_cells(candidates))).toDF("id", "group")
+        links = groups.union(link(_stray_cells(members, groups))).union(linkable.select("id", "original"))
+        components = broadcast_if_small(later_members(links).toDF("id", "component"))
         result = sketches.join(components, "id", "left").selectExpr(
             "id", "size AS n_shingles", "coalesce(component, id) AS component_id", "nvl(component = id, true) AS kept"
         )
@@ -122,27 +122,33 @@ def _sketch(texts: list[bytes], likeness: Likeness) -> dict:
     return {"digest": digests, "size": sketches.sizes, "bands": list(likeness.bands(sketches))}
 
 
-def _later_copies(sketches: DataFrame) -> DataFrame:
-    """``id`` and ``digest`` of each text that a lesser id, its ``original``, has too."""
-    originals = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    copies = sketches.join(splittable(originals.where("original < last")), "digest").where("id > original")
-    return copies.select("id", "digest", "original")
+def _with_originals(sketches: DataFrame) -> DataFrame:
+    """Add each text's ``original``, the least id that has it."""
+    ids = sketches.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
+    copied = join_side(ids.where("original < last").drop("last"), text_bytes=16)
+    return sketches.join(copied, "digest", "left").withColumn("original", F.coalesce("original", "id"))
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """``band``, ``id`` and ``size`` wherever several texts share a band, with their least id as ``pivot``."""
     entries = sketches.select("id", "size", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    return entries.join(splittable(buckets.where("pivot < last").drop("last")), "band")
+    return entries.join(join_side(buckets.where("pivot < last").drop("last")), "band")
 
 
-def _pivot_cells(members: DataFrame) -> DataFrame:
-    """Cells in which a pivot probes the texts that share more bands with it than with any other pivot."""
-    shared_bands = members.where("id > pivot").groupBy("id", "pivot").count()
-    followers = shared_bands.groupBy("id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("cell"))
-    entries = followers.union(followers.selectExpr("cell AS id", "cell").distinct())
-    sizes = members.groupBy("id").agg(F.max("size").alias("size"))
-    return entries.join(sizes, "id").selectExpr("cell", "id", "size", "id AS group", "id = cell AS probes")
+def _choose_pivots(members: DataFrame) -> DataFrame:
+    """Per ``id``: its ``size``, the ``pivot`` that it shares most bands with, and whether it ``is_pivot`` itself."""
+    return members.groupBy("id").agg(
+        F.max("size").alias("size"),
+        F.mode(F.nullif("pivot", "id"), deterministic=True).alias("pivot"),
+        F.bool_or(F.col("pivot") == F.col("id")).alias("is_pivot"),
+    )
+
+
+def _pivot_cells(candidates: DataFrame) -> DataFrame:
+    """Cells in which a pivot probes the texts that chose it."""
+    cells = candidates.selectExpr("explode(array(pivot, if(is_pivot, id, NULL))) AS cell", "id", "size")
+    return cells.where("cell IS NOT NULL").selectExpr("*", "id AS group", "id = cell AS probes")
 
 
 def _stray_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -150,10 +156,10 @@ def _stray_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
 
     Buckets with the same largest group share a cell, so a text is not sent once for each of its bands.
     """
-    grouped = materialize(members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")))
+    grouped = members.join(broadcast_if_small(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
     largest = F.max_by("group", F.struct("count", "group")).alias("cell")
     mixed = grouped.groupBy("band", "group").count().groupBy("band").agg(largest, F.count("*").alias("groups"))
-    entries = grouped.join(splittable(mixed.where("groups > 1")), "band")
+    entries = grouped.join(join_side(mixed.where("groups > 1")), "band")
     return entries.selectExpr("cell", "id", "size", "group", "group != cell AS probes").distinct()
 
 
@@ -176,9 +182,10 @@ def _links(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     as_target = f"transform(sequence(0, probe_blocks - 1), block -> {tile('block', 'own_target_block')})"
     as_probe = f"transform(sequence(0, target_blocks - 1), block -> {tile('own_probe_block', 'block')})"
     tiles = (
-        entries.join(splittable(block_counts), "cell")
+        texts.join(broadcast_if_small(entries), "id")
+        .join(join_side(block_counts.where("target_blocks > 1")), "cell", "left")
+        .fillna(1, ["probe_blocks", "target_blocks"])
         .withColumns(own_blocks)
-        .join(texts, "id")
         .selectExpr("*", f"inline(if(probes, array_union({as_target}, {as_probe}), {as_target}))")
         .selectExpr(
             *_TILE,

@@ -46,7 +46,7 @@ def train_quality_model(
     drawn = labelled.orderBy(*draw).limit(max_documents)
     sample = drawn.withColumn("bytes", bytes_before).where(F.col("bytes") < max_bytes)
 
-    examples = texts.join(join_side(sample, row_bytes=24), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    examples = texts.join(join_side(sample), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
     encoded = with_text_facts(examples, "bag", F.col("text"), _encode, _BAG_SCHEMA)
     table = encoded.select("id", "label", "bag.*").toArrow().sort_by("id")
     features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, FEATURES)

@@ -82,7 +82,7 @@ def write_archives(
     first = F.min(F.struct(F.col("id").isNull().alias("is_nameless"), "id", "url", "date")).alias("original")
     large = keyed.where(F.length("payload") >= min_revisit_bytes)
     groups = large.groupBy("key").agg(first, F.count("*").alias("pages"))
-    originals = join_side(groups.where("pages > 1").drop("pages"), row_bytes=F.octet_length("original.url") + 96)
+    originals = join_side(groups.where("pages > 1").drop("pages"), text_bytes=F.octet_length("original.url") + 96)
     revisited = F.when(~F.col("id").eqNullSafe(F.col("original.id")), F.col("original"))
     records = in_small_batches(keyed.join(originals, "key", "left").withColumn("original", revisited).drop("key"))
     with publishing(pages.sparkSession, destination) as draft:

@@ -7,7 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from probelake.llm import distribution, hyperminhash, near_duplicates
+from probelake import partitioning
+from probelake.llm import hyperminhash, near_duplicates
 from probelake.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from tests.building import frame
 from tests.comparing import rows_of
@@ -61,7 +62,7 @@ def test_pairs_right_at_the_threshold_share_a_band_and_pass_the_estimate(size):
 def test_groups_equal_those_of_all_pairs_also_in_many_tiles(strained_spark, monkeypatch, likeness):
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 6000)
     monkeypatch.setattr(near_duplicates, "RUN_BYTES", 1)
-    monkeypatch.setattr(distribution, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", -1)
     crowd = [edited(prose("crowd", 120), 5 - seed % 6, seed) for seed in range(90)]
     chain = [numbers(5 * step, 5 * step + 100) for step in range(12)]
     at_threshold = [numbers(1000, 1022), numbers(1000, 1019), numbers(2000, 2022), numbers(2000, 2018)]
