@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from probelake.functions import lines as parse
 from probelake.functions.clock import exact_seconds, floor_to, stamp_seconds
 from probelake.models.training import feature_array, in_last_week, with_chances
-from probelake.sources.scratch import materialize_measuring
+from probelake.partitioning import broadcast_if_small
+from probelake.sources.scratch import materialize, materialize_measuring
 
 _SLOT_SECONDS = 10
 
@@ -17,12 +18,13 @@ _VIEWS = {"now": (-1, 0), "near": (-3, 1), "run_up": (-6, -2), "wide": (-18, 6)}
 def suggest_causes(tickets: DataFrame, log: DataFrame) -> DataFrame:
     """Learn from labelled tickets older than a week, and give every ticket a cause and a confidence."""
     complaints = tickets.select("ticket_id", "target", "cause", exact_seconds(F.col("noticed_at")).alias("time"))
+    named = broadcast_if_small(materialize(tickets.select("target").distinct()), F.octet_length("target"))
     first, last = _VIEWS["wide"]
     described = (
         complaints.dropna(subset=["target", "time"])
         .withColumn("distance", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn("slot", floor_to(F.col("time"), _SLOT_SECONDS).cast("long") + F.col("distance") * _SLOT_SECONDS)
-        .join(_slot_summaries(log), ["target", "slot"], "left")
+        .join(_slot_summaries(log.join(named, "target", "left_semi")), ["target", "slot"], "left")
         .groupBy("ticket_id", "cause", "time")
         .agg(feature_array(_features()).alias("features"))
     )
