@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Work on this much text at once, so that the arrays made from it stay in the processor's cache.
-RUN_BYTES = 1 << 20
+# Work on this much text at once. The arrays made from it take some twenty times as much.
+RUN_BYTES = 1 << 18
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -43,6 +43,8 @@ def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[list[byte
             run, held = [], 0
     if run:
         yield run
+    # A worker serves many jobs, and Arrow would keep for all of them what the most demanding one took.
+    pa.default_memory_pool().release_unused()
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:

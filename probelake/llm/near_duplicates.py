@@ -33,7 +33,7 @@ from probelake.partitioning import broadcast_if_small, spread
 from probelake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A side of a tile holds about this many shingles. Short texts count as longer, which bounds their number too.
-TILE_SHINGLES, _LEAST_WEIGHT = 1 << 18, 512
+TILE_SHINGLES, _LEAST_WEIGHT = 1 << 17, 512
 
 _TILE = ["cell", "probe_block", "target_block"]
 _SKETCH_SCHEMA = pa.schema({"digest": pa.binary(), "size": pa.int64(), "bands": pa.list_(pa.int64())})

@@ -20,8 +20,8 @@ from probelake.llm.arrays import bounds_of, leading_bytes, mix, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-# Each Python worker remembers so many fragments, of at most so many bytes and ids. That takes 68 MB.
-_SLOTS, _SLOT_BYTES, _SLOT_IDS = 1_500_007, 15, 7
+# Each Python worker remembers so many fragments, of at most so many bytes and ids. That takes 23 MB.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 500_009, 15, 7
 
 _LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x180))))
 
