@@ -27,13 +27,11 @@ class FileReports(StreamingJob):
             spark, f"{folder}/current", "file_path string, copied_at timestamp_ntz, copy_id bigint", ["file_path"]
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_reason(stream)
-
     def apply(self, batch: Batch) -> None:
-        self.unreadable.append(batch.rows.dropna(subset="reason"), batch.label)
-        newer = materialize(newer_copies(batch.rows, self._current.read(before=batch.label)))
-        lines = body_lines(batch.rows.join(newer, "copy_id", "left_semi"), "copy_id")
+        copies = with_reason(batch.rows)
+        self.unreadable.append(copies.dropna(subset="reason"), batch.label)
+        newer = materialize(newer_copies(copies, self._current.read(before=batch.label)))
+        lines = body_lines(copies.join(newer, "copy_id", "left_semi"), "copy_id")
         self._reports.append(report_lines(lines, coarse="day", order=_BY_COPY), batch.label)
         self._current.merge(newer, batch.label)
 

@@ -29,21 +29,16 @@ class StreamingJob(ABC):
 
     `apply` labels each of its writes with the batch and reads each table as it was before that
     label. Wherever a batch stops, running it again makes exactly the writes that are missing.
+    All state lies in those tables: Spark's own would not be committed by a replay that skips them all.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: Batch) -> None:
-        """Bring the job's tables up to date with one batch of `prepare`'s output."""
+        """Bring the job's tables up to date with one batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -51,7 +46,7 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as '1 minute', or else only until caught up."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        writer = stream.writeStream.foreachBatch(self._run_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 

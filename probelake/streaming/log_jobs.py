@@ -18,21 +18,15 @@ from probelake.streaming.job import Batch, StreamingJob
 class Totals(StreamingJob):
     """Each target's packet counts, availability and totals line. Lines may come in any order."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "target string, ok bigint, lost bigint, availability_pct double, text string"
-        self.totals = KeyedTable(spark, f"{folder}/totals", schema, ["target"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_totals_text(with_availability(packet_totals(stream)))
+        self.totals = KeyedTable(spark, f"{folder}/totals", "target string, ok bigint, lost bigint", ["target"])
 
     def apply(self, batch: Batch) -> None:
-        self.totals.merge(batch.rows, batch.label)
+        self.totals.accumulate(packet_totals(batch.rows), batch.label, ok=F.sum, lost=F.sum)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return with_totals_text(with_availability(self.totals.read()))
 
 
 class LogFollower(StreamingJob):
