@@ -7,7 +7,7 @@ lines never reads old ones.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import count, filterfalse
+from itertools import count, filterfalse, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +60,16 @@ class LogStore:
             numbered = feeds.continue_numbering(lines, self._ends.read())
             self.lines.append(_shelved(numbered.unionByName(rejected, allowMissingColumns=True)), label)
 
-    def append_live(self, feed: DataFrame) -> None:
-        """`append` for a feed that is still running. Its lines keep the feed's own ``seq`` until they `settle`."""
+    def append_live(self, feed: DataFrame, batch: str = "") -> None:
+        """`append` for a feed that is still running. Its lines keep the feed's own ``seq`` until they `settle`.
+
+        If the latest live write was made under the same ``batch`` name, nothing is read or written.
+        """
+        if any(batch in self.lines.notes(label) for label in islice(self.live_writes(), 1)):
+            return
         label = _live_label(self._catch_up())
-        self.lines.append(_shelved(self._taken.new_messages(feed).withColumnRenamed("seq", "feed_seq")), label)
+        messages = self._taken.new_messages(feed).withColumnRenamed("seq", "feed_seq")
+        self.lines.append(_shelved(messages), label, note=batch)
 
     def settle(self) -> None:
         """Make the live lines' places final, so that they can be archived. No other line is rewritten."""
@@ -148,8 +154,8 @@ class LogStore:
         return self._taken.version()
 
     def _replaced_places(self) -> list[str]:
-        """A write's note lists the folders that it replaces."""
-        return [place for note in self.lines.notes("*") for place in note.split()]
+        """The note of a write that settles or archives lines lists the folders that it replaces."""
+        return [place for note in self.lines.notes("{*-numbered,retention-*}") for place in note.split()]
 
     def _rows(self, targets: Sequence[str] | DataFrame | None = None) -> DataFrame:
         rows = self.lines.scan().where(~_place().isin(self._replaced_places()))

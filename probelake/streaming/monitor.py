@@ -30,8 +30,8 @@ class Monitor(StreamingJob):
         store.lines.folder.create(may_exist=True)
 
     def apply(self, batch: Batch) -> None:
-        self.store.append_live(batch.rows)
-        # After a stop, the write before this one may still want its echo.
+        self.store.append_live(batch.rows, batch.label)
+        # A monitor that stopped and lost its checkpoint may have left an earlier write without its echo.
         unechoed = takewhile(lambda label: not self.echo.has(label), self.store.live_writes())
         for label in reversed(list(unechoed)):
             self.echo.append(self.store.read_live(label), label)
