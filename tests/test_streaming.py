@@ -20,13 +20,15 @@ from probelake.sources import store as tables
 from probelake.sources.tables import read_table
 from probelake.streaming.feed_jobs import FeedOutages, LateReplies, LossWindows, MonitorActivity, StatusBoard
 from probelake.streaming.file_reports import FileReports
-from probelake.streaming.job import StreamingJob
+from probelake.streaming.job import Batch, StreamingJob
 from probelake.streaming.log_jobs import ClosedOutages, DownAlerts, Rollups, Totals
 from probelake.streaming.monitor import Monitor, TextMonitor
 from probelake.streaming.replay import read_landing, replay
 from tests.building import MESSAGES, at, frame, log_of, stamp
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.stopping import retry, stop_once_per_write
+from tests.stopping import Stopped, retry, stop_once_per_write
+
+BATCHES = 3
 
 # Each job, with the table that it reads and the query that states its result.
 JOBS = {
@@ -45,10 +47,19 @@ JOBS = {
 
 
 class Restarting:
-    """A job that is started again whenever it is stopped."""
+    """A job that is started again whenever it is stopped. It also stops once after all writes of its last batch."""
 
     def __init__(self, job: StreamingJob):
         self.job, self.spark, self.result, self.stops = job, job.spark, job.result, 0
+        apply, applied = job.apply, Counter()
+
+        def apply_and_stop(batch: Batch) -> None:
+            apply(batch)
+            applied[batch.number] += 1
+            if applied[BATCHES - 1] == 1:
+                raise Stopped(batch.label)
+
+        job.apply = apply_and_stop
 
     def start(self, stream: DataFrame) -> SimpleNamespace:
         self.stops += retry(lambda: self.job.start(stream).awaitTermination())
@@ -66,7 +77,7 @@ def interrupted(spark, odd_dir, tmp_path_factory) -> Iterator[dict[type, Restart
 
     def run(kind: type) -> None:
         table, _ = JOBS.get(kind, JOBS[Monitor])
-        replay(jobs[kind], read_table(spark, odd_dir, table), table, deliveries=3)
+        replay(jobs[kind], read_table(spark, odd_dir, table), table, deliveries=BATCHES)
 
     # The second write of a keyed table then absorbs the first, so the third batch reads through zones.
     with patch.object(tables, "FAN_IN", 2):
@@ -96,7 +107,7 @@ def test_text_logs_and_echoes_hold_each_line_once_after_stops(interrupted, spark
 
 def deliver(job: StreamingJob, table: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(f"{job.folder}/landing")
-    job.start(read_landing(job.spark, f"{job.folder}/landing", table)).awaitTermination()
+    retry(lambda: job.start(read_landing(job.spark, f"{job.folder}/landing", table)).awaitTermination())
     return job.result()
 
 
@@ -173,7 +184,7 @@ def test_a_dead_target_and_a_clock_set_back_do_not_make_old_files_of_others_read
     old_files = {path: path.read_bytes() for path in history if b"set back" not in path.read_bytes()}
     for path in old_files:
         path.write_bytes(b"spoiled for the test, so that reading it would fail")
-    result = deliver_day(40, 0)
+    deliver_day(40, 0)
     for path, content in old_files.items():
         path.write_bytes(content)
-    assert old_files and result.where("target = 'usual'").count() == 3 * per_day > 0
+    assert old_files and job.result().where("target = 'usual'").count() == 3 * per_day > 0
