@@ -3,11 +3,11 @@
 Equal texts are collapsed first. The others are candidates if they share a band of registers, are
 kept if their estimated similarity allows it, and are linked only if their exact one is enough.
 
-A bucket is never expanded into pairs. In a first round each text is compared with one pivot,
-which settles most groups of copies in linear time. In a second round, the texts that this left
-outside their bucket's largest group are compared with all of the bucket. Both rounds compare
+A bucket is never expanded into pairs. In a first pass each text is compared with one pivot,
+which settles most groups of copies in linear time. In a second pass, the texts that this left
+outside their bucket's largest group are compared with all of the bucket. Both passes compare
 inside tiles of bounded size, skip texts that are connected already, and emit only the links that
-join two groups. No candidate is passed over unless it could add nothing.
+join two groups. No candidate is left out unless it could add nothing.
 """
 
 from collections.abc import Iterator
