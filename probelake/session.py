@@ -1,6 +1,6 @@
 """A Spark session for the command line and for tests.
 
-The library itself works with any session and changes none of its SQL settings.
+The log analyses and jobs work with any session and change none of its SQL settings.
 """
 
 from collections.abc import Mapping
