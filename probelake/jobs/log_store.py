@@ -54,9 +54,10 @@ class LogStore:
         """
         label = _numbered_label(self._catch_up())
         with scratch_scope():
-            messages = materialize(self._taken.new_messages(feed))
-            lines = feeds.accepted(messages).selectExpr("target", "seq AS feed_seq", "line")
-            rejected = feeds.rejected(messages).withColumnRenamed("seq", "feed_seq")
+            kept = ["target", "seq AS feed_seq", "line", "if(reason IS NULL, NULL, message) AS message", "reason"]
+            messages = materialize(self._taken.new_messages(feed).selectExpr(*kept))
+            lines = messages.where("reason IS NULL").drop("message", "reason")
+            rejected = messages.where("reason IS NOT NULL")
             numbered = feeds.continue_numbering(lines, self._ends.read())
             self.lines.append(_shelved(numbered.unionByName(rejected, allowMissingColumns=True)), label)
 
