@@ -5,6 +5,7 @@ All links lie in one flat array: layer after layer, with a fixed number of place
 and -1 in those that are free. Many walks advance in step, so that NumPy does the work.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,9 @@ from probelake.llm.arrays import bounds_of, ranges
 # How many walks advance together, and how many nodes each of them expands in one step.
 WALKS, _STRIDE = 256, 4
 
+# Vectors are gathered for this many walks at a time, so that they stay in the processor's cache.
+_GATHERED = 32
+
 
 class Found(NamedTuple):
     """For each walk, nodes in falling order of similarity. Missing ones are -1, with minus infinity."""
@@ -35,6 +39,8 @@ class Graph:
         bounds = bounds_of([size * degree * (1 if level else 2) for level, size in enumerate(sizes)])
         self.links = np.full(bounds[-1], -1, np.int32) if links is None else links
         self._layers = [layer.reshape(size, -1) for layer, size in zip(np.split(self.links, bounds[1:-1]), sizes)]
+        # A cell for each walk and node, and for -1. Walks clear their own marks, so none pays for the graph's size.
+        self._is_seen = np.zeros(WALKS * (len(vectors) + 1), bool)
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
@@ -49,13 +55,17 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int) -> Found:
         """Descend greedily from the entry, and keep the ``beam`` nearest nodes met on the ground layer."""
+        parts = [self._descend(queries[at : at + WALKS], beam) for at in range(0, len(queries), WALKS)]
+        return Found(*map(np.vstack, zip(*parts)))
+
+    def _descend(self, queries: np.ndarray, beam: int) -> Found:
         found = self._entry(queries)
         for level in reversed(range(len(self._layers))):
             found = self._walk(queries, found, level, 1 if level else beam)
         return found
 
     def _entry(self, queries: np.ndarray) -> Found:
-        return Found(np.zeros((len(queries), 1), np.int64), np.einsum("ij,j->i", queries, self.vectors[0])[:, None])
+        return self._measure(queries, np.zeros((len(queries), 1), np.int64))
 
     def _insert(self, nodes: np.ndarray, top_level: int, beam: int) -> None:
         vectors = self.vectors[nodes]
@@ -66,47 +76,52 @@ class Graph:
         for level in reversed(range(len(self._layers))):
             found = self._walk(vectors, found, level, beam if level <= top_level else 1)
             if level <= top_level:
-                candidates, _ = _nearest(beam, found, peers)
-                chosen = self._diverse(candidates, self.degree)
+                chosen = self._diverse(_nearest(beam, found, peers), self.degree)
                 self._layers[level][nodes, : chosen.shape[1]] = chosen
                 self._link_back(nodes, chosen, self._layers[level])
 
     def _walk(self, queries: np.ndarray, found: Found, level: int, beam: int) -> Found:
         """Best-first search on one layer, until every node in each beam has been expanded."""
-        layer = self._layers[level]
-        padding = (len(queries), beam)
-        found, _ = _nearest(beam, found, Found(np.full(padding, -1), np.full(padding, -np.inf, np.float32)))
-        is_open = found.nodes >= 0
-        # The extra last column stands for -1, which thus never counts as new.
-        is_seen = np.zeros((len(queries), len(layer) + 1), bool)
-        is_seen[:, -1] = is_seen[np.arange(len(queries))[:, None], found.nodes] = True
-        while len(walks := np.flatnonzero(is_open.any(axis=1))):
-            reached = []
-            for _ in range(min(_STRIDE, beam)):
-                best = is_open[walks].argmax(axis=1)
-                neighbours = np.where(is_open[walks, best, None], layer[found.nodes[walks, best]], -1)
-                is_open[walks, best] = False
-                reached.append(np.where(is_seen[walks[:, None], neighbours], -1, neighbours))
-                is_seen[walks[:, None], neighbours] = True
-            new = self._measure(queries[walks], np.hstack(reached))
-            nearest, order = _nearest(beam, Found(found.nodes[walks], found.similarities[walks]), new)
-            found.nodes[walks], found.similarities[walks] = nearest
-            is_open[walks] = np.take_along_axis(np.hstack([is_open[walks], new.nodes >= 0]), order, axis=1)
-        return found
+        layer, origins = self._layers[level], np.arange(len(queries)) * (len(self.vectors) + 1) + 1
+        padding = Found(np.full((len(queries), beam), -1), np.full((len(queries), beam), -np.inf))
+        beams = _least(beam, _packed(found), _packed(padding))
+        # The cell before a walk's origin stands for -1, which thus never counts as new.
+        marked = [origins - 1, (origins[:, None] + found.nodes).ravel()]
+        self._is_seen[np.concatenate(marked)] = True
+        while len(places := np.flatnonzero((beams & 1).astype(bool))):
+            waiting = np.bincount(places // beam)
+            walks, places = np.flatnonzero(waiting), places[ranges(0, waiting) < _STRIDE]
+            beams.flat[places] -= 1
+            cells = (layer[_nodes_of(beams.flat[places])] + origins[places // beam, None]).ravel()
+            cells = np.sort(cells.compress(~self._is_seen[cells]))
+            cells = cells.compress(np.diff(cells, prepend=-1) != 0)
+            self._is_seen[cells] = True
+            marked.append(cells)
+            counts = np.diff(np.searchsorted(cells, origins[walks]), append=len(cells))
+            reached = np.full((len(walks), counts.max()), -1)
+            reached[np.arange(counts.max()) < counts[:, None]] = cells - np.repeat(origins[walks], counts)
+            beams[walks] = _least(beam, beams[walks], _packed(self._measure(queries[walks], reached)))
+        self._is_seen[np.concatenate(marked)] = False
+        return _unpacked(beams)
 
     def _measure(self, queries: np.ndarray, nodes: np.ndarray) -> Found:
-        similarities = np.full(nodes.shape, -np.inf, np.float32)
-        walk, place = np.nonzero(nodes >= 0)
-        similarities[walk, place] = np.einsum("ij,ij->i", queries[walk], self.vectors[nodes[walk, place]])
-        return Found(nodes, similarities)
+        similarities = np.empty((*nodes.shape, 1), np.float32)
+        for some, vectors in self._gather(nodes):
+            similarities[some] = vectors @ queries[some, :, None]
+        return Found(nodes, np.where(nodes >= 0, similarities[..., 0], -np.inf))
+
+    def _gather(self, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        for at in range(0, len(nodes), _GATHERED):
+            yield slice(at, at + _GATHERED), self.vectors.take(nodes[at : at + _GATHERED], axis=0)
 
     def _diverse(self, candidates: Found, count: int) -> np.ndarray:
         """Prefer candidates that are nearer to the node than to any chosen before, and fill up with the nearest others.
 
         That keeps links between clusters, where the nearest alone would all lie in one.
         """
-        vectors = self.vectors[candidates.nodes]
-        shadows = vectors @ vectors.transpose(0, 2, 1) > candidates.similarities[:, None, :]
+        shadows = np.empty((*candidates.nodes.shape, candidates.nodes.shape[1]), bool)
+        for some, vectors in self._gather(candidates.nodes):
+            shadows[some] = vectors @ vectors.transpose(0, 2, 1).copy() > candidates.similarities[some, None, :]
         is_passed_over = candidates.nodes < 0
         for place in range(candidates.nodes.shape[1]):
             is_passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~is_passed_over[:, place, None]
@@ -123,13 +138,32 @@ class Graph:
             offered = sources[ranges(firsts[alike], offers[alike])].reshape(-1, count)
             links = -np.sort(-np.hstack([layer[targets[alike]], offered]), axis=1)
             is_full = links[:, layer.shape[1]] >= 0
-            crowded, _ = _nearest(links.shape[1], self._measure(self.vectors[targets[alike][is_full]], links[is_full]))
+            crowded = _nearest(links.shape[1], self._measure(self.vectors[targets[alike][is_full]], links[is_full]))
             links[is_full, : layer.shape[1]] = self._diverse(crowded, layer.shape[1])
             layer[targets[alike]] = links[:, : layer.shape[1]]
 
 
-def _nearest(count: int, *parts: Found) -> tuple[Found, np.ndarray]:
-    """Each walk's nearest nodes among the parts side by side, and the places that they had there."""
-    nodes, similarities = (np.hstack(arrays) for arrays in zip(*parts))
-    order = np.argsort(-similarities, axis=1, kind="stable")[:, :count]
-    return Found(np.take_along_axis(nodes, order, axis=1), np.take_along_axis(similarities, order, axis=1)), order
+def _nearest(count: int, *parts: Found) -> Found:
+    """Each walk's nearest nodes among the parts side by side."""
+    return _unpacked(_least(count, *map(_packed, parts)))
+
+
+def _least(count: int, *keys: np.ndarray) -> np.ndarray:
+    return np.sort(np.hstack(keys), axis=1)[:, :count].copy()
+
+
+def _packed(found: Found) -> np.ndarray:
+    """One number for each node that sorts by distance. Its last bit is set until the node has been expanded.
+
+    The bits of a float that is not negative sort as the float does, and whole numbers sort several times faster.
+    """
+    distances = np.maximum(1 - found.similarities, 0).astype(np.float32, copy=False)
+    return distances.view(np.int32).astype(np.int64) << 32 | (found.nodes + 1) << 1 | (found.nodes >= 0)
+
+
+def _unpacked(keys: np.ndarray) -> Found:
+    return Found(_nodes_of(keys), 1 - (keys >> 32).astype(np.int32).view(np.float32))
+
+
+def _nodes_of(keys: np.ndarray) -> np.ndarray:
+    return ((keys & 0xFFFFFFFF) >> 1) - 1
