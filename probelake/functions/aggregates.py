@@ -14,6 +14,10 @@ def packet_counts() -> list[Column]:
     return [F.count_if("is_success").alias("ok"), F.count_if("is_failure").alias("lost")]
 
 
-def nearest_rank(column: str, share: float) -> Column:
-    """An exact percentile that is never interpolated. Tasks count each distinct value and merge the counts."""
-    return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {column})")
+def nearest_ranks(column: str, *shares: float) -> Column:
+    """An array of exact percentiles that are never interpolated.
+
+    Tasks count each distinct value and merge the counts, once for all of the shares.
+    """
+    listed = ", ".join(f"{share}D" for share in shares)
+    return F.expr(f"percentile_disc(array({listed})) WITHIN GROUP (ORDER BY {column})")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from probelake.functions import clock
 from probelake.functions import lines as parse
-from probelake.functions.aggregates import nearest_rank
+from probelake.functions.aggregates import nearest_ranks
 from probelake.operators.ordering import Order, previous, running_sum
 from probelake.operators.outages import outages_among
 from probelake.operators.streaks import BY_TARGET, LONGEST_STREAK, each_line, find_streaks
@@ -34,6 +34,7 @@ def latency_hourly(log: DataFrame) -> DataFrame:
         timed.withColumns({"hour_start": hour, "last_ms": F.element_at("samples", -1)}), before_ms=previous("last_ms")
     )
     neighbour = F.coalesce(F.get("samples", F.col("offset") - 1), "before_ms")
+    percentiles = nearest_ranks("rtt_ms", 0.5, 0.95)
     return (
         each_line(streaks)
         .withColumn("step_ms", F.abs(F.col("rtt_ms") - neighbour))
@@ -42,8 +43,8 @@ def latency_hourly(log: DataFrame) -> DataFrame:
             F.count("*").alias("samples"),
             F.min("rtt_ms").alias("min_ms"),
             F.avg("rtt_ms").alias("mean_ms"),
-            nearest_rank("rtt_ms", 0.5).alias("p50_ms"),
-            nearest_rank("rtt_ms", 0.95).alias("p95_ms"),
+            percentiles[0].alias("p50_ms"),
+            percentiles[1].alias("p95_ms"),
             F.max("rtt_ms").alias("max_ms"),
             F.avg("step_ms").alias("jitter_ms"),
         )
@@ -53,7 +54,7 @@ def latency_hourly(log: DataFrame) -> DataFrame:
 def slow_periods(log: DataFrame, factor: float = 2.0, min_samples: int = 3) -> DataFrame:
     """Stretches of samples that all took more than ``factor`` times their target's median."""
     streaks = sample_streaks(log)
-    medians = each_line(streaks).groupBy("target").agg(nearest_rank("rtt_ms", 0.5).alias("median_ms"))
+    medians = each_line(streaks).groupBy("target").agg(nearest_ranks("rtt_ms", 0.5)[0].alias("median_ms"))
     limit = factor * F.col("median_ms")
     # Of a streak without a slow sample, one sample is enough to end a stretch.
     needed = F.when(F.array_max("samples") > limit, F.col("lines")).otherwise(1)
