@@ -65,17 +65,11 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents, bytes and tokens by source, language and tokenizer.
-
-    For each tokenizer, one batch enters all documents with estimates and a second revises those to exact counts.
-    """
+    """Documents, bytes and tokens by source, language and tokenizer. Each tokenizer's counts are one batch."""
     docs = read_table(spark, data_dir, "documents")
     rollup = token_counts.TokenRollup(spark, scratch_folder(spark, "tokens"))
     for name in COUNTED_TOKENIZERS:
-        estimated = token_counts.estimate_tokens(docs, tokenizer_file(name))
-        counted = token_counts.count_tokens(docs, tokenizer_file(name))
-        rollup.commit(f"estimate-{name}", token_counts.inserts(estimated))
-        rollup.commit(f"count-{name}", token_counts.revisions(estimated, counted))
+        rollup.commit(f"count-{name}", token_counts.inserts(token_counts.count_tokens(docs, tokenizer_file(name))))
     return rollup.totals()
 
 

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from probelake.llm import queries
+from probelake.llm.passages import encode_passages
 from probelake.llm.tables import SCHEMAS
 from probelake.llm.token_counts import tokenizer_version
 from probelake.llm.tokenizing import ID_TYPE, tokenizer_file
@@ -96,7 +97,7 @@ def test_every_page_is_in_the_capture_index(spark, sample, tables):
     assert rows_of(captures, "page_id", "payload_bytes", "payload_digest") == Counter(expected)
 
 
-def test_revised_totals_equal_a_recount(spark, sample, tables):
+def test_totals_equal_a_recount(spark, sample, tables):
     expected = {}
     for name in queries.COUNTED_TOKENIZERS:
         version = tokenizer_version(tokenizer_file(name))
@@ -147,3 +148,18 @@ def test_later_pipeline_stages_keep_odd_rows(spark, sample, name, stage):
     rows = [(number, text, None, None, None) for number, text in [*enumerate(ODD_TEXTS), (None, "nameless")]]
     result = stage(spark, frame(spark, SCHEMAS["documents"], rows), sample)
     assert set(rows_of(result, "doc_id")) == {row[:1] for row in rows}
+
+
+def test_the_quality_stage_keeps_the_odd_rows_that_score_high_enough(spark, sample):
+    texts = [*ODD_TEXTS, prose("short", 300), prose("long", 40_000)]
+    rows = [(key, text, None, None, None) for key, text in [*enumerate(texts), (None, prose("nameless", 300))]] * 2
+    scores = queries.quality_model(spark, sample).score(encode_passages([(row[1] or "").encode() for row in rows]))
+    kept = rows_of(corpus_pipeline.keep_good_documents(spark, frame(spark, SCHEMAS["documents"], rows), sample))
+    assert kept == Counter(row for row, score in zip(rows, scores) if score >= 0.5)
+    assert [kept[row] for row in rows[-3:]] == [2, 2, 2]
+
+
+@pytest.mark.parametrize("name, copies", [("near_dedup", 1), ("decontamination", 3), ("packing", 3)])
+def test_what_later_pipeline_stages_leave_of_a_repeated_row(spark, sample, name, copies):
+    docs = frame(spark, SCHEMAS["documents"], [(7, prose(0, 50), None, None, None)] * 3)
+    assert rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, sample), "doc_id") == {(7,): copies}
