@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: quality, near duplicates, benchmarks, packing.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus
-tables. All but the last give the documents that they keep, unchanged. Null, empty and repeated
-rows are treated as each stage's operator states.
+tables. All but the last give the documents that they keep, unchanged and with any further
+columns, whatever their names. Texts of any length are judged whole, only ``doc_id`` and ``text``
+are looked at, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,34 @@ from probelake.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learned from the folder's labelled documents."""
+    """Drop what a classifier rejects that has learned from the folder's labelled documents.
+
+    Only the text counts, so repeated rows share their outcome. A null text is scored as an empty one.
+    """
     return drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Rows with a null id stay, and null or blank texts are near nothing. Of a repeated row, one stays.
+    """
     return drop_near_duplicates(docs, Likeness(shingle_words=5, threshold=0.8))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows share their outcome.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a training sequence."""
+    """Every piece of every document, with its token ids and its place in a training sequence.
+
+    A null or empty text is the end mark alone. Rows with null or repeated ids are each packed.
+    """
     return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
