@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by cosine: an HNSW graph for each shard, with the shards' results merged.
 
 Every usable vector is indexed. Shards are dealt by a hash of the id, so they stay even however
-the vectors cluster, and equal vectors in a shard are one node. Each shard is searched for all
-queries, which reach it in blocks. So building takes time in proportion to the rows, and a query
-takes one walk for each shard: raise ``shard_rows`` as far as a task's memory allows.
+the vectors cluster, and equal vectors in a shard are one node. Building takes time in proportion
+to the rows, and a query takes one walk for each shard: raise ``shard_rows`` as far as a task's
+memory allows, and the search's ``beam`` with it.
+
+A search task holds a rack of shards of bounded size. All queries pass by it in blocks, and it
+merges its own shards' results, so queries and matches are shuffled per rack and not per shard.
 
 A vector takes no part if it is null, empty, all zero, has a null or non-finite component, or if
 its id is null. Vectors are compared only with those of the same length.
@@ -11,6 +14,8 @@ its id is null. Vectors are compared only with those of the same length.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +25,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from probelake.llm.arrays import bounds_of, owners, ranges
 from probelake.llm.columns import column
+from probelake.llm.distribution import join_side
 from probelake.llm.hnsw import WALKS, Graph
 from probelake.partitioning import task_count
 from probelake.sources.scratch import materialize
 
+# A rack holds about this many components of vectors, or one shard if that has more. Each takes some 20 bytes.
+RACK_VALUES = 1 << 23
+
 _QUERY_BLOCK_ROWS = 1024
 
 _INDEX_SCHEMA = pa.schema(
@@ -79,39 +88,52 @@ def search_index(
         _dealt(_usable(queries, id_col, vector_col), "block", _QUERY_BLOCK_ROWS)
         .groupBy("dims", "block")
         .agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
-        .select("dims", F.col("rows.id").alias("ids"), F.flatten("rows.vector").alias("vectors"))
+        .selectExpr("dims", "rows.id AS ids", "CAST(flatten(rows.vector) AS array<double>) AS vectors")
     )
-    work = index.unionByName(blocks.join(index.select("dims", "shard"), "dims"), allowMissingColumns=True)
+    racks = _rack_count(index)
+    shards = index.withColumn("rack", F.col("shard") % racks)
+    visits = blocks.join(join_side(shards.select("dims", "rack").distinct()), "dims")
     matches = (
-        work.repartitionById(task_count(index.sparkSession), "shard")
-        .sortWithinPartitions("dims", "shard", F.col("degree").isNull())
-        .mapInArrow(partial(_search_shards, k=k, beam=max(beam, k + 1)), from_arrow_schema(_MATCH_SCHEMA))
+        shards.unionByName(visits, allowMissingColumns=True)
+        .repartitionById(racks, "rack")
+        .sortWithinPartitions("dims", "rack", F.col("degree").isNull())
+        .mapInArrow(partial(_search_racks, k=k, beam=max(beam, k + 1)), from_arrow_schema(_MATCH_SCHEMA))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    merged = matches.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", rank)
-    return merged.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    merged = matches.withColumn("rank", rank).where(F.col("rank") <= k)
+    return merged.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    typed = rows.select(column(id_col).cast("long"), column(vector_col).cast("array<double>")).toDF("id", "vector")
-    # Spark orders NaN above infinity, so this one test rules out both.
-    is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
-    usable = typed.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
+    """``id``, ``vector`` and ``dims``. Single precision is widened only where it is needed, which halves shuffles."""
+    typed = rows.select(column(id_col).cast("long"), column(vector_col)).toDF("id", "vector")
+    if dict(typed.dtypes)["vector"] != "array<float>":
+        typed = typed.withColumn("vector", F.col("vector").cast("array<double>"))
+    # The search for NaN gives null, and so also fails this test, if a component is null.
+    has_only_numbers = ~F.array_contains("vector", F.lit(float("nan")).cast("float"))
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    usable = typed.where(F.col("id").isNotNull() & has_only_numbers & (largest > 0) & (largest < float("inf")))
     return usable.withColumn("dims", F.size("vector"))
 
 
 def _dealt(rows: DataFrame, name: str, size: int) -> DataFrame:
-    """Deal the distinct rows of each vector length into groups of about ``size``."""
-    counts = rows.groupBy("dims").agg(F.ceil(F.count("*") / size).alias(name))
+    """Deal the distinct rows of each vector length into groups of about ``size``. An id's rows stay together."""
+    counts = join_side(rows.groupBy("dims").agg(F.ceil(F.count("*") / size).alias(name)))
     return rows.distinct().join(counts, "dims").withColumn(name, F.pmod(F.xxhash64("id"), name).cast("int"))
 
 
+def _rack_count(index: DataFrame) -> int:
+    """Enough racks to respect `RACK_VALUES` and to fill the cluster, but no more than there are shards."""
+    shards, values = index.selectExpr("count(*)", "sum(bigint(size(id_bounds)) * dims)").first()
+    return min(shards, max(task_count(index.sparkSession), -(-values // RACK_VALUES))) if shards else 1
+
+
 def _index_shard(dims: int, number: int, shard: pa.Table, degree: int, beam: int) -> pa.Table:
     ids = shard["id"].to_numpy()
     rows = shard["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dims)
     distinct, which = np.unique(rows, axis=0, return_inverse=True)
     shuffle = np.random.default_rng(number).permutation(len(distinct))
-    vectors, node = distinct[shuffle], np.argsort(shuffle)[which.ravel()]
+    vectors, node = distinct[shuffle].astype(np.float64), np.argsort(shuffle)[which.ravel()]
     arrays = {
         "vectors": vectors.ravel(),
         "links": Graph.build(_unit(vectors), degree, beam).links,
@@ -121,17 +143,41 @@ def _index_shard(dims: int, number: int, shard: pa.Table, degree: int, beam: int
     return pa.Table.from_pylist([{"dims": dims, "shard": number, "degree": degree, **arrays}], _INDEX_SCHEMA)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], k: int, beam: int) -> Iterator[pa.RecordBatch]:
-    """Each shard's row comes before the blocks of queries for it, which have no degree."""
-    shard = None
-    for row in (row for batch in batches for row in batch.to_struct_array()):
-        ids, vectors = row["ids"].values.to_numpy(), row["vectors"].values.to_numpy().reshape(-1, row["dims"].as_py())
-        if row["degree"].is_valid:
-            graph = Graph(_unit(vectors), row["degree"].as_py(), row["links"].values.to_numpy())
-            shard = _Shard(graph, vectors, ids, row["id_bounds"].values.to_numpy())
-        else:
-            for at in range(0, len(ids), WALKS):
-                yield shard.matches(ids[at : at + WALKS], vectors[at : at + WALKS], k, beam)
+def _search_racks(batches: Iterator[pa.RecordBatch], k: int, beam: int) -> Iterator[pa.RecordBatch]:
+    """A rack's shards come before the blocks of queries for it, which have no degree."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for (dims, _), rack in groupby(rows, lambda row: (row["dims"].as_py(), row["rack"].as_py())):
+        shards = []
+        for row in rack:
+            ids, vectors = row["ids"].values.to_numpy(), row["vectors"].values.to_numpy().reshape(-1, dims)
+            if row["degree"].is_valid:
+                # Copies, as a view would keep the whole batch in memory.
+                ids, links, bounds = (row[name].values.to_numpy().copy() for name in ("ids", "links", "id_bounds"))
+                shards.append(_Shard(Graph(_unit(vectors), row["degree"].as_py(), links), vectors, ids, bounds))
+            else:
+                groups = [slice(at, at + WALKS) for at in range(0, len(ids), WALKS)]
+                found = [shard.matches(ids[some], vectors[some], k, beam) for shard in shards for some in groups]
+                yield pa.record_batch(list(_Matches(*map(np.concatenate, zip(*found))).best(k)), _MATCH_SCHEMA)
+
+
+class _Matches(NamedTuple):
+    """The columns of `_MATCH_SCHEMA`."""
+
+    query_ids: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def best(self, k: int) -> "_Matches":
+        """Each query's best ``k`` distinct ids other than its own."""
+        order = np.lexsort((-self.scores, self.ids, self.query_ids))
+        query_ids, ids = self.query_ids[order], self.ids[order]
+        is_wanted = query_ids != ids
+        is_wanted[1:] &= (query_ids[1:] != query_ids[:-1]) | (ids[1:] != ids[:-1])
+        order = order[is_wanted]
+        # The sort is stable, so equal scores stay in order of id.
+        order = order[np.lexsort((-self.scores[order], self.query_ids[order]))]
+        order = order[ranges(0, np.unique(self.query_ids[order], return_counts=True)[1]) < k]
+        return _Matches(*(values[order] for values in self))
 
 
 class _Shard:
@@ -144,7 +190,7 @@ class _Shard:
         self._ids = ids
         self._id_bounds = id_bounds
 
-    def matches(self, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int) -> pa.RecordBatch:
+    def matches(self, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int) -> _Matches:
         """Each query's best ``k`` ids, by the exact scores of all nodes in its beam."""
         found, queries = self._graph.search(_unit(queries), beam).nodes, _rescaled(queries)
         dots = np.stack([(self._vectors[nodes] * queries).sum(axis=1) for nodes in found.T], axis=1)
@@ -152,13 +198,9 @@ class _Shard:
         query, place = np.nonzero(found >= 0)
         nodes = found[query, place]
         # Of a node's equal vectors, only the least k ids and the query's own can matter.
-        counts = np.minimum(np.diff(self._id_bounds)[nodes], k + 1)
+        counts = np.minimum(self._id_bounds[nodes + 1] - self._id_bounds[nodes], k + 1)
         ids, pair = self._ids[ranges(self._id_bounds[nodes], counts)], owners(counts)
-        query, scores = query[pair], scores[query, place][pair]
-        order = np.lexsort((ids, -scores, query))
-        order = order[ids[order] != query_ids[query[order]]]
-        best = order[ranges(0, np.bincount(query[order])) < k]
-        return pa.record_batch([query_ids[query[best]], ids[best], scores[best]], _MATCH_SCHEMA)
+        return _Matches(query_ids[query[pair]], ids, scores[query, place][pair]).best(k)
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:

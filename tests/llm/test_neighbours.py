@@ -6,6 +6,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from probelake.llm import neighbours
 from probelake.llm.hnsw import Graph
 from probelake.llm.neighbours import build_index, search_index
 from tests.building import frame
@@ -54,3 +55,20 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_given(spark):
     nearest = [(10, 1, 12, 0.6), (11, 1, 12, -0.6), (12, 1, 10, 0.6)]
     expected = [*nearest, (10, 2, 11, -1), (11, 2, 10, -1), (12, 2, 11, -0.6)]
     assert rows_of(search_index(build_index(rows), rows, k=5)) == Counter(expected)
+
+
+def test_the_result_does_not_depend_on_the_racks(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(600, 8))
+    rows = frame(spark, "vec_id bigint, embedding array<float>", enumerate(vectors.tolist()))
+    index, queries = build_index(rows, shard_rows=100), rows.where("vec_id % 2 = 0")
+    in_shared_racks = rows_of(search_index(index, queries, k=4))
+    monkeypatch.setattr(neighbours, "RACK_VALUES", 1)
+    assert rows_of(search_index(index, queries, k=4)) == in_shared_racks and len(in_shared_racks) == 300 * 4
+
+
+def test_an_id_with_several_vectors_takes_only_one_of_the_places(spark):
+    several = [(2, [1.0, step / 100]) for step in range(5)]
+    others = [(1, [1.0, 0.0]), (3, [3.0, 4.0]), (4, [0.0, 1.0]), (5, [1.0, None]), (6, [1.0, nan]), (7, [inf, 0.0])]
+    rows = frame(spark, "vec_id bigint, embedding array<float>", [*several, *others])
+    found = search_index(build_index(rows), rows.where("vec_id = 1"), k=4)
+    assert rows_of(found) == Counter([(1, 1, 2, 1.0), (1, 2, 3, 0.6), (1, 3, 4, 0.0)])
