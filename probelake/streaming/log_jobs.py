@@ -39,8 +39,9 @@ class LogFollower(StreamingJob):
 
     def apply(self, batch: Batch) -> None:
         progress = self.detect(resume(compact(batch.rows), self.cursors.read(before=batch.label)))
-        self.emit(progress.outages, batch.label)
-        self.cursors.merge(progress.cursors, batch.label)
+        self.side_by_side(
+            lambda: self.emit(progress.outages, batch.label), lambda: self.cursors.merge(progress.cursors, batch.label)
+        )
 
     def detect(self, streaks: DataFrame) -> Progress:
         """Find the outages in one batch's streaks."""

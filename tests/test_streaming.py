@@ -124,6 +124,18 @@ def test_an_alert_does_not_wait_for_recovery_and_is_not_repeated(spark, tmp_path
         assert rows_of(deliver(job, "probe_log", log.where(lines))) == Counter(alerts)
 
 
+@pytest.mark.parametrize("table", ["periods", "cursors"])
+def test_an_outage_counts_once_whichever_of_two_simultaneous_writes_is_stopped(spark, tmp_path, table):
+    job, log = Rollups(spark, str(tmp_path)), log_of(spark, {"a": "N1 N2 N3 S4"})
+    job.apply(Batch(log.where("seq <= 2"), 0, "first"))
+    second = Batch(log.where("seq > 2"), 1, "second")
+    with patch.object(getattr(job, table), "merge", side_effect=Stopped), pytest.raises(Stopped):
+        job.apply(second)
+    job.apply(second)
+    assert rows_of(job.result(), "granularity", "outages", "total_fails") == Counter([("hour", 1, 3), ("day", 1, 3)])
+    assert rows_of(job.cursors.read(), "target", "last_seq") == Counter([("a", 4)])
+
+
 def test_a_line_that_comes_after_a_later_one_fails_the_job(spark, tmp_path):
     job, log = ClosedOutages(spark, str(tmp_path)), log_of(spark, {"a": "S1 X2 X3"})
     deliver(job, "probe_log", log.where("seq != 2"))
