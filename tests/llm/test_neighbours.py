@@ -40,6 +40,15 @@ def test_the_graph_links_clusters_that_lie_far_apart():
     assert np.mean(found.nodes[:, 0] == np.arange(0, 3000, 10)) > 0.95
 
 
+@pytest.mark.parametrize("count", [1, 2, 40])
+def test_a_beam_as_wide_as_the_graph_finds_every_node_in_order_each_time(count):
+    vectors = np.random.default_rng(0).normal(size=(count, 6))
+    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    graph = Graph.build(units, degree=4, beam=16)
+    for _ in range(2):
+        assert graph.search(units, beam=count).nodes.tolist() == np.argsort(-units @ units.T).tolist()
+
+
 def test_ties_among_many_equal_vectors_go_to_the_smaller_id(spark):
     rows = frame(spark, VECTORS, [(number, [1.0, 2.0] if number < 900 else [2.0, -number]) for number in range(1000)])
     found = search_index(build_index(rows, shard_rows=400), rows.where("vec_id IN (1, 500)"), k=3)
