@@ -1,10 +1,11 @@
 """What the logs say about the monitors themselves: restarts, silences and miscounted packets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.functions import lines as parse
 from probelake.functions.clock import to_timestamp
+from probelake.functions.frames import up_to
 from probelake.operators.ordering import Order, last_seen, previous
 from probelake.operators.streaks import BY_TARGET, compact, find_streaks, is_loss, is_probe, is_reply, last_time
 from probelake.operators.stretches import find_stretches, total
@@ -50,29 +51,37 @@ def packet_reconciliation(log: DataFrame) -> DataFrame:
     """Match loss and reply lines by packet, to tell real losses from late and repeated reports.
 
     A packet number means one packet only within a lap, which ends when the monitor restarts or
-    the number wraps. Packets cross the shuffles as ranges of numbers, and are unfolded last.
+    the number wraps. Packets are counted in ranges of numbers, and never get a row each.
     """
-    number, block = F.col("number"), ["target", "lap", "block"]
-    ranges = (
-        _with_laps(log)
-        .groupBy(*block, number, "lines")
-        .agg(F.count_if(is_loss()).alias("losses"), F.count_if(is_reply()).alias("replies"))
+    packets, losses, replies = F.col("packets"), F.col("losses"), F.col("replies")
+    ranges = _disjoint_ranges(_with_laps(log))
+    return ranges.groupBy("target").agg(
+        _sum_if((losses == 0) & (replies > 0), packets).alias("answered"),
+        _sum_if((losses > 0) & (replies == 0), packets).alias("never_answered"),
+        _sum_if((losses > 0) & (replies > 0), packets).alias("answered_late"),
+        _sum_if(losses > 1, packets * (losses - 1)).alias("extra_loss_lines"),
+        _sum_if(replies > 1, packets * (replies - 1)).alias("extra_reply_lines"),
+        _sum_if(F.col("number").isNull(), losses).alias("unnumbered_losses"),
     )
-    packets = (
-        ranges.repartition(*block)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("lines") - 1)))
-        .groupBy(*block, (number + F.col("offset")).alias("number"))
-        .agg(F.sum("losses").alias("losses"), F.sum("replies").alias("replies"))
-    )
-    losses, replies = (F.when(number.isNotNull(), F.col(name)).otherwise(0) for name in ("losses", "replies"))
-    return packets.groupBy("target").agg(
-        F.count_if((losses == 0) & (replies > 0)).alias("answered"),
-        F.count_if((losses > 0) & (replies == 0)).alias("never_answered"),
-        F.count_if((losses > 0) & (replies > 0)).alias("answered_late"),
-        F.sum(F.greatest(losses - 1, F.lit(0))).alias("extra_loss_lines"),
-        F.sum(F.greatest(replies - 1, F.lit(0))).alias("extra_reply_lines"),
-        F.sum(F.col("losses") - losses).alias("unnumbered_losses"),
+
+
+def _disjoint_ranges(streaks: DataFrame) -> DataFrame:
+    """Ranges of so many ``packets`` from ``number`` on, each of which has the same ``losses`` and ``replies``.
+
+    A streak adds a line at its first packet and takes it away after its last, and a running sum of
+    these changes counts the lines of every packet. A lap's lines without a number are one range of
+    no packets.
+    """
+    number, lines, change = F.col("number"), F.col("lines"), F.col("change")
+    block = ["target", "lap", "block"]
+    edges = (
+        streaks.withColumn("change", F.explode(F.when(number.isNull(), F.array(lines)).otherwise(F.lit([1, -1]))))
+        .groupBy(*block, F.when(change > 0, number).otherwise(number + lines).alias("number"))
+        .agg(_sum_if(is_loss(), change).alias("losses"), _sum_if(is_reply(), change).alias("replies"))
     )
+    in_block = Window.partitionBy(*block).orderBy(number)
+    counts = {name: F.sum(name).over(up_to(in_block)) for name in ("losses", "replies")}
+    return edges.withColumns({**counts, "packets": F.coalesce(F.lead(number).over(in_block) - number, F.lit(0))})
 
 
 def _with_laps(log: DataFrame) -> DataFrame:
@@ -94,6 +103,10 @@ def _with_laps(log: DataFrame) -> DataFrame:
     return BY_TARGET.carry(marked, lap=last_seen("lap")).where(is_probe())
 
 
+def _sum_if(condition: Column, value: Column) -> Column:
+    return F.sum(F.when(condition, value).otherwise(0))
+
+
 def _banner_seq() -> Column:
     """A trait that makes every banner a streak of its own."""
     return F.when(parse.is_banner(F.col("line")), F.col("seq"))

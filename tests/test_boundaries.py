@@ -114,6 +114,15 @@ def test_a_fall_of_exactly_32768_begins_no_new_lap(run):
     assert found == Counter([("same", 1, 0, 1, 0, 0, 0), ("new", 2, 1, 0, 0, 0, 1)])
 
 
+def test_overlapping_runs_of_packets_count_each_packet_once(run):
+    # Made-up probe output: 4090 to 4099 are lost, 4095 to 4104 and 4200 answered, and some of both repeated.
+    lost = [f"no answer yet for icmp_seq={number}" for number in (*range(4090, 4100), 4094, 4095, 4096, 4096)]
+    answered = [f"8 bytes from a: icmp_seq={number}" for number in (*range(4095, 4105), 4099, 4100, 4200)]
+    unnumbered = [*[MESSAGES["U"]] * 3, "8 bytes from a"]
+    found = run("packet_reconciliation", probe_log=log(a=[*lost, *unnumbered, *answered], b=unnumbered[-1:]))
+    assert found == Counter([("a", 6, 5, 5, 4, 2, 3), ("b", 0, 0, 0, 0, 0, 0)])
+
+
 def test_hourly_percentiles_round_their_rank_up_and_jitter_stays_in_its_hour(run):
     logs = log(a=replies(3580, *range(20, 0, -1), 7), b=replies(0, *range(2, 44, 2)))
     assert run("latency_hourly", probe_log=logs) == Counter(

@@ -11,6 +11,7 @@ from probelake.jobs.log_store import LogStore
 from probelake.jobs.reporting import report_stored, run_requests
 from probelake.jobs.transfer import import_logs, read_import
 from probelake.operators.coincidence import co_outage_pairs
+from probelake.operators.monitoring import packet_reconciliation
 from probelake.operators.outages import OUTAGE_SCHEMA, find_outages
 from probelake.operators.streaks import find_streaks
 from probelake.plans.catalog import all_queries
@@ -25,6 +26,17 @@ def executed_plan(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def largest_aggregation(result: DataFrame) -> int:
+    """The most groups that any step made for a collected result. Adaptive execution must be off."""
+    steps, most = [result._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+        if "Aggregate" in step.nodeName():
+            most = max(most, step.metrics().apply("numOutputRows").value())
+    return most
+
+
 @pytest.mark.parametrize(
     "name", ["outages", "coarse_report", "loss_heatmap", "slow_periods", "concurrent_outages", "hourly_coverage"]
 )
@@ -47,6 +59,16 @@ def test_one_huge_log_is_compacted_and_spread_over_tasks(spark):
     assert [(row.start_seq, row.fails) for row in find_outages(log).collect()] == [(10, size // 2 - 9)]
 
 
+def test_packets_are_reconciled_without_a_group_for_each(spark):
+    session, size = spark.newSession(), 100_000
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    line = F.format_string("8 bytes from a: icmp_seq=%d", F.col("id") % 65536)
+    log = session.range(size).select(F.lit("a").alias("target"), F.col("id").alias("seq"), line.alias("line"))
+    counts = packet_reconciliation(log)
+    assert counts.collect() == [("a", size, 0, 0, 0, 0, 0)]
+    assert 0 < largest_aggregation(counts) < size / 10
+
+
 def test_one_fault_at_a_huge_site_does_not_pair_all_its_targets(spark):
     # Were all 1.8 billion pairs made, this would not finish.
     names = [f"host{index}" for index in range(60_000)]
