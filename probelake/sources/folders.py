@@ -25,6 +25,9 @@ from probelake.sources.scratch import materialize
 BLOCK_BYTES = 2 << 20
 PART_LINES = 1 << 18
 
+# Spark hands Python 10,000 rows at a time by default, so rows of this size make batches of about 10 MB.
+_PIECE_BYTES = 1 << 10
+
 
 @dataclass(frozen=True)
 class TextFolder:
@@ -105,9 +108,14 @@ class TextFolder:
 
 
 def unpack_files(contents: DataFrame, destination: str) -> TextFolder:
-    """Restore rows of ``(file_path, body)`` as a new folder tree, and open it."""
+    """Restore rows of ``(file_path, body)`` as a new folder tree, and open it.
+
+    Bodies reach the writer in small pieces, so its memory depends on neither their number nor their size.
+    """
+    body = F.col("body").cast("binary")
+    pieces = contents.where(body.isNotNull()).select("file_path", F.explode(_pieces_of(body)).alias("body"))
     with publishing(contents.sparkSession, destination) as draft:
-        _write(contents.where(F.col("body").isNotNull()).withColumn("part", F.lit("")), draft, nested=True)
+        _write(pieces.withColumn("part", F.lit("")), draft, nested=True)
     return TextFolder.open(contents.sparkSession, destination, expected=contents, escaped=True)
 
 
@@ -134,6 +142,17 @@ def extend_logs(lines: DataFrame, folder: str, addition: int) -> None:
     _write(_by_file(lines.withColumns({"part": name, "body": _with_ending()})), folder, nested=False)
 
 
+def _pieces_of(body: Column) -> Column:
+    """An array of a body's consecutive pieces. An empty body is one empty piece."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(_PIECE_BYTES))
+        return F.transform(starts, lambda start: F.substring(whole, start, _PIECE_BYTES))
+
+    # The array of one element gives the body a name, so that it is not copied out of its row for every piece.
+    return F.transform(F.array(body), cut)[0]
+
+
 def _with_ending() -> Column:
     return F.concat("text", F.lit("\n"))
 

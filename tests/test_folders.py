@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from probelake.jobs.transfer import export_log, import_logs, read_export, read_import
-from probelake.sources import folders
+from probelake.sources import file_tasks, folders
 from probelake.sources.file_tasks import escape_path, unescape_path
-from probelake.sources.folders import TextFolder, extend_logs, publish_texts
+from probelake.sources.folders import TextFolder, extend_logs, publish_texts, unpack_files
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -53,6 +53,23 @@ def test_a_file_may_grow_while_it_is_read_but_not_change(spark, tmp_path):
         folder.lines().collect()
 
 
+def test_files_of_any_size_are_restored_whole_from_small_batches(spark, tmp_path, monkeypatch):
+    write_files = file_tasks.write_files
+
+    def small(batch):
+        if batch.nbytes > 12 << 20:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(file_tasks, "write_files", lambda batches, **where: write_files(map(small, batches), **where))
+    text = "".join(f"{number} {'é' * 100}\r\n" for number in range(100_000)).encode()
+    bodies = {f"{size}.log": text[:size] for size in (0, 1, 1023, len(text), 1024, 1025, 2048)}
+    contents = frame(spark, "log_files", [*bodies.items(), ("missing.log", None)])
+    folder = unpack_files(contents, str(tmp_path / "logs"))
+    assert {path.name: path.read_bytes() for path in (tmp_path / "logs").iterdir()} == bodies
+    assert ("missing.log", "no_body") in rows_of(folder.unreadable())
+
+
 def test_one_target_is_read_alone_from_an_import(spark, tree, tmp_path):
     import_logs(TextFolder.open(spark, tree), str(tmp_path / "table"))
     lines = read_import(spark, str(tmp_path / "table"), "büro")
