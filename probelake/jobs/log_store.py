@@ -92,9 +92,13 @@ class LogStore:
             return numbered
         return numbered.unionByName(feeds.continue_numbering(live, _log_ends(numbered)).drop("feed_seq"))
 
-    def read_numbered(self) -> DataFrame:
-        """The lines that have their final ``seq``; ``is_new`` marks those from a feed."""
-        return self._rows().where(_is_numbered()).selectExpr("target", "seq", "line", "feed_seq IS NOT NULL AS is_new")
+    def read_numbered(self, *extra: str) -> DataFrame:
+        """The lines that have their final ``seq``; ``is_new`` marks those from a feed.
+
+        ``extra`` names further stored columns to give, such as `WRITE`.
+        """
+        numbered = self._rows().where(_is_numbered())
+        return numbered.selectExpr("target", "seq", "line", "feed_seq IS NOT NULL AS is_new", *extra)
 
     def read_live(self, label: str | None = None) -> DataFrame:
         """The live lines with the feed's ``seq``: all that have not settled, or those that one write added."""
@@ -131,13 +135,15 @@ class LogStore:
         """
         labels = filterfalse(self.lines.has, (f"retention-{run}" for run in count()))
         if self.archive.has(label := next(labels)):
-            self._remove_archived(label)
+            self._resume_removal(label)
             label = next(labels)
-        cuts = materialize(_cut_lines(self.read_numbered(), keep_days))
-        old = self._rows().where(_is_numbered()).join(cuts, "target").where("seq < cut_seq")
-        if not old.isEmpty():
-            self.archive.append(old, label)
-            self._remove_archived(label)
+        by_write = materialize(_cut_lines(self.read_numbered(WRITE), keep_days))
+        candidates = by_write.where("cut_seq IS NOT NULL")
+        cuts = materialize(candidates.groupBy("target").agg(F.max("cut_seq").alias("cut_seq")))
+        first_lines = by_write.select("target", "seq", WRITE, _shelf_of(F.col("target")).alias("shelf"))
+        if places := _places_of(_before_cut(first_lines, cuts)):
+            self.archive.append(_before_cut(self.lines.scan(places), cuts), label)
+            self._remove_archived(label, cuts, places)
         return self._account(cuts)
 
     def superseded(self) -> list[str]:
@@ -170,10 +176,13 @@ class LogStore:
         on_shelves = F.col("shelf").isin(_LIVE, *(_shelf_of(F.lit(target)) for target in targets))
         return rows.where(on_shelves & F.col("target").isin(list(targets)))
 
-    def _remove_archived(self, label: str) -> None:
-        ends = materialize(_log_ends(self.archive.read(label)))
-        places = _places_of(self._rows().where(_is_numbered()).join(ends, "target").where("seq <= last_seq"))
-        kept = self.lines.scan(places).join(ends, "target", "left").where("last_seq IS NULL OR seq > last_seq")
+    def _resume_removal(self, label: str) -> None:
+        """Finish a run that stopped. The store may have grown since, so only the archive tells where it cut."""
+        cuts = materialize(_log_ends(self.archive.read(label)).selectExpr("target", "last_seq + 1 AS cut_seq"))
+        self._remove_archived(label, cuts, _places_of(_before_cut(self._rows().where(_is_numbered()), cuts)))
+
+    def _remove_archived(self, label: str, cuts: DataFrame, places: list[str]) -> None:
+        kept = self.lines.scan(places).join(cuts, "target", "left").where("cut_seq IS NULL OR seq >= cut_seq")
         self.lines.append(_shelved(kept), label, note="\n".join(places))
 
     def _account(self, cuts: DataFrame) -> DataFrame:
@@ -226,10 +235,18 @@ def _log_ends(lines: DataFrame) -> DataFrame:
     return lines.groupBy("target").agg(F.max("seq").alias("last_seq"))
 
 
+def _before_cut(lines: DataFrame, cuts: DataFrame) -> DataFrame:
+    return lines.join(cuts, "target").where("seq < cut_seq")
+
+
 def _cut_lines(log: DataFrame, keep_days: int) -> DataFrame:
-    time = stamp_seconds(F.col("stamp")).alias("time")
-    timed = compact(log).select("target", "seq", "lines", "status", "step", time)
+    """For each target and write, the ``seq`` of its first line and the ``cut_seq`` of its last old reply, if any.
+
+    A write loses lines exactly if a first line lies before its target's cut, so no scan has to look for them.
+    """
+    keys, time = ["target", WRITE], stamp_seconds(F.col("stamp")).alias("time")
+    timed = compact(log, keys).select(*keys, "seq", "lines", "status", "step", time)
     streaks, newest = materialize_measuring(timed, F.max(last_time()))
     old_lines = lines_before(F.lit(newest).cast("long") - keep_days * DAY)
-    last_old_line = F.max(F.col("seq") + (old_lines - 1))
-    return streaks.where(is_reply() & (old_lines > 0)).groupBy("target").agg(last_old_line.alias("cut_seq"))
+    last_old_reply = F.max(F.when(is_reply() & (old_lines > 0), F.col("seq") + (old_lines - 1)))
+    return streaks.groupBy(*keys).agg(F.min("seq").alias("seq"), last_old_reply.alias("cut_seq"))

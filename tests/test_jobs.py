@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -13,7 +14,7 @@ from probelake.jobs.outage_table import OutageTable
 from probelake.jobs.resync import LineTable
 from tests.building import MESSAGES, at, frame, lines_of, log_of, stamp
 from tests.comparing import rows_of
-from tests.stopping import retry, stop_once_per_write
+from tests.stopping import Stopped, retry, stop_once_per_write
 
 
 def test_append_continues_the_numbering_and_adds_no_line_twice(spark, tmp_path):
@@ -97,6 +98,35 @@ def test_archiving_puts_every_line_in_one_place_and_cuts_no_outage(spark, tmp_pa
     assert 0 < len(store.superseded()) < len(list(tmp_path.glob("lines/write=initial/shelf=*")))
 
 
+def test_archiving_rewrites_exactly_the_writes_with_a_line_before_the_cut(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path))
+    store.load(log_of(spark, {"a": "X N1"}))
+    for number, second in enumerate([2, 15 * DAY]):
+        store.append(frame(spark, "probe_feed", [("a", number, at(second), MESSAGES["S"], at(second))]))
+    store.archive_old_lines()
+    assert rows_of(store.archive.read(), "seq") == Counter(zip([1, 2]))
+    assert rows_of(store.read(), "seq") == Counter(zip([3, 4]))
+    assert [Path(folder).parent.name for folder in store.superseded()] == ["write=initial"]
+
+
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_archiving_keeps_null_and_repeated_rows(spark, tmp_path, is_stopped):
+    # The damaged rows are made up for this test.
+    old, new = lines_of(f"S0 S{15 * DAY}")
+    archived = [("a", -(2**63), None), ("a", 2, old), ("a", 2, old), ("b", 1, "")]
+    kept = [("a", 9, old), ("a", 9, old), ("a", 10, new), ("a", None, old), ("b", 2, old), ("c", 1, None)]
+    kept += [(None, 1, old), (None, 2, old)]
+    store = LogStore(spark, str(tmp_path))
+    assert store.archive_old_lines().isEmpty()
+    store.load(frame(spark, "probe_log", archived + kept))
+    if is_stopped:
+        with patch.object(store.lines, "append", side_effect=Stopped), pytest.raises(Stopped):
+            store.archive_old_lines()
+    store.archive_old_lines()
+    expected = [(*row, "archive") for row in archived] + [(*row, "store") for row in kept]
+    assert rows_of(store.whereabouts(), "target", "origin_seq", "line", "place") == Counter(expected)
+
+
 def test_outage_table_follows_appended_lines_even_if_they_overlap(spark, tmp_path):
     scripts = {"closes": "N1 N2 N3 N4 S5", "grows": "N1 N2 N3 N N", "begins": "S1 N2 N3 X4 N5", "rests": "N N N"}
     log = log_of(spark, scripts)

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelake.functions.clock import to_stamp
+from probelake.functions.clock import DAY, to_stamp
 from probelake.jobs.log_store import LogStore
 from probelake.jobs.reporting import report_stored, run_requests
 from probelake.jobs.transfer import import_logs, read_import
@@ -16,6 +17,7 @@ from probelake.operators.outages import OUTAGE_SCHEMA, find_outages
 from probelake.operators.streaks import find_streaks
 from probelake.plans.catalog import all_queries
 from probelake.sources.folders import TextFolder
+from probelake.sources.store import Table
 from tests.building import frame, log_of, stamp, text_of
 from tests.comparing import rows_of
 
@@ -37,6 +39,11 @@ def largest_aggregation(result: DataFrame) -> int:
     return most
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each adding 1 to the tally whenever it is read."""
+    return rows.where(F.udf(lambda: tally.add(1) or True, "boolean").asNondeterministic()())
+
+
 @pytest.mark.parametrize(
     "name", ["outages", "coarse_report", "loss_heatmap", "slow_periods", "concurrent_outages", "hourly_coverage"]
 )
@@ -95,6 +102,16 @@ def test_a_report_on_one_stored_target_prunes_the_scan(spark, tmp_path, capsys):
     assert re.search(r"PartitionFilters: \[[^]]*shelf#\d+ IN \(live,\d+\)", plan) and "EqualTo(target,a)" in plan
 
 
+def test_archiving_reads_a_line_only_to_cut_to_archive_and_to_keep(spark, tmp_path, monkeypatch):
+    store, log = LogStore(spark, str(tmp_path)), log_of(spark, {"a": f"S0 S1 S2 S{15 * DAY}"})
+    store.load(log)
+    reads, scan = spark.sparkContext.accumulator(0), Table.scan
+    monkeypatch.setattr(Table, "scan", lambda *arguments: tallied(scan(*arguments), reads))
+    account = store.archive_old_lines()
+    assert reads.value == 3 * log.count()
+    assert rows_of(account, "archived_lines", "kept_lines") == {(2, 2): 1}
+
+
 @pytest.mark.parametrize("name", ["run_report_requests", "log_file_audit"])
 def test_bodies_and_requests_are_scanned_once(strained_spark, odd_dir, capsys, name):
     plan = executed_plan(all_queries()[name](strained_spark, odd_dir), capsys)
