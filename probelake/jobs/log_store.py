@@ -90,7 +90,8 @@ class LogStore:
         live = rows.where(F.col("shelf") == _LIVE).select("target", "feed_seq", "line")
         if next(self.live_writes(), None) is None:
             return numbered
-        return numbered.unionByName(feeds.continue_numbering(live, _log_ends(numbered)).drop("feed_seq"))
+        ends = self._current_ends() if targets is None else _log_ends(numbered)
+        return numbered.unionByName(feeds.continue_numbering(live, ends).drop("feed_seq"))
 
     def read_numbered(self, *extra: str) -> DataFrame:
         """The lines that have their final ``seq``; ``is_new`` marks those from a feed.
@@ -153,13 +154,25 @@ class LogStore:
     def _catch_up(self) -> int:
         """Enter the latest write in the ledger and the log ends, and give the number of the next step."""
         step = self._taken.version()
-        for label in (_LOADED, _numbered_label(step)):
-            if self.lines.has(label) and not self._ends.has(label):
-                self._ends.merge(_log_ends(self.lines.read(label).where(_is_numbered())), label)
+        for label, ends in self._pending_ends(step).items():
+            self._ends.merge(ends, label)
         for label in filter(self.lines.has, (_numbered_label(step), _live_label(step))):
             self._taken.record(self.lines.read(label).selectExpr("target", "feed_seq AS seq"))
         return self._taken.version()
 
+    def _pending_ends(self, step: int) -> dict[str, DataFrame]:
+        """The log ends of each write that has not been entered in their table yet, by its label."""
+        labels = filterfalse(self._ends.has, filter(self.lines.has, (_LOADED, _numbered_label(step))))
+        return {label: _log_ends(self.lines.read(label).where(_is_numbered())) for label in labels}
+
+    def _current_ends(self) -> DataFrame:
+        """Every target's ``last_seq``, found without reading old lines or writing anything."""
+        pending = self._pending_ends(self._taken.version())
+        ends = self._ends.read()
+        for newer in pending.values():
+            ends = ends.unionByName(newer).groupBy("target").agg(F.max("last_seq").alias("last_seq"))
+        return ends
+
     def _replaced_places(self) -> list[str]:
         """The note of a write that settles or archives lines lists the folders that it replaces."""
         return [place for note in self.lines.notes("{*-numbered,retention-*}") for place in note.split()]

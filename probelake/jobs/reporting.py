@@ -84,10 +84,16 @@ def publish_file_reports(
 def publish_target_reports(
     log: DataFrame, destination: str, min_fails: int = MIN_FAILS, coarse: str | None = None
 ) -> DataFrame:
-    """Write ``<target>.txt`` for every target of a stored log, and give the report lines."""
-    lines = materialize(report_lines(log, min_fails, coarse))
-    name = _report_name("target")
-    every_report = log.select("target").distinct().withColumn("file_path", name)
+    """Write ``<target>.txt`` for every target of a stored log, and give the report lines.
+
+    The targets are listed in the same plan as the lines and from the same shuffled streaks, so the log is read once.
+    """
+    # A line without seq is in no streak. As an empty line it changes no report, but its target gets a file.
+    log = log.selectExpr("target", "coalesce(seq, 0) AS seq", "if(seq IS NULL, '', line) AS line")
+    targets = find_streaks(log).select("target").distinct()
+    found = materialize(report_lines(log, min_fails, coarse).unionByName(targets, allowMissingColumns=True))
+    lines, name = found.where("line_no IS NOT NULL"), _report_name("target")
+    every_report = found.where("line_no IS NULL").withColumn("file_path", name)
     publish_texts(lines.withColumn("file_path", name), destination, every_report, nested=False)
     return lines
 

@@ -77,6 +77,18 @@ def test_live_lines_follow_the_stored_ones_in_feed_order_until_they_settle(spark
     assert [Path(folder).name for folder in store.superseded()] == ["shelf=live"] * 2
 
 
+def test_live_lines_follow_a_later_append_and_reading_them_writes_nothing(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path))
+    store.load(log_of(spark, {"a": "S0 S1", "b": f"S{15 * DAY}"}))
+    store.append_live(frame(spark, "probe_feed", [(target, 9, None, "9", at(0)) for target in "abc"]))
+    store.append(feed_of(spark, 1, 2))
+    store.archive_old_lines()
+    files = set(tmp_path.rglob("*"))
+    log = store.read()
+    assert rows_of(log, "target", "seq") == Counter([*zip("aaaa", range(2, 6)), ("b", 1), ("b", 2), ("c", 1)])
+    assert ("a", 5, f"[{stamp(0)}] 9") in rows_of(log) and set(tmp_path.rglob("*")) == files
+
+
 def test_a_log_cannot_be_loaded_under_appended_lines(spark, tmp_path):
     store = LogStore(spark, str(tmp_path))
     store.append(feed_of(spark, 1))

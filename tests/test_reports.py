@@ -6,7 +6,7 @@ import pytest
 
 from probelake.cli import main
 from probelake.jobs.log_store import LogStore
-from probelake.jobs.reporting import report, run_requests, run_stored_requests
+from probelake.jobs.reporting import publish_target_reports, report, run_requests, run_stored_requests
 from probelake.jobs.transfer import export_log, read_export, read_import
 from probelake.operators.reports import report_lines
 from probelake.sources import folders
@@ -183,3 +183,16 @@ def test_equal_requests_for_a_stored_target_are_one_call(spark, tmp_path):
 def test_query_command_writes_its_result(spark, odd_dir, tmp_path):
     assert main(["query", "overall_availability", odd_dir, str(tmp_path / "out")]) == 0
     assert ("never up", 0, 130, 0.0, 130) in rows_of(spark.read.parquet(str(tmp_path / "out")))
+
+
+@pytest.mark.parametrize("coarse", [None, "day"])
+def test_every_target_gets_a_report_despite_null_and_repeated_rows(spark, tmp_path, coarse):
+    # The damaged rows are made up for this test.
+    log = log_of(spark, {"a": "N1 N2 N3 S4"}, first_seq=-1)
+    damaged = [("a", None, MESSAGES["S"]), ("unplaced", None, MESSAGES["S"]), ("null", 1, None), ("blank", 1, "")]
+    odd_log = log.union(log).union(frame(spark, "probe_log", damaged))
+    lines = publish_target_reports(odd_log, str(tmp_path / "reports"), coarse=coarse)
+    assert rows_of(lines) == rows_of(report_lines(log, coarse=coarse))
+    text = "".join(f"{row.text}\n" for row in lines.orderBy("line_no").collect())
+    written = {path.name: path.read_text() for path in tmp_path.glob("reports/*/*")}
+    assert "3 packets lost" in text and written == {"a.txt": text, "unplaced.txt": "", "null.txt": "", "blank.txt": ""}

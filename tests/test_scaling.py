@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from probelake.functions.clock import DAY, to_stamp
 from probelake.jobs.log_store import LogStore
-from probelake.jobs.reporting import report_stored, run_requests
+from probelake.jobs.reporting import publish_target_reports, report_stored, run_requests
 from probelake.jobs.transfer import import_logs, read_import
 from probelake.operators.coincidence import co_outage_pairs
 from probelake.operators.monitoring import packet_reconciliation
@@ -17,8 +17,9 @@ from probelake.operators.outages import OUTAGE_SCHEMA, find_outages
 from probelake.operators.streaks import find_streaks
 from probelake.plans.catalog import all_queries
 from probelake.sources.folders import TextFolder
+from probelake.sources.scratch import materialize
 from probelake.sources.store import Table
-from tests.building import frame, log_of, stamp, text_of
+from tests.building import MESSAGES, at, frame, log_of, stamp, text_of
 from tests.comparing import rows_of
 
 
@@ -112,6 +113,21 @@ def test_archiving_reads_a_line_only_to_cut_to_archive_and_to_keep(spark, tmp_pa
     assert rows_of(account, "archived_lines", "kept_lines") == {(2, 2): 1}
 
 
+def test_live_lines_are_numbered_without_another_scan_of_the_stored_ones(strained_spark, tmp_path, capsys):
+    store = LogStore(strained_spark, str(tmp_path))
+    store.load(log_of(strained_spark, {"a": "S1"}))
+    store.append_live(frame(strained_spark, "probe_feed", [("a", 1, at(2), MESSAGES["N"], at(2))]))
+    plan = executed_plan(store.read(), capsys)
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bseq#", plan)) == 1
+
+
+@pytest.mark.parametrize("coarse", [None, "day"])
+def test_publishing_reports_reads_the_log_once(spark, tmp_path, coarse):
+    log, reads = materialize(log_of(spark, {"a": "N1 N2 N3 S4", "quiet": "X1"})), spark.sparkContext.accumulator(0)
+    publish_target_reports(tallied(log, reads), str(tmp_path / "reports"), coarse=coarse)
+    assert reads.value == log.count()
+
+
 @pytest.mark.parametrize("name", ["run_report_requests", "log_file_audit"])
 def test_bodies_and_requests_are_scanned_once(strained_spark, odd_dir, capsys, name):
     plan = executed_plan(all_queries()[name](strained_spark, odd_dir), capsys)
