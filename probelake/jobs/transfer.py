log_export: shuffle the text once, straight to the task that writes it

Symptom: The export shuffled every line with its text twice, and read the first shuffle twice.
Evidence: On the large input (0.07 GB) it wrote 317 MB of shuffle and read 473 MB; the first shuffle only numbered the lines to choose their part.
Fix: A part is now a span of seq values, which each line knows by itself, and only the spans are numbered, from a scan of target and seq. Parts are named after the sort, which keeps its rows small. Logs whose seq is so sparse that spans would more than double the files are still cut by counting lines. monitor_text_logs shares the change.
Effect: at 1 GB of input CPU 858 -> 573 s, shuffle 3.17 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.77 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 640 -> 168 MB; at 6 GB of input CPU 4127 -> 2171 s, shuffle 18.98 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 4.62 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 956 -> 581 s, shuffle 3.17 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.77 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 640 -> 168 MB.

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.files import log_name, target_of
+from probelake.operators.ordering import Order
 from probelake.operators.streaks import BY_TARGET
+from probelake.partitioning import spread
 from probelake.sources import folders
 from probelake.sources.filesystem import publishing
 from probelake.sources.folders import TextFolder
+from probelake.sources.scratch import materialize, scratch_scope
 
 _IMPORT_SCHEMA = "file_path string, target string, seq bigint, line string, bucket int"
 _BUCKETS = 32
@@ -39,14 +42,22 @@ def read_import(spark: SparkSession, destination: str, target: str | None = None
 
 
 def export_log(log: DataFrame, destination: str) -> None:
-    """Publish a new folder with each target's log as text. A line break in a line becomes a space."""
+    """Publish a new folder with each target's log as text. A line break in a line becomes a space.
+
+    A part is a span of `PART_LINES` values of ``seq``, so one shuffle takes each line to the task that
+    writes it. Where ``seq`` is so sparse that this would make many small files, parts are cut by
+    counting lines instead, which takes a second shuffle.
+    """
     one_line = F.replace(F.replace("line", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    part = F.floor((F.col("position") - 1) / folders.PART_LINES)
-    texts = BY_TARGET.numbered(log.select("target", "seq", "line"), "position").select(
-        log_name(F.col("target")).alias("file_path"), part.alias("part"), "position", one_line.alias("text")
-    )
-    with publishing(log.sparkSession, destination) as draft:
-        folders.extend_logs(texts, draft, addition=0)
+    span = f"seq div {folders.PART_LINES} + int(seq % {folders.PART_LINES} > 0)"
+    lines = log.selectExpr("target", "seq", "line", f"{span} AS span")
+    with scratch_scope(), publishing(log.sparkSession, destination) as draft:
+        spans = materialize(lines.groupBy("target", "span").count())
+        is_sparse = _is_sparse(spans)
+        texts = (_parts_by_count(lines) if is_sparse else _parts_by_span(lines, spans)).select(
+            log_name(F.col("target")).alias("file_path"), "part", F.col("seq").alias("position"), one_line.alias("text")
+        )
+        folders.extend_logs(texts, draft, addition=0, gathered=not is_sparse)
 
 
 def read_export(spark: SparkSession, destination: str) -> DataFrame:
@@ -57,5 +68,27 @@ def read_export(spark: SparkSession, destination: str) -> DataFrame:
     return lines.selectExpr("target", "file_path AS file_name", "seq AS line_no", "line")
 
 
+def _is_sparse(spans: DataFrame) -> bool:
+    """Whether there are over twice as many spans as full parts, which logs without gaps never have."""
+    full_parts = F.ceil(F.sum("count") / folders.PART_LINES)
+    logs = spans.groupBy("target").agg(F.count("*").alias("spans"), full_parts.alias("parts"))
+    return bool(logs.selectExpr("sum(spans) > 2 * sum(parts)").first()[0])
+
+
+def _parts_by_span(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Bring each span's lines into one partition, and give them its number in their log as ``part``."""
+    numbers = Order(("target",), "span").numbered(spans.select("target", "span"), "number")
+    # The join must run in the partitions of `spread`, which Spark never splits. Given two keys, it
+    # would drop a constant target from them and deal the lines anew.
+    key = "concat(target, ' ', coalesce(string(span), '')) AS key"
+    parts = numbers.selectExpr(key, "number - 1 AS part").hint("shuffle_hash")
+    return spread(lines.selectExpr(key, "target", "seq", "line"), "key").join(parts, "key", "left")
+
+
+def _parts_by_count(lines: DataFrame) -> DataFrame:
+    numbered = BY_TARGET.numbered(lines.drop("span"), "number")
+    return numbered.withColumn("part", F.floor((F.col("number") - 1) / folders.PART_LINES))
+
+
 def _bucket_of(target: Column) -> Column:
     return F.pmod(F.hash(target), F.lit(_BUCKETS))

@@ -132,14 +132,16 @@ def publish_texts(lines: DataFrame, destination: str, all_paths: DataFrame | Non
         _write(_by_file(pieces.withColumn("part", F.lit(""))), draft, nested)
 
 
-def extend_logs(lines: DataFrame, folder: str, addition: int) -> None:
+def extend_logs(lines: DataFrame, folder: str, addition: int, gathered: bool = False) -> None:
     """Add rows of ``(file_path, part, position, text)`` to the logs of those names in a folder.
 
     A log reads in the order of additions, then of parts, then of positions. Each part, of about
     `PART_LINES` lines, is written by one task. Making the same addition again completes it.
+    Set ``gathered`` only if each part's rows lie in one partition already; they are then not shuffled.
     """
-    name = F.format_string("part-%010d-%010d.txt", F.lit(addition), "part")
-    _write(_by_file(lines.withColumns({"part": name, "body": _with_ending()})), folder, nested=False)
+    name = F.concat(F.lit(f"part-{addition:010d}-"), F.lpad("part", 10, "0"), F.lit(".txt"))
+    pieces = _by_file(lines.withColumn("body", _with_ending()), gathered)
+    _write(pieces.withColumn("part", name), folder, nested=False)
 
 
 def _pieces_of(body: Column) -> Column:
@@ -157,8 +159,12 @@ def _with_ending() -> Column:
     return F.concat("text", F.lit("\n"))
 
 
-def _by_file(pieces: DataFrame) -> DataFrame:
-    return spread(pieces, "file_path", "part").sortWithinPartitions("file_path", "part", "position")
+def _by_file(pieces: DataFrame, gathered: bool = False) -> DataFrame:
+    file = ["file_path", "part"]
+    if not gathered:
+        return spread(pieces, *file).sortWithinPartitions(*file, "position")
+    # The names of logs all begin alike, so the sort tells them apart sooner by a hash.
+    return pieces.withColumn("hash", F.xxhash64(*file)).sortWithinPartitions("hash", *file, "position")
 
 
 def _write(pieces: DataFrame, folder: str, nested: bool) -> None:

@@ -88,6 +88,34 @@ def test_every_exported_log_is_a_folder_of_parts_that_reads_back_as_one_text(spa
     assert rows_of(TextFolder.open(spark, str(tmp_path)).lines()) == from_above
 
 
+@pytest.mark.parametrize("step", [1, 3, 1000])
+@pytest.mark.parametrize("first_seq", [-(2**63), -12, 2**63 - 24_001])
+def test_an_export_keeps_its_order_and_has_few_parts_wherever_seq_lies(spark, tmp_path, monkeypatch, first_seq, step):
+    monkeypatch.setattr(folders, "PART_LINES", 10)
+    lines = [("a", first_seq + number * step, str(number)) for number in range(25)]
+    export_log(frame(spark, "probe_log", lines[::-1]), str(tmp_path / "out"))
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("out/~??/ping-a.log/*"))]
+    assert sum(parts, []) == [line for *_, line in lines]
+    assert len(parts) <= 4 and max(map(len, parts)) == 10
+
+
+@pytest.mark.parametrize("far_seqs", [[], [-(2**63), 2**30, 2**40, 2**63 - 1]])
+def test_an_export_keeps_repeated_blank_and_unnumbered_lines(spark, tmp_path, far_seqs):
+    # The damaged rows are made up for this test.
+    rows = [("a", 7, "twice"), ("a", 9, "x\r\ny\0"), ("a", 7, "twice"), ("a", None, "no seq"), ("a", 2, "")]
+    export_log(frame(spark, "probe_log", rows + [("b", seq, str(seq)) for seq in far_seqs]), str(tmp_path / "out"))
+    texts = {"a": ["no seq", "", "twice", "twice", "x  y\0"], "b": map(str, far_seqs)}
+    expected = Counter((target, *line) for target, text in texts.items() for line in enumerate(text, 1))
+    assert rows_of(read_export(spark, str(tmp_path / "out")), "target", "line_no", "line") == expected
+
+
+@pytest.mark.parametrize("row", [(None, 1, "text"), ("a", 2, None)])
+def test_an_export_fails_rather_than_drop_a_row_without_target_or_text(spark, tmp_path, row):
+    with pytest.raises(PySparkException):
+        export_log(frame(spark, "probe_log", [("a", 1, "text"), row]), str(tmp_path / "out"))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_an_addition_may_be_repeated_but_never_changes_a_part(spark, tmp_path):
     def add(text: str, addition: int) -> None:
         lines = frame(spark, "file_path string, part int, position int, text string", [("ping-a.log", 0, 0, text)])

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from probelake.functions.clock import DAY, to_stamp
 from probelake.jobs.log_store import LogStore
 from probelake.jobs.reporting import publish_target_reports, report_stored, run_requests
-from probelake.jobs.transfer import import_logs, read_import
+from probelake.jobs.transfer import export_log, import_logs, read_import
 from probelake.operators.coincidence import co_outage_pairs
 from probelake.operators.monitoring import packet_reconciliation
 from probelake.operators.outages import OUTAGE_SCHEMA, find_outages
 from probelake.operators.streaks import find_streaks
 from probelake.plans.catalog import all_queries
+from probelake.sources import folders
 from probelake.sources.folders import TextFolder
 from probelake.sources.scratch import materialize
 from probelake.sources.store import Table
@@ -128,6 +129,24 @@ def test_publishing_reports_reads_the_log_once(spark, tmp_path, coarse):
     assert reads.value == log.count()
 
 
+def test_an_export_shuffles_its_text_once_and_splits_no_part_of_a_busy_log(spark, tmp_path, monkeypatch, capsys):
+    session, written, write = spark.newSession(), [], folders._write
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "16")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    monkeypatch.setattr(folders, "PART_LINES", 1000)
+    monkeypatch.setattr(folders, "_write", lambda rows, *to, **how: written.append(rows) or write(rows, *to, **how))
+    log = session.range(1, 3001, numPartitions=8).selectExpr("'a' AS target", "id AS seq", "string(id) AS line")
+    export_log(log, str(tmp_path / "out"))
+    parts = [path.read_text().split() for path in sorted(tmp_path.glob("out/~??/ping-a.log/*"))]
+    assert parts == [[str(seq) for seq in range(first, first + 1000)] for first in (1, 1001, 2001)]
+    written[0].explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange\nInput .*\b(line|body)#", plan)) == 1 and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("name", ["run_report_requests", "log_file_audit"])
 def test_bodies_and_requests_are_scanned_once(strained_spark, odd_dir, capsys, name):
     plan = executed_plan(all_queries()[name](strained_spark, odd_dir), capsys)
